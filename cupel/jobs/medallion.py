@@ -24,6 +24,7 @@ from cupel.model import CUSTOMER_RULES, ORDER_RULES
 from cupel.operators.events import flatten_events, latest_updates, quality_report
 from cupel.operators.quality import Rules
 from cupel.operators.validation import labelled_union, rows_per_layer
+from cupel.session import concurrently
 from cupel.sinks.table import Table
 from cupel.sinks.warehouse import Warehouse
 from cupel.streaming.dropped import DroppedRows
@@ -61,11 +62,11 @@ class MedallionJob:
         self.sales = SalesMart(warehouse, tables.stage.valid, customers.history, statuses)
 
         self._changes = customers.flow_into(customers.latest, customers.history)
-        self._loads = [dropping_flow(orders, order_rules, tables.bronze, self.dropped)]
-        self._unions = [tables.union_flow(tables.bronze)]
+        table_load = dropping_flow(orders, order_rules, tables.bronze, self.dropped)
+        self._feeds = [(table_load, tables.union_flow(tables.bronze))]
         if landing_folder is not None:
-            self._loads.append(tables.loader(landing_folder).flow_into(tables.files))
-            self._unions.append(tables.union_flow(tables.files))
+            file_load = tables.loader(landing_folder).flow_into(tables.files)
+            self._feeds.append((file_load, tables.union_flow(tables.files)))
         self._flag = tables.stage.flow_from(tables.union.stream())
         self._quarantine = tables.quarantine_flow()
 
@@ -108,16 +109,16 @@ class MedallionJob:
         return _trace(tables, "c_custkey", keys)
 
     def _run(self, update: Update, finish: Callable[[Update], None]) -> Update:
+        def stage_orders() -> None:
+            update.run_branches(*self._feeds)
+            update.run(self._flag)
+
+        spark = self.warehouse.spark
         try:
             with update:
-                changes = update.start(self._changes)
-                update.run(*self._loads)
-                update.run(*self._unions)
-                update.run(self._flag)
-                update.start(self._quarantine)
-                # New orders must see this update's customer changes.
-                update.wait(changes)
-                finish(update)
+                # Silver waits for both, so that new orders see this update's customer changes.
+                concurrently(spark, stage_orders, lambda: update.run(self._changes))
+                concurrently(spark, lambda: finish(update), lambda: update.run(self._quarantine))
         finally:
             self.events.publish()
         return update

@@ -11,6 +11,7 @@ from cupel.model import CUSTOMER, MONEY_SUM, ORDER, schema_of
 from cupel.operators.history import END, START
 from cupel.operators.quality import QUARANTINED
 from cupel.operators.sales import SEGMENT, STATUS, sales_by, with_customers
+from cupel.operators.sizing import spread
 from cupel.operators.validation import labelled_union, side_by_side
 from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
@@ -57,7 +58,7 @@ class SilverTable(AppendTable):
 
     def flow_from(self, valid_orders: DataFrame, history: HistoryTable) -> Flow:
         def store(batch: Batch) -> BatchReport:
-            enriched = with_customers(batch.rows, history.current())
+            enriched = with_customers(spread(batch.rows), history.current())
             rows = self.append(batch.stamped(enriched), batch.tag)
             return BatchReport(rows, rows)
 
@@ -186,8 +187,7 @@ class SalesMart:
         )
 
     def _fill(self, update: Update, silver: SilverTable, gold: GoldTable) -> None:
-        update.run(silver.flow_from(self._orders, self._history))
-        update.run(gold.flow_from(silver.stream()))
+        update.run(silver.flow_from(self._orders, self._history), gold.flow_from(silver.stream()))
 
     def _tables(self, generation: int, published: bool) -> tuple[SilverTable, GoldTable]:
         options = {"generation": generation, "published": published}

@@ -10,6 +10,7 @@ from cupel.jobs.orders import OrderTables
 from cupel.jobs.sales import BY_SEGMENT, SALES
 from cupel.model import CUSTOMER, ORDER, schema_of
 from cupel.operators.sales import SEGMENT, sales_by, with_customers
+from cupel.session import concurrently
 from cupel.sinks.snapshot import SnapshotTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.streaming.flows import append_flow
@@ -40,10 +41,11 @@ class SimpleJob:
         """Load the new orders, and replace the other tables. ``customers`` has one row per key."""
         with Update(self._warehouse, run_time) as update:
             stamp = {INSERT_DATE: F.lit(update.run_time)}
-            loading = update.start(self._load)
-            self.customers.replace(customers, update.id)
-            update.wait(loading)
-
+            concurrently(
+                self._warehouse.spark,
+                lambda: update.run(self._load),
+                lambda: self.customers.replace(customers, update.id),
+            )
             joined = with_customers(self.bronze.read(), self.customers.read())
             joined = self._warehouse.session_view("orders_with_customers", joined)
             self.silver.replace(joined.withColumns(stamp), update.id)

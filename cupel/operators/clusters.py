@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.csv import is_blank
-from cupel.operators.joins import SALT, HotKeys, hot_key_rows, lookup_join
+from cupel.operators.joins import SALT, HotKeys, lookup_join
 from cupel.session import materialize
 
+EDGES_PER_TASK = 1_000_000
+
 
 def identity_clusters(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Per integer key: ``cluster_id``, the smallest key linked to it, and ``cluster_size``.
@@ -45,19 +47,19 @@ def identity_clusters(rows: DataFrame, key: str, attributes: Sequence[str]) -> D
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For every ``node`` on an edge from ``a`` to another node ``b``, its component's ``root``.
 
     The root is the smallest node. Each step shuffles the edges into partitions of a bounded size,
-    and every task contracts the components that it can see. Nodes that several tasks saw yield the
+    and every task collapses the components that it can see. Nodes that several tasks saw yield the
     edges of a smaller graph for the next step. Edges go to the end that a hash prefers, so a
     share of all nodes disappears per step and even a long chain needs few steps.
     """
     steps: list[DataFrame] = []
     edges = _stored_edges(edges)
     while (size := edges.count()) or not steps:
-        partitions = max(math.ceil(size / hot_key_rows(edges)), 1)
-        local = materialize(_contract(_partitioned(edges, partitions, seed=len(steps))), "roots")
+        partitions = max(math.ceil(size / edges_per_task), 1)
+        local = materialize(_collapse(_partitioned(edges, partitions, seed=len(steps))), "roots")
         if partitions == 1:
             steps.append(local)
             break
@@ -86,7 +88,7 @@ def _partitioned(edges: DataFrame, partitions: int, seed: int) -> DataFrame:
     return salted.repartition(partitions, "_end", SALT).select("a", "b")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame) -> DataFrame:
     """Map each node to the smallest node that it reaches within its partition."""
 
     # Nested, so that it is sent to the executors by value and they need not import this package.

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import count_at_most, is_true
 from cupel.functions.times import first_full_utc_day, floor_divide
 from cupel.operators.changes import DELETE, ChangeFeed, greatest_per
-from cupel.operators.joins import fits_broadcast, lookup_join
+from cupel.operators.joins import lookup_join
 from cupel.operators.ordered import SLICE, SLICE_END, SLICE_START, sliced, with_next
+from cupel.operators.sizing import fits_broadcast
 
 START, END = "__start_at", "__end_at"
 

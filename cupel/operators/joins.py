@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.sizing import fits_broadcast
+
 SALT = "_salt"
 
 # A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS_SETTING = "cupel.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
+HOT_KEY_ROWS_SETTING = "spark.cupel.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 # These bound the list of hot keys, which is broadcast, and the copies made of one lookup row.
 # They affect only the balance of the work, never its result.
@@ -18,24 +20,6 @@ MAX_SALTS = 65_536
 SAMPLED_PER_HOT_KEY = 200
 
 
-def hot_key_rows(rows: DataFrame) -> int:
-    """How many rows of one key a single task should handle."""
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def estimated_bytes(rows: DataFrame) -> int | None:
-    """The optimizer's size estimate, from file or cache sizes; None if it has none to go by."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size if size < 2**55 else None
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = estimated_bytes(rows)
-    return size is not None and size <= limit
-
-
 class HotKeys:
     """The keys that are too big for one task, found in a sample, and the salts that split them.
 
@@ -44,7 +28,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        limit = hot_key_rows(rows)
+        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, SAMPLED_PER_HOT_KEY / limit)
         sample = rows.select(F.xxhash64(*keys).alias("_hot")).sample(fraction, seed=0)
         salts = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(MAX_SALTS))

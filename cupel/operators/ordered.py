@@ -1,9 +1,9 @@
 """Window functions over the ordered rows of a key, for keys too big for one task.
 
-A plain window sends all rows of a key to one task. Here a hash picks about one row in every
-``cupel.hotKeyRows`` as a *fence*. The fences cut their key into *slices*, and windows run per key
-and slice. Ordinary keys rarely own a fence; a hot key gets slices in proportion to its size.
-Any choice of fences gives the same, exact result.
+A plain window sends all rows of a key to one task. Here a hash picks a few rows per shuffle
+partition as *fences*. The fences cut their key into *slices*, and windows run per key and slice.
+Ordinary keys rarely own a fence; a hot key gets slices in proportion to its size. Any choice of
+fences gives the same, exact result.
 
 Every function expects ``order`` to be a non-null column that is unique within a key.
 """
@@ -14,10 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import count_at_most, is_true
-from cupel.operators.joins import hot_key_rows, null_safe_join
+from cupel.operators.joins import null_safe_join
+from cupel.operators.sizing import shuffle_partitions
 
-# Bounds everything that is broadcast here. Larger inputs get longer slices.
-MAX_FENCES = 2**14 - 1
+# The average length below which slices are not worth making.
+SLICE_ROWS_SETTING = "spark.cupel.minSliceRows"
+DEFAULT_SLICE_ROWS = 4096
+
+# These bound everything that is broadcast here. Larger inputs get longer slices.
+FENCES_PER_PARTITION = 16
+MAX_FENCES = 2**16 - 1
 
 SLICE, SLICE_START, SLICE_END = "_slice", "_slice_start", "_slice_end"
 
@@ -25,17 +31,18 @@ SLICE, SLICE_START, SLICE_END = "_slice", "_slice_start", "_slice_end"
 def sliced(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """``rows`` with their slice's number and its bounds, which are null at the ends of a key."""
     draw = F.xxhash64(*keys, order)
+    most = min(FENCES_PER_PARTITION * shuffle_partitions(rows), MAX_FENCES)
     fences = (
         rows.select(*keys, order)
-        .where(F.pmod(draw, F.lit(hot_key_rows(rows))) == 0)
+        .where(F.pmod(draw, F.lit(_slice_rows(rows))) == 0)
         .orderBy(draw, *keys, order)
-        .limit(MAX_FENCES)
+        .limit(most)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(order)).alias("_fences"))
     )
     return (
         null_safe_join(rows, F.broadcast(fences), keys, "left")
-        .withColumn(SLICE, count_at_most(F.col("_fences"), F.col(order), MAX_FENCES))
+        .withColumn(SLICE, count_at_most(F.col("_fences"), F.col(order), most))
         .withColumns(
             {SLICE_START: F.get("_fences", F.col(SLICE) - 1), SLICE_END: F.get("_fences", SLICE)}
         )
@@ -78,7 +85,7 @@ def with_preceding_sums(
     rows: DataFrame, keys: Sequence[str], order: str, length: int, sums: Mapping[str, str]
 ) -> DataFrame:
     """Add sums of columns over the up to ``length`` rows before each row; null in the first."""
-    block_rows = max(hot_key_rows(rows), length)
+    block_rows = max(_slice_rows(rows), length)
     numbered = with_position(rows, keys, order, "_position")
     blocks = numbered.withColumn("_block", F.expr(f"_position div {block_rows}"))
     near_end = F.col("_position") % block_rows >= block_rows - length
@@ -91,6 +98,10 @@ def with_preceding_sums(
     )
 
 
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def _echo(rows: DataFrame, chosen: Column, part: str, step: int) -> DataFrame:
     """Add a copy of the chosen rows, marked by ``_echo``, to a neighbouring part."""
     copies = F.when(chosen, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))

@@ -16,10 +16,6 @@ Rules = Mapping[str, str]
 
 QUARANTINED = "_is_quarantined"
 FAILED_RULES = "failed_rules"
-RULE_METRICS = (
-    "array<struct<expectation: string, passed_records: bigint, failed_records: bigint, "
-    "unknown_records: bigint, sole_failures: bigint>>"
-)
 
 
 def is_valid(rules: Rules) -> Column:
@@ -49,25 +45,30 @@ def rule_metrics(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataF
     ``unknown_records`` are the failures where the predicate was null. ``sole_failures`` are the
     rows that fail this rule and no other, which is what lifting the rule would let through.
     """
-    outcomes = {name: f"_outcome{number}" for number, name in enumerate(rules)}
-    checked = rows.select(*by, *(F.expr(rules[name]).alias(outcomes[name]) for name in rules))
-    failed = {name: ~is_true(F.col(outcome)) for name, outcome in outcomes.items()}
-    failures = sum((flag.cast("int") for flag in failed.values()), F.lit(0))
-    counts = (
-        F.struct(
-            F.lit(name),
-            F.count_if(outcome),
-            F.count_if(failed[name]),
-            F.count_if(F.col(outcome).isNull()),
-            F.count_if(failed[name] & (F.col("_failures") == 1)),
-        )
-        for name, outcome in outcomes.items()
+    # Rows are counted by their pattern of outcomes, with one letter per rule, of which few occur.
+    letters = (
+        F.ifnull(F.left(F.expr(predicate).cast("boolean").cast("string"), F.lit(1)), F.lit("u"))
+        for predicate in rules.values()
     )
+    pattern = F.concat(*letters).alias("_pattern")
+    patterns = rows.groupBy(*by, pattern).agg(F.count("*").alias("_rows"))
+    if not by:
+        # An empty input still gets its row of zeros for every rule.
+        patterns = patterns.union(rows.sparkSession.sql("SELECT '', 0L"))
+
+    names = F.lit(list(rules)).cast("array<string>")
+    outcome = F.substring("_pattern", F.col("_number") + 1, 1)
+    failures = F.length(F.translate("_pattern", "t", ""))
+    counted = {
+        "passed_records": outcome == "t",
+        "failed_records": outcome != "t",
+        "unknown_records": outcome == "u",
+        "sole_failures": (outcome != "t") & (failures == 1),
+    }
     return (
-        checked.withColumn("_failures", failures)
-        .groupBy(*by)
-        .agg(F.array(*counts).cast(RULE_METRICS).alias("_rules"))
-        .select(*by, F.inline("_rules"))
+        patterns.select("*", F.posexplode(names).alias("_number", "expectation"))
+        .groupBy(*by, "expectation")
+        .agg(*(F.sum(F.col("_rows") * met.cast("int")).alias(n) for n, met in counted.items()))
     )
 
 

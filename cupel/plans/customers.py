@@ -20,7 +20,7 @@ from cupel.operators.changes import (
 from cupel.operators.history import END
 from cupel.operators.validation import labelled_union
 from cupel.plans.inputs import RUN_TIME
-from cupel.plans.replay import THREE_DELIVERIES, TWO_DELIVERIES, Replay
+from cupel.plans.replay import THREE_DELIVERIES, Replay
 from cupel.sinks.snapshot import store_result
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input
@@ -32,10 +32,10 @@ CUSTOMER_PATCHES = replace(CUSTOMER_LATEST, values=CUSTOMER_ATTRIBUTES)
 
 def customer_scd1_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the type 1 table over three updates, and return that table."""
-    replay = Replay(spark, data_dir, "latest_customers")
+    replay = Replay(spark, data_dir, "latest_customers", THREE_DELIVERIES)
     customers = CustomerTables(replay.warehouse, replay.stream("customer_feed"))
     flow = customers.flow_into(customers.latest)
-    for _ in replay.deliveries(THREE_DELIVERIES):
+    for _ in replay:
         run_update(replay.warehouse, flow)
     return customers.latest.read()
 
@@ -45,18 +45,18 @@ def scd1_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "patched_customers")
     changes = replay.stream("customer_feed")
     table = PatchedTable(replay.warehouse, "customer_patched", CUSTOMER_PATCHES, changes.schema)
-    for _ in replay.deliveries(TWO_DELIVERIES):
+    for _ in replay:
         run_update(replay.warehouse, Flow(table.name, changes, table.apply))
     return table.read()
 
 
 def dual_scd_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed both customer tables from one stream, and size them up after each of three updates."""
-    replay = Replay(spark, data_dir, "both_dimensions")
+    replay = Replay(spark, data_dir, "both_dimensions", THREE_DELIVERIES)
     customers = CustomerTables(replay.warehouse, replay.stream("customer_feed"))
     flow = customers.flow_into(customers.latest, customers.history)
     figures = {}
-    for update_no in replay.deliveries(THREE_DELIVERIES):
+    for update_no in replay:
         changes_read = F.lit(run_update(replay.warehouse, flow).rows_read(flow)).cast("long")
         latest = customers.latest.read().select("c_acctbal")
         history = customers.history.read().select(END)

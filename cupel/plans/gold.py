@@ -23,7 +23,7 @@ from cupel.operators.sales import (
 )
 from cupel.operators.validation import labelled_union, side_by_side
 from cupel.plans.inputs import RUN_TIME, cleared, current_segments, valid_orders
-from cupel.plans.replay import THREE_DELIVERIES, TWO_DELIVERIES, Replay, split_after
+from cupel.plans.replay import THREE_DELIVERIES, Replay
 from cupel.session import setting
 from cupel.sinks.snapshot import store_result
 from cupel.sinks.warehouse import Warehouse
@@ -45,7 +45,7 @@ def gold_segment_sales_stream(
     replay = Replay(spark, data_dir, "running_sales")
     gold = RunningTotals(replay.warehouse, "orders_gold", BY_SEGMENT, SALES, quality="gold")
     flow = _sales_flow(gold, replay.stream("orders_raw"), current_segments(spark, data_dir))
-    for _ in replay.deliveries(TWO_DELIVERIES):
+    for _ in replay:
         run_update(replay.warehouse, flow, run_time=run_time)
     return gold.read()
 
@@ -73,7 +73,7 @@ def gold_full_refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         gold = mart.gold.read().select(SEGMENT, *SALES.names)
         return gold.toDF(SEGMENT, f"{kind}_count", f"{kind}_sales")
 
-    for _ in replay.deliveries(TWO_DELIVERIES):
+    for _ in replay:
         with Update(warehouse) as update:
             update.run(customers.history_flow())
             mart.advance(update)
@@ -88,11 +88,11 @@ def gold_full_refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_with_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after each of three updates, with past sales following their customer's segment."""
-    replay = Replay(spark, data_dir, "restated_sales")
+    replay = Replay(spark, data_dir, "restated_sales", THREE_DELIVERIES)
     orders = keep_valid(replay.stream("orders_raw"), ORDER_RULES)
     job = RestatedSales(replay.warehouse, orders, replay.stream("customer_feed"))
     gold = {}
-    for update_no in replay.deliveries(THREE_DELIVERIES):
+    for update_no in replay:
         run_update(replay.warehouse, job.flow)
         gold[update_no] = job.gold.read().select(SEGMENT, *SALES.names)
     return labelled_union(gold, "update_no")
@@ -124,7 +124,7 @@ def top_customers_per_segment(spark: SparkSession, data_dir: str, count: int = 1
 
 def daily_sales_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sales in monthly partitions, of which the last load rewrites only its own."""
-    replay = Replay(spark, data_dir, "daily_sales")
+    replay = Replay(spark, data_dir, "daily_sales", ("load_no <= 6", "load_no > 6"))
     groups = schema_of(order_month=StringType(), o_orderdate=DateType(), o_orderstatus=StringType())
     table = PartitionedTotals(
         replay.warehouse, "daily_sales", groups, SALES, partition_by="order_month", quality="gold"
@@ -137,7 +137,7 @@ def daily_sales_partition_refresh(spark: SparkSession, data_dir: str) -> DataFra
 
     orders = keep_valid(replay.stream("orders_raw"), ORDER_RULES)
     needed = orders.select("o_orderkey", "o_totalprice", "o_orderdate", STATUS)
-    for _ in replay.deliveries(split_after(6)):
+    for _ in replay:
         run_update(replay.warehouse, Flow(table.name, needed, add_days))
     return table.read().withColumnRenamed(WRITTEN_IN, "written_by_update")
 

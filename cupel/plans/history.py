@@ -25,7 +25,7 @@ from cupel.operators.history import (
 from cupel.operators.ordered import with_position
 from cupel.operators.sales import SEGMENT
 from cupel.plans.inputs import RUN_TIME, SEGMENT_HISTORY
-from cupel.plans.replay import THREE_DELIVERIES, TWO_DELIVERIES, Replay
+from cupel.plans.replay import EARLY_LOADS, LATER_LOADS, THREE_DELIVERIES, Replay
 from cupel.sinks.snapshot import store_result
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input
@@ -36,10 +36,10 @@ MONTH_STARTS = tuple(datetime(2024, month, 1, tzinfo=UTC) for month in range(1,
 
 def customer_scd2_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the type 2 table over three updates, and return that table."""
-    replay = Replay(spark, data_dir, "customer_history")
+    replay = Replay(spark, data_dir, "customer_history", THREE_DELIVERIES)
     customers = CustomerTables(replay.warehouse, replay.stream("customer_feed"))
     flow = customers.flow_into(customers.history)
-    for _ in replay.deliveries(THREE_DELIVERIES):
+    for _ in replay:
         run_update(replay.warehouse, flow)
     return customers.history.read()
 
@@ -61,10 +61,9 @@ def scd2_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later loads into the stored early history, and list the intervals they affect."""
     changes = read_input(spark, data_dir, "customer_feed")
     history = CustomerTables(Warehouse.scratch(spark, "history_backfill"), changes).history
-    early, late = TWO_DELIVERIES
-    history.apply(Batch(changes.where(early.condition), "early_loads", RUN_TIME))
+    history.apply(Batch(changes.where(EARLY_LOADS), "early_loads", RUN_TIME))
     before = history.read()
-    history.apply(Batch(changes.where(late.condition), "later_loads", RUN_TIME))
+    history.apply(Batch(changes.where(LATER_LOADS), "later_loads", RUN_TIME))
     return interval_changes(before, history.read(), history.keys)
 
 

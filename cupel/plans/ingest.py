@@ -9,7 +9,7 @@ from cupel.operators.changes import ChangeFeed
 from cupel.operators.history import build_history
 from cupel.operators.quality import keep_valid
 from cupel.operators.validation import labelled_union
-from cupel.plans.replay import TWO_DELIVERIES, Replay, land_files
+from cupel.plans.replay import Replay, landed_files
 from cupel.sinks.snapshot import store_result
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input
@@ -30,7 +30,7 @@ def orders_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "bronze_ingest")
     bronze = OrderTables(replay.warehouse).bronze
     flow = dropping_flow(replay.stream("orders_raw"), ORDER_RULES, bronze)
-    for _ in replay.deliveries(TWO_DELIVERIES):
+    for _ in replay:
         run_update(replay.warehouse, flow)
     return bronze.read()
 
@@ -40,7 +40,7 @@ def csv_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "file_ingest")
     orders = OrderTables(replay.warehouse)
     flow = orders.loader(replay.landing_folder()).flow_into(orders.files)
-    for _ in replay.deliveries(TWO_DELIVERIES):
+    for _ in replay:
         run_update(replay.warehouse, flow)
     return orders.files.read()
 
@@ -49,15 +49,13 @@ def orders_union_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each order feed into a bronze table of its own, and append both to one union table."""
     replay = Replay(spark, data_dir, "union_append")
     orders = OrderTables(replay.warehouse)
-    loads = [
-        dropping_flow(replay.stream("orders_raw"), ORDER_RULES, orders.bronze),
-        orders.loader(replay.landing_folder()).flow_into(orders.files),
-    ]
-    unions = [orders.union_flow(orders.bronze), orders.union_flow(orders.files)]
-    for _ in replay.deliveries(TWO_DELIVERIES):
+    table_load = dropping_flow(replay.stream("orders_raw"), ORDER_RULES, orders.bronze)
+    file_load = orders.loader(replay.landing_folder()).flow_into(orders.files)
+    table_feed = table_load, orders.union_flow(orders.bronze)
+    file_feed = file_load, orders.union_flow(orders.files)
+    for _ in replay:
         with Update(replay.warehouse) as update:
-            update.run(*loads)
-            update.run(*unions)
+            update.run_branches(table_feed, file_feed)
     return orders.union.read()
 
 
@@ -73,18 +71,15 @@ def stream_add_append_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def update_and_count() -> DataFrame:
         with Update(warehouse) as update:
-            update.run(*flows.values())
+            update.run_branches(*([flow] for flow in flows.values()))
         added = {name: orders.union.read_batches(update.tags(flow)) for name, flow in flows.items()}
         return labelled_union({name: rows.agg(*totals) for name, rows in added.items()}, "flow_name")
 
-    early, late = TWO_DELIVERIES
-    replay.deliver(early)
+    deliveries = iter(replay)
+    next(deliveries)
     first = update_and_count()
-
-    replay.deliver(late)
-    landing = warehouse.root / "landing"
-    land_files(warehouse, read_input(spark, data_dir, "landing_lines"), landing)
-    flows["files"] = orders.loader(landing.path).flow_into(orders.union)
+    next(deliveries)
+    flows["files"] = orders.loader(landed_files(warehouse, data_dir)).flow_into(orders.union)
     return labelled_union({1: first, 2: update_and_count()}, "update_no")
 
 
@@ -93,7 +88,7 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "distinct_orders")
     table = DistinctTable(replay.warehouse, "orders_distinct", ORDER, quality="bronze")
     orders = keep_valid(replay.stream("orders_raw"), ORDER_RULES)
-    for _ in replay.deliveries(TWO_DELIVERIES):
+    for _ in replay:
         run_update(replay.warehouse, Flow(table.name, orders, table.append_unseen))
     return table.read()
 
@@ -105,7 +100,7 @@ def orders_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = LatestTable(
         replay.warehouse, "orders_latest", ORDER_VERSIONS, orders.schema, quality="bronze"
     )
-    for _ in replay.deliveries(TWO_DELIVERIES):
+    for _ in replay:
         run_update(replay.warehouse, Flow(table.name, orders, table.apply))
     return table.read()
 

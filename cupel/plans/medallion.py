@@ -13,7 +13,8 @@ from cupel.model import ORDER_RULES
 from cupel.operators.events import flatten_events, latest_updates, quality_report
 from cupel.operators.validation import labelled_union
 from cupel.plans.inputs import RUN_TIME
-from cupel.plans.replay import TWO_DELIVERIES, Loads, Replay
+from cupel.plans.replay import Replay, landed_files
+from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input, stream_input
 from cupel.streaming.event_log import EventLog
 from cupel.streaming.flows import dropping_flow
@@ -25,14 +26,13 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns gold: the order count and sales of each market segment.
     """
-    replay = Replay(spark, data_dir, "full_run")
+    warehouse = Warehouse.scratch(spark, "full_run")
     job = MedallionJob(
-        replay.warehouse,
+        warehouse,
         stream_input(spark, data_dir, "orders_raw"),
         stream_input(spark, data_dir, "customer_feed"),
-        replay.landing_folder(),
+        landed_files(warehouse, data_dir),
     )
-    replay.deliver(Loads())
     job.update()
     return job.sales.gold.by_segment().drop(INSERT_DATE)
 
@@ -42,7 +42,7 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "incremental_run")
     job = MedallionJob(replay.warehouse, *_open_sources(replay))
     gold = {}
-    for update_no in replay.deliveries(TWO_DELIVERIES):
+    for update_no in replay:
         job.update()
         gold[update_no] = job.sales.gold.by_segment().drop(INSERT_DATE)
     return labelled_union(gold, "update_no")
@@ -56,11 +56,10 @@ def medallion_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "recovery_drill")
     sources = _open_sources(replay)
-    early, late = TWO_DELIVERIES
-    job = MedallionJob(replay.warehouse, *sources)
-    replay.deliver(early)
+    job, deliveries = MedallionJob(replay.warehouse, *sources), iter(replay)
+    next(deliveries)
     job.update()
-    replay.deliver(late)
+    next(deliveries)
     _update_and_fail(job, after_flow=job.orders.stage.table.name)
     for name in ("customer_scd1", "customer_scd2", "orders_gold"):
         # Raises if the failure has left a published table unreadable.
@@ -79,26 +78,23 @@ def simple_medallion_refresh(
     """Refresh the job's simple form after the early loads and after the rest, and return gold."""
     replay = Replay(spark, data_dir, "simple_job")
     job = SimpleJob(replay.warehouse, replay.stream("orders_raw"))
-    for _ in replay.deliveries(TWO_DELIVERIES):
+    for _ in replay:
         job.refresh(read_input(spark, data_dir, "customer_snapshot"), run_time)
     return job.gold.read()
 
 
 def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run only the flows that check rules, and report the update's results from its event log."""
-    replay = Replay(spark, data_dir, "quality_run")
-    warehouse = replay.warehouse
+    warehouse = Warehouse.scratch(spark, "quality_run")
     orders = OrderTables(warehouse)
     customers = CustomerTables(warehouse, stream_input(spark, data_dir, "customer_feed"))
-    files = orders.loader(replay.landing_folder())
-    table_feed = stream_input(spark, data_dir, "orders_raw")
+    table_load = dropping_flow(stream_input(spark, data_dir, "orders_raw"), ORDER_RULES, orders.bronze)
     with Update(warehouse) as update:
-        update.start(customers.checked.flow_into([]))
-        loading = update.start(dropping_flow(table_feed, ORDER_RULES, orders.bronze))
-        replay.deliver(Loads())
-        update.start(files.flow(orders.stage.store))
-        update.wait(loading)
-        update.run(orders.stage.flow_from(orders.bronze.stream()))
+        update.run_branches(
+            [table_load, orders.stage.flow_from(orders.bronze.stream())],
+            [orders.loader(landed_files(warehouse, data_dir)).flow(orders.stage.store)],
+            [customers.checked.flow_into([])],
+        )
     events = flatten_events(EventLog(warehouse).read())
     return quality_report(events, latest_updates(events)).drop("job_id")
 

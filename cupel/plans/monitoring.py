@@ -1,7 +1,5 @@
 """Reports and monitors over the event log of many jobs."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,10 @@ from cupel.operators.events import (
     rule_results,
     update_summaries,
 )
-from cupel.sinks.append import AppendTable
-from cupel.sinks.warehouse import Warehouse
+from cupel.plans.replay import Replay
 from cupel.sources.tables import read_input
 from cupel.streaming.rule_monitor import DailyRuleTotals
-from cupel.streaming.update import Flow, run_update
+from cupel.streaming.update import run_update
 from cupel.streaming.watchdog import StallWatchdog
 
 
@@ -58,17 +55,21 @@ def update_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log over two updates, keeping each rule's passes and failures per day."""
-    warehouse = Warehouse.scratch(spark, "daily_failures")
-    monitor = DailyRuleTotals(warehouse)
-    _follow_log(warehouse, data_dir, monitor.flow_from)
+    replay = _log_in_halves(spark, data_dir, "daily_failures")
+    monitor = DailyRuleTotals(replay.warehouse)
+    flow = monitor.flow_from(flatten_events(replay.stream("event_log")))
+    for _ in replay:
+        run_update(replay.warehouse, flow)
     return monitor.read()
 
 
 def stream_stalled_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log over two updates, keeping the starts without progress for ten minutes."""
-    warehouse = Warehouse.scratch(spark, "stalled_updates")
-    watchdog = StallWatchdog(warehouse)
-    _follow_log(warehouse, data_dir, watchdog.flow_from)
+    replay = _log_in_halves(spark, data_dir, "stalled_updates")
+    watchdog = StallWatchdog(replay.warehouse)
+    flow = watchdog.flow_from(flatten_events(replay.stream("event_log")))
+    for _ in replay:
+        run_update(replay.warehouse, flow)
     return watchdog.alerts.read()
 
 
@@ -76,15 +77,9 @@ def _events(spark: SparkSession, data_dir: str, job_id: str | None = None) -> Da
     return flatten_events(read_input(spark, data_dir, "event_log"), job_id)
 
 
-def _follow_log(
-    warehouse: Warehouse, data_dir: str, flow_from: Callable[[DataFrame], Flow]
-) -> None:
-    """Deliver the earlier and then the later half of the log's time span, updating after each."""
-    recorded = read_input(warehouse.spark, data_dir, "event_log")
-    log = AppendTable(warehouse, "watched_events", recorded.schema, published=False)
-    flow = flow_from(flatten_events(log.stream()))
-    time = F.unix_seconds("event_time")
-    is_early = time <= recorded.agg((F.min(time) + F.max(time)) / 2).scalar()
-    for tag, part in {"earlier": is_early, "later": ~is_early}.items():
-        log.append(recorded.where(part), tag)
-        run_update(warehouse, flow)
+def _log_in_halves(spark: SparkSession, data_dir: str, label: str) -> Replay:
+    """A replay that delivers the earlier and then the later half of the log's time span."""
+    times = read_input(spark, data_dir, "event_log").select(F.unix_seconds("event_time").alias("t"))
+    middle = times.agg(F.expr("(min(t) + max(t)) div 2")).first()[0] or 0
+    halves = [f"event_time {side} timestamp_seconds({middle})" for side in ("<=", ">")]
+    return Replay(spark, data_dir, label, halves)

@@ -19,7 +19,7 @@ from cupel.operators.quality import (
     rule_metrics,
 )
 from cupel.operators.validation import labelled_union, rows_per_layer
-from cupel.plans.replay import Loads, Replay
+from cupel.plans.replay import landed_files
 from cupel.session import concurrently
 from cupel.sinks.append import AppendTable
 from cupel.sinks.snapshot import PartitionedTable, store_result
@@ -52,14 +52,12 @@ def orders_quarantine_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the staging table.
     """
-    replay = Replay(spark, data_dir, "quarantine")
-    orders = OrderTables(replay.warehouse)
+    warehouse = Warehouse.scratch(spark, "quarantine")
+    orders = OrderTables(warehouse)
     table_feed = keep_valid(stream_input(spark, data_dir, "orders_raw"), ORDER_RULES)
-    files = orders.loader(replay.landing_folder())
-    with Update(replay.warehouse) as update:
-        staging = update.start(orders.stage.flow_from(table_feed))
-        replay.deliver(Loads())
-        update.wait(staging, update.start(files.flow(orders.stage.store)))
+    files = orders.loader(landed_files(warehouse, data_dir))
+    with Update(warehouse) as update:
+        update.run_branches([orders.stage.flow_from(table_feed)], [files.flow(orders.stage.store)])
         update.run(orders.quarantine_flow())
     return orders.stage.table.read()
 

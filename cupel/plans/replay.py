@@ -1,139 +1,134 @@
 """Delivering recorded loads to live sources again, so that a job meets them update by update."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from cupel.model import schema_of
 from cupel.operators.csv_records import CSV_SUFFIX
 from cupel.operators.joins import lookup_join
+from cupel.operators.sizing import shuffle_partitions, spread
 from cupel.session import concurrently
-from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import Location
-from cupel.sources.tables import read_input
+from cupel.sources.tables import read_input, stream_folder
+
+# Ways to share the recorded rows out over deliveries, as one SQL condition per delivery.
+EARLY_LOADS, LATER_LOADS = "load_no <= 3", "load_no > 3"
+ONE_DELIVERY = ("true",)
+TWO_DELIVERIES = (EARLY_LOADS, LATER_LOADS)
+THREE_DELIVERIES = ("load_no <= 0", "load_no BETWEEN 1 AND 3", LATER_LOADS)
 
 # A longer file is landed in pieces that each repeat its first line, so no task writes it alone.
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 1_000_000
 
 # File names that every file system takes and that Spark does not hide.
 PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
 
 
-@dataclass(frozen=True)
-class Loads:
-    """The loads with ``after < load_no <= through``. A missing bound is open."""
-
-    after: int | None = None
-    through: int | None = None
-
-    @property
-    def condition(self) -> Column:
-        load, always = F.col("load_no"), F.lit(True)
-        lower = always if self.after is None else load > self.after
-        return lower & (always if self.through is None else load <= self.through)
-
-
-def split_after(*last_loads: int) -> list[Loads]:
-    """All loads as consecutive deliveries, each but the last ending with one of ``last_loads``."""
-    return [Loads(*bounds) for bounds in zip((None, *last_loads), (*last_loads, None))]
-
-
-ONE_DELIVERY = split_after()
-TWO_DELIVERIES = split_after(3)
-THREE_DELIVERIES = split_after(0, 3)
-
-
 class Replay:
-    """A new warehouse with empty sources, which each delivery fills further.
+    """A new warehouse with empty source folders, which each delivery fills further.
 
-    Open the sources that the job needs first; ``deliver`` serves exactly those.
+    Open the sources that the job needs, then iterate: each step makes one delivery to all of them
+    and yields its number, from 1.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, label: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        label: str,
+        deliveries: Sequence[str] = TWO_DELIVERIES,
+    ):
         self.warehouse = Warehouse.scratch(spark, label)
-        self._spark, self._data_dir = spark, data_dir
-        self._senders: list[Callable[[Loads, str], object]] = []
-        self._delivered = 0
+        self._spark, self._data_dir, self._deliveries = spark, data_dir, deliveries
+        self._outbox, self._inbox = self.warehouse.root / "outbox", self.warehouse.root / "sources"
+        self._packing: list[Callable[[], None]] = []
+        self._sources: list[str] = []
 
     def stream(self, name: str) -> DataFrame:
         """Open an append-only table that receives the recorded table ``name``."""
         recorded = read_input(self._spark, self._data_dir, name)
-        table = AppendTable(self.warehouse, name, recorded.schema, published=False)
-        self._senders.append(lambda loads, tag: table.append(recorded.where(loads.condition), tag))
-        return table.stream()
+
+        def pack(number: int, condition: str) -> None:
+            parcel = self._outbox / name / _delivery_folder(number)
+            spread(recorded.where(condition)).write.parquet(parcel.path)
+
+        self._packing += [partial(pack, *entry) for entry in enumerate(self._deliveries, start=1)]
+        in_folders = schema_of(recorded.schema, delivery=IntegerType())
+        return stream_folder(self._spark, self._open(name), in_folders).drop("delivery")
 
     def landing_folder(self) -> str:
         """Open a folder that receives the recorded files."""
         lines = read_input(self._spark, self._data_dir, "landing_lines")
-        folder = (self.warehouse.root / "landing").make_folder()
-        self._senders.append(
-            lambda loads, tag: land_files(self.warehouse, lines, folder / tag, loads)
-        )
-        return folder.path
-
-    def deliver(self, loads: Loads) -> None:
-        self._delivered += 1
-        tag = f"delivery_{self._delivered}"
-        concurrently(self._spark, *(partial(send, loads, tag) for send in self._senders))
-
-    def deliveries(self, plan: Sequence[Loads]) -> Iterator[int]:
-        """Make each delivery in turn, and yield its number, from 1."""
-        for loads in plan:
-            self.deliver(loads)
-            yield self._delivered
-
-
-def land_files(
-    warehouse: Warehouse,
+        self._packing.append(partial(write_files, lines, self._outbox / "landing", self._deliveries))
+        return self._open("landing")
+
+    def __iter__(self) -> Iterator[int]:
+        concurrently(self._spark, *self._packing)
+        for number in range(1, len(self._deliveries) + 1):
+            for name in self._sources:
+                parcel = (self._outbox / name / _delivery_folder(number)).make_folder()
+                parcel.move_to(self._inbox / name / parcel.name)
+            yield number
+
+    def _open(self, name: str) -> str:
+        self._sources.append(name)
+        return (self._inbox / name).make_folder().path
+
+
+def landed_files(warehouse: Warehouse, data_dir: str) -> str:
+    """Land all recorded files at once, and return the path of their folder."""
+    folder = warehouse.root / "sources" / "landing"
+    write_files(read_input(warehouse.spark, data_dir, "landing_lines"), folder)
+    return folder.path
+
+
+def write_files(
     lines: DataFrame,
-    target: Location,
-    loads: Loads = Loads(),
+    folder: Location,
+    deliveries: Sequence[str] = ONE_DELIVERY,
     lines_per_piece: int = LINES_PER_PIECE,
 ) -> None:
-    """Write the files whose first line came in ``loads`` below the new folder ``target``.
+    """Write recorded lines as the files ``<folder>/delivery=<n>/piece=<n>/<file_name>``.
 
-    Executors write the files, which are then renamed and appear together. A name that is not
-    portable is replaced by its hash, and keeps a ``.csv`` ending.
+    A file goes into the delivery whose condition the load of its first line meets. Executors
+    write the contents; only the final renames happen here.
     """
-    name, is_first = F.col("file_name"), F.col("line_no") == 1
     lines = lines.withColumn("piece", F.expr(f"line_no div {lines_per_piece}"))
-    whole_file = Window.partitionBy("file_name")
-    openings = (
+    numbers = (F.when(F.expr(test), n) for n, test in enumerate(deliveries, start=1))
+    pieces = (
         lines.groupBy("file_name", "piece")
         .agg(F.min_by("load_no", "line_no").alias("load_no"))
-        .withColumn("load_no", F.min_by("load_no", "piece").over(whole_file))
-        .where(loads.condition)
-        .select("file_name", "piece")
+        .withColumn("load_no", F.min_by("load_no", "piece").over(Window.partitionBy("file_name")))
+        .select("file_name", "piece", F.coalesce(*numbers).alias("delivery"))
     )
-    first_lines = lines.where(is_first).select("file_name", "line_text")
-    heads = openings.join(first_lines, "file_name", "left").select(
-        "file_name", "piece", F.lit(1).alias("line_no"), F.ifnull("line_text", F.lit(""))
-    )
-    bodies = lookup_join(lines.where("line_no > 1"), openings, ["file_name", "piece"], "left_semi")
+    first_lines = lines.where("line_no = 1").select("file_name", "line_text")
+    heads = pieces.join(first_lines, "file_name", "left").withColumn("line_no", F.lit(1))
+    bodies = lookup_join(lines.where("line_no > 1"), pieces, ["file_name", "piece"], "inner")
 
-    hashed = F.concat(F.sha2(name, 256), F.when(name.endswith(CSV_SUFFIX), CSV_SUFFIX).otherwise(""))
+    levels = ["delivery", "piece", "file_name"]
     ordered = (
-        bodies.select("file_name", "piece", "line_no", "line_text")
-        .union(heads)
-        .withColumn("file_name", F.when(name.rlike(PORTABLE_NAME), name).otherwise(hashed))
-        .repartition(_writers(lines), "piece", "file_name")
-        .sortWithinPartitions("piece", "file_name", "line_no")
-        .drop("line_no")
+        bodies.drop("load_no")
+        .unionByName(heads.fillna({"line_text": ""}))
+        .withColumn("file_name", _portable(F.col("file_name")))
+        .repartition(shuffle_partitions(lines), *levels)
+        .sortWithinPartitions(*levels, "line_no")
     )
-    with warehouse.draft_of(target) as draft:
-        written = warehouse.root / "drafts" / f"{draft.name}_parts"
-        writer = ordered.write.partitionBy("piece", "file_name").option("maxRecordsPerFile", 0)
-        writer.text(written.path, compression="none", lineSep="\r\n")
-        draft.make_folder()
-        for piece in written.names("piece="):
-            folder = (draft / piece.replace("=", "_")).make_folder()
-            for file in (written / piece).names("file_name="):
-                (part,) = (written / piece / file).names("part-")
-                (written / piece / file / part).move_to(folder / file.partition("=")[2])
-
-
-def _writers(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = ordered.drop("line_no").write.mode("append").partitionBy(*levels)
+    writer.option("maxRecordsPerFile", 0).text(folder.path, compression="none", lineSep="\r\n")
+    for part in folder.find("delivery=*/piece=*/file_name=*/part-*"):
+        part.move_to(part.parent.parent / part.parent.name.partition("=")[2])
+
+
+def _portable(name: Column) -> Column:
+    """The name itself if it is portable, or else its hash, with a ``.csv`` ending kept."""
+    ending = F.when(name.endswith(CSV_SUFFIX), CSV_SUFFIX).otherwise("")
+    return F.when(name.rlike(PORTABLE_NAME), name).otherwise(F.concat(F.sha2(name, 256), ending))
+
+
+def _delivery_folder(number: int) -> str:
+    return f"delivery={number}"

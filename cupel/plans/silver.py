@@ -13,7 +13,7 @@ from cupel.model import CUSTOMER_HISTORY, MONEY_SUM
 from cupel.operators.history import START, join_as_of_day
 from cupel.operators.sales import SEGMENT
 from cupel.plans.inputs import RUN_TIME, SEGMENT_HISTORY, cleared, valid_orders
-from cupel.plans.replay import TWO_DELIVERIES, Replay
+from cupel.plans.replay import Replay
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input, stream_input
 from cupel.streaming.update import run_update
@@ -38,7 +38,7 @@ def silver_late_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = CustomerTables(replay.warehouse, replay.stream("customer_feed"))
     silver = AmendableSilver(replay.warehouse, customers.history)
     flows = customers.history_flow(), silver.flow_from(cleared(replay.stream("orders_raw")))
-    for _ in replay.deliveries(TWO_DELIVERIES):
+    for _ in replay:
         run_update(replay.warehouse, *flows)
     silver.match_waiting()
     return silver.matched_late().select(

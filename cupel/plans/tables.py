@@ -11,7 +11,7 @@ from cupel.jobs.setup import set_up_sources
 from cupel.model import ORDER, ORDER_RULES, schema_of
 from cupel.operators.quality import QUARANTINED, flag_invalid, keep_valid
 from cupel.plans.inputs import RUN_TIME
-from cupel.plans.replay import TWO_DELIVERIES
+from cupel.plans.replay import EARLY_LOADS, LATER_LOADS
 from cupel.session import concurrently
 from cupel.sinks.editable import EditableTable, describe_table
 from cupel.sinks.warehouse import Warehouse
@@ -59,9 +59,8 @@ def widen_order_table(
 ) -> DataFrame:
     """Add audit columns to an order table between two loads, without rewriting the first."""
     orders = read_input(spark, data_dir, "orders_raw")
-    early, late = TWO_DELIVERIES
     table = EditableTable(Warehouse.scratch(spark, "widening"), "orders", ORDER)
-    table.insert(orders.where(early.condition))
+    table.insert(orders.where(EARLY_LOADS))
     table.add_columns(schema_of(load_no=IntegerType(), **{INSERT_DATE: TimestampType()}))
-    table.insert(orders.where(late.condition).withColumn(INSERT_DATE, run_timestamp(run_time)))
+    table.insert(orders.where(LATER_LOADS).withColumn(INSERT_DATE, run_timestamp(run_time)))
     return table.read()

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.operators.joins import estimated_bytes
+from cupel.operators.sizing import estimated_bytes
 from cupel.sinks.snapshot import PartitionedTable
 from cupel.sinks.warehouse import Warehouse
 
 BUCKET = "_bucket"
-BUCKET_BYTES = 256 * 2**20
+BUCKET_BYTES_SETTING = "spark.cupel.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 2**16
 
 
@@ -19,21 +20,13 @@ class KeyedTable(PartitionedTable):
     """A table in hash buckets of its key, of which a merge rewrites only the touched ones.
 
     The table starts with as many buckets as its first batch needs and is spread over more
-    whenever it has doubled, so a small batch costs about ``bucket_bytes`` per key at any size.
+    whenever it has doubled, so a small batch costs one bucket per key at any table size.
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        *,
-        bucket_bytes: int = BUCKET_BYTES,
-        **options,
+        self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str], **options
     ):
         self.keys = list(keys)
-        self._bucket_bytes = bucket_bytes
         bucketed = StructType(list(schema)).add(BUCKET, "string")
         super().__init__(warehouse, name, bucketed, partition_by=BUCKET, **options)
 
@@ -54,7 +47,8 @@ class KeyedTable(PartitionedTable):
             return
         stored, buckets = self._stored(), self._bucket_count()
         size = (estimated_bytes(stored) or 0) + (estimated_bytes(batch) or 0)
-        needed = min(size // self._bucket_bytes + 1, MAX_BUCKETS)
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        needed = min(size // bucket_bytes + 1, MAX_BUCKETS)
         if needed >= 2 * buckets:
             buckets, touched = needed, None
         else:

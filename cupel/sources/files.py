@@ -1,9 +1,10 @@
 """Folder operations on whichever file system Spark is configured for."""
 
-import copy
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -18,17 +19,15 @@ class Location:
         self.path: str = self._fs.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> "Location":
-        child = copy.copy(self)
-        child.path = f"{self.path}/{name}"
-        return child
+        return self._at(f"{self.path}/{name}")
 
     @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
+    def parent(self) -> "Location":
+        return self._at(self.path.rpartition("/")[0])
 
     @property
-    def _handle(self):
-        return self._hadoop_path(self.path)
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
@@ -41,10 +40,14 @@ class Location:
         """The sorted names in this folder that start with ``prefix``; none if it is absent."""
         if not self.exists():
             return []
-        entries = self._fs.listStatus(self._handle)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        names = (entry.name for entry in self._locations(self._fs.listStatus(self._handle)))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def find(self, pattern: str) -> list["Location"]:
+        """The paths below this folder that match a relative glob pattern."""
+        glob = self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")
+        return self._locations(self._fs.globStatus(glob))
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():
@@ -80,3 +83,20 @@ class Location:
         except Exception:
             self._fs.delete(draft._handle, True)
             raise
+
+    @cached_property
+    def _handle(self):
+        return self._hadoop_path(self.path)
+
+    def _at(self, path: str) -> "Location":
+        other = object.__new__(Location)
+        other._hadoop_path, other._fs, other.path = self._hadoop_path, self._fs, path
+        return other
+
+    def _locations(self, statuses) -> list["Location"]:
+        return [self._at(statuses[index].getPath().toString()) for index in range(len(statuses))]
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

@@ -1,15 +1,14 @@
 """Batch and streaming reads of Parquet tables."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cupel.model import INPUT_SCHEMAS
+from cupel.sources.files import Location, escape_glob
 
 # Input per micro-batch, and so the most work that a failed update has to repeat.
-BATCH_BYTES_SETTING = "cupel.maxBytesPerBatch"
+BATCH_BYTES_SETTING = "spark.cupel.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 2**40
 
 
@@ -35,15 +34,14 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, with its declared schema if it has one."""
     reader = spark.read.schema(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else spark.read
-    return reader.parquet(f"{_literal_glob(data_dir)}/{name}.parquet")
+    return reader.parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` as a stream, read where it lies."""
+    table = Location(spark, data_dir) / f"{name}.parquet"
+    if not table.exists():
+        raise FileNotFoundError(table.path)
     # A stream's path must be a folder or a pattern, and the table may be a single file.
-    pattern = f"{_literal_glob(data_dir)}/{{{name}.parquet}}"
+    pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
     return stream_folder(spark, pattern, INPUT_SCHEMAS[name])
-
-
-def _literal_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import fits_broadcast
+from cupel.operators.sizing import fits_broadcast
 from cupel.sinks.append import AppendTable
 from cupel.streaming.update import Batch, BatchReport
 

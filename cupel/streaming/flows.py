@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from cupel.model import schema_of
 from cupel.operators.quality import QUARANTINED, Rules, flag_invalid, keep_invalid, keep_valid
+from cupel.operators.sizing import spread
 from cupel.session import concurrently
 from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
@@ -40,7 +41,7 @@ def dropping_flow(
 
     def store(batch: Batch) -> BatchReport:
         counters = Observation()
-        watched = batch.rows.observe(counters, *_counters(rules))
+        watched = spread(batch.rows).observe(counters, *_counters(rules))
         writes = [partial(target.append, keep_valid(watched, rules), batch.tag)]
         if dropped is not None:
             writes.append(partial(dropped.append, keep_invalid(batch.rows, rules), batch.tag))

@@ -1,23 +1,27 @@
 """One run of a job: each flow works off the input that is new since the last run, then stops."""
 
+import threading
 import uuid
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.columns import checked_name
 from cupel.operators.events import CREATE_UPDATE, FLOW_PROGRESS, UPDATE_PROGRESS
+from cupel.session import concurrently
 from cupel.sinks.warehouse import Warehouse
 from cupel.streaming.event_log import EventLog
 
 INSERT_DATE = "_insert_date"
 
+# PySpark sets up its callbacks on the first use of foreachBatch, which is not thread-safe.
+_CALLBACK_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -101,45 +105,23 @@ class Update:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        state = "FAILED"
-        try:
-            if error is None:
-                self.wait(*self._queries)
-                state = "COMPLETED"
-            elif isinstance(error, KeyboardInterrupt):
-                state = "CANCELED"
-                for query in self._queries:
-                    query.stop()
-        finally:
-            # No flow may still be writing when the caller starts the next update.
-            self._settle()
-            payload = {"state": state}
-            self._log.record(f"update-{self.id}-end", UPDATE_PROGRESS, payload, update_id=self.id)
+        if error is None:
+            state = "COMPLETED"
+        else:
+            state = "CANCELED" if isinstance(error, KeyboardInterrupt) else "FAILED"
+            for query in self._queries:
+                query.stop()
+        payload = {"state": state}
+        self._log.record(f"update-{self.id}-end", UPDATE_PROGRESS, payload, update_id=self.id)
 
     def run(self, *flows: Flow) -> None:
-        """Run flows that do not depend on each other side by side, to their end."""
-        self.wait(*[self.start(flow) for flow in flows])
-
-    def start(self, flow: Flow) -> StreamingQuery:
-        """Start a flow on the input that is there now, without waiting for it."""
-        progress = self._warehouse.root / "progress" / checked_name(flow.name)
-        if not progress.exists() and self._log.holds(f"flow-{flow.name}-0"):
-            # Batch numbers would start again, and new rows would be mistaken for replays.
-            raise RuntimeError(f"Flow {flow.name} has run before, but {progress.path} is gone")
-        query = (
-            flow.source.writeStream.foreachBatch(lambda rows, n: self._store(flow, rows, n))
-            .queryName(f"{self._warehouse.namespace}.{flow.name}")
-            .option("checkpointLocation", progress.path)
-            .trigger(availableNow=True)
-            .start()
-        )
-        self._queries.append(query)
-        return query
+        """Run flows one after the other, each on the input that is there when it starts."""
+        for flow in flows:
+            self._start(flow).awaitTermination()
 
-    @staticmethod
-    def wait(*queries: StreamingQuery) -> None:
-        for query in queries:
-            query.awaitTermination()
+    def run_branches(self, *branches: Sequence[Flow]) -> None:
+        """Run sequences of flows side by side. All have ended when this returns or raises."""
+        concurrently(self._warehouse.spark, *(partial(self.run, *flows) for flows in branches))
 
     def tags(self, flow: Flow) -> list[str]:
         """The tags of the batches that the flow stored in this update."""
@@ -151,10 +133,21 @@ class Update:
     def rows_written(self, flow: Flow) -> int:
         return sum(self.reports[flow.name][tag].rows_written or 0 for tag in self.tags(flow))
 
-    def _settle(self) -> None:
-        for query in self._queries:
-            with suppress(StreamingQueryException):
-                query.awaitTermination()
+    def _start(self, flow: Flow) -> StreamingQuery:
+        progress = self._warehouse.root / "progress" / checked_name(flow.name)
+        if not progress.exists() and self._log.holds(f"flow-{flow.name}-0"):
+            # Batch numbers would start again, and new rows would be mistaken for replays.
+            raise RuntimeError(f"Flow {flow.name} has run before, but {progress.path} is gone")
+        with _CALLBACK_LOCK:
+            writer = flow.source.writeStream.foreachBatch(partial(self._store, flow))
+        query = (
+            writer.queryName(f"{self._warehouse.namespace}.{flow.name}")
+            .option("checkpointLocation", progress.path)
+            .trigger(availableNow=True)
+            .start()
+        )
+        self._queries.append(query)
+        return query
 
     def _store(self, flow: Flow, rows: DataFrame, batch_id: int) -> None:
         subject = f"flow-{flow.name}-{batch_id}"
@@ -177,6 +170,5 @@ class Update:
 def run_update(warehouse: Warehouse, *flows: Flow, run_time: datetime | None = None) -> Update:
     """One update in which the flows run one after the other."""
     with Update(warehouse, run_time) as update:
-        for flow in flows:
-            update.run(flow)
+        update.run(*flows)
     return update
