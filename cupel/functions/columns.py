@@ -2,7 +2,7 @@
 
 import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -26,6 +26,11 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_among(name: str, texts: Collection[str]) -> Column:
+    """``isin`` for thousands of strings, which reach the JVM in one call instead of one each."""
+    return F.expr(f"{quoted(name)} IN ({', '.join(map(sql_string, texts))})" if texts else "false")
+
+
 def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
     """How many elements of a sorted array are at most ``value``, found by binary search.
 

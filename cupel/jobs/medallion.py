@@ -21,7 +21,6 @@ from cupel.jobs.customers import CustomerTables
 from cupel.jobs.orders import OrderTables
 from cupel.jobs.sales import SalesMart
 from cupel.model import CUSTOMER_RULES, ORDER_RULES
-from cupel.operators.events import flatten_events, latest_updates, quality_report
 from cupel.operators.quality import Rules
 from cupel.operators.validation import labelled_union, rows_per_layer
 from cupel.session import concurrently
@@ -56,6 +55,7 @@ class MedallionJob:
     ):
         self.warehouse = warehouse
         self.events = EventLog(warehouse)
+        self.events.publish()
         self.orders = tables = OrderTables(warehouse, order_rules)
         self.dropped = DroppedRows(tables.bronze, orders.schema, order_rules)
         self.customers = customers = CustomerTables(warehouse, customer_changes, customer_rules)
@@ -86,17 +86,13 @@ class MedallionJob:
         """Release the dropped orders that ``repairs`` make valid. The next update takes them on."""
         return self.dropped.replay(repairs)
 
-    def quality_report(self) -> DataFrame:
-        """Passing and failing records per dataset and rule in the latest update."""
-        events = flatten_events(self.events.read())
-        return quality_report(events, latest_updates(events)).drop("job_id")
-
     def row_counts(self) -> DataFrame:
         """The stored rows per ``dataset``, and as ``gold_orders`` the orders that gold counts."""
         tables = [*self._order_layers(), self.customers.latest, self.customers.history]
         counts = {table.name: table.read().agg(F.count("*").alias("row_count")) for table in tables}
         counted = F.coalesce(F.sum("orders_count"), F.lit(0)).alias("row_count")
-        return labelled_union({**counts, "gold_orders": self.sales.gold.read().agg(counted)}, "dataset")
+        counts["gold_orders"] = self.sales.gold.read().agg(counted)
+        return labelled_union(counts, "dataset")
 
     def trace_orders(self, *keys: int) -> DataFrame:
         """How many rows with each of the order keys every table holds."""

@@ -10,9 +10,9 @@ from cupel.operators.changes import DELETE
 from cupel.operators.history import START, candidate_versions
 from cupel.operators.joins import null_safe_join
 from cupel.operators.sales import SEGMENT
+from cupel.session import cached
 from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.warehouse import Warehouse
-from cupel.streaming.flows import cached
 from cupel.streaming.totals import RunningTotals
 from cupel.streaming.update import Batch, Flow
 
@@ -45,7 +45,7 @@ class RestatedSales:
             # Gold goes first, because its correction is worked out from the unchanged ledger.
             corrections = _corrections(self._ledger.read_near(entries), entries)
             self.gold.add(batch.of(corrections), keep="order_rows > 0")
-            self._ledger.merge(entries, batch.tag, lambda old, new: _per_buyer(old.unionByName(new)))
+            self._ledger.merge(entries, batch.tag, _post)
 
 
 def _ledger_entries(valid_orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -67,6 +67,10 @@ def _per_buyer(entries: DataFrame) -> DataFrame:
     return entries.groupBy(KEY).agg(*sums, F.max("version").alias("version"))
 
 
+def _post(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    return _per_buyer(ledger.unionByName(entries))
+
+
 def _corrections(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     """Per touched buyer, one row that retracts the old totals and one that adds the new."""
     stored = ledger.select(KEY, F.struct(*MEASURES.names, "version").alias("_old"))

@@ -1,6 +1,7 @@
 """Silver and gold: valid orders with their current customer, and sales per status and segment."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,13 +107,15 @@ class GoldTable(RunningTotals):
         return {status: self.warehouse.read(view) for status, view in self._views.items()}
 
     def _create_views(self) -> None:
-        create_view, totals = self.warehouse.create_view, self.qualified_name
-        create_view(
-            "orders_gold", _segment_query(totals), comment="sales per market segment", quality="gold"
-        )
+        create_view = partial(self.warehouse.create_view, quality="gold")
+        totals = self.qualified_name
+        create_view("orders_gold", _segment_query(totals), comment="sales per market segment")
         for status, view in self._views.items():
-            query = f"SELECT * EXCEPT ({STATUS}) FROM {totals} WHERE {STATUS} = {sql_string(status)}"
-            create_view(view, query, comment=f"sales per segment in status {status}", quality="gold")
+            create_view(
+                view,
+                f"SELECT * EXCEPT ({STATUS}) FROM {totals} WHERE {STATUS} = {sql_string(status)}",
+                comment=f"sales per market segment in status {status}",
+            )
 
 
 def _segment_query(totals: str) -> str:
@@ -176,7 +179,8 @@ class SalesMart:
             )
         )
         counts = (F.sum("orders_count").alias("gold_orders"), F.count("*").alias("gold_rows"))
-        gold = labelled_union({status: rows.agg(*counts) for status, rows in outputs.items()}, STATUS)
+        per_view = {status: rows.agg(*counts) for status, rows in outputs.items()}
+        gold = labelled_union(per_view, STATUS)
         return side_by_side([silver, gold], [STATUS]).select(
             STATUS,
             "silver_rows",

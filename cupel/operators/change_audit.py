@@ -12,18 +12,21 @@ from cupel.functions.columns import is_true
 from cupel.functions.times import whole_seconds_between
 from cupel.operators.changes import DELETE, TRUNCATE, ChangeFeed, usable_changes
 from cupel.operators.joins import lookup_join
+from cupel.operators.sizing import measured
+
+EFFECTS = ("inserted", "updated", "removed")
 
 
 def sequence_conflicts(
     changes: DataFrame, feed: ChangeFeed, compared: Sequence[str], load: str
 ) -> DataFrame:
-    """Keys and sequences whose changes disagree on the ``compared`` columns, with the ``winner``."""
+    """Keys and sequences whose changes differ in the ``compared`` columns, with the winner."""
     slot = [*feed.keys, feed.sequence]
     usable = changes.dropna(subset=slot)
     # Only the few changes that share a slot are carried through the distinct counts at full width.
     shared = usable.groupBy(*slot).count().where("count > 1").drop("count")
     return (
-        lookup_join(usable, shared, slot, "left_semi")
+        lookup_join(usable, measured(shared), slot, "left_semi")
         .groupBy(*slot)
         .agg(
             F.count("*").alias("change_rows"),
@@ -51,7 +54,7 @@ def lateness_by_load(changes: DataFrame, feed: ChangeFeed, load: str) -> DataFra
     is_late = time < F.col("_seen")
     lateness = F.when(is_late, whole_seconds_between(time, F.col("_seen")))
     return (
-        lookup_join(usable, overtaken, [*keys, load])
+        lookup_join(usable, measured(overtaken), [*keys, load])
         .groupBy(load)
         .agg(
             F.count("*").alias("changes"),
@@ -111,7 +114,7 @@ def net_changes_by_load(
     counts = (
         effects.unionByName(every_load, allowMissingColumns=True)
         .groupBy(load)
-        .agg(*(F.count_if(F.col("_effect") == e).alias(e) for e in ("inserted", "updated", "removed")))
+        .agg(*(F.count_if(F.col("_effect") == effect).alias(effect) for effect in EFFECTS))
     )
     growth = F.col("inserted") - F.col("removed")
     return counts.withColumn("total_rows", F.sum(growth).over(Window.orderBy(load)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.csv import is_blank
 from cupel.operators.joins import SALT, HotKeys, lookup_join
+from cupel.operators.sizing import measured
 from cupel.session import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -30,7 +31,7 @@ def identity_clusters(rows: DataFrame, key: str, attributes: Sequence[str]) -> D
         .agg(F.min(key).alias("b"), F.max(key).alias("_largest"))
         .where("b < _largest")
     )
-    links = lookup_join(mentions, shared, ["_attribute", "_value"], "inner")
+    links = lookup_join(mentions, measured(shared), ["_attribute", "_value"], "inner")
     linked = connected_components(links.select(F.col(key).alias("a"), "b"))
 
     sizes = linked.groupBy("root").agg(F.count("*").alias("_size"))

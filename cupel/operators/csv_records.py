@@ -14,6 +14,7 @@ from cupel.functions.csv import is_blank, is_header, split_fields, typed, unquot
 from cupel.operators.joins import lookup_join
 from cupel.operators.ordered import with_position
 from cupel.operators.quality import Rules, is_valid
+from cupel.operators.sizing import measured
 from cupel.session import materialize
 
 CSV_SUFFIX = ".csv"
@@ -22,7 +23,7 @@ CSV_SUFFIX = ".csv"
 def record_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The lines that are records: those after the header of a loaded file that are not blank."""
     named = lines.where(F.col("file_name").endswith(CSV_SUFFIX))
-    loaded = named.where(_is_good_header(schema)).select("file_name")
+    loaded = measured(named.where(_is_good_header(schema)).select("file_name"))
     return lookup_join(named.where(_is_record()), loaded, ["file_name"], "left_semi")
 
 

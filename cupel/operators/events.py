@@ -9,12 +9,14 @@ from cupel.functions.times import whole_seconds_between
 from cupel.operators.changes import greatest_per
 from cupel.operators.joins import lookup_join
 from cupel.operators.ordered import with_preceding_sums
+from cupel.operators.sizing import measured
 from cupel.session import materialize
 
 # The event types, each of which also names the member of ``details`` that holds its payload.
 CREATE_UPDATE, FLOW_PROGRESS, UPDATE_PROGRESS = "create_update", "flow_progress", "update_progress"
 
-# Where a flow's progress lists its rule results, and the members of one result.
+# Where a flow's progress gives its row count and its rule results, and the members of one result.
+OUTPUT_ROWS_PATH = "flow_progress.metrics.num_output_rows"
 RULE_RESULTS_PATH = "flow_progress.data_quality.expectations"
 RULE_RESULT = "name string, dataset string, passed_records bigint, failed_records bigint"
 
@@ -77,7 +79,7 @@ def quality_report(events: DataFrame, updates: DataFrame) -> DataFrame:
     """
     progress = of_updates(events).where(is_event(FLOW_PROGRESS))
     return (
-        rule_results(lookup_join(progress, updates, UPDATE, "left_semi"), "job_id")
+        rule_results(lookup_join(progress, measured(updates), UPDATE, "left_semi"), "job_id")
         .groupBy("job_id", *RULE)
         .agg(
             F.sum("passed_records").alias("passing_records"),
@@ -90,7 +92,7 @@ def update_summaries(events: DataFrame) -> DataFrame:
     """Start, duration, final state, flows and rows written of every update that was created."""
     details, is_flow = F.col("details"), is_event(FLOW_PROGRESS)
     state = json_member(details, "update_progress.state", "string")
-    rows = json_member(details, "flow_progress.metrics.num_output_rows", "bigint")
+    rows = json_member(details, OUTPUT_ROWS_PATH, "bigint")
     facts = of_updates(events).select(
         *UPDATE,
         "event_id",
@@ -123,8 +125,6 @@ def update_summaries(events: DataFrame) -> DataFrame:
 def failure_trend(events: DataFrame, baseline_updates: int = 5, spike_factor: int = 3) -> DataFrame:
     """Each rule's failure rate per update, beside its rate over the job's preceding updates."""
     events = of_updates(events)
-    starts = events.where(is_event(CREATE_UPDATE)).groupBy(*UPDATE)
-    starts = starts.agg(F.min("event_time").alias("started_at"))
     totals = (
         rule_results(events, *UPDATE, "event_id")
         .dropna()
@@ -135,15 +135,8 @@ def failure_trend(events: DataFrame, baseline_updates: int = 5, spike_factor: in
             F.sum("failed_records").alias("failing_records"),
         )
     )
-    # Stored once, because the steps below look at these totals several times.
-    dated = lookup_join(materialize(totals, "rule_totals"), starts, UPDATE, "inner")
-    trend = with_preceding_sums(
-        dated.withColumn("_order", F.struct("started_at", "update_id")),
-        ["job_id", *RULE],
-        "_order",
-        baseline_updates,
-        {"_checked": "checked_records", "_failing": "failing_records"},
-    )
+    before = {"_checked": "checked_records", "_failing": "failing_records"}
+    trend = _after_earlier_updates(totals, events, RULE, baseline_updates, before)
     # Rates are compared by cross-multiplication, so that an exact tie is never a spike.
     excess = F.expr(
         "CAST(failing_records AS decimal(19,0)) * _checked"
@@ -160,3 +153,57 @@ def failure_trend(events: DataFrame, baseline_updates: int = 5, spike_factor: in
         F.try_divide("_failing", "_checked").alias("baseline_rate"),
         is_true(is_spike).alias("is_spike"),
     )
+
+
+def job_health(events: DataFrame) -> DataFrame:
+    """Per job, how its updates ended, and how many have started since the last complete one."""
+    updates = materialize(update_summaries(events).select("job_id", "started_at", "final_state"))
+    state, started = F.col("final_state"), F.col("started_at")
+    completions = updates.where(state == "COMPLETED").groupBy("job_id")
+    last_good = measured(completions.agg(F.max(started).alias("last_completed_start")))
+    return (
+        lookup_join(updates, last_good, ["job_id"])
+        .groupBy("job_id", "last_completed_start")
+        .agg(
+            F.count("*").alias("updates"),
+            F.count_if(state == "COMPLETED").alias("completed"),
+            F.count_if(state == "FAILED").alias("failed"),
+            F.count_if(~is_true(started <= F.col("last_completed_start"))).alias("updates_since"),
+        )
+    )
+
+
+def volume_trend(events: DataFrame, baseline_updates: int = 5, drop_factor: int = 2) -> DataFrame:
+    """The rows that each flow wrote per update, beside its average over the preceding updates."""
+    events = of_updates(events)
+    written = json_member(F.col("details"), OUTPUT_ROWS_PATH, "bigint")
+    totals = (
+        events.where(is_event(FLOW_PROGRESS))
+        .select(*UPDATE, "flow_name", "event_id", F.explode(F.array(written)).alias("_rows"))
+        .dropna()
+        .distinct()
+        .groupBy(*UPDATE, "flow_name")
+        .agg(F.sum("_rows").alias("output_rows"), F.lit(1).alias("_one"))
+    )
+    before = {"_before": "output_rows", "_updates": "_one"}
+    is_drop = f"{drop_factor} * CAST(output_rows AS decimal(19,0)) * _updates < _before"
+    return _after_earlier_updates(totals, events, ["flow_name"], baseline_updates, before).select(
+        *UPDATE,
+        "flow_name",
+        "started_at",
+        "output_rows",
+        F.try_divide("_before", "_updates").alias("baseline_rows"),
+        is_true(is_drop).alias("is_drop"),
+    )
+
+
+def _after_earlier_updates(
+    totals: DataFrame, events: DataFrame, series: list[str], length: int, sums: dict[str, str]
+) -> DataFrame:
+    """Per-update totals with ``started_at`` and with sums over their series' preceding rows."""
+    created = events.where(is_event(CREATE_UPDATE)).groupBy(*UPDATE)
+    starts = measured(created.agg(F.min("event_time").alias("started_at")))
+    # Stored once, because the sliced window looks at these totals several times.
+    dated = materialize(lookup_join(totals, starts, UPDATE, "inner"), "update_totals")
+    ordered = dated.withColumn("_order", F.struct("started_at", "update_id"))
+    return with_preceding_sums(ordered, ["job_id", *series], "_order", length, sums)

@@ -11,7 +11,6 @@ from cupel.functions.times import first_full_utc_day, floor_divide
 from cupel.operators.changes import DELETE, ChangeFeed, greatest_per
 from cupel.operators.joins import lookup_join
 from cupel.operators.ordered import SLICE, SLICE_END, SLICE_START, sliced, with_next
-from cupel.operators.sizing import fits_broadcast
 
 START, END = "__start_at", "__end_at"
 
@@ -51,21 +50,8 @@ def build_history_with_gaps(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
 
 
 def merge_versions(stored: DataFrame, candidates: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """Add candidate versions, early or late, to the output of ``with_intervals``.
-
-    The rows of other keys stay as they are. If the changed keys are few enough to broadcast,
-    those rows are not even shuffled; otherwise setting them apart costs more than relinking them.
-    """
-    keys = list(feed.keys)
-
-    def relinked(versions: DataFrame) -> DataFrame:
-        return with_intervals(versions.drop(END).unionByName(candidates), feed)
-
-    if not fits_broadcast(candidates.select(*keys)):
-        return relinked(stored)
-    touched = F.broadcast(candidates.select(*keys))
-    untouched = stored.join(touched, keys, "left_anti")
-    return untouched.unionByName(relinked(stored.join(touched, keys, "left_semi")))
+    """Add versions to the output of ``with_intervals``. A late one splits the interval it is in."""
+    return with_intervals(stored.drop(END).unionByName(candidates), feed)
 
 
 def open_versions(history: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import count_at_most
+from cupel.functions.columns import quoted
 
 # A rarer label is taken for a misspelling and never suggested, so there are at most 200 classes.
 MIN_LABEL_SHARE = 0.005
@@ -39,7 +40,14 @@ class CategoryModel:
 
         index = F.array_position(F.lit(self.labels), F.col(label)) - 1
         examples = training.withColumn("_label", index.cast("double")).where("_label >= 0")
+        levels = self._levels()
+        # Rows that are alike in every level are learnt from once, with their number as weight.
+        counted = examples.withColumns(levels).groupBy("_label", *levels).count()
+        hasher = FeatureHasher(
+            inputCols=list(levels), outputCol="_features", numFeatures=HASHED_FEATURES
+        )
         learner = NaiveBayes(
+            weightCol="count",
             featuresCol="_features",
             labelCol="_label",
             predictionCol="_index",
@@ -47,13 +55,13 @@ class CategoryModel:
             rawPredictionCol="",
             smoothing=0.1,
         )
-        self._model = learner.fit(self._with_features(examples))
+        self._model = Pipeline(stages=[hasher, learner]).fit(counted)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """``rows`` with the most likely label in the column ``name``; null if nothing was learnt."""
+        """``rows`` with the likeliest label in the column ``name``, or null without training."""
         if len(self.labels) < 2:
             return rows.withColumn(name, self._commonest)
-        scored = self._model.transform(self._with_features(rows))
+        scored = self._model.transform(rows.withColumns(self._levels()))
         suggestion = F.get(F.lit(self.labels), F.col("_index").cast("int"))
         return scored.select(*rows.columns, suggestion.alias(name))
 
@@ -73,20 +81,16 @@ class CategoryModel:
     def _commonest(self) -> Column:
         return F.lit(self.labels[0] if self.labels else None).cast("string")
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
+    def _levels(self) -> dict[str, Column]:
+        """Every feature as a category: its own value, or the number of its quantile bin."""
         levels = [F.col(name) for name in self._categorical]
         for name, edges in self._edges.items():
-            number = F.col(name).cast("double")
-            bin_no = count_at_most(F.lit(edges).cast("array<double>"), number, NUMERIC_BINS)
-            levels.append(F.when(number.isNotNull(), bin_no))
-        inputs = {
+            steps = (f" + int(double({quoted(name)}) >= double('{edge}'))" for edge in edges)
+            levels.append(F.expr("0" + "".join(steps)))
+        return {
             f"_level{number}": F.coalesce(level.cast("string"), F.lit("(null)"))
             for number, level in enumerate(levels)
         }
-        hasher = FeatureHasher(
-            inputCols=list(inputs), outputCol="_features", numFeatures=HASHED_FEATURES
-        )
-        return hasher.transform(rows.withColumns(inputs))
 
 
 def _common_labels(training: DataFrame, label: str) -> list[str]:

@@ -72,8 +72,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be heavily skewed, to a table with few rows per key.
 
-    A lookup table of a checked, small size is broadcast. A larger one is shuffled, with the facts
-    of each hot key, null included, split over as many tasks as they need.
+    A lookup table of a checked, small size is broadcast. If instead the facts are that small, as
+    in an incremental update, their keys pick the lookup rows that are needed. Otherwise both sides
+    are shuffled, and the facts of each hot key, null included, are split over several tasks.
 
     Args:
         on: Column names common to both sides, which appear once in the result, or a mapping from
@@ -89,6 +90,8 @@ def lookup_join(
 
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
+    elif fits_broadcast(facts):
+        lookup = lookup.join(F.broadcast(facts.select(*pairs)), match, "left_semi")
     elif hot := HotKeys(facts, list(pairs)):
         facts = hot.salted(facts, list(pairs))
         lookup = hot.replicated(lookup, list(probes)).withColumnRenamed(SALT, "_copy")

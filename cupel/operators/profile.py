@@ -33,6 +33,32 @@ def profile_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str])
     )
 
 
+def distribution_drift(rows: DataFrame, load: str, columns: Sequence[str]) -> DataFrame:
+    """Per load and column, how far its values have moved from those of the first load.
+
+    ``drift`` is the total variation distance: the share of rows that would need another value to
+    match the first load's mix. ``unseen_rows`` have a value, null included, that it did not have.
+    """
+    texts = rows.select(load, *(F.col(column).cast("string") for column in columns))
+    cells = texts.unpivot(load, list(columns), "column_name", "_value")
+    counts = cells.groupBy(load, F.struct("column_name", "_value").alias("_cell")).count()
+    counts = materialize(counts.withColumnRenamed("count", "n"), "value_counts")
+    sizes = materialize(rows.groupBy(load).agg(F.count("*").alias("total_rows")), "load_sizes")
+    first_load, first_size = sizes.orderBy(load).first() or (None, 0)
+
+    baseline = counts.where(F.col(load) == F.lit(first_load)).selectExpr("_cell", "n AS first_n")
+    compared = lookup_join(lookup_join(counts, baseline, ["_cell"]), sizes, [load], "inner")
+    # Shares are compared over their common denominator, so the sum is exact in any order.
+    surplus = F.expr(
+        f"greatest(CAST(n AS decimal(18,0)) * {first_size}L"
+        " - CAST(ifnull(first_n, 0) AS decimal(18,0)) * total_rows, 0)"
+    )
+    return compared.groupBy(load, "_cell.column_name", "total_rows").agg(
+        F.expr("sum(IF(first_n IS NULL, n, 0))").alias("unseen_rows"),
+        (F.sum(surplus).cast("double") / F.col("total_rows") / first_size).alias("drift"),
+    )
+
+
 def clipped_log_range(
     rows: DataFrame, by: Sequence[str], column: str, deviations: float = 3, max_passes: int = 20
 ) -> DataFrame:

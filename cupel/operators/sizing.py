@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from cupel.session import materialize
+
 # A small input is spread in shares of at least this size, over at most this many tasks.
 MIN_SHARE_BYTES = 512 * 2**10
 MAX_SHARES = 8
@@ -24,6 +26,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size is not None and size <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` with a size that a join can rely on.
+
+    The optimizer takes the result of a filter or aggregation to be about as large as its input.
+    Storing a result that is probably small shows whether it is, and so may spare the other side
+    of a join its shuffle.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, "lookup")
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Share a scan of one or two small files out over a few tasks. Larger scans stay as they are.
 

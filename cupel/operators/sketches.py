@@ -6,7 +6,7 @@ Sketches are merged in two levels, so no single task has to combine those of eve
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 MERGE_GROUPS = 256
@@ -54,9 +54,9 @@ def percentiles(rows: DataFrame, by: Sequence[str], column: str, pcts: Sequence[
         .where("row_count > 0")
     )
     found = F.kll_sketch_get_quantile_bigint("_sketch", F.lit([pct / 100 for pct in pcts]))
-    return merged.select(
-        *by, "row_count", F.explode(F.map_from_arrays(F.lit(list(pcts)), found)).alias("pct", "value")
-    ).withColumn("value", (F.col("value") * unit).cast(kind))
+    pairs = F.explode(F.map_from_arrays(F.lit(list(pcts)), found)).alias("pct", "value")
+    in_units = merged.select(*by, "row_count", pairs)
+    return in_units.withColumn("value", (F.col("value") * unit).cast(kind))
 
 
 def heavy_keys(rows: DataFrame, key: str, share: float, tolerance: float) -> DataFrame:
@@ -84,7 +84,7 @@ def heavy_keys(rows: DataFrame, key: str, share: float, tolerance: float) -> Dat
     )
 
 
-def _row_count():
+def _row_count() -> Column:
     return F.count("*").alias("row_count")
 
 

@@ -70,7 +70,8 @@ def learn_rules(trusted: DataFrame, identifiers: Sequence[str] = ()) -> list[Can
             values = _covering(common[field.name, "value"], filled)
             shapes = _covering(common[field.name, "shape"][:MAX_SHAPES], filled)
             for kind, test in _value_rule(field, values, shapes, tails):
-                candidates.append(Candidate(field.name, kind, f"{column} IS NULL OR {column} {test}"))
+                predicate = f"{column} IS NULL OR {column} {test}"
+                candidates.append(Candidate(field.name, kind, predicate))
     return candidates
 
 
@@ -141,7 +142,8 @@ def _commonest(
     if cells:
         stacked = rows.select(F.stack(F.lit(len(cells) // 3), *cells).alias("name", "kind", "text"))
         counts = stacked.dropna().groupBy("name", "kind", "text").agg(F.count("*").alias("n"))
-        top = top_per_group(counts, ["name", "kind"], [F.desc("n"), "text"], MAX_ALLOWED_VALUES, "at")
+        commonest_first = [F.desc("n"), "text"]
+        top = top_per_group(counts, ["name", "kind"], commonest_first, MAX_ALLOWED_VALUES, "at")
         for row in sorted(top.collect(), key=lambda row: row.at):
             found[row.name, row.kind].append((row.text, row.n))
     return found

@@ -4,3 +4,39 @@ Every plan is a function ``(spark, data_dir) -> DataFrame``. Plans that store ta
 warehouse below ``spark.checkpoint.dir`` on each call. The ``*_sql`` module beside each plan module
 states the same results in DuckDB SQL, which the tests use as an independent check.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "medallion",
+    "tables",
+    "ingest",
+    "landing",
+    "quality",
+    "customers",
+    "history",
+    "silver",
+    "gold",
+    "backfill",
+    "validation",
+    "monitoring",
+    "profiling",
+    "remediation",
+)
+
+
+def available_plans() -> dict[str, Plan]:
+    """The public functions of the topic modules, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

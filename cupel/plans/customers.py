@@ -96,9 +96,8 @@ def cdc_sequence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the instants at which a customer has contradictory changes, and show what won."""
     changes = read_input(spark, data_dir, "customer_feed")
     conflicts = sequence_conflicts(changes, CUSTOMER_HISTORY, CUSTOMER_LATEST.values, "load_no")
-    return conflicts.withColumns(
-        {"winning_segment": F.col("winner.c_mktsegment"), "winning_balance": F.col("winner.c_acctbal")}
-    ).drop("winner")
+    winning = ("winner.c_mktsegment AS winning_segment", "winner.c_acctbal AS winning_balance")
+    return conflicts.selectExpr("*", *winning).drop("winner")
 
 
 def snapshot_diff_changes(
@@ -124,4 +123,5 @@ def scd1_net_changes_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per load how many changes had been overtaken by the time they arrived."""
-    return lateness_by_load(read_input(spark, data_dir, "customer_feed"), CUSTOMER_HISTORY, "load_no")
+    changes = read_input(spark, data_dir, "customer_feed")
+    return lateness_by_load(changes, CUSTOMER_HISTORY, "load_no")

@@ -1,6 +1,7 @@
 """Sales totals, computed in one batch or kept up over a stream."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cupel.jobs.restated import RestatedSales
 from cupel.jobs.sales import BY_SEGMENT, SALES, STATUS_SETTING, GoldTable, SalesMart
 from cupel.model import ORDER, ORDER_RULES, schema_of
 from cupel.operators.conform import conform
+from cupel.operators.history import join_as_of_day
 from cupel.operators.quality import keep_valid
 from cupel.operators.ranking import top_per_group
 from cupel.operators.sales import (
@@ -22,14 +24,14 @@ from cupel.operators.sales import (
     summed_measures,
 )
 from cupel.operators.validation import labelled_union, side_by_side
-from cupel.plans.inputs import RUN_TIME, cleared, current_segments, valid_orders
+from cupel.plans.inputs import RUN_TIME, SEGMENT_HISTORY, cleared, current_segments, valid_orders
 from cupel.plans.replay import THREE_DELIVERIES, Replay
 from cupel.session import setting
 from cupel.sinks.snapshot import store_result
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input, stream_input
-from cupel.streaming.totals import WRITTEN_IN, PartitionedTotals, RunningTotals
-from cupel.streaming.update import Batch, Flow, Update, run_update
+from cupel.streaming.totals import PartitionedTotals, RunningTotals
+from cupel.streaming.update import Batch, Flow, Update, confirm_caught_up, run_update
 
 
 def segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,8 @@ def stream_gold_with_retractions(spark: SparkSession, data_dir: str) -> DataFram
 def gold_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales by status and segment with every subtotal; ``grain`` says which a row is."""
     grains = F.lit(["status_segment", "status", "segment", "total"])
-    finest = segment_totals(valid_orders(spark, data_dir), current_segments(spark, data_dir), [STATUS])
+    orders, customers = valid_orders(spark, data_dir), current_segments(spark, data_dir)
+    finest = segment_totals(orders, customers, [STATUS])
     cube = finest.cube(STATUS, SEGMENT).agg(
         F.get(grains, F.grouping_id().cast("int")).alias("grain"), *summed_measures()
     )
@@ -113,6 +116,18 @@ def gold_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_by_segment_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by the segment a customer was in on the day of the order and the one it is in today.
+
+    Unlike incremental gold, these totals do not depend on when anything was loaded.
+    """
+    days = sales_by(valid_orders(spark, data_dir), "o_custkey", "o_orderdate")
+    changes = read_input(spark, data_dir, "customer_feed")
+    dated = join_as_of_day(days, ["o_custkey"], "o_orderdate", changes, SEGMENT_HISTORY, [SEGMENT])
+    segments = (F.col(moment)[SEGMENT].alias(f"segment_{moment}") for moment in ("then", "now"))
+    return dated.groupBy(*segments).agg(*summed_measures())
+
+
 def top_customers_per_segment(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The customers with the highest sales in each segment. Ties go to the smaller key."""
     sales = customer_sales(
@@ -131,21 +146,25 @@ def daily_sales_partition_refresh(spark: SparkSession, data_dir: str) -> DataFra
     )
     month = F.coalesce(F.date_format("o_orderdate", "yyyy-MM"), F.lit("unknown"))
 
-    def add_days(batch: Batch) -> None:
+    def add_days(update_no: int, batch: Batch) -> None:
         days = sales_by(batch.rows, "o_orderdate", STATUS)
-        table.add(batch.of(days.withColumn("order_month", month)))
+        table.add(batch.of(days.withColumn("order_month", month)), update_no)
 
     orders = keep_valid(replay.stream("orders_raw"), ORDER_RULES)
     needed = orders.select("o_orderkey", "o_totalprice", "o_orderdate", STATUS)
-    for _ in replay:
-        run_update(replay.warehouse, Flow(table.name, needed, add_days))
-    return table.read().withColumnRenamed(WRITTEN_IN, "written_by_update")
+    for update_no in replay:
+        flow = Flow(table.name, needed, partial(add_days, update_no))
+        run_update(replay.warehouse, flow)
+    confirm_caught_up(replay.warehouse, flow)
+    return table.read()
 
 
 def _sales_flow(gold: RunningTotals, orders: DataFrame, customers: DataFrame, *by: str) -> Flow:
     """A flow from raw orders straight to gold, for plans that have no use for silver."""
     segments = store_result(gold.warehouse, "customer_segments", customers.drop("c_name"))
     needed = keep_valid(orders, ORDER_RULES).select("o_orderkey", "o_custkey", "o_totalprice", *by)
-    return Flow(
-        gold.name, needed, lambda batch: gold.add(batch.of(segment_totals(batch.rows, segments, by)))
-    )
+
+    def add_sales(batch: Batch) -> None:
+        gold.add(batch.of(segment_totals(batch.rows, segments, by)))
+
+    return Flow(gold.name, needed, add_sales)

@@ -8,12 +8,14 @@ from cupel.plans.inputs_sql import (
     matched,
     matched_on_arrival,
 )
+from cupel.plans.silver_sql import SEGMENTS_ON_ORDER_DATES
 
 SILVER = matched(VALID_ORDERS)
 
 PLAIN_TABLE_SEGMENT_SALES = f"""
 SELECT c_mktsegment, {SALES}
-FROM (SELECT * REPLACE (try_cast(o_totalprice::VARCHAR AS DECIMAL(18,2)) AS o_totalprice) FROM orders)
+FROM (
+    SELECT * REPLACE (try_cast(o_totalprice::VARCHAR AS DECIMAL(18,2)) AS o_totalprice) FROM orders)
 LEFT JOIN customer ON o_custkey = c_custkey
 WHERE {IS_VALID} GROUP BY ALL"""
 
@@ -49,6 +51,9 @@ UNION ALL SELECT 'status', o_orderstatus, NULL, {SALES} FROM silver GROUP BY 2
 UNION ALL SELECT 'segment', NULL, c_mktsegment, {SALES} FROM silver GROUP BY 3
 UNION ALL SELECT 'total', NULL, NULL, {SALES} FROM silver HAVING count(*) > 0"""
 
+SALES_THEN_AND_NOW = f"""
+SELECT segment_then, segment_now, {SALES} FROM ({SEGMENTS_ON_ORDER_DATES}) GROUP BY ALL"""
+
 TOP_CUSTOMERS = f"""
 SELECT c_mktsegment,
     row_number() OVER (PARTITION BY c_mktsegment ORDER BY sales_sum DESC, c_custkey)::INTEGER

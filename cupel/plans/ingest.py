@@ -73,7 +73,8 @@ def stream_add_append_flow(spark: SparkSession, data_dir: str) -> DataFrame:
         with Update(warehouse) as update:
             update.run_branches(*([flow] for flow in flows.values()))
         added = {name: orders.union.read_batches(update.tags(flow)) for name, flow in flows.items()}
-        return labelled_union({name: rows.agg(*totals) for name, rows in added.items()}, "flow_name")
+        per_flow = {name: rows.agg(*totals) for name, rows in added.items()}
+        return labelled_union(per_flow, "flow_name")
 
     deliveries = iter(replay)
     next(deliveries)

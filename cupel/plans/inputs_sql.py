@@ -28,7 +28,8 @@ SPLIT_LINES = """(
     FROM landing_lines)"""
 LOADED_FILES = f"""(
     SELECT file_name FROM {SPLIT_LINES}
-    WHERE line_no = 1 AND suffix(file_name, '.csv') AND fields[1:9] = {ORDER_COLUMNS.split(", ")})"""
+    WHERE line_no = 1 AND suffix(file_name, '.csv')
+      AND fields[1:9] = {ORDER_COLUMNS.split(", ")})"""
 FILE_ORDERS = f"""(
     SELECT file_name, line_no, fields,
         (SELECT load_no FROM landing_lines h WHERE h.file_name = l.file_name AND h.line_no = 1)

@@ -10,7 +10,6 @@ from cupel.jobs.medallion import MedallionJob
 from cupel.jobs.orders import OrderTables
 from cupel.jobs.simple import SimpleJob
 from cupel.model import ORDER_RULES
-from cupel.operators.events import flatten_events, latest_updates, quality_report
 from cupel.operators.validation import labelled_union
 from cupel.plans.inputs import RUN_TIME
 from cupel.plans.replay import Replay, landed_files
@@ -88,15 +87,15 @@ def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "quality_run")
     orders = OrderTables(warehouse)
     customers = CustomerTables(warehouse, stream_input(spark, data_dir, "customer_feed"))
-    table_load = dropping_flow(stream_input(spark, data_dir, "orders_raw"), ORDER_RULES, orders.bronze)
+    table_feed = stream_input(spark, data_dir, "orders_raw")
+    table_load = dropping_flow(table_feed, ORDER_RULES, orders.bronze)
     with Update(warehouse) as update:
         update.run_branches(
             [table_load, orders.stage.flow_from(orders.bronze.stream())],
             [orders.loader(landed_files(warehouse, data_dir)).flow(orders.stage.store)],
             [customers.checked.flow_into([])],
         )
-    events = flatten_events(EventLog(warehouse).read())
-    return quality_report(events, latest_updates(events)).drop("job_id")
+    return EventLog(warehouse).quality_report()
 
 
 def _open_sources(replay: Replay) -> tuple[DataFrame, DataFrame, str]:

@@ -8,10 +8,12 @@ from cupel.operators.events import (
     UPDATE,
     failure_trend,
     flatten_events,
+    job_health,
     latest_updates,
     quality_report,
     rule_results,
     update_summaries,
+    volume_trend,
 )
 from cupel.plans.replay import Replay
 from cupel.sources.tables import read_input
@@ -20,6 +22,11 @@ from cupel.streaming.update import run_update
 from cupel.streaming.watchdog import StallWatchdog
 
 
+def event_log_scan(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
+    """Each event of the log, or of one job, once, with its origin as plain columns."""
+    return _events(spark, data_dir, job_id).distinct()
+
+
 def quality_report_latest_update(
     spark: SparkSession, data_dir: str, job_id: str | None = None
 ) -> DataFrame:
@@ -53,6 +60,16 @@ def update_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_summaries(_events(spark, data_dir))
 
 
+def job_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per job for whoever is on call: its record, and how long it has not succeeded."""
+    return job_health(_events(spark, data_dir))
+
+
+def flow_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the updates in which a flow wrote under half its usual rows, which no rule can see."""
+    return volume_trend(_events(spark, data_dir))
+
+
 def stream_daily_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log over two updates, keeping each rule's passes and failures per day."""
     replay = _log_in_halves(spark, data_dir, "daily_failures")

@@ -31,6 +31,9 @@ def _results(events: str) -> str:
                 FROM {events} WHERE event_type = 'flow_progress')))"""
 
 
+DISTINCT_EVENTS = """
+SELECT DISTINCT event_id, event_time, event_type, origin.*, details FROM event_log"""
+
 RULE_RESULTS = f"SELECT * FROM {_results(EVENTS)}"
 
 RULE_TOTALS_OF_LATEST_UPDATES = f"""
@@ -81,6 +84,33 @@ FROM (
     FROM {EVENTS} WHERE job_id IS NOT NULL AND update_id IS NOT NULL)
 GROUP BY job_id, update_id HAVING started_at IS NOT NULL"""
 
+JOB_HEALTH = f"""
+SELECT job_id, last_completed_start, count(*) AS updates,
+    count(*) FILTER (final_state = 'COMPLETED') AS completed,
+    count(*) FILTER (final_state = 'FAILED') AS failed,
+    count(*) FILTER (started_at > coalesce(last_completed_start, '-infinity')) AS updates_since
+FROM (
+    SELECT *, max(started_at) FILTER (final_state = 'COMPLETED') OVER (PARTITION BY job_id)
+        AS last_completed_start
+    FROM ({UPDATE_SUMMARIES}))
+GROUP BY job_id, last_completed_start"""
+
+VOLUME_TREND = f"""
+WITH totals AS (
+    SELECT job_id, update_id, flow_name, started_at,
+        sum({_counter("details", "$.flow_progress.metrics.num_output_rows")})::BIGINT AS output_rows
+    FROM {EVENTS}
+    JOIN (SELECT job_id, update_id, min(event_time) AS started_at FROM {UPDATE_STARTS} GROUP BY ALL)
+        USING (job_id, update_id)
+    WHERE event_type = 'flow_progress' AND flow_name IS NOT NULL
+    GROUP BY ALL HAVING output_rows IS NOT NULL
+)
+SELECT *, sum(output_rows) OVER w / count(*) OVER w AS baseline_rows,
+    coalesce(2 * output_rows * count(*) OVER w < sum(output_rows) OVER w, false) AS is_drop
+FROM totals
+WINDOW w AS (PARTITION BY job_id, flow_name ORDER BY started_at, update_id
+    ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
+
 DAILY_RULE_TOTALS = f"""
 SELECT event_time::DATE AS event_day, dataset, expectation, count(*) AS results,
     coalesce(sum(passed_records), 0)::BIGINT AS passing_records,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.model import ORDER
-from cupel.operators.profile import clipped_log_range, profile_columns
+from cupel.operators.profile import clipped_log_range, distribution_drift, profile_columns
 from cupel.operators.sales import SEGMENT, STATUS, with_customers
 from cupel.operators.sketches import distinct_summaries, estimate_distinct, heavy_keys, percentiles
 from cupel.operators.suggest import learn_rules, try_rules
@@ -16,6 +16,7 @@ from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input
 
 IDENTIFIERS = ("o_orderkey", "o_custkey", "c_custkey")
+CATEGORIES = ("o_orderstatus", "o_orderpriority", "o_clerk", "o_shippriority")
 
 
 def orders_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,11 @@ def orders_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_input(spark, data_dir, "orders_raw"), ["load_no"], ORDER.names)
 
 
+def load_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each load's mix of statuses, priorities and desks is from the first's."""
+    return distribution_drift(read_input(spark, data_dir, "orders_raw"), "load_no", CATEGORIES)
+
+
 def approx_customers_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each segment's distinct buyers and orders from stored sketches, one per load."""
     orders = with_customers(valid_orders(spark, data_dir), current_segments(spark, data_dir))

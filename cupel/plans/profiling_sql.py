@@ -1,4 +1,4 @@
-"""The column profile, in DuckDB SQL."""
+"""The exact profiles of the orders, in DuckDB SQL."""
 
 from cupel.plans.inputs_sql import ORDER_COLUMNS
 
@@ -10,3 +10,28 @@ ORDER_COLUMN_PROFILE = " UNION ALL ".join(
     FROM orders_raw GROUP BY load_no"""
     for name in ORDER_COLUMNS.split(", ")
 )
+
+DRIFT_FROM_FIRST_LOAD = """
+WITH counts AS (
+    SELECT *, sum(n) OVER (PARTITION BY load_no, column_name) AS size
+    FROM (
+        SELECT load_no, column_name, value, count(*) AS n
+        FROM (
+            SELECT load_no,
+                unnest(['o_orderstatus', 'o_orderpriority', 'o_clerk', 'o_shippriority'])
+                    AS column_name,
+                unnest([o_orderstatus, o_orderpriority, o_clerk, o_shippriority::VARCHAR]) AS value
+            FROM orders_raw)
+        GROUP BY ALL)
+), initial AS (FROM counts WHERE load_no = (SELECT min(load_no) FROM counts)
+), overlap AS (
+    SELECT c.load_no, c.column_name, c.size, (SELECT max(size) FROM initial) AS initial_size,
+        sum(if(i.n IS NULL, c.n, 0)) AS unseen,
+        sum(if(i.n IS NULL, 0, least(c.n * i.size, i.n * c.size))) AS shared
+    FROM counts c
+    LEFT JOIN initial i ON c.column_name = i.column_name AND c.value IS NOT DISTINCT FROM i.value
+    GROUP BY c.load_no, c.column_name, c.size
+)
+SELECT load_no, column_name, size::BIGINT AS total_rows, unseen::BIGINT AS unseen_rows,
+    (size * initial_size - shared) / size / initial_size AS drift
+FROM overlap"""

@@ -28,7 +28,7 @@ from cupel.sources.tables import read_input, stream_input
 from cupel.streaming.dropped import DroppedRows
 from cupel.streaming.flows import dropping_flow
 from cupel.streaming.totals import RunningTotals
-from cupel.streaming.update import INSERT_DATE, Batch, Update, run_update
+from cupel.streaming.update import INSERT_DATE, Batch, Update, confirm_caught_up, run_update
 
 # Rules of the kind that a team adds for itself.
 HOUSE_RULES = {
@@ -56,9 +56,12 @@ def orders_quarantine_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = OrderTables(warehouse)
     table_feed = keep_valid(stream_input(spark, data_dir, "orders_raw"), ORDER_RULES)
     files = orders.loader(landed_files(warehouse, data_dir))
+    from_table, from_files = orders.stage.flow_from(table_feed), files.flow(orders.stage.store)
+    quarantine = orders.quarantine_flow()
     with Update(warehouse) as update:
-        update.run_branches([orders.stage.flow_from(table_feed)], [files.flow(orders.stage.store)])
-        update.run(orders.quarantine_flow())
+        update.run_branches([from_table], [from_files])
+        update.run(quarantine)
+    confirm_caught_up(warehouse, from_table, from_files, quarantine)
     return orders.stage.table.read()
 
 
@@ -95,6 +98,8 @@ def dropped_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dropped = _load_bronze(spark, data_dir, "order_repair")
     dropped.replay(status_repair())
+    if again := dropped.replay(status_repair()):
+        raise RuntimeError(f"A second replay released {again} orders")
     return (
         labelled_union({True: dropped.released(), False: dropped.read()}, "released")
         .withColumns({"original_status": F.col("o_orderstatus"), **status_repair()})
@@ -120,7 +125,7 @@ def load_quality_gate(
     judged = lookup_join(orders, verdicts.select("load_no", "published"), ["load_no"], "inner")
 
     bronze = AppendTable(warehouse, "orders_bronze", orders.schema, quality="bronze")
-    held = AppendTable(warehouse, "orders_held", orders.schema, comment="loads that failed the gate")
+    held = AppendTable(warehouse, "orders_held", orders.schema, comment="loads held at the gate")
     concurrently(
         spark,
         lambda: bronze.append(keep_valid(judged.where("published"), ORDER_RULES), "gate"),
@@ -157,5 +162,7 @@ def _load_bronze(spark: SparkSession, data_dir: str, label: str) -> DroppedRows:
     orders = stream_input(spark, data_dir, "orders_raw")
     bronze = OrderTables(warehouse).bronze
     dropped = DroppedRows(bronze, orders.schema, ORDER_RULES)
-    run_update(warehouse, dropping_flow(orders, ORDER_RULES, bronze, dropped))
+    flow = dropping_flow(orders, ORDER_RULES, bronze, dropped)
+    run_update(warehouse, flow)
+    confirm_caught_up(warehouse, flow)
     return dropped

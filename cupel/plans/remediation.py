@@ -47,9 +47,12 @@ def predict_missing_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         customers.where(role.isNull()), SEGMENT, ["c_acctbal", "price_level"], ["c_nationkey"]
     )
     predictions = model.predict(customers.where(role.isNotNull()), "predicted_segment").select(
-        "c_custkey", role.alias("row_role"), F.col(SEGMENT).alias("actual_segment"), "predicted_segment"
+        "c_custkey",
+        role.alias("row_role"),
+        F.col(SEGMENT).alias("actual_segment"),
+        "predicted_segment",
     )
-    return _publish(model, "segment_suggestions", predictions, "actual_segment", "predicted_segment")
+    return _publish(model, "likely_segments", predictions, "actual_segment", "predicted_segment")
 
 
 def predict_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def predict_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = model.predict(orders.where(role.isNotNull()), "predicted_status").select(
         "o_orderkey", "o_orderdate", STATUS, role.alias("row_role"), "predicted_status"
     )
-    return _publish(model, "status_suggestions", predictions, STATUS, "predicted_status")
+    return _publish(model, "likely_statuses", predictions, STATUS, "predicted_status")
 
 
 def _is_withheld(key: str) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql.types import IntegerType
 from cupel.model import schema_of
 from cupel.operators.csv_records import CSV_SUFFIX
 from cupel.operators.joins import lookup_join
-from cupel.operators.sizing import shuffle_partitions, spread
-from cupel.session import concurrently
+from cupel.operators.sizing import measured, shuffle_partitions, spread
+from cupel.session import concurrently, scratch_folder
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import Location
 from cupel.sources.tables import read_input, stream_folder
@@ -64,7 +64,8 @@ class Replay:
     def landing_folder(self) -> str:
         """Open a folder that receives the recorded files."""
         lines = read_input(self._spark, self._data_dir, "landing_lines")
-        self._packing.append(partial(write_files, lines, self._outbox / "landing", self._deliveries))
+        parcels = self._outbox / "landing"
+        self._packing.append(partial(write_files, lines, parcels, self._deliveries))
         return self._open("landing")
 
     def __iter__(self) -> Iterator[int]:
@@ -82,7 +83,7 @@ class Replay:
 
 def landed_files(warehouse: Warehouse, data_dir: str) -> str:
     """Land all recorded files at once, and return the path of their folder."""
-    folder = warehouse.root / "sources" / "landing"
+    folder = (warehouse.root / "sources" / "landing").make_folder()
     write_files(read_input(warehouse.spark, data_dir, "landing_lines"), folder)
     return folder.path
 
@@ -100,7 +101,7 @@ def write_files(
     """
     lines = lines.withColumn("piece", F.expr(f"line_no div {lines_per_piece}"))
     numbers = (F.when(F.expr(test), n) for n, test in enumerate(deliveries, start=1))
-    pieces = (
+    pieces = measured(
         lines.groupBy("file_name", "piece")
         .agg(F.min_by("load_no", "line_no").alias("load_no"))
         .withColumn("load_no", F.min_by("load_no", "piece").over(Window.partitionBy("file_name")))
@@ -118,10 +119,13 @@ def write_files(
         .repartition(shuffle_partitions(lines), *levels)
         .sortWithinPartitions(*levels, "line_no")
     )
-    writer = ordered.drop("line_no").write.mode("append").partitionBy(*levels)
-    writer.option("maxRecordsPerFile", 0).text(folder.path, compression="none", lineSep="\r\n")
-    for part in folder.find("delivery=*/piece=*/file_name=*/part-*"):
-        part.move_to(part.parent.parent / part.parent.name.partition("=")[2])
+    parts = scratch_folder(lines.sparkSession, "file_parts")
+    writer = ordered.drop("line_no").write.partitionBy(*levels).option("maxRecordsPerFile", 0)
+    writer.text(parts.path, compression="none", lineSep="\r\n")
+    for piece in parts.find("delivery=*/piece=*"):
+        target = (folder / piece.parent.name / piece.name).make_folder()
+        for part in piece.find("file_name=*/part-*"):
+            part.move_to(target / part.parent.name.partition("=")[2])
 
 
 def _portable(name: Column) -> Column:

@@ -16,7 +16,7 @@ from cupel.plans.inputs import RUN_TIME, SEGMENT_HISTORY, cleared, valid_orders
 from cupel.plans.replay import Replay
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input, stream_input
-from cupel.streaming.update import run_update
+from cupel.streaming.update import confirm_caught_up, run_update
 
 
 def orders_silver_stream(
@@ -29,6 +29,7 @@ def orders_silver_stream(
     orders = cleared(stream_input(spark, data_dir, "orders_raw"))
     flows = customers.history_flow(), silver.flow_from(orders, customers.history)
     run_update(warehouse, *flows, run_time=run_time)
+    confirm_caught_up(warehouse, *flows)
     return silver.read()
 
 
@@ -51,7 +52,9 @@ def orders_asof_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["o_orderkey", "o_custkey", "o_orderdate", "o_totalprice"]
     orders = valid_orders(spark, data_dir).select(*columns)
     changes = read_input(spark, data_dir, "customer_feed")
-    dated = join_as_of_day(orders, ["o_custkey"], "o_orderdate", changes, SEGMENT_HISTORY, [SEGMENT])
+    dated = join_as_of_day(
+        orders, ["o_custkey"], "o_orderdate", changes, SEGMENT_HISTORY, [SEGMENT]
+    )
     return dated.select(
         *columns,
         F.col("then")[START].alias("version_start_at"),

@@ -32,6 +32,12 @@ def setup_source_tables(
     return set_up_sources(warehouse, orders, customers, run_time).customer_changes.read()
 
 
+def table_clone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a copy of the order table that can be changed without touching the original."""
+    orders = read_input(spark, data_dir, "orders_raw")
+    return EditableTable.clone(Warehouse.scratch(spark, "sandbox"), "orders_raw", orders).read()
+
+
 def table_metadata_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish three layer tables, and read a data dictionary of them back from the catalog."""
     warehouse = Warehouse.scratch(spark, "dictionary")

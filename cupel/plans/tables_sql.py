@@ -6,6 +6,8 @@ INITIAL_CHANGE_FEED = """
 SELECT *, 'I' AS _src_action, TIMESTAMPTZ '2024-01-07 00:00:00+00' AS _src_insert_dt
 FROM customer_snapshot"""
 
+RAW_ORDERS = "SELECT * FROM orders_raw"
+
 
 def _described(name: str, query: str, comment: str = "NULL", quality: str = "NULL") -> str:
     return f"""
@@ -26,7 +28,10 @@ DATA_DICTIONARY = " UNION ALL ".join(
             "'bronze'",
         ),
         _described(
-            "customer_bronze", "SELECT * FROM customer_snapshot", "'customer bronze table'", "'bronze'"
+            "customer_bronze",
+            "SELECT * FROM customer_snapshot",
+            "'customer bronze table'",
+            "'bronze'",
         ),
         _described(
             "orders_flagged",

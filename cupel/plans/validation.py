@@ -18,13 +18,20 @@ from cupel.model import (
 from cupel.operators.changes import DELETE, greatest_per, last_truncate, latest_rows, usable_changes
 from cupel.operators.history import START, candidate_versions
 from cupel.operators.quality import flag_invalid, is_valid, keep_valid
-from cupel.operators.validation import counts_where, labelled_union
+from cupel.operators.validation import counts_where, labelled_union, rows_per_layer
 from cupel.plans.inputs import cleared, file_orders, valid_orders
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input, stream_input
 from cupel.streaming.update import Update
 
 
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each source received in each load, to hold against the senders' figures."""
+    sources = {"orders": "orders_raw", "file_lines": "landing_lines", "changes": "customer_feed"}
+    tables = {column: read_input(spark, data_dir, name) for column, name in sources.items()}
+    return rows_per_layer(tables, ["load_no"])
+
+
 def reconcile_silver_gold(
     spark: SparkSession, data_dir: str, statuses: tuple[str, ...] = ("O", "F")
 ) -> DataFrame:

@@ -18,6 +18,16 @@ KEYED_ORDERS = f"""(
         UNION ALL SELECT {ORDER_COLUMNS}, 'file' FROM {FILE_ORDERS})
     WHERE o_orderkey IS NOT NULL)"""
 
+SOURCE_ROWS_PER_LOAD = """
+SELECT load_no,
+    (SELECT count(*) FROM orders_raw WHERE load_no = loads.load_no) AS orders,
+    (SELECT count(*) FROM landing_lines WHERE load_no = loads.load_no) AS file_lines,
+    (SELECT count(*) FROM customer_feed WHERE load_no = loads.load_no) AS changes
+FROM (
+    SELECT load_no FROM orders_raw
+    UNION SELECT load_no FROM landing_lines
+    UNION SELECT load_no FROM customer_feed) loads"""
+
 SILVER_AGAINST_GOLD = f"""
 SELECT o_orderstatus, count(o_totalprice) AS silver_rows, count(o_orderkey) AS gold_orders,
     count(DISTINCT [c_mktsegment]) FILTER (o_totalprice IS NOT NULL) AS gold_rows,

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import checked_name
+from cupel.operators.tally import Tally
 from cupel.sinks.table import Table
 from cupel.sources.files import Location
 from cupel.sources.tables import stream_folder
@@ -23,18 +24,17 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, tag: str) -> int:
         """Store ``rows`` unless the batch ``tag`` is stored already, and return their number.
 
-        The rows are evaluated exactly once either way, so observations on them always complete.
+        The rows are evaluated exactly once either way, so a ``Tally`` of them always completes.
         """
-        observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
+        counted = Tally(rows, F.count("*").alias("rows"))
         if self.holds(tag):
-            counted.write.format("noop").mode("append").save()
+            counted.rows.write.format("noop").mode("append").save()
         else:
             with self.warehouse.draft_of(self._batch_folder(tag)) as draft:
-                self._write(counted, draft)
+                self._write(counted.rows, draft)
         if self.published:
             self.spark.catalog.refreshTable(self.qualified_name)
-        return observation.get["rows"]
+        return counted.result()["rows"]
 
     def holds(self, tag: str) -> bool:
         return self._batch_folder(tag).exists()

@@ -43,6 +43,11 @@ class EditableTable(SnapshotTable):
         table.publish()
         return table
 
+    @property
+    def location(self) -> str:
+        """The folder that holds the rows and that inserts go to."""
+        return self._current().path
+
     @property
     def is_clone(self) -> bool:
         return self.holds("clone")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.operators.sizing import estimated_bytes
+from cupel.functions.columns import is_among
+from cupel.operators.sizing import estimated_bytes, fits_broadcast
 from cupel.sinks.snapshot import PartitionedTable
 from cupel.sinks.warehouse import Warehouse
 
@@ -15,6 +16,11 @@ BUCKET_BYTES_SETTING = "spark.cupel.bucketBytes"
 DEFAULT_BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 2**16
 
+# Looking for the keys that a batch touches pays once the table is this many times larger.
+SELECTIVE_RATIO = 4
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class KeyedTable(PartitionedTable):
     """A table in hash buckets of its key, of which a merge rewrites only the touched ones.
@@ -31,74 +37,86 @@ class KeyedTable(PartitionedTable):
         super().__init__(warehouse, name, bucketed, partition_by=BUCKET, **options)
 
     def merge(
-        self,
-        batch: DataFrame,
-        tag: str,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        concerns_all: Column | None = None,
+        self, batch: DataFrame, tag: str, combine: Combine, concerns_all: Column | None = None
     ) -> None:
-        """Replace the touched buckets by ``combine(their rows, batch)``, once per ``tag``.
+        """Replace the stored rows of the batch's keys by ``combine(stored, batch)``, once per tag.
+
+        ``combine`` may be given the rows of other keys too, and must hand those on unchanged.
 
         Args:
-            concerns_all: Marks batch rows, such as truncates, that touch every bucket. ``combine``
-                may store them under the all-null key, whose bucket then joins every merge.
+            concerns_all: Marks batch rows, such as truncates, that touch every key. ``combine``
+                may store them under the all-null key, whose rows then take part in every merge.
         """
         if self.holds(tag):
             return
         stored, buckets = self._stored(), self._bucket_count()
-        size = (estimated_bytes(stored) or 0) + (estimated_bytes(batch) or 0)
+        stored_bytes, batch_bytes = estimated_bytes(stored) or 0, estimated_bytes(batch) or 0
         bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        needed = min(size // bucket_bytes + 1, MAX_BUCKETS)
-        if needed >= 2 * buckets:
-            buckets, touched = needed, None
-        else:
-            touched = self._touched(batch, buckets, concerns_all)
-
-        merged = combine(_within(stored, touched), batch)
-        merged = merged.withColumn(BUCKET, _bucket(self._typed_keys(), buckets))
-        if buckets > 1:
-            # Rebalancing gives each bucket few files, yet splits a hot bucket over many tasks.
-            merged = merged.hint("rebalance", BUCKET)
-        if touched is None:
-            self.replace(merged, tag)
+        needed = min((stored_bytes + batch_bytes) // bucket_bytes + 1, MAX_BUCKETS)
+
+        outgrown = needed >= 2 * buckets
+        selective = not outgrown and (buckets > 1 or stored_bytes > SELECTIVE_RATIO * batch_bytes)
+        if selective and (concerns_all is None or batch.where(concerns_all).isEmpty()):
+            hashes = self._key_hashes(batch, with_null_key=concerns_all is not None)
+            touched = _buckets_of(hashes, buckets)
+            merged = self._combine_touched(_within(stored, touched), batch, hashes, combine)
+            self.replace_partitions(self._in_buckets(merged, buckets), tag, touched)
         else:
-            self.replace_partitions(merged, tag, touched)
+            merged = combine(stored.drop(BUCKET), batch)
+            self.replace(self._in_buckets(merged, needed if outgrown else buckets), tag)
 
     def read_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows of every bucket that holds one of the batch's keys."""
-        return _within(self._stored(), self._touched(batch, self._bucket_count(), None))
+        return _within(self._stored(), _buckets_of(self._key_hashes(batch), self._bucket_count()))
 
     @property
     def _shown_columns(self) -> list[str]:
         return [name for name in self.schema.names if name != BUCKET]
 
+    @property
+    def _key_hash(self) -> Column:
+        """Keys are hashed in their stored types, since numbers of different widths hash apart."""
+        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+
     def _bucket_count(self) -> int:
         values = self.partition_values()
         return int(values[0].partition("of")[2]) if values else 0
 
-    def _typed_keys(self) -> list[Column]:
-        """The keys in their stored types, since equal numbers of different widths hash apart."""
-        return [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
-
-    def _touched(
-        self, batch: DataFrame, buckets: int, concerns_all: Column | None
-    ) -> list[str] | None:
-        """The at most ``MAX_BUCKETS`` buckets that the batch touches, or None for all."""
-        if buckets <= 1:
-            return None
-        bucket = _bucket(self._typed_keys(), buckets)
-        if concerns_all is not None:
-            shared = _bucket([F.lit(None)], buckets)
-            bucket = F.explode(F.array(F.when(~concerns_all, bucket), shared))
-        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
-        return None if None in touched or len(touched) == buckets else touched
-
-
-def _bucket(keys: Sequence[Column], buckets: int) -> Column:
+    def _key_hashes(self, batch: DataFrame, with_null_key: bool = False) -> DataFrame:
+        hashes = batch.select(self._key_hash.alias("_hash"))
+        return hashes.union(self.spark.sql("SELECT xxhash64(NULL)")) if with_null_key else hashes
+
+    def _combine_touched(
+        self, stored: DataFrame, batch: DataFrame, hashes: DataFrame, combine: Combine
+    ) -> DataFrame:
+        """If the batch is small enough to broadcast, let other keys' rows bypass ``combine``."""
+        if not fits_broadcast(batch):
+            return combine(stored, batch)
+        touched, others = (
+            stored.join(F.broadcast(hashes), self._key_hash == F.col("_hash"), how)
+            for how in ("left_semi", "left_anti")
+        )
+        return others.unionByName(combine(touched, batch))
+
+    def _in_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
+        placed = rows.withColumn(BUCKET, _bucket(self._key_hash, buckets))
+        # Rebalancing gives each bucket few files, yet splits a hot bucket over many tasks.
+        return placed.hint("rebalance", BUCKET) if buckets > 1 else placed
+
+
+def _bucket(key_hash: Column, buckets: int) -> Column:
     """A bucket's name, such as ``3of16``, which also records how many there are."""
-    number = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    number = F.pmod(key_hash, F.lit(buckets)) if buckets > 1 else F.lit(0)
     return F.concat(number.cast("string"), F.lit(f"of{buckets}"))
 
 
-def _within(stored: DataFrame, buckets: list[str] | None) -> DataFrame:
-    return (stored if buckets is None else stored.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
+def _buckets_of(hashes: DataFrame, buckets: int) -> list[str]:
+    """The names of the buckets, at most ``MAX_BUCKETS``, that the key hashes fall into."""
+    if buckets <= 1:
+        return ["0of1"]
+    names = hashes.select(_bucket(F.col("_hash"), buckets)).distinct()
+    return [name for (name,) in names.collect()]
+
+
+def _within(stored: DataFrame, buckets: list[str]) -> DataFrame:
+    return stored.where(is_among(BUCKET, buckets)).drop(BUCKET)

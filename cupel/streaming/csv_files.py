@@ -11,10 +11,10 @@ from cupel.functions.csv import is_blank, is_header
 from cupel.model import schema_of
 from cupel.operators.csv_records import parse_records
 from cupel.operators.joins import lookup_join
+from cupel.session import cached
 from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.landing import stream_lines
-from cupel.streaming.flows import cached
 from cupel.streaming.update import Batch, BatchReport, Flow
 
 REFUSED_FILE = schema_of(file_path=StringType(), line_count=LongType(), reason=StringType())

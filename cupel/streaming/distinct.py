@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.sizing import fits_broadcast
+from cupel.operators.validation import labelled_union
 from cupel.sinks.append import AppendTable
 from cupel.streaming.update import Batch, BatchReport
 
@@ -31,5 +32,5 @@ def unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     hashes = arrived.select(F.xxhash64(*columns).alias("_hash"))
     if fits_broadcast(arrived):
         seen = seen.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "left_semi")
-    both = arrived.withColumn("_new", F.lit(True)).unionByName(seen.withColumn("_new", F.lit(False)))
+    both = labelled_union({True: arrived, False: seen}, "_new")
     return both.groupBy(*columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")

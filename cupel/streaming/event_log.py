@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cupel.functions.columns import sql_string
 from cupel.model import EVENT
+from cupel.operators.events import flatten_events, latest_updates, quality_report
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import Location
 from cupel.sources.tables import file_stream
@@ -18,7 +19,7 @@ class EventLog:
     """A JSON table with one file per event, so that logging an event takes no Spark job.
 
     An event's file is named after what it reports, which is how a replay is logged only once.
-    The ``job_id`` of all events is the warehouse's namespace.
+    The ``job_id`` of all events is the warehouse's root, which is what identifies a job.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -38,7 +39,7 @@ class EventLog:
 
     def record(self, subject: str, event_type: str, payload: dict[str, Any], **origin: Any) -> None:
         """Add the one event about ``subject``."""
-        job_id = self._warehouse.namespace
+        job_id = self._warehouse.root.path
         digest = hashlib.sha256(f"{job_id}/{subject}".encode()).digest()
         event = {
             "event_id": int.from_bytes(digest[:8], signed=True),
@@ -53,6 +54,11 @@ class EventLog:
     def read(self) -> DataFrame:
         return self._warehouse.spark.read.schema(EVENT).json(self.folder.path)
 
+    def quality_report(self) -> DataFrame:
+        """Passing and failing records per dataset and rule in the latest update."""
+        events = flatten_events(self.read())
+        return quality_report(events, latest_updates(events)).drop("job_id")
+
     def stream(self) -> DataFrame:
         return file_stream(self._warehouse.spark).schema(EVENT).json(self.folder.path)
 

@@ -1,16 +1,16 @@
 """Flows that move rows into append-only tables, under the three policies for quality rules."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from cupel.model import schema_of
 from cupel.operators.quality import QUARANTINED, Rules, flag_invalid, keep_invalid, keep_valid
 from cupel.operators.sizing import spread
+from cupel.operators.tally import Tally
 from cupel.session import concurrently
 from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
@@ -40,13 +40,12 @@ def dropping_flow(
     """
 
     def store(batch: Batch) -> BatchReport:
-        counters = Observation()
-        watched = spread(batch.rows).observe(counters, *_counters(rules))
-        writes = [partial(target.append, keep_valid(watched, rules), batch.tag)]
+        tally = Tally(spread(batch.rows), *_counters(rules))
+        writes = [partial(target.append, keep_valid(tally.rows, rules), batch.tag)]
         if dropped is not None:
             writes.append(partial(dropped.append, keep_invalid(batch.rows, rules), batch.tag))
         kept = concurrently(target.spark, *writes)[0]
-        return _report(counters.get, rules, target.name, kept)
+        return _report(tally.result(), rules, target.name, kept)
 
     return Flow(target.name, source, store)
 
@@ -63,12 +62,12 @@ class CheckedView:
         self.rows = warehouse.session_view(name, source)
 
     def flow_into(self, consumers: Sequence[Consumer]) -> Flow:
-        """Read and check each batch once, however many consumers get it."""
+        """Hand each batch to all consumers, and count its rule results once."""
 
         def store(batch: Batch) -> BatchReport:
-            with cached(batch.rows) as rows:
-                counts = rows.agg(*_counters(self._rules)).first().asDict()
-                concurrently(self._spark, *(partial(consume, batch) for consume in consumers))
+            count = batch.rows.agg(*_counters(self._rules)).first
+            deliveries = (partial(consume, batch) for consume in consumers)
+            counts = concurrently(self._spark, count, *deliveries)[0].asDict()
             return _report(counts, self._rules, self._name, counts["rows"])
 
         return Flow(self._name, self.rows, store)
@@ -85,31 +84,23 @@ class QuarantineStage:
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, rules: Rules):
         self._rules = rules
         flagged = schema_of(schema, **{QUARANTINED: BooleanType()})
-        self.table = AppendTable(warehouse, name, flagged, partition_by=QUARANTINED, published=False)
+        self.table = AppendTable(
+            warehouse, name, flagged, partition_by=QUARANTINED, published=False
+        )
         staged = self.table.stream()
         self.valid = warehouse.session_view(f"{name}_valid", staged.where(f"NOT {QUARANTINED}"))
         self.invalid = warehouse.session_view(f"{name}_invalid", staged.where(QUARANTINED))
 
     def store(self, batch: Batch) -> BatchReport:
         """Flag and stage a batch, counting rule results while it is written."""
-        counters = Observation()
-        watched = batch.rows.observe(counters, *_counters(self._rules))
-        rows = self.table.append(flag_invalid(watched, self._rules), batch.tag)
-        return _report(counters.get, self._rules, self.table.name, rows)
+        tally = Tally(batch.rows, *_counters(self._rules))
+        rows = self.table.append(flag_invalid(tally.rows, self._rules), batch.tag)
+        return _report(tally.result(), self._rules, self.table.name, rows)
 
     def flow_from(self, source: DataFrame) -> Flow:
         return Flow(self.table.name, source, self.store)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for several actions. Blocks lost with an executor are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _counters(rules: Rules) -> list[Column]:
     passed = (F.count_if(F.expr(rule)).alias(f"passed{n}") for n, rule in enumerate(rules.values()))
     return [F.count("*").alias("rows"), *passed]

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType, TimestampType
 
 from cupel.model import schema_of
+from cupel.session import cached
 from cupel.sinks.snapshot import PartitionedTable, SnapshotTable
 from cupel.sinks.warehouse import Warehouse
-from cupel.streaming.flows import cached
 from cupel.streaming.update import INSERT_DATE, Batch
 
-WRITTEN_IN = "_written_in_version"
+WRITTEN_BY = "written_by_update"
 
 
 class RunningTotals(SnapshotTable):
@@ -42,17 +42,17 @@ class RunningTotals(SnapshotTable):
 class PartitionedTotals(PartitionedTable):
     """Sums per group, of which a batch rewrites only the partitions that it adds to.
 
-    ``_written_in_version`` is the table version that last wrote a row's partition.
+    ``written_by_update`` is the number of the update that last wrote a row's partition.
     """
 
     def __init__(
         self, warehouse: Warehouse, name: str, groups: StructType, measures: StructType, **options
     ):
         self._groups, self._measures = groups.names, measures.names
-        schema = schema_of(groups, measures, **{WRITTEN_IN: IntegerType()})
+        schema = schema_of(groups, measures, **{WRITTEN_BY: IntegerType()})
         super().__init__(warehouse, name, schema, **options)
 
-    def add(self, batch: Batch) -> None:
+    def add(self, batch: Batch, update_no: int) -> None:
         """Add a batch of rows that have the group and measure columns."""
         if self.holds(batch.tag):
             return
@@ -60,7 +60,7 @@ class PartitionedTotals(PartitionedTable):
             touched = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
             stored = self.read().where(F.col(self.partition_by).isin(touched))
             totals = _summed([stored, rows], self._groups, self._measures)
-            stamped = totals.withColumn(WRITTEN_IN, F.lit(self.version + 1))
+            stamped = totals.withColumn(WRITTEN_BY, F.lit(update_no))
             self.replace_partitions(stamped.hint("rebalance", self.partition_by), batch.tag)
 
 

@@ -172,3 +172,15 @@ def run_update(warehouse: Warehouse, *flows: Flow, run_time: datetime | None = N
     with Update(warehouse, run_time) as update:
         update.run(*flows)
     return update
+
+
+def confirm_caught_up(warehouse: Warehouse, *flows: Flow) -> None:
+    """Restart flows whose sources are at rest, as a check of their stored progress.
+
+    Raises:
+        RuntimeError: A flow found input, so it had stopped short or is reading rows again.
+    """
+    with Update(warehouse) as update:
+        update.run_branches(*([flow] for flow in flows))
+    if update.reports:
+        raise RuntimeError(f"These flows had not caught up: {sorted(update.reports)}")

@@ -234,5 +234,6 @@ def _events(rng: random.Random) -> list[tuple]:
         }
         minutes = update // 2 * 60 + rng.choice([-13, -3, 0, 0, 7, 10, 30]) - 180
         time = NEW_YEAR + timedelta(minutes=minutes, microseconds=rng.choice([0, 0, 1]))
-        events.append((event_id, time, kind, rng.choice([*[origin] * 20, None]), _details(rng, kind)))
+        known_origin = rng.choice([*[origin] * 20, None])
+        events.append((event_id, time, kind, known_origin, _details(rng, kind)))
     return events + rng.sample(events, 80)
