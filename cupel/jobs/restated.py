@@ -6,7 +6,6 @@ from pyspark.sql.types import LongType
 
 from cupel.jobs.sales import BY_SEGMENT, SALES
 from cupel.model import CUSTOMER_HISTORY, MONEY_SUM, schema_of
-from cupel.operators.changes import DELETE
 from cupel.operators.history import START, candidate_versions
 from cupel.operators.joins import null_safe_join
 from cupel.operators.sales import SEGMENT
@@ -57,7 +56,7 @@ def _ledger_entries(valid_orders: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("order_rows"),
     )
     feed = CUSTOMER_HISTORY.up_to(SEGMENT)
-    version = F.struct(START, DELETE, *feed.values).alias("version")
+    version = F.struct(START, *feed.tie_break).alias("version")
     versions = candidate_versions(changes, feed).select(KEY, version)
     return amounts.unionByName(versions, allowMissingColumns=True)
 

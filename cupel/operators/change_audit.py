@@ -85,7 +85,7 @@ def net_changes_by_load(
     steps = (
         marked.where(~F.col(TRUNCATE))
         .groupBy(*feed.keys, load)
-        .agg(F.max(F.struct(feed.sequence, DELETE, *feed.values)).alias("_best"))
+        .agg(F.max(F.struct(feed.sequence, *feed.tie_break)).alias("_best"))
         .withColumn("_after", F.max("_best").over(window))
         .withColumns({"_before": F.lag("_after").over(window), "_next": F.lead(load).over(window)})
         .withColumn("_truncates", truncates.scalar())

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_of, any_of, is_true
+from cupel.operators.ranking import greatest_per
 
 DELETE, TRUNCATE = "_is_delete", "_is_truncate"
 CLEARED_AT = "_cleared_at"
@@ -41,6 +42,11 @@ class ChangeFeed:
     def columns(self) -> list[str]:
         return [*self.keys, *self.values, self.sequence]
 
+    @property
+    def tie_break(self) -> list[str]:
+        """The columns that rank marked changes of the same key and sequence."""
+        return [DELETE, *self.values]
+
     @property
     def is_truncate(self) -> Column:
         return is_true(self.truncates or "false")
@@ -79,12 +85,6 @@ def rejected_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     return changes.where(~feed.is_usable).withColumn("reason", reason)
 
 
-def greatest_per(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest on the ``ranking`` columns, with just those columns."""
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"))
-    return winners.select(*keys, "_winner.*")
-
-
 def last_truncate(marked: DataFrame, sequence: str) -> Column:
     """The sequence of the latest truncate, or null, as a scalar subquery."""
     return marked.where(TRUNCATE).agg(F.max(sequence)).scalar()
@@ -99,7 +99,7 @@ def compact(marked: DataFrame, feed: ChangeFeed) -> DataFrame:
     if feed.truncates:
         erased = is_true(F.col(feed.sequence) <= last_truncate(marked, feed.sequence))
         marked = marked.where(F.col(TRUNCATE) | ~erased)
-    return greatest_per(marked, feed.keys, [feed.sequence, DELETE, *feed.values, TRUNCATE])
+    return greatest_per(marked, feed.keys, [feed.sequence, *feed.tie_break, TRUNCATE])
 
 
 def latest_rows(changes: DataFrame, feed: ChangeFeed) -> DataFrame:

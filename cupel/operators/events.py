@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import is_true
 from cupel.functions.json import STRICT, json_member
 from cupel.functions.times import whole_seconds_between
-from cupel.operators.changes import greatest_per
 from cupel.operators.joins import lookup_join
 from cupel.operators.ordered import with_preceding_sums
+from cupel.operators.ranking import greatest_per
 from cupel.operators.sizing import measured
 from cupel.session import materialize
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import count_at_most, is_true
 from cupel.functions.times import first_full_utc_day, floor_divide
-from cupel.operators.changes import DELETE, ChangeFeed, greatest_per
+from cupel.operators.changes import DELETE, ChangeFeed
 from cupel.operators.joins import lookup_join
-from cupel.operators.ordered import SLICE, SLICE_END, SLICE_START, sliced, with_next
+from cupel.operators.ordered import SLICE, SLICE_END, SLICE_START, next_order, sliced, with_next
+from cupel.operators.ranking import greatest_per
 
 START, END = "__start_at", "__end_at"
 
@@ -25,14 +26,10 @@ def candidate_versions(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     return keyed.select(*feed.keys, *feed.values, start, feed.is_delete.alias(DELETE))
 
 
-def winning_versions(candidates: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """One version per key and start."""
-    return greatest_per(candidates, [*feed.keys, START], [DELETE, *feed.values])
-
-
 def with_intervals(candidates: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """The winning versions, each ending where the key's next one starts."""
-    return with_next(winning_versions(candidates, feed), feed.keys, START, {END: START})
+    """The winning version per key and start, ending where the key's next one starts."""
+    versions = sliced(candidates, feed.keys, START, feed.tie_break)
+    return versions.select(*candidates.columns, next_order(feed.keys, START).alias(END))
 
 
 def build_history(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -43,8 +40,8 @@ def build_history(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
 
 def build_history_with_gaps(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """A history in which a delete ends the current version without starting another."""
-    versions = winning_versions(candidate_versions(changes, feed), feed)
-    linked = with_next(versions, feed.keys, START, {END: START, "_next_deletes": DELETE})
+    ahead = {END: START, "_next_deletes": DELETE}
+    linked = with_next(candidate_versions(changes, feed), feed.keys, START, ahead, feed.tie_break)
     ended = is_true("_next_deletes").alias("ended_by_delete")
     return linked.where(~F.col(DELETE)).select(*feed.keys, *feed.values, START, END, ended)
 
@@ -61,9 +58,7 @@ def open_versions(history: DataFrame) -> DataFrame:
 
 def current_versions(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The open versions of ``build_history``, in one aggregation that links no intervals."""
-    winners = greatest_per(
-        candidate_versions(changes, feed), feed.keys, [START, DELETE, *feed.values]
-    )
+    winners = greatest_per(candidate_versions(changes, feed), feed.keys, [START, *feed.tie_break])
     return winners.select(*feed.keys, *feed.values, START)
 
 
@@ -89,10 +84,11 @@ def interval_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -
 
 def value_changes(changes: DataFrame, feed: ChangeFeed, tracked: Sequence[str]) -> DataFrame:
     """Consecutive versions that differ in a tracked column, as structs ``old`` and ``new``."""
-    versions = winning_versions(candidate_versions(changes, feed), feed)
-    images = versions.select(*feed.keys, START, F.struct(*tracked).alias("old"))
-    pairs = with_next(images, feed.keys, START, {"changed_at": START, "new": "old"})
-    return pairs.where(F.col("old") != F.col("new")).select(*feed.keys, "changed_at", "old", "new")
+    image = F.struct(*tracked)
+    ahead = {"changed_at": START, "new": image}
+    pairs = with_next(candidate_versions(changes, feed), feed.keys, START, ahead, feed.tie_break)
+    differing = pairs.where(image != F.col("new"))
+    return differing.select(*feed.keys, "changed_at", image.alias("old"), "new")
 
 
 def column_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -124,12 +120,8 @@ def periods(changes: DataFrame, feed: ChangeFeed, tracked: Sequence[str]) -> Dat
     can continue in another, so only those meet again per key.
     """
     keys = list(feed.keys)
-    versions = winning_versions(candidate_versions(changes, feed), feed).select(
-        *keys, START, F.struct(*tracked).alias("_state"), F.lit(1).cast("long").alias("versions")
-    )
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(START)
-    intervals = sliced(versions, keys, START).withColumn(
-        END, F.coalesce(F.lead(START).over(in_slice), SLICE_END)
+    intervals = sliced(candidate_versions(changes, feed), keys, START, feed.tie_break).withColumns(
+        {END: next_order(keys, START), "_state": F.struct(*tracked), "versions": F.lit(1)}
     )
     runs = _merge_runs(intervals, [*keys, SLICE], carried=[SLICE_START, SLICE_END])
     at_edge = is_true((F.col(START) == F.col(SLICE_START)) | (F.col(END) == F.col(SLICE_END)))
@@ -171,7 +163,7 @@ def versions_as_of(changes: DataFrame, feed: ChangeFeed, instants: Sequence[date
     winners = greatest_per(
         placed.where(F.col(START) <= F.array_max(timeline)),
         [*feed.keys, "_first"],
-        [START, DELETE, *feed.values],
+        [START, *feed.tie_break],
     )
     window = Window.partitionBy(*feed.keys).orderBy("_first")
     reach = F.lead("_first", default=len(ascending)).over(window) - F.col("_first")
@@ -196,7 +188,7 @@ def join_as_of_day(
     """
     keys = list(feed.keys)
     dated = candidate_versions(changes, feed).withColumn("_day", first_full_utc_day(F.col(START)))
-    daily = greatest_per(dated, [*keys, "_day"], [START, DELETE, *feed.values])
+    daily = greatest_per(dated, [*keys, "_day"], [START, *feed.tie_break])
     entry = F.struct("_day", F.struct(START, *tracked).alias("_version"))
     pages = daily.groupBy(*keys, floor_divide(F.unix_date("_day"), PAGE_DAYS).alias("_page")).agg(
         F.sort_array(F.collect_list(entry)).alias("_entries"), F.min("_day").alias("_first_day")

@@ -1,62 +1,66 @@
 """Many-to-one joins that stay balanced when one key holds much of the input."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType, StringType
 
-from cupel.operators.sizing import fits_broadcast
+from cupel.functions.columns import quoted
+from cupel.operators.sizing import (
+    estimated_bytes,
+    fits_broadcast,
+    min_split_rows,
+    shuffle_partitions,
+)
 
 SALT = "_salt"
+HASHED = NumericType | StringType | DatetimeType
 
-# A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS_SETTING = "spark.cupel.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+# A hot key is split into parts of which this many make up a shuffle partition's fair share.
+PARTS_PER_PARTITION = 4
+SAMPLED_BYTES_PER_PARTITION = 256 * 2**10
 
-# These bound the list of hot keys, which is broadcast, and the copies made of one lookup row.
-# They affect only the balance of the work, never its result.
+# Bounds the list of hot keys, which is broadcast. A key beyond it is joined like any other.
 MAX_HOT_KEYS = 4096
-MAX_SALTS = 65_536
-SAMPLED_PER_HOT_KEY = 200
 
 
 class HotKeys:
     """The keys that are too big for one task, found in a sample, and the salts that split them.
 
-    A row's salt follows from the input partition it is in. That spreads even identical copies,
-    and a retried task sends each row to the same place again.
+    A row's salt follows from its values and its input partition. That spreads even identical
+    copies, and unlike a random salt it sends each row to the same place if a task is retried.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, SAMPLED_PER_HOT_KEY / limit)
+        partitions, size = shuffle_partitions(rows), estimated_bytes(rows)
+        fraction = min(1.0, partitions * SAMPLED_BYTES_PER_PARTITION / size) if size else 1.0
         sample = rows.select(F.xxhash64(*keys).alias("_hot")).sample(fraction, seed=0)
-        salts = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(MAX_SALTS))
-        hot = sample.groupBy("_hot").agg(salts.alias("_salts")).where("_salts > 1")
-        # Fixed once, so that both sides of a join agree on the number of salts.
-        self._salts = hot.orderBy(F.desc("_salts")).take(MAX_HOT_KEYS)
+        # Fetched once, so that both sides of a join agree. The rollup adds the sample's size.
+        counts = dict(sample.rollup("_hot").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        fair_part = counts.pop(None, 0) / (partitions * PARTS_PER_PARTITION)
+        part = max(fair_part, min_split_rows(rows) * fraction)
+        self._salts = {digest: math.ceil(n / part) for digest, n in counts.items() if n > part}
         self._types = [rows.schema[key].dataType for key in keys]
 
+    def __bool__(self) -> bool:
+        return bool(self._salts)
+
     def salted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``rows`` with one of their key's salts in ``_salt``."""
-        return self._with_salt(rows, keys, F.pmod(F.spark_partition_id(), self._salt_count()))
+        plain = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, HASHED))
+        draw = F.xxhash64(F.spark_partition_id(), *plain)
+        return self._with_salt(rows, keys, F.zeroifnull(F.pmod(draw, F.col("_salts")).cast("int")))
 
     def replicated(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``rows`` once for each of their key's salts."""
-        every_salt = F.explode(F.sequence(F.lit(0), self._salt_count() - 1))
-        return self._with_salt(rows, keys, every_salt)
-
-    def __bool__(self) -> bool:
-        return bool(self._salts)
-
-    @staticmethod
-    def _salt_count() -> Column:
-        return F.coalesce("_salts", F.lit(1))
+        return self._with_salt(rows, keys, F.expr("explode(sequence(0, ifnull(_salts, 1) - 1))"))
 
     def _with_salt(self, rows: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
         if not self:
             return rows.withColumn(SALT, F.lit(0))
-        values = ", ".join(f"({digest}L, {salts})" for digest, salts in self._salts)
+        values = ", ".join(f"({digest}L, {salts})" for digest, salts in self._salts.items())
         hot = rows.sparkSession.sql(f"VALUES {values} AS hot (_hot, _salts)")
         digest = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in zip(keys, self._types)))
         marked = rows.join(F.broadcast(hot), digest == F.col("_hot"), "left")

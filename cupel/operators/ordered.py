@@ -5,21 +5,19 @@ partition as *fences*. The fences cut their key into *slices*, and windows run p
 Ordinary keys rarely own a fence; a hot key gets slices in proportion to its size. Any choice of
 fences gives the same, exact result.
 
-Every function expects ``order`` to be a non-null column that is unique within a key.
+``order`` must not be null. It must also be unique within a key, unless ``ties`` lists all other
+columns: of the rows that share a key and order, only the greatest on those is then kept.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import count_at_most, is_true
-from cupel.operators.joins import null_safe_join
-from cupel.operators.sizing import shuffle_partitions
-
-# The average length below which slices are not worth making.
-SLICE_ROWS_SETTING = "spark.cupel.minSliceRows"
-DEFAULT_SLICE_ROWS = 4096
+from cupel.operators.joins import HotKeys, null_safe_join
+from cupel.operators.ranking import greatest_per
+from cupel.operators.sizing import fits_broadcast, min_split_rows, shuffle_partitions
 
 # These bound everything that is broadcast here. Larger inputs get longer slices.
 FENCES_PER_PARTITION = 16
@@ -28,38 +26,30 @@ MAX_FENCES = 2**16 - 1
 SLICE, SLICE_START, SLICE_END = "_slice", "_slice_start", "_slice_end"
 
 
-def sliced(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def sliced(rows: DataFrame, keys: Sequence[str], order: str, ties: Sequence[str] = ()) -> DataFrame:
     """``rows`` with their slice's number and its bounds, which are null at the ends of a key."""
-    draw = F.xxhash64(*keys, order)
-    most = min(FENCES_PER_PARTITION * shuffle_partitions(rows), MAX_FENCES)
-    fences = (
-        rows.select(*keys, order)
-        .where(F.pmod(draw, F.lit(_slice_rows(rows))) == 0)
-        .orderBy(draw, *keys, order)
-        .limit(most)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(order)).alias("_fences"))
-    )
-    return (
-        null_safe_join(rows, F.broadcast(fences), keys, "left")
-        .withColumn(SLICE, count_at_most(F.col("_fences"), F.col(order), most))
-        .withColumns(
-            {SLICE_START: F.get("_fences", F.col(SLICE) - 1), SLICE_END: F.get("_fences", SLICE)}
-        )
-        .drop("_fences")
-    )
+    return _without_beaten(_cut(rows, keys, order, ties), keys, order, ties)
+
+
+def next_order(keys: Sequence[str], order: str) -> Column:
+    """For ``sliced`` rows, the ``order`` of the key's next row, or null in its last."""
+    return F.coalesce(F.lead(order).over(_in_slice(keys, order)), SLICE_END)
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Mapping[str, Column | str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Mapping[str, Column | str],
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``columns`` as they are in the key's next row, or null in its last: a ``lead``."""
     # A fence opens its own slice and is echoed at the end of the slice before it.
     is_fence = is_true(F.col(order) == F.col(SLICE_START))
-    echoed = _echo(sliced(rows, keys, order), is_fence, SLICE, -1).drop(SLICE_START, SLICE_END)
-    window = Window.partitionBy(*keys, SLICE).orderBy(order)
-    ahead = {name: F.lead(column).over(window) for name, column in columns.items()}
-    return echoed.withColumns(ahead).where("NOT _echo").drop(SLICE, "_echo")
+    echoed = _echo(_cut(rows, keys, order, ties), is_fence, SLICE, -1)
+    ahead = {name: F.lead(column).over(_in_slice(keys, order)) for name, column in columns.items()}
+    linked = _without_beaten(echoed, keys, order, ties).withColumns(ahead)
+    return linked.where("NOT _echo").drop(SLICE, SLICE_START, SLICE_END, "_echo")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
@@ -73,10 +63,9 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: str, name: str) -
         .agg(F.count("*").alias("_rows"))
         .select(*keys, SLICE, (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_offset"))
     )
-    in_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(order))
     return (
         null_safe_join(parts, F.broadcast(offsets), [*keys, SLICE], "left")
-        .withColumn(name, F.coalesce("_offset", F.lit(0)) + in_slice)
+        .withColumn(name, F.zeroifnull("_offset") + F.row_number().over(_in_slice(keys, order)))
         .drop(SLICE, SLICE_START, SLICE_END, "_offset")
     )
 
@@ -85,7 +74,7 @@ def with_preceding_sums(
     rows: DataFrame, keys: Sequence[str], order: str, length: int, sums: Mapping[str, str]
 ) -> DataFrame:
     """Add sums of columns over the up to ``length`` rows before each row; null in the first."""
-    block_rows = max(_slice_rows(rows), length)
+    block_rows = max(min_split_rows(rows), length)
     numbered = with_position(rows, keys, order, "_position")
     blocks = numbered.withColumn("_block", F.expr(f"_position div {block_rows}"))
     near_end = F.col("_position") % block_rows >= block_rows - length
@@ -98,8 +87,43 @@ def with_preceding_sums(
     )
 
 
-def _slice_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+def _cut(rows: DataFrame, keys: Sequence[str], order: str, ties: Sequence[str]) -> DataFrame:
+    draw = F.xxhash64(*keys, order)
+    most = min(FENCES_PER_PARTITION * shuffle_partitions(rows), MAX_FENCES)
+    fences = (
+        rows.select(*keys, order)
+        .where(F.pmod(draw, F.lit(min_split_rows(rows))) == 0)
+        .distinct()
+        .orderBy(draw, *keys, order)
+        .limit(most)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(order)).alias("_fences"))
+    )
+    if ties and not fits_broadcast(rows) and HotKeys(rows, [*keys, order]):
+        # No fence can part rows of the same order, so a mass of them is reduced beforehand.
+        rows = greatest_per(rows, [*keys, order], ties)
+    return (
+        null_safe_join(rows, F.broadcast(fences), keys, "left")
+        .withColumn(SLICE, count_at_most(F.col("_fences"), F.col(order), most))
+        .withColumns(
+            {SLICE_START: F.get("_fences", F.col(SLICE) - 1), SLICE_END: F.get("_fences", SLICE)}
+        )
+        .drop("_fences")
+    )
+
+
+def _without_beaten(
+    parts: DataFrame, keys: Sequence[str], order: str, ties: Sequence[str]
+) -> DataFrame:
+    """Settle ties in the same shuffle and sort that later windows over the slices use."""
+    if not ties:
+        return parts
+    beaten = is_true(F.lead(order).over(_in_slice(keys, order, *ties)) == F.col(order))
+    return parts.withColumn("_beaten", beaten).where("NOT _beaten").drop("_beaten")
+
+
+def _in_slice(keys: Sequence[str], *order: str) -> WindowSpec:
+    return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 
 def _echo(rows: DataFrame, chosen: Column, part: str, step: int) -> DataFrame:

@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def greatest_per(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
+    """Per key, the row that is greatest on the ``ranking`` columns, with just those columns.
+
+    Nulls rank lowest and text is compared bytewise. As a maximum, this combines before the shuffle.
+    """
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"))
+    return winners.select(*keys, "_winner.*")
+
+
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 
 from cupel.session import materialize
 
+# No key is split into parts that have fewer rows than this on average.
+SPLIT_ROWS_SETTING = "spark.cupel.minSplitRows"
+DEFAULT_SPLIT_ROWS = 4096
+
 # A small input is spread in shares of at least this size, over at most this many tasks.
 MIN_SHARE_BYTES = 512 * 2**10
 MAX_SHARES = 8
@@ -13,6 +17,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_split_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SPLIT_ROWS_SETTING, str(DEFAULT_SPLIT_ROWS)))
+
+
 def estimated_bytes(rows: DataFrame) -> int | None:
     """The optimizer's size estimate, from file or cache sizes; None if it has none to go by."""
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -82,7 +82,8 @@ WITH loads AS (
     FROM loads JOIN customer_feed ON load_no <= upto
 ), winners AS (
     SELECT * FROM known
-    WHERE c_custkey IS NOT NULL AND NOT {IS_TRUNCATE} AND _src_insert_dt > coalesce(cut, '-infinity')
+    WHERE c_custkey IS NOT NULL AND NOT {IS_TRUNCATE}
+      AND _src_insert_dt > coalesce(cut, '-infinity')
     QUALIFY row_number() OVER (
         PARTITION BY upto, c_custkey ORDER BY _src_insert_dt DESC, {TIE_BREAK}) = 1
 ), states AS (

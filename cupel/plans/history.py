@@ -26,6 +26,7 @@ from cupel.operators.ordered import with_position
 from cupel.operators.sales import SEGMENT
 from cupel.plans.inputs import RUN_TIME, SEGMENT_HISTORY
 from cupel.plans.replay import EARLY_LOADS, LATER_LOADS, THREE_DELIVERIES, Replay
+from cupel.session import materialize
 from cupel.sinks.snapshot import store_result
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input
@@ -47,7 +48,7 @@ def customer_scd2_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history_lookup(spark: SparkSession, data_dir: str, customer: int = 6) -> DataFrame:
     """One customer's versions, numbered and ordered from the oldest."""
     changes = read_input(spark, data_dir, "customer_feed").where(F.col("c_custkey") == customer)
-    history = build_history(changes, CUSTOMER_HISTORY)
+    history = materialize(build_history(changes, CUSTOMER_HISTORY), "versions")
     numbered = with_position(history, CUSTOMER_HISTORY.keys, START, "version_no")
     return numbered.select("version_no", *CUSTOMER.names, START, END).orderBy(START)
 

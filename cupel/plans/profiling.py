@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cupel.model import ORDER
 from cupel.operators.profile import clipped_log_range, distribution_drift, profile_columns
 from cupel.operators.sales import SEGMENT, STATUS, with_customers
+from cupel.operators.sizing import measured
 from cupel.operators.sketches import distinct_summaries, estimate_distinct, heavy_keys, percentiles
 from cupel.operators.suggest import learn_rules, try_rules
 from cupel.operators.validation import labelled_union
@@ -31,7 +32,8 @@ def load_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customers_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each segment's distinct buyers and orders from stored sketches, one per load."""
-    orders = with_customers(valid_orders(spark, data_dir), current_segments(spark, data_dir))
+    keys = valid_orders(spark, data_dir).select("o_orderkey", "o_custkey", "load_no")
+    orders = with_customers(keys, measured(current_segments(spark, data_dir).drop("c_name")))
     estimates = {"approx_customers": "o_custkey", "approx_orders": "o_orderkey"}
     summaries = store_result(
         Warehouse.scratch(spark, "segment_reach"),

@@ -11,7 +11,7 @@ from cupel.model import schema_of
 from cupel.operators.csv_records import CSV_SUFFIX
 from cupel.operators.joins import lookup_join
 from cupel.operators.sizing import measured, shuffle_partitions, spread
-from cupel.session import concurrently, scratch_folder
+from cupel.session import concurrently, shared_folder
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import Location
 from cupel.sources.tables import read_input, stream_folder
@@ -45,7 +45,8 @@ class Replay:
     ):
         self.warehouse = Warehouse.scratch(spark, label)
         self._spark, self._data_dir, self._deliveries = spark, data_dir, deliveries
-        self._outbox, self._inbox = self.warehouse.root / "outbox", self.warehouse.root / "sources"
+        copies = self.warehouse.root.temporary_child("sources")
+        self._outbox, self._inbox = copies / "waiting", copies / "delivered"
         self._packing: list[Callable[[], None]] = []
         self._sources: list[str] = []
 
@@ -83,7 +84,7 @@ class Replay:
 
 def landed_files(warehouse: Warehouse, data_dir: str) -> str:
     """Land all recorded files at once, and return the path of their folder."""
-    folder = (warehouse.root / "sources" / "landing").make_folder()
+    folder = warehouse.root.temporary_child("landing").make_folder()
     write_files(read_input(warehouse.spark, data_dir, "landing_lines"), folder)
     return folder.path
 
@@ -119,7 +120,7 @@ def write_files(
         .repartition(shuffle_partitions(lines), *levels)
         .sortWithinPartitions(*levels, "line_no")
     )
-    parts = scratch_folder(lines.sparkSession, "file_parts")
+    parts = shared_folder(lines.sparkSession).temporary_child("file_parts")
     writer = ordered.drop("line_no").write.partitionBy(*levels).option("maxRecordsPerFile", 0)
     writer.text(parts.path, compression="none", lineSep="\r\n")
     for piece in parts.find("delivery=*/piece=*"):

@@ -15,9 +15,10 @@ from cupel.model import (
     ORDER,
     ORDER_RULES,
 )
-from cupel.operators.changes import DELETE, greatest_per, last_truncate, latest_rows, usable_changes
+from cupel.operators.changes import DELETE, last_truncate, latest_rows, usable_changes
 from cupel.operators.history import START, candidate_versions
 from cupel.operators.quality import flag_invalid, is_valid, keep_valid
+from cupel.operators.ranking import greatest_per
 from cupel.operators.validation import counts_where, labelled_union, rows_per_layer
 from cupel.plans.inputs import cleared, file_orders, valid_orders
 from cupel.sinks.warehouse import Warehouse

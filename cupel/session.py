@@ -1,7 +1,6 @@
 """Session settings, shared scratch space and small DataFrame constructors."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,13 +30,27 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, a Spark job per file listing and a shell command per rename are pure overhead.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Results do not depend on any of them."""
     builder = SparkSession.builder.appName("cupel").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        for key, value in LOCAL_SETTINGS.items():
+            spark.conf.set(key, spark.sparkContext.getConf().get(key, value))
+    return spark
 
 
 @contextmanager
@@ -54,8 +67,8 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, previous)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """An unused path below ``spark.checkpoint.dir``, the folder that all executors share."""
+def shared_folder(spark: SparkSession) -> Location:
+    """The scratch space that all executors share, as named in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -63,7 +76,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
         shared = context.getCheckpointDir()
-    return Location(spark, shared) / f"{label}_{uuid.uuid4().hex[:12]}"
+    return Location(spark, shared)
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -71,7 +84,7 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and gives later joins a measured size.
     """
-    path = scratch_folder(rows.sparkSession, label).path
+    path = shared_folder(rows.sparkSession).temporary_child(label).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -62,12 +62,8 @@ class EditableTable(SnapshotTable):
 
     def add_columns(self, columns: StructType) -> None:
         """Add those of ``columns`` that are missing. No file is rewritten; old rows read null."""
-        present = {name.lower() for name in self.schema.names}
-        missing = StructType([field for field in columns if field.name.lower() not in present])
-        if missing:
-            added = missing.toNullable().toDDL()
-            self.warehouse.execute(f"ALTER TABLE {self.qualified_name} ADD COLUMNS ({added})")
-            self.schema = self.warehouse.read(self.name).schema
+        self._add_missing_columns(self.name, columns)
+        self.schema = self.warehouse.read(self.name).schema
 
     def update(self, assignments: Mapping[str, Column], tag: str) -> None:
         """Set columns on every row, once per ``tag``.

@@ -29,10 +29,12 @@ class SnapshotTable(Table):
             raise ValueError("Use a PartitionedTable to replace partitioned contents")
         if self.holds(tag):
             return
-        with self.warehouse.draft_of(self._next_version(tag)) as draft:
+        version = self._next_version(tag)
+        with self.warehouse.draft_of(version) as draft:
             self._write(rows, draft)
         if self.published:
-            self._register()
+            location = sql_string(version.path)
+            self.warehouse.execute(f"ALTER TABLE {self.qualified_name} SET LOCATION {location}")
 
     def holds(self, tag: str) -> bool:
         return any(version.partition("-")[2] == tag for version in self._versions())

@@ -108,6 +108,7 @@ class Table(ABC):
         """Create an external catalog table over ``folder``, or repoint the existing one."""
         table, location = self.warehouse.qualified(name), sql_string(folder.path)
         if self.spark.catalog.tableExists(table):
+            self._add_missing_columns(name, schema)
             self.warehouse.execute(f"ALTER TABLE {table} SET LOCATION {location}")
             return
         columns = ", ".join(map(quoted, partition_columns))
@@ -116,3 +117,10 @@ class Table(ABC):
             f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {options} "
             f"{partitioning} {description_clauses(self.comment, self.quality)} LOCATION {location}"
         )
+
+    def _add_missing_columns(self, name: str, schema: StructType) -> None:
+        present = {column.lower() for column in self.warehouse.read(name).columns}
+        missing = StructType([field for field in schema if field.name.lower() not in present])
+        if missing:
+            table, added = self.warehouse.qualified(name), missing.toNullable().toDDL()
+            self.warehouse.execute(f"ALTER TABLE {table} ADD COLUMNS ({added})")

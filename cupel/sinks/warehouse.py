@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.columns import checked_name, quoted, sql_string
-from cupel.session import scratch_folder
+from cupel.session import shared_folder
 from cupel.sources.files import Location
 
 
@@ -30,7 +30,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared scratch space."""
-        folder = scratch_folder(spark, label)
+        folder = shared_folder(spark).new_child(label)
         return cls(spark, folder.path, folder.name)
 
     def qualified(self, name: str) -> str:

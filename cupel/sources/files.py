@@ -1,11 +1,13 @@
 """Folder operations on whichever file system Spark is configured for."""
 
+import atexit
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cached_property
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 
@@ -70,20 +72,35 @@ class Location:
         finally:
             stream.close()
 
+    def new_child(self, label: str) -> "Location":
+        """A path in this folder that nothing has used before."""
+        return self / f"{label}_{uuid.uuid4().hex[:16]}"
+
+    def temporary_child(self, label: str) -> "Location":
+        """A new path in this folder, which is removed again when this process ends."""
+        child = self.new_child(label)
+        atexit.register(child._discard)
+        return child
+
     @contextmanager
     def draft_of(self, target: "Location") -> Iterator["Location"]:
         """Yield a new path in this folder that becomes ``target`` if the block succeeds.
 
         Readers see all of ``target`` or nothing. A failed block's own draft is discarded.
         """
-        draft = self / uuid.uuid4().hex
+        draft = self.new_child("draft")
         try:
             yield draft
             draft.move_to(target)
         except Exception:
-            self._fs.delete(draft._handle, True)
+            draft._discard()
             raise
 
+    def _discard(self) -> None:
+        """Remove a path that came from ``new_child``. What cannot be removed does no harm."""
+        with suppress(Py4JError, OSError):
+            self._fs.delete(self._handle, True)
+
     @cached_property
     def _handle(self):
         return self._hadoop_path(self.path)

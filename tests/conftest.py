@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cupel.operators.joins import HOT_KEY_ROWS_SETTING
-from cupel.operators.ordered import SLICE_ROWS_SETTING
+from cupel.operators.sizing import SPLIT_ROWS_SETTING
 from cupel.session import build_session
 from cupel.sinks.keyed import BUCKET_BYTES_SETTING
 from cupel.sinks.warehouse import Warehouse
@@ -24,7 +23,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Tiny inputs never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    return build_session("local[*]", settings)
+    # Two attempts per task, so that tests can make the first one fail.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -38,8 +38,7 @@ def large_spark(spark) -> SparkSession:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
-        HOT_KEY_ROWS_SETTING: "10",
-        SLICE_ROWS_SETTING: "3",
+        SPLIT_ROWS_SETTING: "3",
         BUCKET_BYTES_SETTING: "6000",
     }.items():
         session.conf.set(key, value)

@@ -3,6 +3,7 @@ import shutil
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -69,6 +70,19 @@ def test_a_crash_between_data_and_log_doubles_neither(warehouse, raw):
     ]
 
 
+def test_retried_tasks_double_neither_rows_nor_counts(warehouse, raw):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    bronze = OrderTables(warehouse).bronze
+    flaky = raw.stream().mapInArrow(lose_first_attempt, ORDER)
+    run_update(warehouse, dropping_flow(flaky, {"priced": "o_totalprice > 0"}, bronze))
+    assert_same_rows(bronze.read(), [GOOD, MISSPELLED])
+    assert_same_rows(logged_results(warehouse), [("priced", 2, 1)])
+
+
 def test_a_rule_that_no_row_can_pass_is_still_counted(warehouse, raw):
     bronze = OrderTables(warehouse).bronze
     run_update(warehouse, dropping_flow(raw.stream(), {"no": "1 = 0"}, bronze))

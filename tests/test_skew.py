@@ -1,18 +1,15 @@
 """The skew-proof joins and windows give the plain results, and do spread a hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import HOT_KEY_ROWS_SETTING, lookup_join
-from cupel.operators.ordered import (
-    SLICE_ROWS_SETTING,
-    with_next,
-    with_position,
-    with_preceding_sums,
-)
+from cupel.operators.joins import lookup_join
+from cupel.operators.ordered import with_next, with_position, with_preceding_sums
 from cupel.operators.ranking import top_per_group
-from cupel.operators.sizing import fits_broadcast
+from cupel.operators.sizing import SPLIT_ROWS_SETTING, fits_broadcast
 from cupel.session import setting
 from tests.builders import frame, physical_plan
 from tests.comparison import assert_same_rows
@@ -35,8 +32,7 @@ def wide_spark(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set(HOT_KEY_ROWS_SETTING, "500")
-    session.conf.set(SLICE_ROWS_SETTING, "50")
+    session.conf.set(SPLIT_ROWS_SETTING, "50")
     return session
 
 
@@ -60,7 +56,9 @@ def test_only_a_lookup_of_a_known_small_size_is_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
     assert not fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long"))
     huge = spark.range(10**9).toDF("key")
-    assert "Broadcast" not in physical_plan(lookup_join(skewed(spark), huge, ["key"]))
+    for facts in (skewed(spark), skewed(spark, 2_000_000)):
+        plan = physical_plan(lookup_join(facts, huge, ["key"]))
+        assert re.findall(r"(\w+Join) .*, \[_key0.*LeftOuter", plan) == ["SortMergeJoin"]
 
 
 def test_few_facts_spare_a_large_lookup_its_shuffle(spark):
@@ -80,7 +78,7 @@ def test_lookup_join_spreads_identical_copies_of_a_hot_key(wide_spark):
 @pytest.mark.parametrize("slice_rows", ["1", "7", "1000000"])
 def test_sliced_windows_equal_plain_windows(spark, slice_rows):
     rows = skewed(spark)
-    with setting(spark, SLICE_ROWS_SETTING, slice_rows):
+    with setting(spark, SPLIT_ROWS_SETTING, slice_rows):
         assert_same_rows(
             with_next(rows, ["key"], "id", {"next": "amount"}),
             rows.withColumn("next", F.lead("amount").over(by_key())),
@@ -103,6 +101,21 @@ def test_sliced_windows_spread_a_hot_key(wide_spark):
     assert largest_share(with_preceding_sums(rows, ["key"], "id", 5, {"sum": "amount"})) < 0.1
 
 
+def test_ties_are_settled_in_the_windows_own_shuffle(wide_spark):
+    rows = skewed(wide_spark, 60_000).selectExpr("key", "id div 12 AS day", "id")
+    linked = with_next(rows, ["key"], "day", {"next": "id"}, ties=["id"])
+    assert "SortAggregate" not in physical_plan(linked)
+    winners = rows.groupBy("key", "day").agg(F.max("id").alias("id"))
+    assert_same_rows(linked, winners.withColumn("next", F.lead("id").over(by_key())))
+
+
+def test_a_mass_of_ties_is_reduced_before_the_window(wide_spark):
+    rows = skewed(wide_spark, 60_000).selectExpr("key", "0 AS day", "id")
+    linked = with_next(rows, ["key"], "day", {"next": "id"}, ties=["id"])
+    assert "partial_max" in physical_plan(linked)
+    assert_same_rows(linked, rows.groupBy("key", "day").agg(F.max("id"), F.lit(None)))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     top = top_per_group(skewed(spark), ["amount"], [F.desc("id")], 1, "rank")
     assert "Partial" in physical_plan(top).partition("Exchange")[2]

@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 from cupel.jobs.setup import set_up_sources
 from cupel.model import CUSTOMER, ORDER
 from cupel.operators.validation import labelled_union
-from cupel.session import scratch_folder
+from cupel.session import materialize, shared_folder
 from cupel.sinks.append import AppendTable
 from cupel.sinks.editable import EditableTable, describe_table
 from cupel.sinks.keyed import KeyedTable
@@ -120,6 +121,21 @@ def test_a_new_session_finds_the_tables_in_the_folder(warehouse):
         assert_holds(table, [("a", 1)])
 
 
+@pytest.mark.parametrize(
+    "kind, options, write",
+    [
+        (AppendTable, {}, AppendTable.append),
+        (PartitionedTable, {"partition_by": "key"}, PartitionedTable.replace_partitions),
+    ],
+)
+def test_a_table_can_be_declared_again_with_more_columns(warehouse, kind, options, write):
+    write(kind(warehouse, "growing", PAIR, **options), pairs(warehouse, ("a", 1)), "narrow")
+    wider = pairs(warehouse, ("b", 2)).withColumn("flag", F.lit(True))
+    table = kind(warehouse, "growing", wider.schema, **options)
+    write(table, wider, "wide")
+    assert_holds(table, [("a", 1, None), ("b", 2, True)])
+
+
 def add_up(stored, added):
     return stored.unionByName(added).groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -211,7 +227,13 @@ def test_unfit_names_are_refused(warehouse, name):
         AppendTable(warehouse, name, PAIR)
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
-    first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
-    assert first.path != second.path
-    assert str(local(first.parent)) == spark.conf.get("spark.checkpoint.dir")
+def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, warehouse):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert str(local(warehouse.root.parent)) == shared
+    assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
