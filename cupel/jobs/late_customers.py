@@ -43,14 +43,13 @@ class AmendableSilver(PartitionedTable):
     def match_waiting(self) -> None:
         """Fill in the customers that have become known. Orders that have one never change."""
         tag = f"rematch_{self.version}"
-        partitions = [value for value in self.partition_values() if value.startswith(WAITING)]
-        waiting = self._stored().where(F.col(MATCH).isin(partitions))
-        orders = waiting.drop(MATCH, *self._history.read().columns)
+        partitions = self.partition_values(WAITING)
+        orders = self._stored(partitions).drop(MATCH, *self._history.schema.names)
         self.replace_partitions(self._matched(orders, LATE, tag), tag, partitions)
 
     def matched_late(self) -> DataFrame:
         """The orders that got their customer from ``match_waiting``."""
-        return self._stored().where(F.col(MATCH).startswith(LATE)).drop(MATCH)
+        return self._stored(self.partition_values(LATE)).drop(MATCH)
 
     def _matched(self, orders: DataFrame, moment: str, tag: str) -> DataFrame:
         partition = F.when(F.col("c_custkey").isNull(), WAITING + tag).otherwise(moment + tag)

@@ -81,18 +81,19 @@ ORDER_RULES = {
 CUSTOMER_RULES = {"Valid Market Segment": "c_mktsegment IS NOT NULL"}
 
 # The type 1 table keeps the control columns and honours deletes (D) and truncates (T).
-CUSTOMER_LATEST = ChangeFeed(
-    keys=("c_custkey",),
+CUSTOMER_LATEST = ChangeFeed.over(
+    CUSTOMER_CHANGE.names,
+    keys=["c_custkey"],
     sequence="_src_insert_dt",
-    values=(*CUSTOMER_ATTRIBUTES, "_src_action"),
     deletes="_src_action = 'D'",
     truncates="_src_action = 'T'",
 )
 
 # The type 2 table leaves the control columns out and is never truncated.
-CUSTOMER_HISTORY = ChangeFeed(
-    keys=("c_custkey",),
+CUSTOMER_HISTORY = ChangeFeed.over(
+    CUSTOMER_CHANGE.names,
+    keys=["c_custkey"],
     sequence="_src_insert_dt",
-    values=CUSTOMER_ATTRIBUTES,
+    excluded=CHANGE_CONTROL.names,
     deletes="_src_action = 'D'",
 )

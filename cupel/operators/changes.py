@@ -38,6 +38,19 @@ class ChangeFeed:
     deletes: str | None = None
     truncates: str | None = None
 
+    @classmethod
+    def over(
+        cls,
+        columns: Sequence[str],
+        keys: Sequence[str],
+        sequence: str,
+        excluded: Sequence[str] = (),
+        **conditions: str,
+    ) -> "ChangeFeed":
+        """A feed whose target keeps all of ``columns`` but the ``excluded`` ones."""
+        values = (name for name in columns if name not in {*keys, sequence, *excluded})
+        return cls(tuple(keys), sequence, tuple(values), **conditions)
+
     @property
     def columns(self) -> list[str]:
         return [*self.keys, *self.values, self.sequence]

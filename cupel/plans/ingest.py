@@ -19,7 +19,7 @@ from cupel.streaming.flows import dropping_flow
 from cupel.streaming.update import Flow, Update, run_update
 
 # Orders as a change feed: a later load supersedes an earlier one.
-ORDER_VERSIONS = ChangeFeed(("o_orderkey",), "load_no", values=tuple(ORDER.names[1:]))
+ORDER_VERSIONS = ChangeFeed.over(ORDER.names, keys=["o_orderkey"], sequence="load_no")
 ORDER_STATES = ChangeFeed(
     ("o_orderkey", "o_custkey"), "load_no", values=("o_orderstatus", "o_totalprice")
 )

@@ -108,7 +108,9 @@ def write_files(
         .withColumn("load_no", F.min_by("load_no", "piece").over(Window.partitionBy("file_name")))
         .select("file_name", "piece", F.coalesce(*numbers).alias("delivery"))
     )
-    first_lines = lines.where("line_no = 1").select("file_name", "line_text")
+    # Readers drop a leading byte order mark, so one that was recorded as text is written twice.
+    kept_whole = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "$0$0").alias("line_text")
+    first_lines = lines.where("line_no = 1").select("file_name", kept_whole)
     heads = pieces.join(first_lines, "file_name", "left").withColumn("line_no", F.lit(1))
     bodies = lookup_join(lines.where("line_no > 1"), pieces, ["file_name", "piece"], "inner")
 

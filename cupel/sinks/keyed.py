@@ -1,12 +1,12 @@
 """Merging a batch into a Parquet table by key, without ``MERGE INTO``."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions.columns import is_among
 from cupel.operators.sizing import estimated_bytes, fits_broadcast
 from cupel.sinks.snapshot import PartitionedTable
 from cupel.sinks.warehouse import Warehouse
@@ -27,6 +27,7 @@ class KeyedTable(PartitionedTable):
 
     The table starts with as many buckets as its first batch needs and is spread over more
     whenever it has doubled, so a small batch costs one bucket per key at any table size.
+    A bucket's name, such as ``3of16``, also records how many there are.
     """
 
     def __init__(
@@ -47,27 +48,36 @@ class KeyedTable(PartitionedTable):
             concerns_all: Marks batch rows, such as truncates, that touch every key. ``combine``
                 may store them under the all-null key, whose rows then take part in every merge.
         """
-        if self.holds(tag):
+        if self._is_replay(tag):
             return
-        stored, buckets = self._stored(), self._bucket_count()
-        stored_bytes, batch_bytes = estimated_bytes(stored) or 0, estimated_bytes(batch) or 0
+        buckets = self._bucket_count()
+        touched = _all_buckets(buckets)
+        stored_bytes = estimated_bytes(self._stored(touched)) or 0
+        batch_bytes = estimated_bytes(batch) or 0
         bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
         needed = min((stored_bytes + batch_bytes) // bucket_bytes + 1, MAX_BUCKETS)
+        worth_looking = buckets > 1 or stored_bytes > SELECTIVE_RATIO * batch_bytes
 
-        outgrown = needed >= 2 * buckets
-        selective = not outgrown and (buckets > 1 or stored_bytes > SELECTIVE_RATIO * batch_bytes)
-        if selective and (concerns_all is None or batch.where(concerns_all).isEmpty()):
+        if needed >= 2 * buckets:
+            buckets = needed
+        elif worth_looking and (concerns_all is None or batch.where(concerns_all).isEmpty()):
             hashes = self._key_hashes(batch, with_null_key=concerns_all is not None)
             touched = _buckets_of(hashes, buckets)
-            merged = self._combine_touched(_within(stored, touched), batch, hashes, combine)
-            self.replace_partitions(self._in_buckets(merged, buckets), tag, touched)
-        else:
-            merged = combine(stored.drop(BUCKET), batch)
-            self.replace(self._in_buckets(merged, needed if outgrown else buckets), tag)
+            if fits_broadcast(batch):
+                combine = self._bypassing_others(combine, hashes)
+        self._rewrite(batch, tag, combine, touched, buckets)
 
     def read_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows of every bucket that holds one of the batch's keys."""
-        return _within(self._stored(), _buckets_of(self._key_hashes(batch), self._bucket_count()))
+        return self._stored(_buckets_of(self._key_hashes(batch), self._bucket_count())).drop(BUCKET)
+
+    def _rewrite(
+        self, batch: DataFrame, tag: str, combine: Combine, touched: list[str], buckets: int
+    ) -> None:
+        """Combine the touched buckets with the batch, and store the result in ``buckets`` ones."""
+        merged = combine(self._stored(touched).drop(BUCKET), batch)
+        placed = merged.withColumn(BUCKET, bucket_name(self._key_hash, buckets))
+        self.replace_partitions(by_bucket(placed, buckets), tag, touched)
 
     @property
     def _shown_columns(self) -> list[str]:
@@ -79,44 +89,43 @@ class KeyedTable(PartitionedTable):
         return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
 
     def _bucket_count(self) -> int:
-        values = self.partition_values()
-        return int(values[0].partition("of")[2]) if values else 0
+        names = (re.fullmatch(r"\d+of(\d+)", value) for value in self.partition_values())
+        return next((int(name[1]) for name in names if name), 0)
 
     def _key_hashes(self, batch: DataFrame, with_null_key: bool = False) -> DataFrame:
         hashes = batch.select(self._key_hash.alias("_hash"))
         return hashes.union(self.spark.sql("SELECT xxhash64(NULL)")) if with_null_key else hashes
 
-    def _combine_touched(
-        self, stored: DataFrame, batch: DataFrame, hashes: DataFrame, combine: Combine
-    ) -> DataFrame:
-        """If the batch is small enough to broadcast, let other keys' rows bypass ``combine``."""
-        if not fits_broadcast(batch):
-            return combine(stored, batch)
-        touched, others = (
-            stored.join(F.broadcast(hashes), self._key_hash == F.col("_hash"), how)
-            for how in ("left_semi", "left_anti")
-        )
-        return others.unionByName(combine(touched, batch))
-
-    def _in_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
-        placed = rows.withColumn(BUCKET, _bucket(self._key_hash, buckets))
-        # Rebalancing gives each bucket few files, yet splits a hot bucket over many tasks.
-        return placed.hint("rebalance", BUCKET) if buckets > 1 else placed
-
-
-def _bucket(key_hash: Column, buckets: int) -> Column:
-    """A bucket's name, such as ``3of16``, which also records how many there are."""
-    number = F.pmod(key_hash, F.lit(buckets)) if buckets > 1 else F.lit(0)
+    def _bypassing_others(self, combine: Combine, few_hashes: DataFrame) -> Combine:
+        """``combine`` for the keys with these hashes. Other rows pass it without a shuffle."""
+
+        def combine_touched(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            touched, others = (
+                stored.join(F.broadcast(few_hashes), self._key_hash == F.col("_hash"), how)
+                for how in ("left_semi", "left_anti")
+            )
+            return others.unionByName(combine(touched, batch))
+
+        return combine_touched
+
+
+def bucket_name(digest: Column, buckets: int) -> Column:
+    number = F.pmod(digest, F.lit(buckets)) if buckets > 1 else F.lit(0)
     return F.concat(number.cast("string"), F.lit(f"of{buckets}"))
 
 
+def by_bucket(placed: DataFrame, buckets: int) -> DataFrame:
+    """Bring each bucket's rows together, so that it gets few files. A hot bucket is split."""
+    return placed.hint("rebalance", BUCKET) if buckets > 1 else placed
+
+
+def _all_buckets(buckets: int) -> list[str]:
+    return [f"{number}of{buckets}" for number in range(buckets)]
+
+
 def _buckets_of(hashes: DataFrame, buckets: int) -> list[str]:
     """The names of the buckets, at most ``MAX_BUCKETS``, that the key hashes fall into."""
     if buckets <= 1:
-        return ["0of1"]
-    names = hashes.select(_bucket(F.col("_hash"), buckets)).distinct()
+        return _all_buckets(buckets)
+    names = hashes.select(bucket_name(F.col("_hash"), buckets)).distinct()
     return [name for (name,) in names.collect()]
-
-
-def _within(stored: DataFrame, buckets: list[str]) -> DataFrame:
-    return stored.where(is_among(BUCKET, buckets)).drop(BUCKET)

@@ -27,7 +27,7 @@ class SnapshotTable(Table):
         """
         if self.partition_by:
             raise ValueError("Use a PartitionedTable to replace partitioned contents")
-        if self.holds(tag):
+        if self._is_replay(tag):
             return
         version = self._next_version(tag)
         with self.warehouse.draft_of(version) as draft:
@@ -54,6 +54,13 @@ class SnapshotTable(Table):
         """Folders that new readers no longer use, for the operator's retention policy."""
         return [(self.folder / version).path for version in self._versions()[:-1]]
 
+    def _is_replay(self, tag: str) -> bool:
+        """Whether ``tag`` is stored. That attempt may have ended before it told the catalog."""
+        stored = self.holds(tag)
+        if stored and self.published:
+            self._register()
+        return stored
+
     def _versions(self) -> list[str]:
         return self.folder.names(f"{VERSION}=")
 
@@ -88,8 +95,8 @@ class PartitionedTable(SnapshotTable):
         kept = {name: at for name, at in self._partitions().items() if _value(name) not in cleared}
         self._commit(rows, tag, kept)
 
-    def partition_values(self) -> list[str]:
-        return [_value(name) for name in self._partitions()]
+    def partition_values(self, prefix: str = "") -> list[str]:
+        return [value for value in map(_value, self._partitions()) if value.startswith(prefix)]
 
     def read(self) -> DataFrame:
         return self._stored().where(self._shown_rows).select(*self._shown_columns)
@@ -113,9 +120,11 @@ class PartitionedTable(SnapshotTable):
         """A SQL condition for the stored rows that readers see."""
         return "true"
 
-    def _stored(self) -> DataFrame:
-        folders = [self.folder / at / name for name, at in self._partitions().items()]
-        return self._read_folders(folders, VERSION)
+    def _stored(self, values: Collection[str] | None = None) -> DataFrame:
+        """Everything in the partitions with the given values, or in all."""
+        folders = {_value(name): self.folder / at / name for name, at in self._partitions().items()}
+        chosen = folders if values is None else [value for value in values if value in folders]
+        return self._read_folders([folders[value] for value in chosen], VERSION)
 
     def _partitions(self) -> dict[str, str]:
         """The version folder that holds each partition folder."""
@@ -123,7 +132,7 @@ class PartitionedTable(SnapshotTable):
         return json.loads(listing.read_text()) if listing.exists() else {}
 
     def _commit(self, rows: DataFrame, tag: str, kept: Mapping[str, str]) -> None:
-        if self.holds(tag):
+        if self._is_replay(tag):
             return
         version = self._next_version(tag)
         with self.warehouse.draft_of(version) as draft:

@@ -2,10 +2,11 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions.columns import quoted
+from cupel.functions.columns import is_true, quoted
 from cupel.operators.changes import (
     DELETE,
     TRUNCATE,
@@ -15,12 +16,15 @@ from cupel.operators.changes import (
     patches,
     usable_changes,
 )
-from cupel.operators.history import END, START, candidate_versions, merge_versions, open_versions
-from cupel.session import no_rows
-from cupel.sinks.keyed import KeyedTable
+from cupel.operators.history import END, START, candidate_versions, merge_versions
+from cupel.operators.sizing import fits_broadcast
+from cupel.session import materialize, no_rows
+from cupel.sinks.keyed import BUCKET, Combine, KeyedTable, bucket_name, by_bucket
 from cupel.sinks.warehouse import Warehouse
 from cupel.streaming.update import Batch
 
+CLOSED = "closed_"
+
 
 class Dimension(KeyedTable):
     """A table that changes are applied to, in any order and any number of times.
@@ -86,11 +90,45 @@ class PatchedTable(Dimension):
 
 
 class HistoryTable(Dimension):
-    """Type 2: every version of each key, from ``__start_at`` to ``__end_at``."""
+    """Type 2: every version of each key, from ``__start_at`` to ``__end_at``.
+
+    Only the open versions are in buckets. Those that a merge closes go into a partition of their
+    own, which is rewritten only if a later batch reaches back into it. The cost of an update thus
+    follows the number of keys and the lateness of the changes, not the length of the history.
+    """
 
     def current(self) -> DataFrame:
         """The open version of every key."""
-        return open_versions(self.read())
+        buckets = [value for value in self.partition_values() if not value.startswith(CLOSED)]
+        return self._stored(buckets).select(*self._shown_columns)
+
+    def _rewrite(
+        self, batch: DataFrame, tag: str, combine: Combine, touched: list[str], buckets: int
+    ) -> None:
+        reopened, in_reach = self._closed_in_reach(batch, touched)
+        closed = self._stored(reopened)
+        merged = combine(self._stored(touched).union(closed.where(in_reach)).drop(BUCKET), batch)
+
+        # Closed versions are dealt out evenly, so even a hot key's are written by many tasks.
+        is_open = F.col(END).isNull()
+        digest = F.when(is_open, self._key_hash).otherwise(F.xxhash64(*self.keys, START))
+        dealt = by_bucket(merged.withColumn(BUCKET, bucket_name(digest, buckets)), buckets)
+        placed = dealt.withColumn(BUCKET, F.when(is_open, F.col(BUCKET)).otherwise(CLOSED + tag))
+        unchanged = closed.where(~is_true(in_reach))
+        self.replace_partitions(placed.unionByName(unchanged), tag, touched + reopened)
+
+    def _closed_in_reach(self, batch: DataFrame, touched: list[str]) -> tuple[list[str], Column]:
+        """The partitions with closed versions that the batch might split, and a test for those."""
+        partitions, buckets = self.partition_values(CLOSED), self._bucket_count()
+        closed, touches_all = self._stored(partitions), len(touched) == buckets
+        if not partitions or (touches_all and fits_broadcast(closed)):
+            return partitions, F.lit(True)
+        earliest = materialize(batch.agg(F.min(self.feed.sequence).alias("_at")), "earliest")
+        in_reach = F.col(END) > earliest.scalar()
+        if not touches_all:
+            in_reach &= bucket_name(self._key_hash, buckets).isin(touched)
+        reached = closed.where(in_reach).select(BUCKET).distinct()
+        return [name for (name,) in reached.collect()], in_reach
 
     def _state_schema(self, changes: DataFrame) -> StructType:
         return candidate_versions(changes, self.feed).selectExpr("*", f"{START} AS {END}").schema

@@ -1,36 +1,48 @@
 """Removing repeated deliveries from a stream, with no limit on how late they may come."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.sizing import fits_broadcast
-from cupel.operators.validation import labelled_union
 from cupel.sinks.append import AppendTable
+from cupel.sources.files import Location
 from cupel.streaming.update import Batch, BatchReport
 
+DIGEST = "_digest"
+
+# Rows are hashed as JSON, in a form that loses no digit and is the same in every session.
+EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "true",
+}
+
 
 class DistinctTable(AppendTable):
     """An append-only table that takes each distinct row once, null equalling null.
 
-    The table is its own memory, so no state store has to hold a second copy of every row.
+    The table is its own memory. Its files hold 128 bits of each row's SHA-256 in a column that
+    readers do not see, and that column is all that later batches read of the earlier ones. Among
+    a trillion rows, the chance that any two share a digest is below one in 10**14.
     """
 
     def append_unseen(self, batch: Batch) -> BatchReport:
         """Append the batch's rows that neither this batch nor an earlier one has brought."""
-        arrived = self._declared(batch.rows)
-        earlier = self.read_batches([tag for tag in self.tags() if tag != batch.tag])
-        return BatchReport(rows_written=self.append(unseen_rows(arrived, earlier), batch.tag))
-
-
-def unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct rows of ``arrived`` that are not in ``seen``, in one combining shuffle.
-
-    If the hashes of the arrived rows are few enough to broadcast, they keep nearly all seen rows
-    out of that shuffle. Rows are still compared in full, so a hash collision loses nothing.
-    """
-    columns = arrived.columns
-    hashes = arrived.select(F.xxhash64(*columns).alias("_hash"))
-    if fits_broadcast(arrived):
-        seen = seen.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "left_semi")
-    both = labelled_union({True: arrived, False: seen}, "_new")
-    return both.groupBy(*columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")
+        row = F.struct(*self.schema.names)
+        marks = self._declared(batch.rows).select(_digest(row).alias(DIGEST), row.alias("_row"))
+        if earlier := [self._batch_folder(tag).path for tag in self.tags() if tag != batch.tag]:
+            seen = self.spark.read.schema(f"{DIGEST} binary").parquet(*earlier)
+            marks = marks.unionByName(seen, allowMissingColumns=True)
+        # An aggregation rather than a join, so that a mass of copies shrinks before the shuffle.
+        distinct = marks.groupBy(DIGEST).agg(
+            F.any_value("_row").alias("_row"), F.bool_and(F.col("_row").isNotNull()).alias("_new")
+        )
+        unseen = distinct.where("_new").select("_row.*", DIGEST)
+        return BatchReport(rows_written=self.append(unseen, batch.tag))
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        rows.select(*self.schema.names, DIGEST).write.parquet(folder.path)
+
+
+def _digest(row: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(F.to_json(row, EXACT_JSON), 256), 1, 32))

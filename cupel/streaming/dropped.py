@@ -52,18 +52,16 @@ class DroppedRows(PartitionedTable):
             F.when(passes, F.struct(*self._target.schema.names)).alias(REPAIRED),
             F.when(passes, RELEASED + tag).otherwise(WAITING + tag).alias(FATE),
         )
-        self.replace_partitions(decided, tag, self._fates(WAITING))
-
-        undelivered = [fate for fate in self._fates(RELEASED) if not self._target.holds(fate)]
-        releases = self._stored().select(FATE, f"{REPAIRED}.*")
-        return sum(self._target.append(releases.where(F.col(FATE) == f), f) for f in undelivered)
+        self.replace_partitions(decided, tag, self.partition_values(WAITING))
+        return sum(
+            self._target.append(self._stored([release]).select(f"{REPAIRED}.*"), release)
+            for release in self.partition_values(RELEASED)
+            if not self._target.holds(release)
+        )
 
     def released(self) -> DataFrame:
         """The released rows as they were when they were dropped."""
-        return self._stored().where(F.col(FATE).startswith(RELEASED)).select(*self._dropped.names)
-
-    def _fates(self, prefix: str) -> list[str]:
-        return [fate for fate in self.partition_values() if fate.startswith(prefix)]
+        return self._stored(self.partition_values(RELEASED)).select(*self._dropped.names)
 
     @property
     def _shown_columns(self) -> list[str]:

@@ -31,12 +31,17 @@ def append_flow(name: str, source: DataFrame, target: AppendTable) -> Flow:
 
 
 def dropping_flow(
-    source: DataFrame, rules: Rules, target: AppendTable, dropped: DroppedRows | None = None
+    source: DataFrame,
+    rules: Rules,
+    target: AppendTable,
+    dropped: DroppedRows | None = None,
+    name: str | None = None,
 ) -> Flow:
     """Append the rows that pass every rule, counting rule results while they are written.
 
     Args:
         dropped: Receives the other rows with their ``failed_rules``.
+        name: Tells several flows into one table apart. It defaults to the table's name.
     """
 
     def store(batch: Batch) -> BatchReport:
@@ -47,7 +52,7 @@ def dropping_flow(
         kept = concurrently(target.spark, *writes)[0]
         return _report(tally.result(), rules, target.name, kept)
 
-    return Flow(target.name, source, store)
+    return Flow(name or target.name, source, store)
 
 
 class CheckedView:

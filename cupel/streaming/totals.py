@@ -54,11 +54,11 @@ class PartitionedTotals(PartitionedTable):
 
     def add(self, batch: Batch, update_no: int) -> None:
         """Add a batch of rows that have the group and measure columns."""
-        if self.holds(batch.tag):
+        if self._is_replay(batch.tag):
             return
         with cached(batch.rows) as rows:
-            touched = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-            stored = self.read().where(F.col(self.partition_by).isin(touched))
+            touched = rows.select(F.col(self.partition_by).cast("string")).distinct()
+            stored = self._stored([value for (value,) in touched.collect()])
             totals = _summed([stored, rows], self._groups, self._measures)
             stamped = totals.withColumn(WRITTEN_BY, F.lit(update_no))
             self.replace_partitions(stamped.hint("rebalance", self.partition_by), batch.tag)

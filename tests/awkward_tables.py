@@ -16,9 +16,11 @@ from cupel.model import INPUT_SCHEMAS, ORDER
 HEADER = ",".join(ORDER.names)
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 LOADS = [-1, 0, 0, 1, 3, 3, 4, 6, 7, 9]
-TEXTS = [None, "", " ", "a", "B", "b ", "é", "é", "￮", "\U0001f600", 'x,"y"\\']
+# The last two sort one way as UTF-8 bytes and the other way as UTF-16 code units.
+UNICODE = ["é", "e\N{COMBINING ACUTE ACCENT}", "\N{HALFWIDTH WHITE CIRCLE}", "\N{GRINNING FACE}"]
+TEXTS = [None, "", " ", "a", "B", "b ", *UNICODE, 'x,"y"\\']
 SEGMENTS = [None, "", "MARINE", "MARINE", "marine", "MARINE ", "ENERGY", "ENERGY", "ÉNERGIE"]
-STATUSES = [*"OOOFFFPP", None, "", "NA", "o", " f ", "\tP", "Ｏ"]
+STATUSES = [*"OOOFFFPP", None, "", "NA", "o", " f ", "\tP", "\N{FULLWIDTH LATIN CAPITAL LETTER O}"]
 PRICES = [None, "0.00", "-5.00", "0.01", "10.50", "10.50", "99.99", "100000.00", "100000.01"]
 
 PLAIN_SCHEMAS = {
@@ -146,7 +148,8 @@ def _csv_line(rng: random.Random) -> str:
         needs_quotes = "," in text or '"' in text or rng.random() < 0.1
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
-    numbers = ["", "+1", " 1", "1 ", "1.0", "-0", "007", "1e2", "١", str(2**63), str(-(2**63))]
+    numbers = ["", "+1", " 1", "1 ", "1.0", "-0", "007", "1e2", "\N{ARABIC-INDIC DIGIT ONE}"]
+    numbers += [str(2**63), str(-(2**63))]
     prices = ["", "1.005", "0.004", ".5", "5.", "-.5", ".", "1,200", "1e3", "NaN", "1" + "0" * 16]
     days = ["", "2023-02-29", "2024-1-05", "2024-01-05T00", "0000-01-01", "1582-10-10", "20240105"]
     fields = [
@@ -185,6 +188,7 @@ def _landing_lines(rng: random.Random) -> list[tuple]:
         "longer_name.csv": [HEADER + "s", *body(5)],
         "swapped.csv": [HEADER.replace("o_orderkey,o_custkey", "o_custkey,o_orderkey"), *body(5)],
         "late_header.csv": ["", HEADER, *body(5)],
+        "marked.csv": ["\N{BYTE ORDER MARK}" + HEADER, *resent[1:]],
         "no_header.csv": body(5),
     }
     numbered = {name: list(enumerate(lines, start=1)) for name, lines in files.items()}

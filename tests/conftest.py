@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cupel.operators.sizing import SPLIT_ROWS_SETTING
-from cupel.session import build_session
+from cupel.session import LOCAL_SETTINGS, build_session
 from cupel.sinks.keyed import BUCKET_BYTES_SETTING
 from cupel.sinks.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables, write_tables
@@ -14,8 +14,7 @@ from tests.awkward_tables import awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        **LOCAL_SETTINGS,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",

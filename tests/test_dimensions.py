@@ -86,7 +86,7 @@ def expected_history(changes):
 @given(batches=st.lists(CHANGES, min_size=3, max_size=3))
 def test_any_batching_gives_the_tables_of_the_whole_feed(large_spark, batches):
     # Enough bystanders for several buckets, some of them older than any truncate.
-    bystanders = [(shop, "c", 0, "old", shop % 8, "I") for shop in range(3, 300)]
+    bystanders = [(3 + n // 3, "c", 0, "old", n % 8, "I") for n in range(450)]
     batches = [bystanders, *batches]
     warehouse = Warehouse.scratch(large_spark, "test")
     schema = frame(large_spark, [], SCHEMA).schema
@@ -118,6 +118,27 @@ def test_a_compacted_feed_behaves_like_the_full_one(spark, past, future):
     assert_same_rows(continued, expected_latest(past + future))
 
 
+def test_closed_versions_are_rewritten_only_when_a_change_reaches_them(large_spark):
+    warehouse, feed = Warehouse.scratch(large_spark, "test"), replace(FEED, truncates=None)
+    table = HistoryTable(warehouse, "history", feed, frame(large_spark, [], SCHEMA).schema)
+    applied = []
+
+    def closed_files_after(*sequences):
+        rows = [(1, "hot", 0, "", sequence, "I") for sequence in sequences]
+        table.apply(batch(large_spark, rows, SCHEMA, f"batch_{len(applied)}"))
+        applied.extend(rows)
+        assert_same_rows(table.read(), expected_history(applied))
+        return {path for path in table.read().inputFiles() if "=closed_" in path}
+
+    oldest = closed_files_after(*range(0, 1000, 2))
+    assert oldest and not oldest & set(table.current().inputFiles())
+    on_time = closed_files_after(998, 1010, 1020)
+    assert oldest < on_time
+    assert closed_files_after(1005) & on_time == oldest
+    assert not closed_files_after(501) & oldest
+    closed_files_after(-5)
+
+
 def test_single_changes_to_a_customer(warehouse):
     feed = EditableTable(warehouse, "feed", CUSTOMER_CHANGE)
     customers = CustomerTables(warehouse, feed.stream())

@@ -73,7 +73,7 @@ def test_files_are_loaded_once_as_they_arrive(load, tmp_path):
     assert load() == [1, 1, None]
 
     (tmp_path / "b.csv.tmp").rename(tmp_path / "b.csv")
-    (tmp_path / "windows.csv").write_bytes(f"﻿{HEADER}\r\n3\r\n".encode())
+    (tmp_path / "windows.csv").write_bytes(f"{HEADER}\r\n3\r\n".encode("utf-8-sig"))
     (tmp_path / "archived.csv").write_text(f"{HEADER},tenth\n4\n")
     os.utime(tmp_path / "archived.csv", (86_400, 86_400))
     assert load() == load() == [1, 1, 2, 3, 4, None]

@@ -9,7 +9,7 @@ from cupel.jobs.sales import GoldTable, configured_statuses, parse_statuses
 from cupel.jobs.simple import SimpleJob
 from cupel.model import CUSTOMER, CUSTOMER_CHANGE, ORDER
 from cupel.operators.events import FLOW_PROGRESS, flatten_events, rule_results
-from cupel.sinks.editable import EditableTable
+from cupel.sinks.editable import EditableTable, describe_table
 from cupel.sources.tables import stream_folder
 from cupel.streaming.event_log import EventLog
 from tests.builders import T0, change, frame, local, order, reopened
@@ -56,6 +56,9 @@ def test_the_job_from_first_load_to_full_refresh(warehouse, sources):
     assert_same_rows(warehouse.read("orders_gold"), [("MARINE", 1, 20, T0), (None, 1, 10, T0)])
     assert_same_rows(gold(warehouse, "orders_gold_f"), [(None, 1, 10)])
     assert_same_rows(job.sales.reconcile(), [("O", 2, 1, 1, 1, False), ("F", 1, 1, 1, 0, True)])
+    for layer in ("bronze", "silver", "gold"):
+        described = describe_table(warehouse.spark, warehouse.qualified(f"orders_{layer}"))
+        assert described.first().quality == layer
 
     # A new session adds the file feed and releases a repaired order. Customer 6 has moved.
     warehouse = reopened(warehouse)

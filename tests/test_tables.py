@@ -15,6 +15,7 @@ from cupel.sinks.editable import EditableTable, describe_table
 from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.snapshot import PartitionedTable, SnapshotTable, store_result
 from cupel.sinks.warehouse import Warehouse
+from cupel.sources.files import Location
 from tests.builders import T0, at, change, frame, local, order, reopened
 from tests.comparison import assert_same_rows
 
@@ -70,6 +71,18 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(warehouse, kind, optio
     assert_same_rows(warehouse.read("result").where("key = 'b'"), [("b", 2)])
 
 
+@pytest.mark.parametrize(
+    "kind, options", [(SnapshotTable, {}), (PartitionedTable, {"partition_by": "key"})]
+)
+def test_a_replay_mends_a_catalog_that_missed_the_write(warehouse, monkeypatch, kind, options):
+    table = kind(warehouse, "result", PAIR, **options)
+    with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
+        outage.setattr(warehouse, "execute", lambda statement: 1 / 0)
+        table.replace(pairs(warehouse, ("a", 1)), "first")
+    table.replace(pairs(warehouse, ("a", 1)), "first")
+    assert_holds(table, [("a", 1)])
+
+
 def test_a_snapshot_can_be_replaced_from_itself_once_per_tag(warehouse):
     table = SnapshotTable(warehouse, "result", PAIR)
     table.replace(pairs(warehouse, ("a", 1)), "first")
@@ -228,7 +241,8 @@ def test_unfit_names_are_refused(warehouse, name):
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, warehouse):
-    shared = spark.conf.get("spark.checkpoint.dir")
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    shared = str(local(Location(spark, shared)))
     assert str(local(warehouse.root.parent)) == shared
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
