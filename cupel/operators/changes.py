@@ -62,7 +62,9 @@ class ChangeFeed:
 
     @property
     def is_truncate(self) -> Column:
-        return is_true(self.truncates or "false")
+        condition = F.expr(self.truncates or "false")
+        # Unlike ``is_true``, this form reaches the scan, which then skips nearly all row groups.
+        return condition.isNotNull() & condition
 
     @property
     def is_delete(self) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql.types import DatetimeType, NumericType, StringType
 
 from cupel.functions.columns import quoted
 from cupel.operators.sizing import (
+    dwarfs,
     estimated_bytes,
     fits_broadcast,
     min_split_rows,
@@ -94,7 +95,7 @@ def lookup_join(
 
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif fits_broadcast(facts):
+    elif fits_broadcast(facts) and dwarfs(lookup, facts):
         lookup = lookup.join(F.broadcast(facts.select(*pairs)), match, "left_semi")
     elif hot := HotKeys(facts, list(pairs)):
         facts = hot.salted(facts, list(pairs))

@@ -8,9 +8,7 @@ from cupel.session import materialize
 SPLIT_ROWS_SETTING = "spark.cupel.minSplitRows"
 DEFAULT_SPLIT_ROWS = 4096
 
-# A small input is spread in shares of at least this size, over at most this many tasks.
-MIN_SHARE_BYTES = 512 * 2**10
-MAX_SHARES = 8
+DWARFING_RATIO = 8
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -34,6 +32,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size is not None and size <= limit
 
 
+def dwarfs(large: DataFrame, small: DataFrame) -> bool:
+    """Whether ``large`` is so much bigger that picking out its rows for ``small`` pays."""
+    return (estimated_bytes(large) or 0) > DWARFING_RATIO * (estimated_bytes(small) or 0)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """``rows`` with a size that a join can rely on.
 
@@ -42,15 +45,3 @@ def measured(rows: DataFrame) -> DataFrame:
     of a join its shuffle.
     """
     return rows if fits_broadcast(rows) else materialize(rows, "lookup")
-
-
-def spread(scanned: DataFrame) -> DataFrame:
-    """Share a scan of one or two small files out over a few tasks. Larger scans stay as they are.
-
-    Otherwise such a batch would keep a single core busy in every layer it passes through.
-    """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    shares = min((estimated_bytes(scanned) or 0) // MIN_SHARE_BYTES, MAX_SHARES, cores)
-    if shares < 2 or shares <= 2 * scanned._jdf.queryExecution().toRdd().getNumPartitions():
-        return scanned
-    return scanned.repartition(shares)

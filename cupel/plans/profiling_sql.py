@@ -1,6 +1,6 @@
-"""The exact profiles of the orders, in DuckDB SQL."""
+"""The profiles of the orders, and the exact figures behind the estimates, in DuckDB SQL."""
 
-from cupel.plans.inputs_sql import ORDER_COLUMNS
+from cupel.plans.inputs_sql import ORDER_COLUMNS, VALID_ORDERS, matched
 
 ORDER_COLUMN_PROFILE = " UNION ALL ".join(
     f"""
@@ -35,3 +35,14 @@ WITH counts AS (
 SELECT load_no, column_name, size::BIGINT AS total_rows, unseen::BIGINT AS unseen_rows,
     (size * initial_size - shared) / size / initial_size AS drift
 FROM overlap"""
+
+EXACT_SEGMENT_REACH = f"""
+SELECT c_mktsegment, count(*), count(DISTINCT o_custkey), count(DISTINCT o_orderkey)
+FROM {matched(VALID_ORDERS)} GROUP BY c_mktsegment"""
+
+SORTED_PRICES_PER_STATUS = f"""
+SELECT o_orderstatus, list(o_totalprice ORDER BY o_totalprice) FROM {VALID_ORDERS} GROUP BY ALL"""
+
+PRICES_PER_PRIORITY = f"SELECT o_orderpriority, list(o_totalprice) FROM {VALID_ORDERS} GROUP BY ALL"
+
+ORDERS_PER_BUYER = "SELECT o_custkey, count(o_custkey) FROM orders_raw GROUP BY o_custkey"

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType
 from cupel.model import schema_of
 from cupel.operators.csv_records import CSV_SUFFIX
 from cupel.operators.joins import lookup_join
-from cupel.operators.sizing import measured, shuffle_partitions, spread
+from cupel.operators.sizing import measured, shuffle_partitions
 from cupel.session import concurrently, shared_folder
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import Location
@@ -56,7 +56,7 @@ class Replay:
 
         def pack(number: int, condition: str) -> None:
             parcel = self._outbox / name / _delivery_folder(number)
-            spread(recorded.where(condition)).write.parquet(parcel.path)
+            recorded.where(condition).write.parquet(parcel.path)
 
         self._packing += [partial(pack, *entry) for entry in enumerate(self._deliveries, start=1)]
         in_folders = schema_of(recorded.schema, delivery=IntegerType())

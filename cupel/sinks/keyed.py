@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.operators.sizing import estimated_bytes, fits_broadcast
+from cupel.operators.sizing import dwarfs, estimated_bytes, fits_broadcast
 from cupel.sinks.snapshot import PartitionedTable
 from cupel.sinks.warehouse import Warehouse
 
@@ -16,9 +16,6 @@ BUCKET_BYTES_SETTING = "spark.cupel.bucketBytes"
 DEFAULT_BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 2**16
 
-# Looking for the keys that a batch touches pays once the table is this many times larger.
-SELECTIVE_RATIO = 4
-
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -52,11 +49,11 @@ class KeyedTable(PartitionedTable):
             return
         buckets = self._bucket_count()
         touched = _all_buckets(buckets)
-        stored_bytes = estimated_bytes(self._stored(touched)) or 0
-        batch_bytes = estimated_bytes(batch) or 0
+        stored = self._stored(touched)
+        size = (estimated_bytes(stored) or 0) + (estimated_bytes(batch) or 0)
         bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        needed = min((stored_bytes + batch_bytes) // bucket_bytes + 1, MAX_BUCKETS)
-        worth_looking = buckets > 1 or stored_bytes > SELECTIVE_RATIO * batch_bytes
+        needed = min(size // bucket_bytes + 1, MAX_BUCKETS)
+        worth_looking = buckets > 1 or dwarfs(stored, batch)
 
         if needed >= 2 * buckets:
             buckets = needed

@@ -9,7 +9,6 @@ from pyspark.sql.types import BooleanType, StructType
 
 from cupel.model import schema_of
 from cupel.operators.quality import QUARANTINED, Rules, flag_invalid, keep_invalid, keep_valid
-from cupel.operators.sizing import spread
 from cupel.operators.tally import Tally
 from cupel.session import concurrently
 from cupel.sinks.append import AppendTable
@@ -45,7 +44,7 @@ def dropping_flow(
     """
 
     def store(batch: Batch) -> BatchReport:
-        tally = Tally(spread(batch.rows), *_counters(rules))
+        tally = Tally(batch.rows, *_counters(rules))
         writes = [partial(target.append, keep_valid(tally.rows, rules), batch.tag)]
         if dropped is not None:
             writes.append(partial(dropped.append, keep_invalid(batch.rows, rules), batch.tag))

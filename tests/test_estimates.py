@@ -8,8 +8,7 @@ import pytest
 
 from cupel.operators.profile import clipped_log_range
 from cupel.operators.sketches import distinct_summaries, estimate_distinct, heavy_keys, percentiles
-from cupel.plans import profiling
-from cupel.plans.inputs_sql import VALID_ORDERS, matched
+from cupel.plans import profiling, profiling_sql
 from tests.builders import frame
 from tests.comparison import duckdb_over, rows_of
 
@@ -28,9 +27,7 @@ def by_first_column(result):
 
 
 def test_distinct_buyers_and_orders_are_close(spark, data_dir):
-    counts = "count(*), count(DISTINCT o_custkey), count(DISTINCT o_orderkey)"
-    silver = matched(VALID_ORDERS)
-    truth = exact(data_dir, f"SELECT c_mktsegment, {counts} FROM {silver} GROUP BY 1")
+    truth = exact(data_dir, profiling_sql.EXACT_SEGMENT_REACH)
     found = by_first_column(profiling.approx_customers_per_segment(spark, data_dir))
     assert found.keys() == truth.keys()
     for segment, (rows, *estimates) in found.items():
@@ -49,8 +46,7 @@ def test_large_distinct_estimates_ignore_repeats_and_grouping(spark):
 
 
 def test_price_quantiles_are_real_prices_near_their_rank(spark, data_dir):
-    listed = "list(o_totalprice ORDER BY o_totalprice)"
-    truth = exact(data_dir, f"SELECT o_orderstatus, {listed} FROM {VALID_ORDERS} GROUP BY 1")
+    truth = exact(data_dir, profiling_sql.SORTED_PRICES_PER_STATUS)
     found = rows_of(profiling.approx_price_quantiles(spark, data_dir))
     assert sorted(row[:2] for row in found) == [(s, p) for s in "FOP" for p in (1, 25, 50, 75, 99)]
     for status, pct, rows, price in found:
@@ -68,7 +64,7 @@ def test_percentiles_of_many_rows_keep_their_accuracy(spark):
 
 
 def test_heavy_customers_are_all_found(spark, data_dir):
-    truth = exact(data_dir, "SELECT o_custkey, count(o_custkey) FROM orders_raw GROUP BY 1")
+    truth = exact(data_dir, profiling_sql.ORDERS_PER_BUYER)
     total = sum(rows for (rows,) in truth.values())
     found = by_first_column(profiling.approx_heavy_customers(spark, data_dir))
     assert found.keys() >= {key for key, (rows,) in truth.items() if rows >= 0.005 * total}
@@ -93,8 +89,7 @@ def clipped_by_hand(prices, max_passes=20):
 
 
 def test_price_bounds_equal_clipping_by_hand(spark, data_dir):
-    sql = f"SELECT o_orderpriority, list(o_totalprice) FROM {VALID_ORDERS} GROUP BY 1"
-    truth = exact(data_dir, sql)
+    truth = exact(data_dir, profiling_sql.PRICES_PER_PRIORITY)
     found = by_first_column(profiling.price_rule_bounds(spark, data_dir))
     assert found == {priority: clipped_by_hand(prices) for priority, (prices,) in truth.items()}
 

@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 from cupel.operators.suggest import learn_rules, try_rules
 from cupel.plans.profiling import suggest_quality_rules
 from cupel.plans.remediation import predict_missing_segment, predict_order_status
+from cupel.plans.remediation_sql import SCORED_CUSTOMERS, SCORED_ORDERS
 from cupel.sources.tables import read_input
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.builders import frame, order
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
-SCORED_CUSTOMERS = """
-SELECT c_custkey, if(c_mktsegment IS NULL, 'missing', 'holdout') AS row_role,
-    c_mktsegment AS actual_segment
-FROM customer_snapshot WHERE c_mktsegment IS NULL OR c_custkey % 5 = 0"""
-SCORED_ORDERS = """
-SELECT o_orderkey, o_orderdate, o_orderstatus,
-    if(o_orderstatus IN ('O', 'F', 'P'), 'holdout', 'repair') AS row_role
-FROM orders_raw WHERE row_role = 'repair' OR o_orderkey % 5 = 0"""
 MODELS = [
     pytest.param(predict_missing_segment, "actual_segment", SCORED_CUSTOMERS, id="segment"),
     pytest.param(predict_order_status, "o_orderstatus", SCORED_ORDERS, id="status"),
