@@ -34,6 +34,8 @@ class AmendableSilver(PartitionedTable):
         )
 
     def flow_from(self, valid_orders: DataFrame) -> Flow:
+        """Append each batch of orders, matched or left waiting."""
+
         def store(batch: Batch) -> None:
             matched = self._matched(batch.stamped(batch.rows), ON_ARRIVAL, batch.tag)
             self.replace_partitions(matched, batch.tag)

@@ -57,6 +57,8 @@ class SilverTable(AppendTable):
         super().__init__(warehouse, "orders_silver", SILVER, **described, **options)
 
     def flow_from(self, valid_orders: DataFrame, history: HistoryTable) -> Flow:
+        """Join each batch of orders to the history as it stands at that moment."""
+
         def store(batch: Batch) -> BatchReport:
             enriched = with_customers(batch.rows, history.current())
             rows = self.append(batch.stamped(enriched), batch.tag)
@@ -90,6 +92,7 @@ class GoldTable(RunningTotals):
         self._create_views()
 
     def flow_from(self, silver: DataFrame) -> Flow:
+        """Add each batch of a silver stream to the totals."""
         needed = silver.select("o_orderkey", "o_totalprice", STATUS, SEGMENT)
         return Flow(
             self.folder.name,

@@ -2,25 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted
+from cupel.session import concurrently
 
 # A rarer label is taken for a misspelling and never suggested, so there are at most 200 classes.
 MIN_LABEL_SHARE = 0.005
 NUMERIC_BINS = 16
-HASHED_FEATURES = 1024
+HASHED_FEATURES = 4096
+
+# Numbers are counted on a logarithmic grid, whose cells are 1/4096 of their value wide.
+GRID_RESOLUTION = 4096
 
 
 class CategoryModel:
     """Learns a text label from binned numbers and hashed categories.
 
-    The model has a fixed size and is trained by counting, in three passes over the rows. A null
-    feature is a category of its own, so every row gets a prediction.
+    The model has a fixed size and is built from exact counts alone, so it does not depend on the
+    order or partitioning of the rows. A null feature is a category of its own.
 
     Attributes:
         labels: The labels that can be predicted, the commonest first.
@@ -29,39 +33,23 @@ class CategoryModel:
     def __init__(
         self, training: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str]
     ):
-        self._categorical = list(categorical)
-        self.labels = _common_labels(training, label)
-        if len(self.labels) < 2:
-            return
-
-        numbers = training.select(*(F.col(name).cast("double") for name in numeric))
-        ranks = [step / NUMERIC_BINS for step in range(1, NUMERIC_BINS)]
-        self._edges = dict(zip(numeric, numbers.approxQuantile(list(numeric), ranks, 0.001)))
-
-        index = F.array_position(F.lit(self.labels), F.col(label)) - 1
-        examples = training.withColumn("_label", index.cast("double")).where("_label >= 0")
-        levels = self._levels()
-        # Rows that are alike in every level are learnt from once, with their number as weight.
-        counted = examples.withColumns(levels).groupBy("_label", *levels).count()
-        hasher = FeatureHasher(
-            inputCols=list(levels), outputCol="_features", numFeatures=HASHED_FEATURES
+        self.labels, edges = concurrently(
+            training.sparkSession,
+            lambda: _common_labels(training, label),
+            lambda: _bin_edges(training, numeric),
         )
-        learner = NaiveBayes(
-            weightCol="count",
-            featuresCol="_features",
-            labelCol="_label",
-            predictionCol="_index",
-            probabilityCol="",
-            rawPredictionCol="",
-            smoothing=0.1,
-        )
-        self._model = Pipeline(stages=[hasher, learner]).fit(counted)
+        features = [*map(F.col, categorical), *(_bin(name, edges[name]) for name in numeric)]
+        self._levels = {
+            f"_level{number}": F.coalesce(feature.cast("string"), F.lit("(null)"))
+            for number, feature in enumerate(features)
+        }
+        self._model = self._fit(training, label) if len(self.labels) > 1 else None
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with the likeliest label in the column ``name``, or null without training."""
-        if len(self.labels) < 2:
+        if self._model is None:
             return rows.withColumn(name, self._commonest)
-        scored = self._model.transform(rows.withColumns(self._levels()))
+        scored = self._model.transform(rows.withColumns(self._levels))
         suggestion = F.get(F.lit(self.labels), F.col("_index").cast("int"))
         return scored.select(*rows.columns, suggestion.alias(name))
 
@@ -81,16 +69,24 @@ class CategoryModel:
     def _commonest(self) -> Column:
         return F.lit(self.labels[0] if self.labels else None).cast("string")
 
-    def _levels(self) -> dict[str, Column]:
-        """Every feature as a category: its own value, or the number of its quantile bin."""
-        levels = [F.col(name) for name in self._categorical]
-        for name, edges in self._edges.items():
-            steps = (f" + int(double({quoted(name)}) >= double('{edge}'))" for edge in edges)
-            levels.append(F.expr("0" + "".join(steps)))
-        return {
-            f"_level{number}": F.coalesce(level.cast("string"), F.lit("(null)"))
-            for number, level in enumerate(levels)
-        }
+    def _fit(self, training: DataFrame, label: str) -> PipelineModel:
+        index = F.array_position(F.lit(self.labels), F.col(label)) - 1
+        examples = training.withColumns({"_label": index.cast("double"), **self._levels})
+        # Rows that are alike in every level are learnt from once, with their number as weight.
+        counted = examples.where("_label >= 0").groupBy("_label", *self._levels).count()
+        hasher = FeatureHasher(
+            inputCols=list(self._levels), outputCol="_features", numFeatures=HASHED_FEATURES
+        )
+        learner = NaiveBayes(
+            featuresCol="_features",
+            labelCol="_label",
+            weightCol="count",
+            predictionCol="_index",
+            probabilityCol="",
+            rawPredictionCol="",
+            smoothing=0.03,
+        )
+        return Pipeline(stages=[hasher, learner]).fit(counted)
 
 
 def _common_labels(training: DataFrame, label: str) -> list[str]:
@@ -100,3 +96,32 @@ def _common_labels(training: DataFrame, label: str) -> list[str]:
     ranked = labelled.groupBy(label).count().select(label, share.alias("_share"))
     top = ranked.orderBy(F.desc("_share"), label).take(int(1 / MIN_LABEL_SHARE))
     return [name for rank, (name, part) in enumerate(top) if rank == 0 or part >= MIN_LABEL_SHARE]
+
+
+def _grid_cell(name: str) -> str:
+    number = f"double({quoted(name)})"
+    return f"floor(signum({number}) * log1p(abs({number})) * {GRID_RESOLUTION})"
+
+
+def _bin_edges(training: DataFrame, numeric: Sequence[str]) -> dict[str, list[int]]:
+    """Per column, the grid cells that end each of ``NUMERIC_BINS`` equally full bins."""
+    edges = {name: [] for name in numeric}
+    if not numeric:
+        return edges
+    cells = training.select(*(F.expr(_grid_cell(name)).alias(name) for name in numeric))
+    counts = cells.unpivot([], None, "name", "cell").dropna().groupBy("name", "cell").count()
+    # These windows hold one row per grid cell, however many rows were counted.
+    column = Window.partitionBy("name")
+    running = counts.withColumns(
+        {"total": F.sum("count").over(column), "upto": F.sum("count").over(column.orderBy("cell"))}
+    )
+    fills_a_bin = f"upto * {NUMERIC_BINS} div total > (upto - count) * {NUMERIC_BINS} div total"
+    for name, cell in running.where(fills_a_bin).select("name", "cell").collect():
+        edges[name].append(cell)
+    return edges
+
+
+def _bin(name: str, edges: Sequence[int]) -> Column:
+    """The number of a value's bin. Values beyond those seen in training join the outer bins."""
+    passed = (f" + int({_grid_cell(name)} > {edge})" for edge in sorted(edges)[:-1])
+    return F.expr("0" + "".join(passed))

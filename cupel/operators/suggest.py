@@ -41,6 +41,8 @@ SHAPE_SYMBOLS = {"a": "[a-z]+", "A": "[A-Z]+", "9": "[0-9]+"}
 
 
 class Candidate(NamedTuple):
+    """A proposed rule. Its name and predicate can go into a rule set as they are."""
+
     column_name: str
     rule_kind: str
     predicate: str

@@ -18,6 +18,7 @@ class Tally:
         self.rows = rows.observe(self._observation, *aggregates)
 
     def result(self) -> dict[str, Any]:
+        """The aggregates by name, once the action has ended."""
         try:
             return self._observation.get
         except Py4JJavaError:

@@ -23,7 +23,7 @@ TWO_DELIVERIES = (EARLY_LOADS, LATER_LOADS)
 THREE_DELIVERIES = ("load_no <= 0", "load_no BETWEEN 1 AND 3", LATER_LOADS)
 
 # A longer file is landed in pieces that each repeat its first line, so no task writes it alone.
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
 
 # File names that every file system takes and that Spark does not hide.
 PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"

@@ -41,6 +41,7 @@ class Dimension(KeyedTable):
         super().__init__(warehouse, name, schema, feed.keys, **options)
 
     def apply(self, batch: Batch) -> None:
+        """Merge a batch of changes, unless it was merged before."""
         truncates = self.feed.is_truncate if self.feed.truncates else None
         self.merge(batch.rows.where(self.feed.is_usable), batch.tag, self._combine, truncates)
 

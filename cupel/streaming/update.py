@@ -42,6 +42,8 @@ class Batch:
 
 @dataclass(frozen=True)
 class RuleCount:
+    """One rule's result for one batch, with the members it has in the event log."""
+
     name: str
     dataset: str
     passed_records: int

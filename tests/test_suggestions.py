@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.operators.impute import CategoryModel
 from cupel.operators.suggest import learn_rules, try_rules
 from cupel.plans.profiling import suggest_quality_rules
 from cupel.plans.remediation import predict_missing_segment, predict_order_status
@@ -57,6 +58,18 @@ def test_withheld_labels_affect_no_prediction(spark, tmp_path, plan, actual, sco
     assert_same_rows(other.drop(actual), original.drop(actual))
 
 
+def test_a_model_does_not_depend_on_the_layout_of_its_training_rows(spark):
+    rows = spark.range(60_000).selectExpr(
+        "pmod(hash(id), 10000) - 500 AS x", "IF(x + pmod(hash(-id), 4000) > 6000, 'a', 'b') AS y"
+    )
+    first, second = (
+        CategoryModel(layout, "y", ["x"], []).predict(rows, "guess")
+        for layout in (rows, rows.repartition(5).sortWithinPartitions("x"))
+    )
+    assert_same_rows(first, second)
+    assert first.where("y = guess").count() > 0.85 * 60_000
+
+
 @pytest.mark.parametrize(
     "training, suggestion",
     [
