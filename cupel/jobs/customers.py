@@ -70,7 +70,7 @@ class CustomerTables:
 
     def history_flow(self) -> Flow:
         """Keep the history alone, for jobs that only join to it."""
-        return Flow(self.history.name, self._changes, self.history.apply)
+        return self.history.flow_from(self._changes)
 
 
 def unusable_changes(changes: DataFrame) -> DataFrame:

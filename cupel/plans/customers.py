@@ -25,7 +25,7 @@ from cupel.sinks.snapshot import store_result
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input
 from cupel.streaming.dimensions import PatchedTable
-from cupel.streaming.update import Flow, run_update
+from cupel.streaming.update import run_update
 
 CUSTOMER_PATCHES = replace(CUSTOMER_LATEST, values=CUSTOMER_ATTRIBUTES)
 
@@ -46,7 +46,7 @@ def scd1_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = replay.stream("customer_feed")
     table = PatchedTable(replay.warehouse, "customer_patched", CUSTOMER_PATCHES, changes.schema)
     for _ in replay:
-        run_update(replay.warehouse, Flow(table.name, changes, table.apply))
+        run_update(replay.warehouse, table.flow_from(changes))
     return table.read()
 
 

@@ -102,7 +102,7 @@ def orders_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.warehouse, "orders_latest", ORDER_VERSIONS, orders.schema, quality="bronze"
     )
     for _ in replay:
-        run_update(replay.warehouse, Flow(table.name, orders, table.apply))
+        run_update(replay.warehouse, table.flow_from(orders))
     return table.read()
 
 

@@ -21,7 +21,7 @@ from cupel.operators.sizing import fits_broadcast
 from cupel.session import materialize, no_rows
 from cupel.sinks.keyed import BUCKET, Combine, KeyedTable, bucket_name, by_bucket
 from cupel.sinks.warehouse import Warehouse
-from cupel.streaming.update import Batch
+from cupel.streaming.update import Batch, Flow
 
 CLOSED = "closed_"
 
@@ -40,6 +40,9 @@ class Dimension(KeyedTable):
         schema = self._state_schema(no_rows(warehouse.spark, feed_schema))
         super().__init__(warehouse, name, schema, feed.keys, **options)
 
+    def flow_from(self, changes: DataFrame) -> Flow:
+        return Flow(self.name, changes, self.apply, rereads=True)
+
     def apply(self, batch: Batch) -> None:
         """Merge a batch of changes, unless it was merged before."""
         truncates = self.feed.is_truncate if self.feed.truncates else None

@@ -74,7 +74,7 @@ class CheckedView:
             counts = concurrently(self._spark, count, *deliveries)[0].asDict()
             return _report(counts, self._rules, self._name, counts["rows"])
 
-        return Flow(self._name, self.rows, store)
+        return Flow(self._name, self.rows, store, rereads=bool(consumers))
 
 
 class QuarantineStage:

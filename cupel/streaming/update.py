@@ -2,7 +2,8 @@
 
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -13,12 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.columns import checked_name
 from cupel.operators.events import CREATE_UPDATE, FLOW_PROGRESS, UPDATE_PROGRESS
-from cupel.session import concurrently
+from cupel.operators.sizing import estimated_bytes
+from cupel.session import cached, concurrently
 from cupel.sinks.warehouse import Warehouse
 from cupel.streaming.event_log import EventLog
 
 INSERT_DATE = "_insert_date"
 
+# Below this size, filling a cache takes longer than reading the batch's files again.
+CACHE_BYTES_SETTING = "spark.cupel.minCachedBatchBytes"
+DEFAULT_CACHE_BYTES = 256 * 2**20
+
 # PySpark sets up its callbacks on the first use of foreachBatch, which is not thread-safe.
 _CALLBACK_LOCK = threading.Lock()
 
@@ -63,12 +69,17 @@ class BatchReport:
 class Flow:
     """A stream, and how to store each of its batches.
 
-    The name identifies the flow's stored progress. ``store`` must write under the batch's tag.
+    Attributes:
+        name: Identifies the flow's stored progress.
+        store: Writes a batch under its tag.
+        rereads: Whether ``store`` goes over a batch many times. Spark reads all of a batch's
+            columns from the source each time, so a large batch is then cached.
     """
 
     name: str
     source: DataFrame
     store: Callable[[Batch], BatchReport | None]
+    rereads: bool = False
 
 
 BatchListener = Callable[[str, BatchReport], None]
@@ -157,7 +168,8 @@ class Update:
             # The event is written last, so everything else of this batch is stored already.
             return
         batch = Batch(rows, f"{flow.name}_{batch_id}", self.run_time)
-        report = flow.store(batch) or BatchReport()
+        with _read_once(rows) if flow.rereads and _is_large(rows) else nullcontext():
+            report = flow.store(batch) or BatchReport()
         payload = {
             "metrics": {"num_input_rows": report.rows_read, "num_output_rows": report.rows_written},
             "data_quality": {"expectations": [asdict(count) for count in report.rule_counts]},
@@ -186,3 +198,17 @@ def confirm_caught_up(warehouse: Warehouse, *flows: Flow) -> None:
         update.run_branches(*([flow] for flow in flows))
     if update.reports:
         raise RuntimeError(f"These flows had not caught up: {sorted(update.reports)}")
+
+
+def _is_large(rows: DataFrame) -> bool:
+    least = int(rows.sparkSession.conf.get(CACHE_BYTES_SETTING, str(DEFAULT_CACHE_BYTES)))
+    return (estimated_bytes(rows) or least) >= least
+
+
+@contextmanager
+def _read_once(rows: DataFrame) -> Iterator[None]:
+    # The session is the stream's own copy. Compressing would cost more than so short a use saves.
+    rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+    with cached(rows):
+        rows.count()
+        yield

@@ -52,7 +52,7 @@ class StallWatchdog:
     def flow_from(self, events: DataFrame) -> Flow:
         """Watch a stream of flattened events."""
         needed = events.select("event_id", "event_time", "event_type", *UPDATE)
-        return Flow(self.alerts.name, needed, self._store)
+        return Flow(self.alerts.name, needed, self._store, rereads=True)
 
     def _store(self, batch: Batch) -> None:
         concurrently(self.alerts.spark, lambda: self._tick(batch), lambda: self._follow(batch))

@@ -8,6 +8,7 @@ from cupel.operators.sizing import SPLIT_ROWS_SETTING
 from cupel.session import LOCAL_SETTINGS, build_session
 from cupel.sinks.keyed import BUCKET_BYTES_SETTING
 from cupel.sinks.warehouse import Warehouse
+from cupel.streaming.update import CACHE_BYTES_SETTING
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -39,6 +40,7 @@ def large_spark(spark) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         SPLIT_ROWS_SETTING: "3",
         BUCKET_BYTES_SETTING: "6000",
+        CACHE_BYTES_SETTING: "1",
     }.items():
         session.conf.set(key, value)
     return session
