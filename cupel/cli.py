@@ -13,7 +13,7 @@ from cupel.jobs.medallion import MedallionJob
 from cupel.jobs.orders import status_repair
 from cupel.jobs.setup import set_up_sources
 from cupel.plans import available_plans
-from cupel.session import build_session
+from cupel.session import build_session, cached
 from cupel.sinks.warehouse import Warehouse
 
 Options = argparse.Namespace
@@ -53,10 +53,14 @@ def report(options: Options) -> None:
 
 
 def validate(options: Options) -> int:
-    """Reconcile gold with silver, and fail on a difference that missing keys do not explain."""
-    counts = _job(options).sales.reconcile()
-    _show(counts)
-    return int(not counts.where("silver_rows != gold_orders + null_key_rows").isEmpty())
+    """Reconcile gold with silver, and fail if any count or sum differs."""
+    sales = _job(options).sales
+    _show(sales.reconcile())
+    with cached(sales.discrepancies()) as discrepancies:
+        if discrepancies.isEmpty():
+            return 0
+        _show(discrepancies)
+    return 1
 
 
 def trace(options: Options) -> None:

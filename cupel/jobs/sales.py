@@ -192,6 +192,13 @@ class SalesMart:
             (F.col("silver_rows") == F.col("gold_orders")).alias("counts_match"),
         )
 
+    def discrepancies(self) -> DataFrame:
+        """The statuses and segments, configured or not, in which gold differs from silver."""
+        groups = [STATUS, SEGMENT]
+        silver = sales_by(self.silver.read(), *groups).toDF(*groups, "silver_count", "silver_sales")
+        both = side_by_side([silver, self.gold.read().drop(INSERT_DATE)], groups)
+        return both.where("silver_count != orders_count OR silver_sales != sales_sum")
+
     def _fill(self, update: Update, silver: SilverTable, gold: GoldTable) -> None:
         update.run(silver.flow_from(self._orders, self._history), gold.flow_from(silver.stream()))
 

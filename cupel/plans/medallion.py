@@ -33,6 +33,7 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
         landed_files(warehouse, data_dir),
     )
     job.update()
+    _confirm_idle(job)
     return job.sales.gold.by_segment().drop(INSERT_DATE)
 
 
@@ -66,8 +67,7 @@ def medallion_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = MedallionJob(replay.warehouse, *sources)
     restarted.update()
-    if restarted.update().reports:
-        raise RuntimeError("An update without new input stored a batch")
+    _confirm_idle(restarted)
     return restarted.row_counts()
 
 
@@ -102,6 +102,11 @@ def _open_sources(replay: Replay) -> tuple[DataFrame, DataFrame, str]:
     return replay.stream("orders_raw"), replay.stream("customer_feed"), replay.landing_folder()
 
 
+def _confirm_idle(job: MedallionJob) -> None:
+    if job.update().reports:
+        raise RuntimeError("An update without new input stored a batch")
+
+
 def _update_and_fail(job: MedallionJob, after_flow: str) -> None:
     message = "failure staged by the recovery drill"
 

@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from cupel.cli import main
@@ -47,6 +49,10 @@ def test_a_deployment_from_setup_to_repair(command, tmp_path):
         "sql", config, "SELECT o_orderkey, failed_rules FROM cli_job.orders_bronze_dropped"
     )
 
+    silver_batch = next((tmp_path / "job" / "tables" / "orders_silver__1").iterdir())
+    shutil.copytree(silver_batch, f"{silver_batch}_stray_copy")
+    assert main(["validate", str(config)]) == 1
+
 
 def test_plans_can_be_listed_and_run(command, spark, small_dir, tmp_path):
     assert len(command("plans").splitlines()) == len(available_plans())

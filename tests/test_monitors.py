@@ -3,16 +3,19 @@
 import random
 from datetime import timedelta
 
-from cupel.model import EVENT
+from cupel.model import EVENT, ORDER
 from cupel.operators.events import flatten_events
 from cupel.plans.monitoring import event_log_rule_results
 from cupel.plans.monitoring_sql import DAILY_RULE_TOTALS, RULE_RESULTS, STALLED_UPDATES
 from cupel.sinks.append import AppendTable
+from cupel.sinks.warehouse import Warehouse
+from cupel.streaming.event_log import EventLog
+from cupel.streaming.flows import dropping_flow
 from cupel.streaming.rule_monitor import DailyRuleTotals
 from cupel.streaming.update import Update, run_update
 from cupel.streaming.watchdog import StallWatchdog
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.builders import T0, frame
+from tests.builders import T0, frame, order
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -49,6 +52,17 @@ def test_an_alert_is_raised_after_the_deadline_and_withdrawn_by_late_progress(wa
     assert alerts_after(1, "create_update") == []
 
 
+def test_a_monitor_can_follow_the_log_of_a_running_job(warehouse):
+    source, checked = (AppendTable(warehouse, name, ORDER) for name in ("source", "checked"))
+    source.append(frame(warehouse.spark, [order(1, 6), order(2, None)], ORDER), "first")
+    run_update(warehouse, dropping_flow(source.stream(), {"buyer": "o_custkey > 0"}, checked))
+
+    elsewhere = Warehouse.scratch(warehouse.spark, "test")
+    monitor = DailyRuleTotals(elsewhere)
+    run_update(elsewhere, monitor.flow_from(flatten_events(EventLog(warehouse).stream())))
+    assert rows_of(monitor.read().drop("event_day")) == [("checked", "buyer", 1, 1, 1)]
+
+
 def test_rule_results_can_be_limited_to_one_job(spark, awkward_dir):
     results = event_log_rule_results(spark, awkward_dir, job_id="main")
     assert_matches_sql(results, f"{RULE_RESULTS} WHERE job_id = 'main'", awkward_dir)
