@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from cupel.functions.csv import is_blank
 from cupel.operators.joins import SALT, HotKeys, lookup_join
-from cupel.operators.sizing import measured
+from cupel.operators.sizing import measured, shuffle_partitions
 from cupel.session import materialize
 
-EDGES_PER_TASK = 1_000_000
+# A task holds its edges in memory. Many small tasks, on the other hand, need more steps.
+MAX_EDGES_PER_TASK = 1_000_000
+MIN_EDGES_PER_TASK = 25_000
 
 
 def identity_clusters(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -48,7 +50,7 @@ def identity_clusters(rows: DataFrame, key: str, attributes: Sequence[str]) -> D
     )
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """For every ``node`` on an edge from ``a`` to another node ``b``, its component's ``root``.
 
     The root is the smallest node. Each step shuffles the edges into partitions of a bounded size,
@@ -59,7 +61,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     steps: list[DataFrame] = []
     edges = _stored_edges(edges)
     while (size := edges.count()) or not steps:
-        partitions = max(math.ceil(size / edges_per_task), 1)
+        worthwhile = min(size // MIN_EDGES_PER_TASK, shuffle_partitions(edges))
+        partitions = max(math.ceil(size / edges_per_task), worthwhile, 1)
         local = materialize(_collapse(_partitioned(edges, partitions, seed=len(steps))), "roots")
         if partitions == 1:
             steps.append(local)

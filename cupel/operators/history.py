@@ -12,6 +12,7 @@ from cupel.operators.changes import DELETE, ChangeFeed
 from cupel.operators.joins import lookup_join
 from cupel.operators.ordered import SLICE, SLICE_END, SLICE_START, next_order, sliced, with_next
 from cupel.operators.ranking import greatest_per
+from cupel.operators.sizing import measured
 
 START, END = "__start_at", "__end_at"
 
@@ -77,7 +78,7 @@ def interval_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -
         .when(F.col("old_end_at").isNull(), "closed")
         .otherwise("shortened")
     )
-    return lookup_join(changed, newest, keys).select(
+    return lookup_join(measured(changed), newest, keys).select(
         *keys, START, "old_end_at", "new_end_at", effect.alias("effect")
     )
 
@@ -133,9 +134,8 @@ def periods(changes: DataFrame, feed: ChangeFeed, tracked: Sequence[str]) -> Dat
 def _merge_runs(intervals: DataFrame, by: list[str], carried: Sequence[str] = ()) -> DataFrame:
     """Merge neighbouring intervals that touch and have the same ``_state``."""
     window = Window.partitionBy(*by).orderBy(START)
-    continues = (F.lag("_state").over(window) == F.col("_state")) & (
-        F.lag(END).over(window) == F.col(START)
-    )
+    touches = F.lag(END).over(window) == F.col(START)
+    continues = touches & (F.lag("_state").over(window) == F.col("_state"))
     return (
         intervals.withColumn("_opens", (~is_true(continues)).cast("int"))
         .withColumn("_run", F.sum("_opens").over(window))
@@ -205,9 +205,8 @@ def join_as_of_day(
         F.last(F.element_at("_entries._version", -1)).over(whole_key).alias("now"),
     )
     # A key's first page also takes the facts that are earlier than it or have no day.
-    covers = (F.col("_from").isNull() | (F.col(day) >= F.col("_from"))) & ~is_true(
-        F.col(day) >= F.col("_until")
-    )
+    has_begun = F.col("_from").isNull() | (F.col(day) >= F.col("_from"))
+    covers = has_begun & ~is_true(F.col(day) >= F.col("_until"))
     joined = lookup_join(facts, pages, dict(zip(fact_keys, page_keys, strict=True)), where=covers)
     then = F.get("_versions", count_at_most(F.col("_days"), F.col(day), PAGE_DAYS) - 1)
     return joined.select(*facts.columns, then.alias("then"), "now")

@@ -12,16 +12,23 @@ from cupel.operators.sizing import (
     dwarfs,
     estimated_bytes,
     fits_broadcast,
+    fits_hash_join,
     min_split_rows,
     shuffle_partitions,
 )
 
 SALT = "_salt"
+
+# The column types that go into a salt. Nested ones are left out, as maps cannot be hashed.
 HASHED = NumericType | StringType | DatetimeType
 
 # A hot key is split into parts of which this many make up a shuffle partition's fair share.
 PARTS_PER_PARTITION = 4
+
+# The sample's size. Its floor guards against the vast estimates that joins below it produce.
 SAMPLED_BYTES_PER_PARTITION = 256 * 2**10
+MIN_SAMPLED_FRACTION = 1e-4
+MIN_SAMPLED_PER_PART = 4
 
 # Bounds the list of hot keys, which is broadcast. A key beyond it is joined like any other.
 MAX_HOT_KEYS = 4096
@@ -36,12 +43,13 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         partitions, size = shuffle_partitions(rows), estimated_bytes(rows)
-        fraction = min(1.0, partitions * SAMPLED_BYTES_PER_PARTITION / size) if size else 1.0
+        wanted = partitions * SAMPLED_BYTES_PER_PARTITION / size if size else 1.0
+        fraction = min(max(wanted, MIN_SAMPLED_FRACTION), 1.0)
         sample = rows.select(F.xxhash64(*keys).alias("_hot")).sample(fraction, seed=0)
         # Fetched once, so that both sides of a join agree. The rollup adds the sample's size.
         counts = dict(sample.rollup("_hot").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         fair_part = counts.pop(None, 0) / (partitions * PARTS_PER_PARTITION)
-        part = max(fair_part, min_split_rows(rows) * fraction)
+        part = max(fair_part, min_split_rows(rows) * fraction, MIN_SAMPLED_PER_PART)
         self._salts = {digest: math.ceil(n / part) for digest, n in counts.items() if n > part}
         self._types = [rows.schema[key].dataType for key in keys]
 
@@ -97,10 +105,15 @@ def lookup_join(
         lookup = F.broadcast(lookup)
     elif fits_broadcast(facts) and dwarfs(lookup, facts):
         lookup = lookup.join(F.broadcast(facts.select(*pairs)), match, "left_semi")
-    elif hot := HotKeys(facts, list(pairs)):
-        facts = hot.salted(facts, list(pairs))
-        lookup = hot.replicated(lookup, list(probes)).withColumnRenamed(SALT, "_copy")
-        match.append(F.col(SALT) == F.col("_copy"))
+    else:
+        is_hashable = fits_hash_join(lookup)
+        if hot := HotKeys(facts, list(pairs)):
+            facts = hot.salted(facts, list(pairs))
+            lookup = hot.replicated(lookup, list(probes)).withColumnRenamed(SALT, "_copy")
+            match.append(F.col(SALT) == F.col("_copy"))
+        if is_hashable:
+            # This spares the facts a sort. Unlike a sort it cannot spill, hence the check.
+            lookup = lookup.hint("shuffle_hash")
     if where is not None:
         match.append(where)
     return facts.join(lookup, match, how).drop(*probes, SALT, "_copy")

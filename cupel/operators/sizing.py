@@ -27,9 +27,12 @@ def estimated_bytes(rows: DataFrame) -> int | None:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = estimated_bytes(rows)
-    return size is not None and size <= limit
+    return _fits_in_memory(rows, parts=1)
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether an even share of ``rows`` per shuffle partition is within that same limit."""
+    return _fits_in_memory(rows, parts=shuffle_partitions(rows))
 
 
 def dwarfs(large: DataFrame, small: DataFrame) -> bool:
@@ -45,3 +48,9 @@ def measured(rows: DataFrame) -> DataFrame:
     of a join its shuffle.
     """
     return rows if fits_broadcast(rows) else materialize(rows, "lookup")
+
+
+def _fits_in_memory(rows: DataFrame, parts: int) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = estimated_bytes(rows)
+    return size is not None and size <= limit * parts

@@ -168,7 +168,8 @@ def _value_rule(
 ) -> Iterator[tuple[str, str]]:
     """The kind and SQL test of the tightest rule that fits the column's values, if any does."""
     if values:
-        literals = map(sql_string, values) if isinstance(field.dataType, StringType) else values
+        is_text = isinstance(field.dataType, StringType)
+        literals = map(sql_string, values) if is_text else sorted(values, key=len)
         yield "allowed_values", f"IN ({', '.join(literals)})"
     elif shapes:
         forms = ("".join(SHAPE_SYMBOLS.get(c) or re.escape(c) for c in shape) for shape in shapes)

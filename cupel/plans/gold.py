@@ -33,6 +33,9 @@ from cupel.sources.tables import read_input, stream_input
 from cupel.streaming.totals import PartitionedTotals, RunningTotals
 from cupel.streaming.update import Batch, Flow, Update, confirm_caught_up, run_update
 
+# The order columns that the rules and the sales totals need.
+SALES_COLUMNS = ("o_orderkey", "o_custkey", STATUS, "o_totalprice", "o_orderdate")
+
 
 def segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders and their sales per market segment, from plain order and customer tables."""
@@ -46,7 +49,8 @@ def gold_segment_sales_stream(
     """Add the order stream to all-time totals per segment, over two updates."""
     replay = Replay(spark, data_dir, "running_sales")
     gold = RunningTotals(replay.warehouse, "orders_gold", BY_SEGMENT, SALES, quality="gold")
-    flow = _sales_flow(gold, replay.stream("orders_raw"), current_segments(spark, data_dir))
+    orders = replay.stream("orders_raw", SALES_COLUMNS)
+    flow = _sales_flow(gold, orders, current_segments(spark, data_dir))
     for _ in replay:
         run_update(replay.warehouse, flow, run_time=run_time)
     return gold.read()
@@ -91,7 +95,7 @@ def gold_full_refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_with_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after each of three updates, with past sales following their customer's segment."""
     replay = Replay(spark, data_dir, "restated_sales", THREE_DELIVERIES)
-    orders = keep_valid(replay.stream("orders_raw"), ORDER_RULES)
+    orders = keep_valid(replay.stream("orders_raw", SALES_COLUMNS), ORDER_RULES)
     job = RestatedSales(replay.warehouse, orders, replay.stream("customer_feed"))
     gold = {}
     for update_no in replay:
@@ -150,10 +154,9 @@ def daily_sales_partition_refresh(spark: SparkSession, data_dir: str) -> DataFra
         days = sales_by(batch.rows, "o_orderdate", STATUS)
         table.add(batch.of(days.withColumn("order_month", month)), update_no)
 
-    orders = keep_valid(replay.stream("orders_raw"), ORDER_RULES)
-    needed = orders.select("o_orderkey", "o_totalprice", "o_orderdate", STATUS)
+    orders = keep_valid(replay.stream("orders_raw", SALES_COLUMNS), ORDER_RULES)
     for update_no in replay:
-        flow = Flow(table.name, needed, partial(add_days, update_no))
+        flow = Flow(table.name, orders, partial(add_days, update_no))
         run_update(replay.warehouse, flow)
     confirm_caught_up(replay.warehouse, flow)
     return table.read()

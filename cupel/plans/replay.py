@@ -50,16 +50,16 @@ class Replay:
         self._packing: list[Callable[[], None]] = []
         self._sources: list[str] = []
 
-    def stream(self, name: str) -> DataFrame:
-        """Open an append-only table that receives the recorded table ``name``."""
+    def stream(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Open an append-only table that receives these columns of the recorded table ``name``."""
         recorded = read_input(self._spark, self._data_dir, name)
 
         def pack(number: int, condition: str) -> None:
             parcel = self._outbox / name / _delivery_folder(number)
-            recorded.where(condition).write.parquet(parcel.path)
+            recorded.where(condition).select(*columns).write.parquet(parcel.path)
 
         self._packing += [partial(pack, *entry) for entry in enumerate(self._deliveries, start=1)]
-        in_folders = schema_of(recorded.schema, delivery=IntegerType())
+        in_folders = schema_of(recorded.select(*columns).schema, delivery=IntegerType())
         return stream_folder(self._spark, self._open(name), in_folders).drop("delivery")
 
     def landing_folder(self) -> str:

@@ -25,6 +25,14 @@ INSERT_DATE = "_insert_date"
 CACHE_BYTES_SETTING = "spark.cupel.minCachedBatchBytes"
 DEFAULT_CACHE_BYTES = 256 * 2**20
 
+# Settings for the copy of the session in which a stream's batches are processed.
+BATCH_SETTINGS = {
+    # Rows that go to just two or three partitions need not be sorted by partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A batch is cached so briefly that compressing it costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 # PySpark sets up its callbacks on the first use of foreachBatch, which is not thread-safe.
 _CALLBACK_LOCK = threading.Lock()
 
@@ -167,6 +175,8 @@ class Update:
         if self._log.holds(subject):
             # The event is written last, so everything else of this batch is stored already.
             return
+        for key, value in BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(key, value)
         batch = Batch(rows, f"{flow.name}_{batch_id}", self.run_time)
         with _read_once(rows) if flow.rereads and _is_large(rows) else nullcontext():
             report = flow.store(batch) or BatchReport()
@@ -207,8 +217,6 @@ def _is_large(rows: DataFrame) -> bool:
 
 @contextmanager
 def _read_once(rows: DataFrame) -> Iterator[None]:
-    # The session is the stream's own copy. Compressing would cost more than so short a use saves.
-    rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
     with cached(rows):
         rows.count()
         yield

@@ -61,6 +61,13 @@ def test_only_a_lookup_of_a_known_small_size_is_broadcast(spark):
         assert re.findall(r"(\w+Join) .*, \[_key0.*LeftOuter", plan) == ["SortMergeJoin"]
 
 
+def test_a_lookup_that_fits_per_partition_is_joined_without_sorting(spark):
+    lookup = spark.range(2_000_000).selectExpr("id AS key", "-id AS name")
+    joined = lookup_join(skewed(spark, 2_000_000), lookup, ["key"])
+    assert "ShuffledHashJoin" in physical_plan(joined)
+    assert tuple(joined.selectExpr("count(*)", "bool_and(name <=> -key)").first()) == (2e6, True)
+
+
 def test_few_facts_spare_a_large_lookup_its_shuffle(spark):
     facts, lookup = skewed(spark), spark.range(2_000_000).selectExpr("id AS key", "-id AS name")
     joined = lookup_join(facts, lookup, ["key"])
