@@ -11,7 +11,7 @@ from cupel.model import schema_of
 from cupel.operators.csv_records import CSV_SUFFIX
 from cupel.operators.joins import lookup_join
 from cupel.operators.sizing import measured, shuffle_partitions
-from cupel.session import concurrently, shared_folder
+from cupel.session import concurrently, setting, shared_folder
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import Location
 from cupel.sources.tables import read_input, stream_folder
@@ -124,7 +124,9 @@ def write_files(
     )
     parts = shared_folder(lines.sparkSession).temporary_child("file_parts")
     writer = ordered.drop("line_no").write.partitionBy(*levels).option("maxRecordsPerFile", 0)
-    writer.text(parts.path, compression="none", lineSep="\r\n")
+    # Concurrent writers fall back on a sort of their own, which need not keep the lines in order.
+    with setting(lines.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "0"):
+        writer.text(parts.path, compression="none", lineSep="\r\n")
     for piece in parts.find("delivery=*/piece=*"):
         target = (folder / piece.parent.name / piece.name).make_folder()
         for part in piece.find("file_name=*/part-*"):

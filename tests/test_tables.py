@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
@@ -111,6 +112,19 @@ def test_only_the_given_partitions_are_rewritten(warehouse):
     assert len(table.superseded()) == 2
 
 
+def test_tables_carry_on_once_their_superseded_folders_are_removed(warehouse):
+    whole = SnapshotTable(warehouse, "whole", PAIR)
+    parts = PartitionedTable(warehouse, "parts", PAIR, partition_by="key")
+    parts.replace(pairs(warehouse, ("kept", 0)), "start")
+    for number in range(3):
+        whole.replace(pairs(warehouse, ("changed", number)), f"write_{number}")
+        parts.replace_partitions(whole.read(), f"write_{number}")
+        for path in whole.superseded() + parts.superseded():
+            shutil.rmtree(local(Location(warehouse.spark, path)))
+    assert_holds(whole, [("changed", 2)])
+    assert_holds(parts, [("kept", 0), ("changed", 2)])
+
+
 def test_a_null_partition_is_refused_and_leaves_no_draft(warehouse):
     table = PartitionedTable(warehouse, "parts", PAIR, partition_by="key")
     with pytest.raises(ValueError, match="null"):
