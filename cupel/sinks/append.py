@@ -33,7 +33,7 @@ class AppendTable(Table):
             with self.warehouse.draft_of(self._batch_folder(tag)) as draft:
                 self._write(counted.rows, draft)
         if self.published:
-            self.spark.catalog.refreshTable(self.qualified_name)
+            self.warehouse.forget_files(self.name)
         return counted.result()["rows"]
 
     def holds(self, tag: str) -> bool:

@@ -37,7 +37,7 @@ class SnapshotTable(Table):
             self.warehouse.execute(f"ALTER TABLE {self.qualified_name} SET LOCATION {location}")
 
     def holds(self, tag: str) -> bool:
-        return any(version.partition("-")[2] == tag for version in self._versions())
+        return bool(self.folder.find(f"{VERSION}=*-{checked_name(tag)}"))
 
     @property
     def version(self) -> int:
@@ -65,8 +65,7 @@ class SnapshotTable(Table):
         return self.folder.names(f"{VERSION}=")
 
     def _current(self) -> Location:
-        versions = self._versions()
-        return self.folder / versions[-1] if versions else self._version_folder(0, "created")
+        return self.folder.find_last(f"{VERSION}=*") or self._version_folder(0, "created")
 
     def _next_version(self, tag: str) -> Location:
         return self._version_folder(self.version + 1, tag)

@@ -42,6 +42,15 @@ class Warehouse:
         with self._catalog_lock:
             self.spark.sql(statement)
 
+    def forget_files(self, name: str) -> None:
+        """Make this session's next reader of a table list its files again.
+
+        ``REFRESH TABLE`` would list them right away, at a cost that grows with every append.
+        """
+        state = self.spark._jsparkSession.sessionState()
+        schema_and_table = ".".join(self.qualified(name).split(".")[-2:])
+        state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(schema_and_table))
+
     def draft_of(self, target: Location) -> AbstractContextManager[Location]:
         """A path outside every table that becomes ``target`` when the ``with`` block succeeds."""
         return (self.root / "drafts").draft_of(target)

@@ -47,8 +47,12 @@ class Location:
 
     def find(self, pattern: str) -> list["Location"]:
         """The paths below this folder that match a relative glob pattern."""
-        glob = self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")
-        return self._locations(self._fs.globStatus(glob))
+        return self._locations(self._glob(pattern))
+
+    def find_last(self, pattern: str) -> "Location | None":
+        """The match that sorts last, if any, without fetching the others from the JVM."""
+        matches = self._glob(pattern)
+        return self._locations([matches[-1]])[0] if len(matches) else None
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
@@ -110,6 +114,10 @@ class Location:
         other._hadoop_path, other._fs, other.path = self._hadoop_path, self._fs, path
         return other
 
+    def _glob(self, pattern: str):
+        """The statuses of the matching paths, which Hadoop sorts by name."""
+        return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+
     def _locations(self, statuses) -> list["Location"]:
         return [self._at(statuses[index].getPath().toString()) for index in range(len(statuses))]
 

@@ -32,7 +32,7 @@ class EventLog:
             f"CREATE TABLE IF NOT EXISTS {self._warehouse.qualified(name)} ({EVENT.toDDL()}) "
             f"USING json LOCATION {sql_string(self.folder.path)}"
         )
-        self._warehouse.spark.catalog.refreshTable(self._warehouse.qualified(name))
+        self._warehouse.forget_files(name)
 
     def holds(self, subject: str) -> bool:
         return self._file(subject).exists()
