@@ -4,15 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.byte_bpe import decode_ids, encode_texts, vocabulary_from_ranks
+from cupel.llm.embeddings import embedding_groups
 from cupel.llm.jaccard import similarity_groups
 from cupel.llm.lines import remove_boilerplate
 from cupel.llm.mixing import cycling_weights, plan_mix
+from cupel.llm.passages import remove_repeated_passages
 from cupel.llm.quality import judge_documents
+from cupel.llm.surrogates import replace_personal_data
+from cupel.llm.token_files import read_token_files, write_token_files
+from cupel.llm.warc import read_warc, write_warc
 from cupel.llm.word_encoder import vocabulary_file
+from cupel.session import shared_folder
 from cupel.sources.tables import read_input
 
 SOURCE_WEIGHTS = (1, 2, 3)
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY, END_ID = "word_bpe_49k.json", 2
+
+# The default key is public, so it suits trial runs only. Spark hides the setting in its logs.
+SURROGATE_KEY_SETTING = "spark.cupel.surrogates.secret"
+TRIAL_KEY = "trial"
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with look-alikes in place of its personal data and credentials."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY).encode()
+    replaced = replace_personal_data(read_input(spark, data_dir, "documents"), key)
+    return replaced.select("doc_id", "text", "n_entities")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +53,25 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every later occurrence of a 100-byte string is removed."""
+    return remove_repeated_passages(read_input(spark, data_dir, "documents"), length=100).select(
+        *("doc_id", "n_bytes", "n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as range-coded token files, and checksum what reads back."""
+    docs = read_input(spark, data_dir, "documents")
+    folder = shared_folder(spark).temporary_child("tokens").path
+    write_token_files(docs, folder, vocabulary_file(WORD_VOCABULARY), END_ID)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32")
+    )
+
+
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by 4-word shingles and a similarity of 0.85."""
     groups = similarity_groups(read_input(spark, data_dir, "documents"), width=4, threshold=0.85)
@@ -47,6 +84,20 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc.doc_id", "doc.text", "n_lines", "n_removed")
 
 
+def warc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, repeats as revisits, and list the records that read back."""
+    folder = shared_folder(spark).temporary_child("warc").path
+    write_warc(read_input(spark, data_dir, "pages"), folder)
+    return read_warc(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.95, and whether it is the one to keep."""
+    return embedding_groups(read_input(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and the verdicts on it and on its source."""
     return judge_documents(read_input(spark, data_dir, "documents")).select(
