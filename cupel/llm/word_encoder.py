@@ -1,6 +1,8 @@
 """Running a tokenizer of the ``tokenizers`` library over Arrow batches, once per distinct word."""
 
 import os
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +38,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.post_processor = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,25 +57,44 @@ class WordEncoder:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, found]).dictionary_encode()
         self._words = coded.dictionary
-        ids, lengths = [self._ids], [self._lengths]
+        parts = [(self._ids, self._lengths)]
         for start in range(known, len(self._words), WORDS_PER_CALL):
-            new = self._words.slice(start, WORDS_PER_CALL).to_pylist()
-            spelled = [word.decode(errors="replace") for word in new]
-            tokens = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(tokens.ids, np.int32))
-            lengths.append(np.bincount(np.array(tokens.word_ids, np.int32), minlength=len(new)))
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+            parts.append(self._tokenize(self._words.slice(start, WORDS_PER_CALL)))
+        self._ids, self._lengths = map(np.concatenate, zip(*parts))
         return coded.indices.to_numpy()[known:]
 
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each has.
+
+        The library takes about as long to start on a string as to encode a word, so words that
+        open with a space are glued to the one before. Offsets tell their tokens apart again.
+        """
+        data, bounds = text_bytes(words)
+        spelled = [word.decode(errors="replace") for word in words.to_pylist()]
+        starts, text = offsets_of(np.fromiter(map(len, spelled), int)), "".join(spelled)
+        is_break = ~_opens_word(data)[bounds]
+        is_break[:-1] |= (bounds[:-1] == 0) | (np.diff(bounds) == 1)
+        breaks = starts[is_break]
+        strings = [text[start:stop] for start, stop in pairwise(breaks.tolist())]
+        tokens = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        places = breaks[tokens.word_ids] + np.fromiter(map(itemgetter(0), tokens.offsets), int)
+        return np.array(tokens.ids, np.int32), np.diff(np.searchsorted(places, starts))
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids, self._lengths = np.empty(0, np.int32), np.empty(0, np.int64)
 
 
-def _word_offsets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    is_cut = np.zeros(len(data) + 1, bool)
+def _opens_word(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a space stands there with no white space after it."""
+    opens = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = ~MAY_BEGIN_SPACE[data[spaces + 1]]
+    opens[spaces] = ~MAY_BEGIN_SPACE[data[spaces + 1]]
+    return opens
+
+
+def _word_offsets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    is_cut = _opens_word(data)
     before_stop = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[before_stop + 1] = (data[before_stop] >= ord("a")) & (data[before_stop] <= ord("z"))
     is_cut[bounds] = True
