@@ -28,6 +28,9 @@ DOCUMENT = ["doc_id", "variant"]
 # A crowded group is cut into pieces of eight windows, and if still crowded into single windows.
 BAND_WIDTHS = (8, 1)
 
+# Pieces overlap and so outweigh their texts. Shards take turns, each freeing its shuffle files.
+WAVES = 3
+
 
 def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts earlier.
@@ -51,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         partial(find_pieces, length=length),
         "key bigint, doc_id bigint, variant int, start int, windows tinyint, lead tinyint",
     )
-    shards, copies = _split_crowds(_with_bytes(anchored, placed, length), length)
+    pieces, copies = _split_crowds(_with_bytes(anchored, placed, length), length)
 
     def match(pieces: pa.Table) -> pa.Table:
         return later_spans(pieces, length)
@@ -59,12 +62,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(cut_spans, slices(batches, "text"))
 
-    matches = (
-        shards.withColumn("shard", F.pmod("key", F.lit(buckets)))
-        .groupBy("shard")
-        .applyInArrow(match, "doc_id bigint, variant int, span bigint")
-    )
-    spans = reduce(DataFrame.union, copies, matches).repartition(*DOCUMENT).groupBy(*DOCUMENT)
+    def matches(wave: int) -> DataFrame:
+        shards = pieces.withColumn("shard", F.pmod("key", F.lit(buckets)))
+        in_turn = shards.where(F.col("shard") % WAVES == wave).groupBy("shard")
+        return stored(in_turn.applyInArrow(match, "doc_id long, variant int, span long"), "matches")
+
+    found = reduce(DataFrame.union, [*map(matches, range(WAVES)), *copies])
+    spans = found.repartition(*DOCUMENT).groupBy(*DOCUMENT)
     spans = stored(spans.agg(F.collect_list("span").alias("spans")), "spans")
     return lookup_join(texts, spans, DOCUMENT).mapInArrow(
         cut,
