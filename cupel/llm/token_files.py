@@ -60,7 +60,7 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sizes = stored(texts.selectExpr("doc_id AS key", "octet_length(text) AS bytes"), "sizes")
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    fences = range_fences(sizes, TEXT_BYTES_PER_SHARD, min_shards=2 * cores)
+    fences = range_fences(sizes, TEXT_BYTES_PER_SHARD, min_shards=cores)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
         encoder = WordEncoder(definition)

@@ -7,13 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cupel.llm.batches import binaries, offsets_of, ranges, text_bytes
 
 # A task forgets its words beyond this many bytes of them. That costs time, but changes no id.
-MAX_REMEMBERED_BYTES = 12 * 2**20
-WORDS_PER_CALL = 1024
+MAX_REMEMBERED_BYTES = 24 * 2**20
+WORDS_PER_CALL = 256
 
 # The bytes that can begin white space in UTF-8: ASCII controls, the space, and four lead bytes.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -54,14 +55,18 @@ class WordEncoder:
         """The place of each word among the remembered ones, which new words join."""
         if self._words.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, found]).dictionary_encode()
-        self._words = coded.dictionary
-        parts = [(self._ids, self._lengths)]
-        for start in range(known, len(self._words), WORDS_PER_CALL):
-            parts.append(self._tokenize(self._words.slice(start, WORDS_PER_CALL)))
+        coded = found.dictionary_encode()
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        numbers, known = np.full(len(coded.dictionary), -1), np.flatnonzero(places >= 0)
+        numbers[places[known]] = known
+        new = coded.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+
+        calls = (new.slice(at, WORDS_PER_CALL) for at in range(0, len(new), WORDS_PER_CALL))
+        parts = [(self._ids, self._lengths), *map(self._tokenize, calls)]
         self._ids, self._lengths = map(np.concatenate, zip(*parts))
-        return coded.indices.to_numpy()[known:]
+        self._words = pa.concat_arrays([self._words, new])
+        return numbers[coded.indices.to_numpy()]
 
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words end to end, and how many each has.
