@@ -30,8 +30,8 @@ SAMPLED_BYTES_PER_PARTITION = 256 * 2**10
 MIN_SAMPLED_FRACTION = 1e-4
 MIN_SAMPLED_PER_PART = 4
 
-# Bounds the list of hot keys, which is broadcast. A key beyond it is joined like any other.
-MAX_HOT_KEYS = 4096
+# The most 64-bit words in a Bloom filter. Up to ten million values, it passes few others.
+BLOOM_WORDS = 2**20
 
 
 class HotKeys:
@@ -47,8 +47,10 @@ class HotKeys:
         fraction = min(max(wanted, MIN_SAMPLED_FRACTION), 1.0)
         sample = rows.select(F.xxhash64(*keys).alias("_hot")).sample(fraction, seed=0)
         # Fetched once, so that both sides of a join agree. The rollup adds the sample's size.
-        counts = dict(sample.rollup("_hot").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        fair_part = counts.pop(None, 0) / (partitions * PARTS_PER_PARTITION)
+        # There cannot be more hot keys than parts, which bounds the list that is broadcast.
+        parts = partitions * PARTS_PER_PARTITION
+        counts = dict(sample.rollup("_hot").count().orderBy(F.desc("count")).take(parts + 1))
+        fair_part = counts.pop(None, 0) / parts
         part = max(fair_part, min_split_rows(rows) * fraction, MIN_SAMPLED_PER_PART)
         self._salts = {digest: math.ceil(n / part) for digest, n in counts.items() if n > part}
         self._types = [rows.schema[key].dataType for key in keys]
@@ -82,6 +84,7 @@ def lookup_join(
     on: Mapping[str, str] | Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be heavily skewed, to a table with few rows per key.
 
@@ -94,6 +97,7 @@ def lookup_join(
             fact columns to lookup columns. Apart from common keys, the sides' names must differ.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         where: A further condition that a match has to meet.
+        skewed_like: Rows to look for hot keys in, if the facts are costly to read twice.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
     probes = {f"_key{number}": key for number, key in enumerate(pairs)}
@@ -107,7 +111,7 @@ def lookup_join(
         lookup = lookup.join(F.broadcast(facts.select(*pairs)), match, "left_semi")
     else:
         is_hashable = fits_hash_join(lookup)
-        if hot := HotKeys(facts, list(pairs)):
+        if hot := HotKeys(facts if skewed_like is None else skewed_like, list(pairs)):
             facts = hot.salted(facts, list(pairs))
             lookup = hot.replicated(lookup, list(probes)).withColumnRenamed(SALT, "_copy")
             match.append(F.col(SALT) == F.col("_copy"))
@@ -119,6 +123,35 @@ def lookup_join(
     return facts.join(lookup, match, how).drop(*probes, SALT, "_copy")
 
 
+def bloom_filter(rows: DataFrame, column: str) -> DataFrame:
+    """The values of a column as a Bloom filter of at most ``BLOOM_WORDS`` rows."""
+    word, bits = _bloom_bits(column)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def probably_in(rows: DataFrame, column: str, bloom: DataFrame) -> DataFrame:
+    """All rows whose value is in the ``bloom_filter``, and few others, without a shuffle."""
+    return _bloom_join(rows, column, bloom, "left_semi")
+
+
+def certainly_not_in(rows: DataFrame, column: str, bloom: DataFrame) -> DataFrame:
+    """The rows that ``probably_in`` leaves out."""
+    return _bloom_join(rows, column, bloom, "left_anti")
+
+
+def _bloom_join(rows: DataFrame, column: str, bloom: DataFrame, how: str) -> DataFrame:
+    word, bits = _bloom_bits(column)
+    match = [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits]
+    return rows.join(F.broadcast(bloom), match, how)
+
+
+def _bloom_bits(column: str) -> tuple[Column, Column]:
+    """A value's word of the filter, and its four bits in that word."""
+    digest = f"xxhash64({quoted(column)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52, 58))
+    return F.expr(f"pmod({digest}, {BLOOM_WORDS})"), F.expr(bits)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A left-sided join on common ``keys`` in which null matches null."""
     probes = {key: f"_key{number}" for number, key in enumerate(keys)}
