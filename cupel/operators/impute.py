@@ -2,100 +2,111 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted
-from cupel.session import concurrently
+from cupel.operators.joins import lookup_join
+from cupel.operators.sizing import measured
+from cupel.session import materialize
 
-# A rarer label is taken for a misspelling and never suggested, so there are at most 200 classes.
-MIN_LABEL_SHARE = 0.005
 NUMERIC_BINS = 16
-HASHED_FEATURES = 4096
+
+# The count that every level of a feature is given under every label before any row is seen.
+SMOOTHING = 0.25
 
 # Numbers are counted on a logarithmic grid, whose cells are 1/4096 of their value wide.
 GRID_RESOLUTION = 4096
 
 
 class CategoryModel:
-    """Learns a text label from binned numbers and hashed categories.
-
-    The model has a fixed size and is built from exact counts alone, so it does not depend on the
-    order or partitioning of the rows. A null feature is a category of its own.
+    """Learns a text label from binned numbers and categories.
 
-    Attributes:
-        labels: The labels that can be predicted, the commonest first.
+    The model is a table of exact counts per feature, level and label. Any number of labels can be
+    learnt, however rare, and neither the order nor the partitioning of the rows matters. A null
+    feature is a level of its own.
     """
 
     def __init__(
         self, training: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str]
     ):
-        self.labels, edges = concurrently(
-            training.sparkSession,
-            lambda: _common_labels(training, label),
-            lambda: _bin_edges(training, numeric),
-        )
+        edges = _bin_edges(training, numeric)
         features = [*map(F.col, categorical), *(_bin(name, edges[name]) for name in numeric)]
-        self._levels = {
-            f"_level{number}": F.coalesce(feature.cast("string"), F.lit("(null)"))
-            for number, feature in enumerate(features)
-        }
-        self._model = self._fit(training, label) if len(self.labels) > 1 else None
+        # The first feature is the same in all rows, so its counts are the sizes of the labels.
+        levels = (F.concat_ws("=", F.lit(""), feature.cast("string")) for feature in features)
+        self._levels = F.array(F.lit(""), *levels)
+        counts = materialize(
+            training.where(F.col(label).isNotNull())
+            .select(
+                F.col(label).alias("label"), F.posexplode(self._levels).alias("feature", "level")
+            )
+            .groupBy("feature", "level", "label")
+            .agg(F.count("*").alias("n")),
+            "counts",
+        )
+        self._labels = counts.where("feature = 0").select("label", F.col("n").alias("size"))
+        self._weights = self._fit(counts.where("feature > 0"))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """``rows`` with the likeliest label in the column ``name``, or null without training."""
-        if self._model is None:
-            return rows.withColumn(name, self._commonest)
-        scored = self._model.transform(rows.withColumns(self._levels))
-        suggestion = F.get(F.lit(self.labels), F.col("_index").cast("int"))
-        return scored.select(*rows.columns, suggestion.alias(name))
+        """``rows`` with the likeliest label in the column ``name``, or null without training.
+
+        Rows that are alike in every level are scored once.
+        """
+        keyed = rows.withColumn("_levels", self._levels)
+        cases = keyed.select("_levels").distinct()
+        asked = cases.select("_levels", F.posexplode("_levels").alias("feature", "level"))
+        winners = (
+            lookup_join(asked, self._weights, ["feature", "level"], "inner")
+            .groupBy("_levels", "label", "base")
+            .agg((F.col("base") + F.sum("gain")).alias("score"))
+            .groupBy("_levels")
+            .agg(_best("score")["label"].alias(name))
+        )
+        return lookup_join(keyed, measured(winners), ["_levels"]).drop("_levels")
 
     def accuracy(self, holdout: DataFrame, actual: str, predicted: str) -> DataFrame:
         """The share of right predictions, beside that of always naming the commonest label."""
 
-        def hit_rate(guess: Column) -> Column:
-            return F.avg(guess.eqNullSafe(F.col(actual)).cast("int"))
+        def hit_rate(guess: str) -> Column:
+            return F.avg(F.col(guess).eqNullSafe(F.col(actual)).cast("int"))
 
-        return holdout.agg(
+        commonest = self._labels.agg(_best("size")["label"]).scalar()
+        return holdout.withColumn("_commonest", commonest).agg(
             F.count("*").alias("holdout_rows"),
-            hit_rate(F.col(predicted)).alias("accuracy"),
-            hit_rate(self._commonest).alias("baseline_accuracy"),
+            hit_rate(predicted).alias("accuracy"),
+            hit_rate("_commonest").alias("baseline_accuracy"),
         )
 
-    @property
-    def _commonest(self) -> Column:
-        return F.lit(self.labels[0] if self.labels else None).cast("string")
-
-    def _fit(self, training: DataFrame, label: str) -> PipelineModel:
-        index = F.array_position(F.lit(self.labels), F.col(label)) - 1
-        examples = training.withColumns({"_label": index.cast("double"), **self._levels})
-        # Rows that are alike in every level are learnt from once, with their number as weight.
-        counted = examples.where("_label >= 0").groupBy("_label", *self._levels).count()
-        hasher = FeatureHasher(
-            inputCols=list(self._levels), outputCol="_features", numFeatures=HASHED_FEATURES
+    def _fit(self, counts: DataFrame) -> DataFrame:
+        """A label's ``base`` score if it has met none of a row's levels, and each level's ``gain``.
+
+        Of the labels that share no level with a row, only that with the best base can win. It is
+        listed under the first feature, so rows never have to meet all labels.
+        """
+        widths = counts.groupBy("feature").agg(F.count_distinct("level")).collect()
+        unseen = (F.log(F.col("size") / SMOOTHING + width) for _, width in widths)
+        bases = self._labels.select(
+            "label", (_exact(F.log("size")) - sum(map(_exact, unseen))).alias("base")
         )
-        learner = NaiveBayes(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="count",
-            predictionCol="_index",
-            probabilityCol="",
-            rawPredictionCol="",
-            smoothing=0.03,
+        gains = lookup_join(counts, bases, ["label"], "inner").select(
+            "feature",
+            "level",
+            "label",
+            "base",
+            _exact(F.log1p(F.col("n") / SMOOTHING)).alias("gain"),
         )
-        return Pipeline(stages=[hasher, learner]).fit(counted)
+        fallback = bases.orderBy(F.desc("base"), "label").limit(1)
+        return materialize(gains.union(fallback.selectExpr("0", "''", "*", "0")), "weights")
+
+
+def _exact(score: Column) -> Column:
+    """A score as a decimal, whose sums do not depend on the order of their terms."""
+    return score.cast("decimal(12,9)")
 
 
-def _common_labels(training: DataFrame, label: str) -> list[str]:
-    """The commonest label and all others that reach ``MIN_LABEL_SHARE``, in falling order."""
-    labelled = training.where(F.col(label).isNotNull())
-    share = F.col("count") / labelled.agg(F.count("*")).scalar()
-    ranked = labelled.groupBy(label).count().select(label, share.alias("_share"))
-    top = ranked.orderBy(F.desc("_share"), label).take(int(1 / MIN_LABEL_SHARE))
-    return [name for rank, (name, part) in enumerate(top) if rank == 0 or part >= MIN_LABEL_SHARE]
+def _best(measure: str) -> Column:
+    """The row with the greatest measure and, among equals, the smallest label."""
+    return F.min(F.struct(-F.col(measure), "label"))
 
 
 def _grid_cell(name: str) -> str:

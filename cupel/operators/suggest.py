@@ -29,8 +29,6 @@ from cupel.session import concurrently, literal_rows
 MIN_COVERAGE = 0.95
 # A value or text shape that is rarer than this is taken for dirt.
 MIN_SHARE = 0.01
-MAX_ALLOWED_VALUES = 32
-MAX_SHAPES = 3
 # Ranges reach from this quantile to its mirror image, widened by half their width on each side.
 RANGE_TAIL = 0.01
 # How far a date may lie before the trusted ones. There is no upper bound, as time moves on.
@@ -70,7 +68,7 @@ def learn_rules(trusted: DataFrame, identifiers: Sequence[str] = ()) -> list[Can
             candidates.append(Candidate(field.name, "required", f"{column} IS NOT NULL"))
         if field.name not in identifiers:
             values = _covering(common[field.name, "value"], filled)
-            shapes = _covering(common[field.name, "shape"][:MAX_SHAPES], filled)
+            shapes = _covering(common[field.name, "shape"], filled)
             for kind, test in _value_rule(field, values, shapes, tails):
                 predicate = f"{column} IS NULL OR {column} {test}"
                 candidates.append(Candidate(field.name, kind, predicate))
@@ -145,7 +143,8 @@ def _commonest(
         stacked = rows.select(F.stack(F.lit(len(cells) // 3), *cells).alias("name", "kind", "text"))
         counts = stacked.dropna().groupBy("name", "kind", "text").agg(F.count("*").alias("n"))
         commonest_first = [F.desc("n"), "text"]
-        top = top_per_group(counts, ["name", "kind"], commonest_first, MAX_ALLOWED_VALUES, "at")
+        # No more texts than this can each have the least share.
+        top = top_per_group(counts, ["name", "kind"], commonest_first, round(1 / MIN_SHARE), "at")
         for row in sorted(top.collect(), key=lambda row: row.at):
             found[row.name, row.kind].append((row.text, row.n))
     return found

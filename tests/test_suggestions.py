@@ -84,6 +84,21 @@ def test_predictions_from_scant_training_rows(spark, tmp_path, training, suggest
     assert predict_order_status(spark, data_dir).first().predicted_status == suggestion
 
 
+def test_every_one_of_many_labels_is_learnt(spark):
+    rows = spark.range(5000).selectExpr("id % 250 AS code", "concat('label ', code) AS label")
+    predicted = CategoryModel(rows, "label", [], ["code"]).predict(rows, "guess")
+    assert predicted.where("guess = label").count() == 5000
+
+
+def test_long_lists_of_values_and_shapes_are_suggested_whole(spark):
+    rows = spark.range(2000).selectExpr(
+        "concat('v', id % 40) AS v", "concat(id, repeat('-', id % 6)) AS s"
+    )
+    rules = {rule.name: rule.predicate for rule in learn_rules(rows)}
+    assert rules["v: allowed_values"].count("'v") == 40
+    assert rules["s: pattern"].count("|") == 5
+
+
 def test_planted_regularities_are_learnt_and_their_breach_is_measured(spark):
     def row(n, load):
         colour = ["red", "it's"][n % 2] if load < 2 and n else "RED"
