@@ -13,12 +13,30 @@ def json_member(document: Column, path: str, kind: str) -> Column:
 
     Null if the member is absent or of another type, or if any part of the document is malformed.
     """
-    steps = path.split(".")
-    for step in reversed(steps):
+    first, *rest = path.split(".")
+    for step in reversed(rest):
         kind = f"struct<{quoted(step)}: {kind}>"
-    # Inside an array, text after the closing brace is an error rather than being ignored.
-    documents = F.from_json(F.concat(F.lit("["), document, F.lit("]")), f"array<{kind}>", STRICT)
-    member = F.get(documents, 0)
-    for step in steps:
+    # Spark ignores whatever follows a document. So it is read as the first of two elements, and
+    # the second, a seal that no document can hold of itself, must be found right after it.
+    seal = F.xxhash64(document)
+    sealed = F.concat(F.lit("["), document, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    pair = F.from_json(sealed, f"array<struct<{quoted(first)}: {kind}, _seal: bigint>>", STRICT)
+    member = F.transform(
+        F.array(pair), lambda both: F.when(F.get(both, 1)["_seal"] == seal, F.get(both, 0)[first])
+    )[0]
+    for step in rest:
         member = member[step]
     return member
+
+
+def json_objects(document: Column, path: str) -> Column:
+    """The elements of the array at ``path`` as JSON text, to be parsed as objects.
+
+    A string element comes without its quotes, so one that could pass for an object is made null.
+    """
+    elements = json_member(document, path, "array<string>")
+    # Such a string has escaped quotes. With all escapes taken out, only real members keep theirs.
+    unescaped = F.regexp_replace(json_member(document, path, "string"), r"\\.", "")
+    shapes = F.from_json(unescaped, "array<string>")
+    objects = F.zip_with(elements, shapes, lambda text, shape: F.when(shape.contains('"'), text))
+    return F.when(document.contains("\\"), objects).otherwise(elements)

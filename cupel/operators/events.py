@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import is_true
-from cupel.functions.json import STRICT, json_member
+from cupel.functions.json import STRICT, json_member, json_objects
 from cupel.functions.times import whole_seconds_between
 from cupel.operators.joins import lookup_join
-from cupel.operators.ordered import with_preceding_sums
+from cupel.operators.ordered import with_position, with_preceding_sums
 from cupel.operators.ranking import greatest_per
 from cupel.operators.sizing import measured
 from cupel.session import materialize
@@ -20,6 +20,8 @@ OUTPUT_ROWS_PATH = "flow_progress.metrics.num_output_rows"
 RULE_RESULTS_PATH = "flow_progress.data_quality.expectations"
 RULE_RESULT = "name string, dataset string, passed_records bigint, failed_records bigint"
 
+FINAL_STATES = ("COMPLETED", "FAILED", "CANCELED")
+
 UPDATE = ["job_id", "update_id"]
 RULE = ["dataset", "expectation"]
 
@@ -50,7 +52,7 @@ def rule_results(events: DataFrame, *keep: str) -> DataFrame:
     null. Since repeats of an event are copies, ``distinct`` with ``event_id`` removes them.
     """
     # Elements are parsed one by one, or a single stray element would void the whole array.
-    elements = json_member(F.col("details"), RULE_RESULTS_PATH, "array<string>")
+    elements = json_objects(F.col("details"), RULE_RESULTS_PATH)
     return (
         events.where(is_event(FLOW_PROGRESS))
         .select(*keep, F.posexplode(elements).alias("_index", "_element"))
@@ -166,25 +168,31 @@ def job_health(events: DataFrame) -> DataFrame:
         .groupBy("job_id", "last_completed_start")
         .agg(
             F.count("*").alias("updates"),
-            F.count_if(state == "COMPLETED").alias("completed"),
-            F.count_if(state == "FAILED").alias("failed"),
+            *(F.count_if(state == final).alias(final.lower()) for final in FINAL_STATES),
+            F.count_if(~is_true(state.isin(*FINAL_STATES))).alias("unfinished"),
             F.count_if(~is_true(started <= F.col("last_completed_start"))).alias("updates_since"),
         )
     )
 
 
 def volume_trend(events: DataFrame, baseline_updates: int = 5, drop_factor: int = 2) -> DataFrame:
-    """The rows that each flow wrote per update, beside its average over the preceding updates."""
+    """The rows that each flow wrote per update, beside its average over the preceding updates.
+
+    A flow without input logs nothing. So one that reported rows within the last
+    ``baseline_updates`` counts as 0 in an update that completed without a word from it.
+    """
     events = of_updates(events)
     written = json_member(F.col("details"), OUTPUT_ROWS_PATH, "bigint")
-    totals = (
-        events.where(is_event(FLOW_PROGRESS))
-        .select(*UPDATE, "flow_name", "event_id", F.explode(F.array(written)).alias("_rows"))
-        .dropna()
+    reported = materialize(
+        events.where(is_event(FLOW_PROGRESS) & F.col("flow_name").isNotNull())
+        .select(*UPDATE, "flow_name", "event_id", written.alias("_rows"))
         .distinct()
         .groupBy(*UPDATE, "flow_name")
-        .agg(F.sum("_rows").alias("output_rows"), F.lit(1).alias("_one"))
+        .agg(F.sum("_rows").alias("output_rows")),
+        "flow_totals",
     )
+    silent = _silent_flows(reported, events, baseline_updates).withColumn("output_rows", F.lit(0))
+    totals = reported.dropna().unionByName(silent).withColumn("_one", F.lit(1))
     before = {"_before": "output_rows", "_updates": "_one"}
     is_drop = f"{drop_factor} * CAST(output_rows AS decimal(19,0)) * _updates < _before"
     return _after_earlier_updates(totals, events, ["flow_name"], baseline_updates, before).select(
@@ -197,6 +205,23 @@ def volume_trend(events: DataFrame, baseline_updates: int = 5, drop_factor: int
     )
 
 
+def _silent_flows(reported: DataFrame, events: DataFrame, reach: int) -> DataFrame:
+    """The flows that are missing from a completed update, having had rows in one just before."""
+    order = F.struct("started_at", "update_id").alias("_order")
+    summaries = materialize(update_summaries(events).select(*UPDATE, "final_state", order))
+    updates = materialize(with_position(summaries, ["job_id"], "_order", "_place"), "updates")
+    next_places = F.explode(F.sequence(F.col("_place") + 1, F.col("_place") + reach))
+    return (
+        reported.dropna()
+        .join(updates, UPDATE)
+        .select("job_id", "flow_name", next_places.alias("_place"))
+        .distinct()
+        .join(updates.where("final_state = 'COMPLETED'"), ["job_id", "_place"])
+        .join(reported, [*UPDATE, "flow_name"], "left_anti")
+        .select(*UPDATE, "flow_name")
+    )
+
+
 def _after_earlier_updates(
     totals: DataFrame, events: DataFrame, series: list[str], length: int, sums: dict[str, str]
 ) -> DataFrame:

@@ -88,6 +88,8 @@ JOB_HEALTH = f"""
 SELECT job_id, last_completed_start, count(*) AS updates,
     count(*) FILTER (final_state = 'COMPLETED') AS completed,
     count(*) FILTER (final_state = 'FAILED') AS failed,
+    count(*) FILTER (final_state = 'CANCELED') AS canceled,
+    updates - completed - failed - canceled AS unfinished,
     count(*) FILTER (started_at > coalesce(last_completed_start, '-infinity')) AS updates_since
 FROM (
     SELECT *, max(started_at) FILTER (final_state = 'COMPLETED') OVER (PARTITION BY job_id)
@@ -96,14 +98,27 @@ FROM (
 GROUP BY job_id, last_completed_start"""
 
 VOLUME_TREND = f"""
-WITH totals AS (
+WITH updates AS (
+    SELECT job_id, update_id, started_at, final_state,
+        row_number() OVER (PARTITION BY job_id ORDER BY started_at, update_id) AS place
+    FROM ({UPDATE_SUMMARIES})
+), reported AS (
     SELECT job_id, update_id, flow_name, started_at,
         sum({_counter("details", "$.flow_progress.metrics.num_output_rows")})::BIGINT AS output_rows
     FROM {EVENTS}
     JOIN (SELECT job_id, update_id, min(event_time) AS started_at FROM {UPDATE_STARTS} GROUP BY ALL)
         USING (job_id, update_id)
     WHERE event_type = 'flow_progress' AND flow_name IS NOT NULL
-    GROUP BY ALL HAVING output_rows IS NOT NULL
+    GROUP BY ALL
+), totals AS (
+    SELECT * FROM reported WHERE output_rows IS NOT NULL
+    UNION
+    SELECT u.job_id, u.update_id, r.flow_name, u.started_at, 0
+    FROM reported r JOIN updates earlier USING (job_id, update_id)
+    JOIN updates u ON u.job_id = r.job_id AND u.place - earlier.place BETWEEN 1 AND 5
+    WHERE r.output_rows IS NOT NULL AND u.final_state = 'COMPLETED' AND NOT EXISTS (
+        FROM reported own WHERE own.job_id = u.job_id AND own.update_id = u.update_id
+          AND own.flow_name = r.flow_name)
 )
 SELECT *, sum(output_rows) OVER w / count(*) OVER w AS baseline_rows,
     coalesce(2 * output_rows * count(*) OVER w < sum(output_rows) OVER w, false) AS is_drop
