@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -26,6 +27,17 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_one_of(expression: str, texts: Iterable[str]) -> str:
+    """A SQL condition that ``expression`` is among ``texts``, which may be many or none."""
+    listed = ", ".join(map(sql_string, texts))
+    return f"{expression} IN ({listed})" if listed else "false"
+
+
+def long_array(numbers: Iterable[int]) -> Column:
+    """A literal ``array<bigint>``, made in one call to the JVM however long it is."""
+    return F.expr(f"CAST(array({', '.join(f'{number}L' for number in numbers)}) AS array<bigint>)")
+
+
 def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
     """How many elements of a sorted array are at most ``value``, found by binary search.
 
@@ -46,6 +58,23 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def cast_as(expression: str, field: StructField) -> str:
+    """SQL text that gives an expression the type and name of ``field``."""
+    return f"CAST({expression} AS {_sql_type(field.dataType)}) AS {quoted(field.name)}"
+
+
+def _sql_type(kind: DataType) -> str:
+    match kind:
+        case StructType():
+            fields = (f"{quoted(field.name)}: {_sql_type(field.dataType)}" for field in kind)
+            return f"struct<{', '.join(fields)}>"
+        case ArrayType():
+            return f"array<{_sql_type(kind.elementType)}>"
+        case MapType():
+            return f"map<{_sql_type(kind.keyType)}, {_sql_type(kind.valueType)}>"
+    return kind.simpleString()
+
+
 def sql_string(text: str) -> str:
     """A string literal as SQL text."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cupel.functions.times import days_before, run_timestamp
 from cupel.model import CHANGE_CONTROL
 from cupel.session import concurrently
-from cupel.sinks.editable import EditableTable
+from cupel.sinks.editable import EditableTable, ExistingTable
 from cupel.sinks.warehouse import Warehouse
 
 # The export is dated this far back, so that changes of the last days still supersede it.
@@ -17,8 +17,8 @@ EXPORT_AGE_DAYS = 3
 
 
 class SourceTables(NamedTuple):
-    orders: EditableTable
-    customer_changes: EditableTable
+    orders: EditableTable | ExistingTable
+    customer_changes: EditableTable | ExistingTable
 
 
 def set_up_sources(
@@ -36,9 +36,11 @@ def set_up_sources(
 
 def start_change_feed(
     warehouse: Warehouse, customers: DataFrame, run_time: datetime | None = None
-) -> EditableTable:
+) -> EditableTable | ExistingTable:
     """Copy a customer export and turn the copy into a change feed that inserts every customer."""
     feed = EditableTable.clone(warehouse, "customer_raw", customers)
+    if isinstance(feed, ExistingTable):
+        return feed
     feed.add_columns(CHANGE_CONTROL)
     # A feed that was not cloned here has real actions and times, which must not be overwritten.
     if feed.is_clone:

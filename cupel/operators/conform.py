@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.functions.columns import quoted
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, by name and in its types.
@@ -14,9 +16,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = {name.lower() for name in rows.columns}
     return rows.select(
         *(
-            (F.col(field.name) if field.name.lower() in present else F.lit(None))
+            (F.col(quoted(field.name)) if field.name.lower() in present else F.lit(None))
             .try_cast(field.dataType)
             .alias(field.name)
             for field in schema
         )
     )
+
+
+def widened(declared: StructType, source: StructType) -> StructType:
+    """The declared columns, followed by the source's further ones as they are."""
+    known = {name.lower() for name in declared.names}
+    return StructType([*declared, *(field for field in source if field.name.lower() not in known)])

@@ -148,7 +148,9 @@ def _bloom_join(rows: DataFrame, column: str, bloom: DataFrame, how: str) -> Dat
 def _bloom_bits(column: str) -> tuple[Column, Column]:
     """A value's word of the filter, and its four bits in that word."""
     digest = f"xxhash64({quoted(column)})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52, 58))
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52, 58)
+    )
     return F.expr(f"pmod({digest}, {BLOOM_WORDS})"), F.expr(bits)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions.columns import quoted
+from cupel.functions.columns import cast_as
 from cupel.sources.files import Location
 
 SETTINGS = {
@@ -109,7 +109,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty relation that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
+    nulls = (cast_as("NULL", field) for field in schema)
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 

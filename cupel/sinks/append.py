@@ -1,17 +1,21 @@
 """A table that any number of flows append to."""
 
+import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cupel.functions.columns import checked_name
+from cupel.functions.columns import checked_name, is_one_of, quoted
 from cupel.operators.tally import Tally
-from cupel.sinks.table import Table
+from cupel.sinks.table import Table, Transform
 from cupel.sources.files import Location
 from cupel.sources.tables import stream_folder
 
 BATCH = "_batch"
+FILE, FILE_LIST = "_file", "_files.json"
 
 
 class AppendTable(Table):
@@ -53,7 +57,58 @@ class AppendTable(Table):
     def stream(self) -> DataFrame:
         """The stored rows, then those appended later by any flow."""
         stored = stream_folder(self.spark, self.folder.path, self._file_schema(BATCH))
-        return stored.select(*self.schema.names)
+        return stored.select(*map(quoted, self.schema.names))
+
+    def add_columns(self, columns: StructType) -> None:
+        """Add those of ``columns`` that are missing. No file is rewritten; old rows read null."""
+        missing = [field for field in columns.toNullable() if field.name not in self.schema.names]
+        self.schema = StructType([*self.schema, *missing])
+        if missing and self.published:
+            self._register()
+
+    def amend(self, select: Transform, rewrite: Transform) -> None:
+        """Replace the files in which ``select`` finds a row by ``rewrite`` of all their rows.
+
+        A file keeps its name, so streams that have read it do not read it again. Both functions
+        must hand on the column ``_file``. Files change one by one; if that is interrupted, the
+        next amendment finishes it first.
+        """
+        self._finish_amendment()
+        if not self.tags():
+            return
+        path = f"regexp_extract(_metadata.file_path, '.*/({BATCH}=.*)')"
+        found = select(self.read().withColumn(FILE, F.expr(path))).select(FILE).distinct()
+        if not (files := [file for (file,) in found.collect()]):
+            return
+        amended = rewrite(self.read().where(is_one_of(path, files)).withColumn(FILE, F.expr(path)))
+        in_files = (quoted(name) for name in self.schema.names if name != self.partition_by)
+        with self.warehouse.draft_of(self._amendment) as draft:
+            by_file = amended.select(*in_files, F.md5(FILE).alias(FILE)).repartition(FILE)
+            by_file.write.partitionBy(FILE).option("maxRecordsPerFile", 0).parquet(draft.path)
+            sources = {file: f"{FILE}={hashlib.md5(file.encode()).hexdigest()}" for file in files}
+            written = set(draft.names(FILE))
+            listing = {file: name if name in written else None for file, name in sources.items()}
+            (draft / FILE_LIST).write_text(json.dumps(listing))
+        self._finish_amendment()
+
+    @property
+    def _amendment(self) -> Location:
+        return (self.warehouse.root / "amendments").make_folder() / self.folder.name
+
+    def _finish_amendment(self) -> None:
+        """Move rewritten files over those they replace, and take out files that lost every row."""
+        pending = self._amendment
+        if not pending.exists():
+            return
+        for file, source in json.loads((pending / FILE_LIST).read_text()).items():
+            old, new = self.folder / file, source and pending.find_last(f"{source}/part-*")
+            if (new or not source) and old.exists():
+                self.warehouse.retire(old)
+            if new:
+                new.move_to(old)
+        self.warehouse.retire(pending)
+        if self.published:
+            self.warehouse.forget_files(self.name)
 
     def _batch_folder(self, tag: str) -> Location:
         return self.folder / f"{BATCH}={checked_name(tag)}"

@@ -10,10 +10,24 @@ from pyspark.sql.types import StructType
 from cupel.operators.conform import conform
 from cupel.session import literal_rows
 from cupel.sinks.snapshot import SnapshotTable
-from cupel.sinks.warehouse import Warehouse
+from cupel.sinks.warehouse import NameTakenError, Warehouse
 from cupel.sources.tables import stream_table
 
 
+class ExistingTable:
+    """Someone else's catalog table, which is read and otherwise left as it is."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._spark, self.qualified_name = warehouse.spark, warehouse.qualified(name)
+        self.location: str = warehouse.catalog_entry(name).get("location", self.qualified_name)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.table(self.qualified_name)
+
+    def stream(self) -> DataFrame:
+        return stream_table(self._spark, self.qualified_name)
+
+
 class EditableTable(SnapshotTable):
     """An ordinary Parquet catalog table, which SQL ``INSERT INTO`` can append to as well.
 
@@ -26,13 +40,18 @@ class EditableTable(SnapshotTable):
         self.schema = warehouse.read(name).schema
 
     @classmethod
-    def clone(cls, warehouse: Warehouse, name: str, source: DataFrame) -> "EditableTable":
+    def clone(
+        cls, warehouse: Warehouse, name: str, source: DataFrame
+    ) -> "EditableTable | ExistingTable":
         """An independent copy of the source's schema and rows. An existing table is left alone.
 
         Raises:
             RuntimeError: The copy has a different number of rows; it is then not kept.
         """
-        table = cls(warehouse, name, source.schema)
+        try:
+            table = cls(warehouse, name, source.schema)
+        except NameTakenError:
+            return ExistingTable(warehouse, name)
         if table.version or table._current().names():
             return table
         with warehouse.draft_of(table._next_version("clone")) as draft:

@@ -1,12 +1,15 @@
 """Merging a batch into a Parquet table by key, without ``MERGE INTO``."""
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.functions.columns import count_at_most, long_array
 from cupel.operators.sizing import dwarfs, estimated_bytes, fits_broadcast
 from cupel.sinks.snapshot import PartitionedTable
 from cupel.sinks.warehouse import Warehouse
@@ -15,6 +18,7 @@ BUCKET = "_bucket"
 BUCKET_BYTES_SETTING = "spark.cupel.bucketBytes"
 DEFAULT_BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 2**16
+LOWEST_KEY = -(2**63)
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -50,9 +54,7 @@ class KeyedTable(PartitionedTable):
         buckets = self._bucket_count()
         touched = _all_buckets(buckets)
         stored = self._stored(touched)
-        size = (estimated_bytes(stored) or 0) + (estimated_bytes(batch) or 0)
-        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        needed = min(size // bucket_bytes + 1, MAX_BUCKETS)
+        needed = self._buckets_needed(stored, batch)
         worth_looking = buckets > 1 or dwarfs(stored, batch)
 
         if needed >= 2 * buckets:
@@ -85,6 +87,11 @@ class KeyedTable(PartitionedTable):
         """Keys are hashed in their stored types, since numbers of different widths hash apart."""
         return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
 
+    def _buckets_needed(self, *parts: DataFrame) -> int:
+        size = sum(estimated_bytes(part) or 0 for part in parts)
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        return min(size // bucket_bytes + 1, MAX_BUCKETS)
+
     def _bucket_count(self) -> int:
         names = (re.fullmatch(r"\d+of(\d+)", value) for value in self.partition_values())
         return next((int(name[1]) for name in names if name), 0)
@@ -106,6 +113,55 @@ class KeyedTable(PartitionedTable):
         return combine_touched
 
 
+class RangeTable(KeyedTable):
+    """A keyed table in ranges of one integer key, which must not be null.
+
+    It suits keys that grow with time, such as order numbers. New keys only extend the last range
+    and recent ones lie together, where hashing would scatter any batch over the whole table.
+    A range is named by its lowest key, and is split when it has grown to about twice its size.
+    """
+
+    def merge(
+        self, batch: DataFrame, tag: str, combine: Combine, concerns_all: Column | None = None
+    ) -> None:
+        if concerns_all is not None:
+            raise ValueError("A range table takes no changes that concern every key")
+        if self._is_replay(tag):
+            return
+        starts = self._range_starts()
+        touched = self._ranges_of(batch, starts)
+        stored = self._stored(touched).drop(BUCKET)
+        starts = sorted({*starts, *self._splits(stored, batch, starts)})
+        if fits_broadcast(batch) and dwarfs(stored, batch):
+            combine = self._bypassing_others(combine, self._key_hashes(batch))
+        placed = combine(stored, batch).withColumn(BUCKET, self._range_name(starts))
+        self.replace_partitions(by_bucket(placed, len(starts)), tag, touched)
+
+    def read_near(self, batch: DataFrame) -> DataFrame:
+        return self._stored(self._ranges_of(batch, self._range_starts())).drop(BUCKET)
+
+    def _range_starts(self) -> list[int]:
+        return sorted({LOWEST_KEY, *map(int, self.partition_values())})
+
+    def _range_name(self, starts: Sequence[int]) -> Column:
+        [key], listed = self.keys, long_array(starts)
+        return F.get(listed, count_at_most(listed, F.col(key), len(starts)) - 1).cast("string")
+
+    def _ranges_of(self, batch: DataFrame, starts: Sequence[int]) -> list[str]:
+        return [name for (name,) in batch.select(self._range_name(starts)).distinct().collect()]
+
+    def _splits(self, stored: DataFrame, batch: DataFrame, starts: Sequence[int]) -> list[int]:
+        """Of keys that lie a range's size apart, those that share a range."""
+        needed = self._buckets_needed(stored, batch)
+        if needed < 3:
+            return []
+        shares = F.expr(f"array({', '.join(f'{part / needed}D' for part in range(1, needed))})")
+        keys = stored.select(*self.keys).union(batch.select(*self.keys))
+        points = keys.agg(F.percentile_approx(self.keys[0], shares, 100 * needed)).first()[0] or []
+        per_range = Counter(bisect_right(starts, point) for point in points)
+        return [point for point in points if per_range[bisect_right(starts, point)] > 1]
+
+
 def bucket_name(digest: Column, buckets: int) -> Column:
     number = F.pmod(digest, F.lit(buckets)) if buckets > 1 else F.lit(0)
     return F.concat(number.cast("string"), F.lit(f"of{buckets}"))

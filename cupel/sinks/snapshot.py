@@ -5,16 +5,18 @@ from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cupel.functions.columns import checked_name, quoted, sql_string
+from cupel.functions.columns import checked_name, is_one_of, quoted, sql_string
 from cupel.session import no_rows
-from cupel.sinks.table import Table
+from cupel.sinks.table import Table, Transform
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import Location
 
 VERSION = "_version"
 PARTITION_LIST = "_partitions.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PARTITIONS_PER_STATEMENT = 500
 
 
 class SnapshotTable(Table):
@@ -94,11 +96,18 @@ class PartitionedTable(SnapshotTable):
         kept = {name: at for name, at in self._partitions().items() if _value(name) not in cleared}
         self._commit(rows, tag, kept)
 
+    def amend(self, select: Transform, rewrite: Transform) -> None:
+        """Replace each partition in which ``select`` finds a row by ``rewrite`` of all its rows."""
+        found = select(self._stored()).select(F.col(self.partition_by).cast("string")).distinct()
+        if values := [value for (value,) in found.collect()]:
+            amended = rewrite(self._stored(values)).hint("rebalance", self.partition_by)
+            self.replace_partitions(amended, f"amendment_{self.version}", values)
+
     def partition_values(self, prefix: str = "") -> list[str]:
         return [value for value in map(_value, self._partitions()) if value.startswith(prefix)]
 
     def read(self) -> DataFrame:
-        return self._stored().where(self._shown_rows).select(*self._shown_columns)
+        return self._stored().where(self._shown_rows).select(*map(quoted, self._shown_columns))
 
     def superseded(self) -> list[str]:
         live = self._partitions()
@@ -133,7 +142,7 @@ class PartitionedTable(SnapshotTable):
     def _commit(self, rows: DataFrame, tag: str, kept: Mapping[str, str]) -> None:
         if self._is_replay(tag):
             return
-        version = self._next_version(tag)
+        version, before = self._next_version(tag), self._live_folders()
         with self.warehouse.draft_of(version) as draft:
             self._write(rows, draft)
             written = dict.fromkeys(draft.names(f"{self.partition_by}="), version.name)
@@ -141,35 +150,51 @@ class PartitionedTable(SnapshotTable):
                 raise ValueError(f"{self.partition_by} must not be null or empty")
             (draft / PARTITION_LIST).write_text(json.dumps({**kept, **written}))
         if self.published:
-            self._show(written, {**kept, **written})
+            self._show(listed=before)
 
     def _register(self) -> None:
         levels = [VERSION, self.partition_by]
         self._point_catalog(self._files_name, self._file_schema(VERSION), self.folder, levels)
-        partitions = self._partitions()
-        self._show(partitions, partitions)
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.warehouse.qualified(self._files_name)}")
+        self._show({folder for (folder,) in listed.collect()})
 
     @property
     def _files_name(self) -> str:
-        """The catalog table of all versions' partitions, which the view chooses from."""
+        """The catalog table of the partitions, which the view chooses from."""
         return f"{self.name}__files"
 
-    def _show(self, added: Mapping[str, str], live: Mapping[str, str]) -> None:
-        files, column = self.warehouse.qualified(self._files_name), quoted(self.partition_by)
-        if added:
-            specs = (
-                f"PARTITION ({VERSION} = {sql_string(_value(at))}, "
-                f"{column} = {sql_string(_value(name))})"
-                for name, at in added.items()
-            )
-            self.warehouse.execute(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(specs)}")
-        chosen = ", ".join(sql_string(f"{_value(at)}/{_value(name)}") for name, at in live.items())
-        is_live = f"concat({VERSION}, '/', {column}) IN ({chosen})" if live else "false"
+    def _live_folders(self) -> set[str]:
+        return {f"{version}/{name}" for name, version in self._partitions().items()}
+
+    def _show(self, listed: set[str]) -> None:
+        """Take the catalog from the ``listed`` partition folders to the live ones.
+
+        The view hides later versions and the partitions on their way out, so replacing it is the
+        one step that readers notice, and its text grows only with what has just changed.
+        """
+        live = self._live_folders()
+        self._alter_partitions("ADD IF NOT EXISTS", " ", live - listed)
+        leaving = ("/".join(map(_value, folder.split("/"))) for folder in listed - live)
+        is_leaving = is_one_of(f"concat({VERSION}, '/', {quoted(self.partition_by)})", leaving)
         query = (
-            f"SELECT {', '.join(map(quoted, self._shown_columns))} FROM {files} "
-            f"WHERE {is_live} AND ({self._shown_rows})"
+            f"SELECT {', '.join(map(quoted, self._shown_columns))} "
+            f"FROM {self.warehouse.qualified(self._files_name)} "
+            f"WHERE {VERSION} <= {sql_string(_value(self._current().name))} "
+            f"AND NOT {is_leaving} AND ({self._shown_rows})"
         )
         self.warehouse.create_view(self.name, query, comment=self.comment, quality=self.quality)
+        self._alter_partitions("DROP IF EXISTS", ", ", listed - live)
+
+    def _alter_partitions(self, action: str, separator: str, folders: set[str]) -> None:
+        specs = [
+            f"PARTITION ({VERSION} = {sql_string(_value(version))}, "
+            f"{quoted(self.partition_by)} = {sql_string(_value(name))})"
+            for version, name in (folder.split("/") for folder in sorted(folders))
+        ]
+        files = self.warehouse.qualified(self._files_name)
+        for start in range(0, len(specs), PARTITIONS_PER_STATEMENT):
+            chunk = separator.join(specs[start : start + PARTITIONS_PER_STATEMENT])
+            self.warehouse.execute(f"ALTER TABLE {files} {action} {chunk}")
 
 
 def store_result(warehouse: Warehouse, name: str, rows: DataFrame, **description: str) -> DataFrame:

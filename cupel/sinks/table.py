@@ -1,16 +1,18 @@
 """What all stored tables share: a declared schema, a folder and a catalog entry."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cupel.functions.columns import checked_name, quoted, sql_string
+from cupel.functions.columns import cast_as, checked_name, quoted, sql_string
 from cupel.session import no_rows
 from cupel.sinks.warehouse import Warehouse, description_clauses
 from cupel.sources.files import Location
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class Table(ABC):
     """A Parquet table that is written as whole, immutable folders.
@@ -47,6 +49,8 @@ class Table(ABC):
         self.partition_by = partition_by
         self.published = published
         self.folder = warehouse.root / "tables" / (f"{name}__{generation}" if generation else name)
+        if published:
+            warehouse.claim(name)
         self.folder.make_folder()
         if published:
             self._register()
@@ -77,12 +81,7 @@ class Table(ABC):
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         """The declared columns, by name, in their declared types."""
-        return rows.selectExpr(
-            *(
-                f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
-                for f in self.schema
-            )
-        )
+        return rows.selectExpr(*(cast_as(quoted(field.name), field) for field in self.schema))
 
     def _file_schema(self, folder_column: str) -> StructType:
         """The schema in the order Spark reads it: file columns first, then the folder levels."""
@@ -105,17 +104,18 @@ class Table(ABC):
         partition_columns: Sequence[str] = (),
         options: str = "",
     ) -> None:
-        """Create an external catalog table over ``folder``, or repoint the existing one."""
+        """Create an external catalog table over ``folder``, or repoint the warehouse's own."""
         table, location = self.warehouse.qualified(name), sql_string(folder.path)
-        if self.spark.catalog.tableExists(table):
+        if self.warehouse.claim(name):
             self._add_missing_columns(name, schema)
             self.warehouse.execute(f"ALTER TABLE {table} SET LOCATION {location}")
             return
         columns = ", ".join(map(quoted, partition_columns))
         partitioning = f"PARTITIONED BY ({columns})" if columns else ""
+        described = description_clauses(self.comment, quality=self.quality)
         self.warehouse.execute(
             f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {options} "
-            f"{partitioning} {description_clauses(self.comment, self.quality)} LOCATION {location}"
+            f"{partitioning} {described} LOCATION {location}"
         )
 
     def _add_missing_columns(self, name: str, schema: StructType) -> None:

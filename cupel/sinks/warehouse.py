@@ -1,14 +1,27 @@
 """The folder and catalog namespace that hold everything one job stores."""
 
+import json
 import threading
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.functions.columns import checked_name, quoted, sql_string
 from cupel.session import shared_folder
 from cupel.sources.files import Location
 
+# The property that marks a catalog view as made by a warehouse, and names its root.
+OWNER_PROPERTY = "cupel.root"
+
+# Spark drops the comment of a temporary view, so it is kept as metadata of the first column.
+VIEW_COMMENT = "view_comment"
+
+
+class NameTakenError(RuntimeError):
+    """The catalog has a table or view of this name that the warehouse did not make."""
+
 
 class Warehouse:
     """A job's tables, stream progress and event log, below one root folder.
@@ -24,6 +37,8 @@ class Warehouse:
         self.namespace = namespace
         self._schema = ".".join(quoted(checked_name(part)) for part in namespace.split("."))
         self._catalog_lock = threading.Lock()
+        self._own_names: set[str] = set()
+        self._written: set[str] = set()
         tables = sql_string((self.root / "tables").path)
         self.execute(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {tables}")
 
@@ -51,33 +66,96 @@ class Warehouse:
         schema_and_table = ".".join(self.qualified(name).split(".")[-2:])
         state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(schema_and_table))
 
-    def draft_of(self, target: Location) -> AbstractContextManager[Location]:
+    def claim(self, name: str) -> bool:
+        """Whether the catalog lists this name already, as one of the warehouse's own.
+
+        Its own are the external tables below its root and the views that carry its mark.
+
+        Raises:
+            NameTakenError: The name is someone else's, which is never repointed or replaced.
+        """
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            self._own_names.add(name)
+            return False
+        if name not in self._own_names:
+            entry, root = self.catalog_entry(name), self.root.path
+            is_inside = entry.get("location", "").startswith(f"{root}/")
+            is_marked = entry.get("table_properties", {}).get(OWNER_PROPERTY) == root
+            if not (is_marked or (entry["type"] == "EXTERNAL" and is_inside)):
+                raise NameTakenError(f"{self.qualified(name)} exists and does not belong to {root}")
+            self._own_names.add(name)
+        return True
+
+    def catalog_entry(self, name: str) -> dict:
+        """What the catalog knows of a table or view, such as its ``type`` and ``location``."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON")
+        entry = json.loads(described.first()[0])
+        if "location" in entry:
+            entry["location"] = Location(self.spark, entry["location"]).path
+        return entry
+
+    @contextmanager
+    def draft_of(self, target: Location) -> Iterator[Location]:
         """A path outside every table that becomes ``target`` when the ``with`` block succeeds."""
-        return (self.root / "drafts").draft_of(target)
+        with (self.root / "drafts").draft_of(target) as draft:
+            yield draft
+        self._written.add(target.path)
+
+    def retire(self, stored: Location) -> None:
+        """Take a replaced file or folder out of its table.
+
+        What this warehouse object wrote itself is removed. What an earlier run wrote is only
+        moved aside, to be listed by ``retired``.
+        """
+        parts = stored.path.split("/")
+        if any("/".join(parts[: end + 1]) in self._written for end in range(len(parts))):
+            stored.discard()
+        if stored.exists():
+            stored.move_to((self.root / "retired").make_folder().new_child("replaced"))
+
+    def retired(self) -> list[str]:
+        """Replaced data of earlier runs that nothing reads any more, for the operator to delete."""
+        folder = self.root / "retired"
+        return [(folder / name).path for name in folder.names()]
 
     def create_view(
         self, name: str, query: str, *, comment: str | None = None, quality: str | None = None
     ) -> None:
-        """Create or replace a catalog view."""
-        described = description_clauses(comment, quality)
+        """Create a catalog view, or replace one that this warehouse made."""
+        if name not in self._own_names:
+            self.claim(name)
+        described = description_clauses(
+            comment, quality=quality, **{OWNER_PROPERTY: self.root.path}
+        )
         self.execute(f"CREATE OR REPLACE VIEW {self.qualified(name)} {described} AS {query}")
 
-    def session_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Name a batch or streaming query ``<namespace>_<name>`` and read it by that name."""
-        view = checked_name(f"{self.namespace.replace('.', '_')}_{name}")
-        rows.createOrReplaceTempView(view)
+    def session_name(self, name: str) -> str:
+        """The name under which a ``session_view`` is read: ``<namespace>_<name>``."""
+        return checked_name(f"{self.namespace.replace('.', '_')}_{name}")
+
+    def session_view(self, name: str, rows: DataFrame, comment: str | None = None) -> DataFrame:
+        """Name a batch or streaming query for this session, and read it by that name."""
+        first, view = rows.columns[0], self.session_name(name)
+        described = F.col(quoted(first)).alias(first, metadata={VIEW_COMMENT: comment or ""})
+        rows.select(described, *map(quoted, rows.columns[1:])).createOrReplaceTempView(view)
         return (self.spark.readStream if rows.isStreaming else self.spark.read).table(view)
 
+    def comment_of(self, name: str) -> str | None:
+        """The comment of a table, view or session view, as the catalog has it."""
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            return self.spark.catalog.getTable(self.qualified(name)).description
+        view = self.spark.sql(f"SELECT * FROM {self.session_name(name)}")
+        return view.schema[0].metadata.get(VIEW_COMMENT) or None
+
     def read(self, name: str) -> DataFrame:
         """A published table or view, as any other user of the catalog sees it."""
         return self.spark.read.table(self.qualified(name))
 
 
-def description_clauses(comment: str | None, quality: str | None) -> str:
-    """The DDL for a comment and for the ``quality`` tag that names a table's layer."""
-    clauses = []
-    if comment is not None:
-        clauses.append(f"COMMENT {sql_string(comment)}")
-    if quality is not None:
-        clauses.append(f"TBLPROPERTIES ('quality' = {sql_string(quality)})")
+def description_clauses(comment: str | None, **properties: str | None) -> str:
+    """The DDL for a comment and for properties, such as the ``quality`` that names a layer."""
+    clauses = [] if comment is None else [f"COMMENT {sql_string(comment)}"]
+    pairs = [f"'{key}' = {sql_string(value)}" for key, value in properties.items() if value]
+    if pairs:
+        clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
     return " ".join(clauses)

@@ -83,7 +83,7 @@ class Location:
     def temporary_child(self, label: str) -> "Location":
         """A new path in this folder, which is removed again when this process ends."""
         child = self.new_child(label)
-        atexit.register(child._discard)
+        atexit.register(child.discard)
         return child
 
     @contextmanager
@@ -97,11 +97,11 @@ class Location:
             yield draft
             draft.move_to(target)
         except Exception:
-            draft._discard()
+            draft.discard()
             raise
 
-    def _discard(self) -> None:
-        """Remove a path that came from ``new_child``. What cannot be removed does no harm."""
+    def discard(self) -> None:
+        """Remove a path that this process made. What cannot be removed stays."""
         with suppress(Py4JError, OSError):
             self._fs.delete(self._handle, True)
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from cupel.functions.columns import quoted
 from cupel.model import INPUT_SCHEMAS
 from cupel.sources.files import Location, escape_glob
 
 # Input per micro-batch, and so the most work that a failed update has to repeat.
 BATCH_BYTES_SETTING = "spark.cupel.maxBytesPerBatch"
-DEFAULT_BATCH_BYTES = 2**40
+DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -28,7 +29,7 @@ def stream_table(spark: SparkSession, name: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """An append-only folder of Parquet files as a stream with a declared schema."""
-    return file_stream(spark).schema(schema).parquet(path).select(*schema.names)
+    return file_stream(spark).schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions.columns import is_true, quoted
+from cupel.functions.columns import quoted
 from cupel.operators.changes import (
     DELETE,
     TRUNCATE,
@@ -17,9 +17,10 @@ from cupel.operators.changes import (
     usable_changes,
 )
 from cupel.operators.history import END, START, candidate_versions, merge_versions
+from cupel.operators.joins import lookup_join
 from cupel.operators.sizing import fits_broadcast
 from cupel.session import materialize, no_rows
-from cupel.sinks.keyed import BUCKET, Combine, KeyedTable, bucket_name, by_bucket
+from cupel.sinks.keyed import BUCKET, Combine, KeyedTable, RangeTable, bucket_name, by_bucket
 from cupel.sinks.warehouse import Warehouse
 from cupel.streaming.update import Batch, Flow
 
@@ -75,6 +76,10 @@ class LatestTable(Dimension):
         return f"NOT {DELETE} AND NOT {TRUNCATE}"
 
 
+class LatestRangeTable(LatestTable, RangeTable):
+    """Type 1 for an integer key that grows with time, stored in ranges of it. No truncates."""
+
+
 class PatchedTable(Dimension):
     """Type 1 for partial updates: each column holds its latest non-null value."""
 
@@ -96,9 +101,9 @@ class PatchedTable(Dimension):
 class HistoryTable(Dimension):
     """Type 2: every version of each key, from ``__start_at`` to ``__end_at``.
 
-    Only the open versions are in buckets. Those that a merge closes go into a partition of their
-    own, which is rewritten only if a later batch reaches back into it. The cost of an update thus
-    follows the number of keys and the lateness of the changes, not the length of the history.
+    The open versions are in buckets. Those that a merge closes go into partitions of their own,
+    one per bucket, which are rewritten only if a later change reaches back to a version of its own
+    key in them. An update thus costs what it touches, however long the history is.
     """
 
     def current(self) -> DataFrame:
@@ -109,30 +114,39 @@ class HistoryTable(Dimension):
     def _rewrite(
         self, batch: DataFrame, tag: str, combine: Combine, touched: list[str], buckets: int
     ) -> None:
-        reopened, in_reach = self._closed_in_reach(batch, touched)
-        closed = self._stored(reopened)
-        merged = combine(self._stored(touched).union(closed.where(in_reach)).drop(BUCKET), batch)
-
-        # Closed versions are dealt out evenly, so even a hot key's are written by many tasks.
-        is_open = F.col(END).isNull()
-        digest = F.when(is_open, self._key_hash).otherwise(F.xxhash64(*self.keys, START))
-        dealt = by_bucket(merged.withColumn(BUCKET, bucket_name(digest, buckets)), buckets)
-        placed = dealt.withColumn(BUCKET, F.when(is_open, F.col(BUCKET)).otherwise(CLOSED + tag))
-        unchanged = closed.where(~is_true(in_reach))
-        self.replace_partitions(placed.unionByName(unchanged), tag, touched + reopened)
-
-    def _closed_in_reach(self, batch: DataFrame, touched: list[str]) -> tuple[list[str], Column]:
-        """The partitions with closed versions that the batch might split, and a test for those."""
-        partitions, buckets = self.partition_values(CLOSED), self._bucket_count()
-        closed, touches_all = self._stored(partitions), len(touched) == buckets
-        if not partitions or (touches_all and fits_broadcast(closed)):
-            return partitions, F.lit(True)
-        earliest = materialize(batch.agg(F.min(self.feed.sequence).alias("_at")), "earliest")
-        in_reach = F.col(END) > earliest.scalar()
-        if not touches_all:
-            in_reach &= bucket_name(self._key_hash, buckets).isin(touched)
-        reached = closed.where(in_reach).select(BUCKET).distinct()
-        return [name for (name,) in reached.collect()], in_reach
+        reopened, in_reach, unchanged = self._closed_versions(batch, touched)
+        merged = combine(self._stored(touched).union(in_reach).drop(BUCKET), batch)
+        bucket = bucket_name(self._key_hash, buckets)
+        closed = F.concat(F.lit(CLOSED), bucket, F.lit(f"_{tag}"))
+        placed = merged.unionByName(unchanged.drop(BUCKET)).withColumn(
+            BUCKET, F.when(F.col(END).isNull(), bucket).otherwise(closed)
+        )
+        self.replace_partitions(by_bucket(placed, buckets), tag, touched + reopened)
+
+    def _closed_versions(
+        self, batch: DataFrame, touched: list[str]
+    ) -> tuple[list[str], DataFrame, DataFrame]:
+        """The closed partitions that the batch reaches into, the versions reached, and the rest."""
+        buckets = self._bucket_count()
+        spared = {f"{number}of{buckets}" for number in range(buckets)} - set(touched)
+        near = [name for name in self.partition_values(CLOSED) if name.split("_")[1] not in spared]
+        closed = self._stored(near)
+        if not near or (not spared and fits_broadcast(closed)):
+            return near, closed, self._stored([])
+
+        reach = batch.groupBy(*self.keys).agg(F.min(self.feed.sequence).alias("_earliest"))
+        reach = materialize(reach, "reach")
+        in_reach = F.col(END) > F.col("_earliest")
+        # This bound, unlike that per key, reaches the scan, which then skips older row groups.
+        recent = closed.where(F.col(END) > reach.agg(F.min("_earliest")).scalar())
+        hits = lookup_join(
+            recent.select(*self.keys, END, BUCKET), reach, self.keys, "left_semi", in_reach
+        )
+        reopened = [name for (name,) in hits.select(BUCKET).distinct().collect()]
+        return reopened, *(
+            lookup_join(self._stored(reopened), reach, self.keys, how, in_reach)
+            for how in ("left_semi", "left_anti")
+        )
 
     def _state_schema(self, changes: DataFrame) -> StructType:
         return candidate_versions(changes, self.feed).selectExpr("*", f"{START} AS {END}").schema

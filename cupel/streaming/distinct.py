@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import is_one_of, quoted
+from cupel.operators.joins import bloom_filter, probably_in
+from cupel.operators.sizing import fits_broadcast
+from cupel.operators.validation import labelled_union
+from cupel.session import cached
 from cupel.sinks.append import AppendTable
 from cupel.sources.files import Location
 from cupel.streaming.update import Batch, BatchReport
@@ -21,27 +26,36 @@ EXACT_JSON = {
 class DistinctTable(AppendTable):
     """An append-only table that takes each distinct row once, null equalling null.
 
-    The table is its own memory. Its files hold 128 bits of each row's SHA-256 in a column that
-    readers do not see, and that column is all that later batches read of the earlier ones. Among
-    a trillion rows, the chance that any two share a digest is below one in 10**14.
+    The table is its own memory. Its files hold a digest of each row in a column that readers do
+    not see. A batch scans that column through a Bloom filter of its own digests, and is compared,
+    on the real columns, with just the stored rows that pass. No others are shuffled.
     """
 
     def append_unseen(self, batch: Batch) -> BatchReport:
         """Append the batch's rows that neither this batch nor an earlier one has brought."""
-        row = F.struct(*self.schema.names)
-        marks = self._declared(batch.rows).select(_digest(row).alias(DIGEST), row.alias("_row"))
-        if earlier := [self._batch_folder(tag).path for tag in self.tags() if tag != batch.tag]:
-            seen = self.spark.read.schema(f"{DIGEST} binary").parquet(*earlier)
-            marks = marks.unionByName(seen, allowMissingColumns=True)
-        # An aggregation rather than a join, so that a mass of copies shrinks before the shuffle.
-        distinct = marks.groupBy(DIGEST).agg(
-            F.any_value("_row").alias("_row"), F.bool_and(F.col("_row").isNotNull()).alias("_new")
-        )
-        unseen = distinct.where("_new").select("_row.*", DIGEST)
-        return BatchReport(rows_written=self.append(unseen, batch.tag))
+        marked = self._declared(batch.rows).withColumn(DIGEST, _digest(F.struct("*")))
+        earlier = [self._batch_folder(tag).path for tag in self.tags() if tag != batch.tag]
+        if not earlier:
+            return BatchReport(rows_written=self.append(marked.distinct(), batch.tag))
+        with cached(marked):
+            stored = self.spark.read.schema(marked.schema).parquet(*earlier)
+            both = labelled_union({True: marked, False: _suspects(stored, marked)}, "_new")
+            # An aggregation, not a join, so that a mass of copies shrinks before the shuffle.
+            distinct = both.groupBy(*map(quoted, marked.columns)).agg(F.every("_new").alias("_new"))
+            return BatchReport(rows_written=self.append(distinct.where("_new"), batch.tag))
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.select(*self.schema.names, DIGEST).write.parquet(folder.path)
+        rows.select(*map(quoted, self.schema.names), DIGEST).write.parquet(folder.path)
+
+
+def _suspects(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows that the batch may repeat. Files without any are not read beyond digests."""
+    if fits_broadcast(stored):
+        return stored
+    bloom, file = bloom_filter(batch, DIGEST), "_metadata.file_name"
+    hits = probably_in(stored.select(DIGEST, file), DIGEST, bloom).select("file_name").distinct()
+    files = [name for (name,) in hits.collect()]
+    return probably_in(stored.where(is_one_of(file, files)), DIGEST, bloom)
 
 
 def _digest(row: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from cupel.functions.columns import quoted
 from cupel.model import schema_of
 from cupel.operators.quality import FAILED_RULES, Rules, is_valid
 from cupel.sinks.append import AppendTable
@@ -49,7 +50,7 @@ class DroppedRows(PartitionedTable):
         passes = is_valid(self._rules)
         decided = mended.select(
             "_row.*",
-            F.when(passes, F.struct(*self._target.schema.names)).alias(REPAIRED),
+            F.when(passes, F.struct(*map(quoted, self._target.schema.names))).alias(REPAIRED),
             F.when(passes, RELEASED + tag).otherwise(WAITING + tag).alias(FATE),
         )
         self.replace_partitions(decided, tag, self.partition_values(WAITING))

@@ -28,6 +28,7 @@ class EventLog:
 
     def publish(self, name: str = "event_log") -> None:
         """List the log in the catalog."""
+        self._warehouse.claim(name)
         self._warehouse.execute(
             f"CREATE TABLE IF NOT EXISTS {self._warehouse.qualified(name)} ({EVENT.toDDL()}) "
             f"USING json LOCATION {sql_string(self.folder.path)}"

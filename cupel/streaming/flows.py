@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from cupel.functions.columns import cast_as, quoted
 from cupel.model import schema_of
 from cupel.operators.quality import QUARANTINED, Rules, flag_invalid, keep_invalid, keep_valid
 from cupel.operators.tally import Tally
@@ -20,13 +21,20 @@ Consumer = Callable[[Batch], object]
 
 
 def append_flow(name: str, source: DataFrame, target: AppendTable) -> Flow:
-    """Append a stream to a table, which other flows may append to as well."""
+    """Append a stream to a table, which other flows may append to as well.
+
+    Columns of the table that the stream lacks are null.
+    """
 
     def store(batch: Batch) -> BatchReport:
         rows = target.append(batch.rows, batch.tag)
         return BatchReport(rows, rows)
 
-    return Flow(name, source.select(*target.schema.names), store)
+    present = {column.lower() for column in source.columns}
+    columns = (
+        cast_as(quoted(f.name) if f.name.lower() in present else "NULL", f) for f in target.schema
+    )
+    return Flow(name, source.selectExpr(*columns), store)
 
 
 def dropping_flow(
@@ -104,6 +112,11 @@ class QuarantineStage:
     def flow_from(self, source: DataFrame) -> Flow:
         return Flow(self.table.name, source, self.store)
 
+    def latest(self) -> DataFrame:
+        """The rows of the batch that was staged last."""
+        by_number = sorted(self.table.tags(), key=lambda tag: (len(tag), tag))
+        return self.table.read_batches(by_number[-1:])
+
 
 def _counters(rules: Rules) -> list[Column]:
     passed = (F.count_if(F.expr(rule)).alias(f"passed{n}") for n, rule in enumerate(rules.values()))

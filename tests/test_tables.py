@@ -15,7 +15,7 @@ from cupel.sinks.append import AppendTable
 from cupel.sinks.editable import EditableTable, describe_table
 from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.snapshot import PartitionedTable, SnapshotTable, store_result
-from cupel.sinks.warehouse import Warehouse
+from cupel.sinks.warehouse import NameTakenError, Warehouse
 from cupel.sources.files import Location
 from tests.builders import T0, at, change, frame, local, order, reopened
 from tests.comparison import assert_same_rows
@@ -236,6 +236,25 @@ def test_setup_leaves_later_changes_alone(warehouse):
     assert_holds(set_up(reopened(warehouse), at(9)), expected)
 
 
+def test_tables_and_views_of_others_are_never_taken_over(warehouse):
+    names = "orders_raw", "customer_raw", "orders_bronze"
+    for name in names:
+        pairs(warehouse, ("mine", 1)).write.saveAsTable(warehouse.qualified(name))
+    warehouse.spark.sql(f"CREATE VIEW {warehouse.qualified('report')} AS SELECT 1")
+    locations = [warehouse.catalog_entry(name)["location"] for name in names]
+
+    orders = frame(warehouse.spark, [order(1, 6)], ORDER)
+    export = frame(warehouse.spark, [], CUSTOMER)
+    assert [table.location for table in set_up_sources(warehouse, orders, export)] == locations[:2]
+    with pytest.raises(NameTakenError):
+        AppendTable(warehouse, "orders_bronze", ORDER)
+    with pytest.raises(NameTakenError):
+        warehouse.create_view("report", "SELECT 2")
+    for name, location in zip(names, locations):
+        assert_same_rows(warehouse.read(name), [("mine", 1)])
+        assert warehouse.catalog_entry(name)["location"] == location
+
+
 def test_descriptions_come_back_from_the_catalog(warehouse):
     comment = "the clerk's \\ ${env:HOME} table"
     table = AppendTable(warehouse, "log", PAIR, comment=comment, quality="bronze")
