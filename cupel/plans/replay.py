@@ -5,15 +5,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
-from cupel.model import schema_of
-from cupel.operators.csv_records import CSV_SUFFIX
 from cupel.operators.joins import lookup_join
 from cupel.operators.sizing import measured, shuffle_partitions
-from cupel.session import concurrently, setting, shared_folder
+from cupel.session import concurrently, setting
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import Location
+from cupel.sources.landing import escaped_name
 from cupel.sources.tables import read_input, stream_folder
 
 # Ways to share the recorded rows out over deliveries, as one SQL condition per delivery.
@@ -22,11 +20,11 @@ ONE_DELIVERY = ("true",)
 TWO_DELIVERIES = (EARLY_LOADS, LATER_LOADS)
 THREE_DELIVERIES = ("load_no <= 0", "load_no BETWEEN 1 AND 3", LATER_LOADS)
 
-# A longer file is landed in pieces that each repeat its first line, so no task writes it alone.
-LINES_PER_PIECE = 250_000
+# A file is landed in parts of this many lines at most, so that no task writes a long one alone.
+LINES_PER_PART = 250_000
 
-# File names that every file system takes and that Spark does not hide.
-PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
+# File systems allow 255 bytes for a folder's name, of which ``file_name=`` takes ten.
+MAX_NAME_BYTES = 245
 
 
 class Replay:
@@ -53,14 +51,11 @@ class Replay:
     def stream(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Open an append-only table that receives these columns of the recorded table ``name``."""
         recorded = read_input(self._spark, self._data_dir, name)
-
-        def pack(number: int, condition: str) -> None:
-            parcel = self._outbox / name / _delivery_folder(number)
-            recorded.where(condition).select(*columns).write.parquet(parcel.path)
-
-        self._packing += [partial(pack, *entry) for entry in enumerate(self._deliveries, start=1)]
-        in_folders = schema_of(recorded.select(*columns).schema, delivery=IntegerType())
-        return stream_folder(self._spark, self._open(name), in_folders).drop("delivery")
+        dealt = recorded.select(*columns, _delivery(self._deliveries)).dropna(subset="delivery")
+        self._packing.append(
+            partial(dealt.write.partitionBy("delivery").parquet, (self._outbox / name).path)
+        )
+        return stream_folder(self._spark, self._open(name), dealt.schema).drop("delivery")
 
     def landing_folder(self) -> str:
         """Open a folder that receives the recorded files."""
@@ -73,7 +68,7 @@ class Replay:
         concurrently(self._spark, *self._packing)
         for number in range(1, len(self._deliveries) + 1):
             for name in self._sources:
-                parcel = (self._outbox / name / _delivery_folder(number)).make_folder()
+                parcel = (self._outbox / name / f"delivery={number}").make_folder()
                 parcel.move_to(self._inbox / name / parcel.name)
             yield number
 
@@ -84,7 +79,7 @@ class Replay:
 
 def landed_files(warehouse: Warehouse, data_dir: str) -> str:
     """Land all recorded files at once, and return the path of their folder."""
-    folder = warehouse.root.temporary_child("landing").make_folder()
+    folder = warehouse.root.temporary_child("landing")
     write_files(read_input(warehouse.spark, data_dir, "landing_lines"), folder)
     return folder.path
 
@@ -93,51 +88,47 @@ def write_files(
     lines: DataFrame,
     folder: Location,
     deliveries: Sequence[str] = ONE_DELIVERY,
-    lines_per_piece: int = LINES_PER_PIECE,
+    lines_per_part: int = LINES_PER_PART,
 ) -> None:
-    """Write recorded lines as the files ``<folder>/delivery=<n>/piece=<n>/<file_name>``.
+    """Write recorded lines as files in parts, below a new ``<folder>/delivery=<n>``.
 
     A file goes into the delivery whose condition the load of its first line meets. Executors
-    write the contents; only the final renames happen here.
+    write the parts where they are read from; ``cupel.sources.landing`` describes their layout.
     """
-    lines = lines.withColumn("piece", F.expr(f"line_no div {lines_per_piece}"))
-    numbers = (F.when(F.expr(test), n) for n, test in enumerate(deliveries, start=1))
-    pieces = measured(
-        lines.groupBy("file_name", "piece")
+    lines = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
+    parts = measured(
+        lines.groupBy("file_name", "part")
         .agg(F.min_by("load_no", "line_no").alias("load_no"))
-        .withColumn("load_no", F.min_by("load_no", "piece").over(Window.partitionBy("file_name")))
-        .select("file_name", "piece", F.coalesce(*numbers).alias("delivery"))
+        .withColumn("load_no", F.min_by("load_no", "part").over(Window.partitionBy("file_name")))
+        .select("file_name", "part", _delivery(deliveries))
     )
     # Readers drop a leading byte order mark, so one that was recorded as text is written twice.
     kept_whole = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "$0$0").alias("line_text")
     first_lines = lines.where("line_no = 1").select("file_name", kept_whole)
-    heads = pieces.join(first_lines, "file_name", "left").withColumn("line_no", F.lit(1))
-    bodies = lookup_join(lines.where("line_no > 1"), pieces, ["file_name", "piece"], "inner")
+    heads = parts.join(first_lines, "file_name", "left").withColumn("line_no", F.lit(1))
+    bodies = lookup_join(lines.where("line_no > 1"), parts, ["file_name", "part"], "inner")
 
-    levels = ["delivery", "piece", "file_name"]
+    levels = ["delivery", "file_name", "part"]
     ordered = (
         bodies.drop("load_no")
         .unionByName(heads.fillna({"line_text": ""}))
-        .withColumn("file_name", _portable(F.col("file_name")))
+        .withColumn("file_name", _folder_name(F.col("file_name")))
         .repartition(shuffle_partitions(lines), *levels)
         .sortWithinPartitions(*levels, "line_no")
     )
-    parts = shared_folder(lines.sparkSession).temporary_child("file_parts")
     writer = ordered.drop("line_no").write.partitionBy(*levels).option("maxRecordsPerFile", 0)
     # Concurrent writers fall back on a sort of their own, which need not keep the lines in order.
     with setting(lines.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "0"):
-        writer.text(parts.path, compression="none", lineSep="\r\n")
-    for piece in parts.find("delivery=*/piece=*"):
-        target = (folder / piece.parent.name / piece.name).make_folder()
-        for part in piece.find("file_name=*/part-*"):
-            part.move_to(target / part.parent.name.partition("=")[2])
+        writer.text(folder.path, compression="none", lineSep="\r\n")
 
 
-def _portable(name: Column) -> Column:
-    """The name itself if it is portable, or else its hash, with a ``.csv`` ending kept."""
-    ending = F.when(name.endswith(CSV_SUFFIX), CSV_SUFFIX).otherwise("")
-    return F.when(name.rlike(PORTABLE_NAME), name).otherwise(F.concat(F.sha2(name, 256), ending))
+def _folder_name(name: Column) -> Column:
+    """The escaped name. One that no file system could hold has its middle replaced by a hash."""
+    shortened = F.concat(F.left(name, F.lit(10)), F.sha2(name, 256), F.right(name, F.lit(4)))
+    fits = F.length(escaped_name(name)).between(1, MAX_NAME_BYTES)
+    return escaped_name(F.when(fits, name).otherwise(shortened))
 
 
-def _delivery_folder(number: int) -> str:
-    return f"delivery={number}"
+def _delivery(conditions: Sequence[str]) -> Column:
+    numbers = (F.when(F.expr(test), number) for number, test in enumerate(conditions, start=1))
+    return F.coalesce(*numbers).alias("delivery")

@@ -1,25 +1,58 @@
-"""A landing folder of CSV files, read as a stream of lines."""
+"""A landing folder of CSV files, read as a stream of lines.
 
-from pyspark.sql import DataFrame, SparkSession
+A sender that writes with many tasks may deliver a file in parts: a folder ``file_name=<name>``
+that holds ``part-*`` files, each beginning with the header. The parts count as one file of that
+name, in which ``~`` and two hex digits stand for a byte.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.csv_records import CSV_SUFFIX
+from cupel.sources.files import Location
 from cupel.sources.tables import file_stream
 
+PART_PATH = r"^(.*/)file_name=((?:[\w.+-]++|~\p{XDigit}{2})++)/(?:[^/]+/)?part-[^/]*$"
+
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every new ``*.csv`` file in the folder or below it.
+    """The lines of every new ``*.csv`` file or part in the folder or below it.
 
     Senders must move finished files into place. Lines end with LF or CRLF. Large files are split
-    over many tasks, and ``in_first_split`` tells the part that begins with the header.
+    over many tasks, and ``in_first_split`` tells the split that begins with the header.
     """
     reader = file_stream(spark).options(
-        pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True, lineSep="\n"
+        pathGlobFilter=f"{{*{CSV_SUFFIX},part-*}}", recursiveFileLookup=True, lineSep="\n"
     )
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return reader.text(folder).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_path").alias("uri"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         without_return.alias("line_text"),
     )
+
+
+def sent_path(uri: Column) -> Column:
+    """The path of the file that a sender meant, given the URI of it or of one of its parts."""
+    folder, name = (F.regexp_extract(uri, PART_PATH, group) for group in (1, 2))
+
+    def decoded(path: Column) -> Column:
+        return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+    whole = F.concat(decoded(folder), F.url_decode(F.translate(name, "~", "%")))
+    return F.when(name == "", decoded(uri)).otherwise(whole)
+
+
+def escaped_name(name: Column) -> Column:
+    """A file's name as the folder of its parts has it."""
+    return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+
+
+def hidden_files(folder: Location) -> list[str]:
+    """The ``*.csv`` files that no Spark reader sees, as their names begin with ``_`` or ``.``."""
+    found, level = [], ""
+    while folder.find_last(f"{level}*"):
+        found += [file.path for file in folder.find(f"{level}{{_*,.*,}}{CSV_SUFFIX}")]
+        level += "*/"
+    return found

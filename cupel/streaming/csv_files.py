@@ -1,37 +1,45 @@
-"""Loading the CSV files of a landing folder, each one once, under a frozen schema."""
+"""Loading the CSV files of a landing folder, each one once, under a frozen or a growing schema."""
 
-from collections.abc import Callable
+import re
+import string
+from collections.abc import Callable, Collection
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from cupel.functions.columns import is_true
-from cupel.functions.csv import is_blank, is_header
+from cupel.functions.csv import is_blank, is_header, split_fields, typed, unquote
 from cupel.model import schema_of
-from cupel.operators.csv_records import parse_records
+from cupel.operators.csv_records import CSV_SUFFIX, parse_records
 from cupel.operators.joins import lookup_join
 from cupel.session import cached
 from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
-from cupel.sources.landing import stream_lines
+from cupel.sources.files import Location
+from cupel.sources.landing import hidden_files, sent_path, stream_lines
 from cupel.streaming.update import Batch, BatchReport, Flow
 
 REFUSED_FILE = schema_of(file_path=StringType(), line_count=LongType(), reason=StringType())
+ADDED_COLUMN = schema_of(header_name=StringType(), column_name=StringType())
+
+# Records come with the path of their file, which a table keeps if it declares this column.
+SOURCE_FILE = "_source_file"
 
 
 class CsvLoader:
-    """Turns new files into typed records, and sets aside those whose header is wrong.
+    """Turns new files into typed records, and sets aside those that it cannot load.
 
     Spark's CSV source either trusts column positions, which mixes up swapped columns, or stops the
     whole stream at the first wrong header. Here such a file stays where it is, unloaded.
 
     Attributes:
-        refused: The table ``<name>_refused``, which lists those files.
+        refused: The table ``<name>_refused`` of files with a ``bad_header`` or a ``hidden_name``.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, folder: str, schema: StructType):
         self._name, self._schema = name, schema
+        self._folder = Location(warehouse.spark, folder)
         self._lines = stream_lines(warehouse.spark, folder)
         self.refused = AppendTable(
             warehouse,
@@ -45,35 +53,126 @@ class CsvLoader:
         """Append all records to a table, unchecked."""
 
         def append(batch: Batch) -> BatchReport:
+            target.add_columns(batch.rows.drop(SOURCE_FILE).schema)
             rows = target.append(batch.rows, batch.tag)
             return BatchReport(rows, rows)
 
         return self.flow(append)
 
     def flow(self, store_records: Callable[[Batch], BatchReport | None]) -> Flow:
-        """Hand the records of each batch of files to ``store_records``."""
+        """Hand the records of each batch of files to ``store_records``. Files are read once."""
 
         def store(batch: Batch) -> BatchReport | None:
             # The numbers rise within a file split, and every reading of the batch gives the same.
-            lines = batch.rows.withColumn("_line", F.monotonically_increasing_id())
-            with cached(self._check_headers(lines)) as files:
-                refused = files.where("NOT _accepted").withColumn("reason", F.lit("bad_header"))
-                self.refused.append(refused, batch.tag)
-                accepted = files.where("_accepted").select("file_path", "_header_line")
-                body = lookup_join(lines, accepted, ["file_path"], "inner").where(
-                    (F.col("_line") != F.col("_header_line")) & ~is_blank(F.col("line_text"))
-                )
-                return store_records(batch.of(parse_records(body, self._schema)))
-
-        return Flow(self._name, self._lines, store)
+            numbered = batch.rows.withColumn("_line", F.monotonically_increasing_id())
+            with cached(numbered) as lines, cached(self._check_headers(lines)) as files:
+                self.refused.append(_refusals(files.where("_header IS NULL")), batch.tag)
+                accepted = files.where("_header IS NOT NULL")
+                return store_records(batch.of(self._records(lines, accepted, batch.tag)))
+
+        return Flow(self._name, self._lines, store, prepare=self._refuse_hidden_files)
+
+    def _records(self, lines: DataFrame, files: DataFrame, tag: str) -> DataFrame:
+        return parse_records(_body(lines, files), self._schema, [SOURCE_FILE])
 
     def _check_headers(self, lines: DataFrame) -> DataFrame:
-        """Per file, its first line's number and whether that line is the expected header."""
+        """Per file or part: its first line's number, and that line if it is the expected header."""
         opening = F.col("in_first_split")
         looks_right = opening & is_header(F.col("line_text"), self._schema.names)
-        first = F.min(F.when(opening, F.col("_line")))
-        return lines.groupBy("file_path").agg(
-            F.count("*").alias("line_count"),
-            first.alias("_header_line"),
-            is_true(first == F.min(F.when(looks_right, F.col("_line")))).alias("_accepted"),
+        # Only lines that look like the header are grouped by their text.
+        kinds = lines.groupBy("uri", F.when(looks_right, F.col("line_text")).alias("_header")).agg(
+            F.count("*").alias("_lines"), F.min(F.when(opening, F.col("_line"))).alias("_first")
+        )
+        files = kinds.groupBy("uri").agg(
+            F.sum("_lines").alias("_lines"),
+            F.min("_first").alias("_first"),
+            F.min_by("_header", "_first").alias("_header"),
+        )
+        named = files.withColumn(SOURCE_FILE, sent_path(F.col("uri")))
+        return named.where(F.col(SOURCE_FILE).endswith(CSV_SUFFIX))
+
+    def _refuse_hidden_files(self) -> None:
+        """List each hidden file once, so that its sender can deliver it under another name."""
+        if not (paths := hidden_files(self._folder)):
+            return
+        rows = [(path, None, "hidden_name") for path in paths]
+        hidden = self.refused.spark.createDataFrame(rows, REFUSED_FILE)
+        unlisted = hidden.join(self.refused.read(), "file_path", "left_anti")
+        if not unlisted.isEmpty():
+            self.refused.append(unlisted, f"hidden_{len(self.refused.tags())}")
+
+
+class EvolvingCsvLoader(CsvLoader):
+    """A loader for which each further field of a header names a text column, added when first seen.
+
+    Names are compared with A to Z lowered, and only a name's first occurrence in a header counts.
+    Rows of files that lack a column, those stored earlier included, read null in it.
+
+    Attributes:
+        added: The table ``<name>_columns``, with each ``header_name`` and the ``column_name`` that
+            holds its values. They differ only where a name is unfit for a column.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, folder: str, schema: StructType):
+        super().__init__(warehouse, name, folder, schema)
+        self.added = AppendTable(
+            warehouse, f"{name}_columns", ADDED_COLUMN, comment="columns that landing files added"
+        )
+
+    def columns(self) -> dict[str, str]:
+        """The column for each header name that has been added so far."""
+        return dict(sorted(self.added.read().collect()))
+
+    def flow_into(self, target: AppendTable) -> Flow:
+        target.add_columns(schema_of(**dict.fromkeys(self.columns().values(), StringType())))
+        return super().flow_into(target)
+
+    def _records(self, lines: DataFrame, files: DataFrame, tag: str) -> DataFrame:
+        header = F.translate("_header", string.ascii_uppercase, string.ascii_lowercase)
+        named = files.withColumn("_names", F.transform(split_fields(header), unquote))
+        columns = self._grow(named.select(F.explode("_names")).distinct(), tag)
+
+        fields = split_fields(F.col("line_text"))
+        values = {
+            column: typed(
+                unquote(F.get(fields, F.array_position("_names", name) - 1)), StringType()
+            )
+            for name, column in columns.items()
+        }
+        parsed = parse_records(
+            _body(lines, named), self._schema, [SOURCE_FILE, "line_text", "_names"]
         )
+        further = (value.alias(column) for column, value in values.items())
+        return parsed.select(SOURCE_FILE, *self._schema.names, *further)
+
+    def _grow(self, names: DataFrame, tag: str) -> dict[str, str]:
+        """Record a column for each header name that has none yet, and return all added columns."""
+        columns, new = self.columns(), {}
+        for name in sorted(
+            {name for (name,) in names.collect()} - {"", *self._schema.names, *columns}
+        ):
+            new[name] = _column_name(name, {*self._schema.names, *columns.values(), *new.values()})
+        if new:
+            self.added.append(self.added.spark.createDataFrame(new.items(), ADDED_COLUMN), tag)
+        return columns | new
+
+
+def _body(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of these files that are records."""
+    is_record = (F.col("_line") != F.col("_first")) & ~is_blank(F.col("line_text"))
+    return lookup_join(lines, files, ["uri"], "inner").where(is_record)
+
+
+def _refusals(parts: DataFrame) -> DataFrame:
+    """One row per file. The first line, which each of its parts repeats, counts once."""
+    return parts.groupBy(F.col(SOURCE_FILE).alias("file_path")).agg(
+        (F.sum("_lines") - F.count("*") + 1).alias("line_count"),
+        F.lit("bad_header").alias("reason"),
+    )
+
+
+def _column_name(header_name: str, taken: Collection[str]) -> str:
+    """The name itself if every catalog accepts it, or else a free one that is close to it."""
+    plain = re.sub(r"[^a-z0-9_]", "_", header_name).lstrip("_") or "column"
+    names = (f"{plain}_{number}" if number > 1 else plain for number in count(1))
+    return next(name for name in names if name not in taken)

@@ -82,12 +82,14 @@ class Flow:
         store: Writes a batch under its tag.
         rereads: Whether ``store`` goes over a batch many times. Spark reads all of a batch's
             columns from the source each time, so a large batch is then cached.
+        prepare: Called in every update before the flow starts, even if it has no new input.
     """
 
     name: str
     source: DataFrame
     store: Callable[[Batch], BatchReport | None]
     rereads: bool = False
+    prepare: Callable[[], None] | None = None
 
 
 BatchListener = Callable[[str, BatchReport], None]
@@ -159,6 +161,8 @@ class Update:
         if not progress.exists() and self._log.holds(f"flow-{flow.name}-0"):
             # Batch numbers would start again, and new rows would be mistaken for replays.
             raise RuntimeError(f"Flow {flow.name} has run before, but {progress.path} is gone")
+        if flow.prepare:
+            flow.prepare()
         with _CALLBACK_LOCK:
             writer = flow.source.writeStream.foreachBatch(partial(self._store, flow))
         query = (

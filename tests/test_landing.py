@@ -15,7 +15,7 @@ from cupel.plans.replay import TWO_DELIVERIES, write_files
 from cupel.session import setting
 from cupel.sinks.append import AppendTable
 from cupel.sources.files import Location
-from cupel.streaming.csv_files import CsvLoader
+from cupel.streaming.csv_files import CsvLoader, EvolvingCsvLoader
 from cupel.streaming.update import run_update
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
@@ -97,12 +97,53 @@ def test_a_file_split_over_many_tasks_has_one_header(load, spark, tmp_path):
         assert load() == [*range(300), *[None] * 300]
 
 
+def test_hidden_files_are_reported_once(load, warehouse, tmp_path):
+    (tmp_path / "day").mkdir()
+    for name in ("_a.csv", "day/.b.csv", "_SUCCESS"):
+        (tmp_path / name).write_text(f"{HEADER}\n1\n")
+    assert load() == load() == []
+    refused = [(Path(path).name, why) for path, _, why in rows_of(warehouse.read("files_refused"))]
+    assert sorted(refused) == [(".b.csv", "hidden_name"), ("_a.csv", "hidden_name")]
+
+
 def test_recorded_lines_become_files_in_order(spark, tmp_path):
     lines = [("long.csv", n, f"line {n}", 5 if n == 1 else 0) for n in range(2500, 0, -1)]
     recorded = frame(spark, [*lines, ("short.txt", 1, "", 0)], INPUT_SCHEMAS["landing_lines"])
-    write_files(recorded, Location(spark, str(tmp_path)), TWO_DELIVERIES, lines_per_piece=1000)
+    write_files(
+        recorded, Location(spark, str(tmp_path / "new")), TWO_DELIVERIES, lines_per_part=1000
+    )
 
-    assert (tmp_path / "delivery=1" / "piece=0" / "short.txt").read_bytes() == b"\r\n"
-    pieces = [path.read_text().splitlines() for path in sorted(tmp_path.glob("delivery=2/*/*.csv"))]
-    assert [piece[0] for piece in pieces] == ["line 1"] * 3
-    assert [line for piece in pieces for line in piece[1:]] == [f"line {n}" for n in range(2, 2501)]
+    [short] = tmp_path.glob("new/delivery=1/file_name=short.txt/*/part-*")
+    assert short.read_bytes() == b"\r\n"
+    paths = sorted(tmp_path.glob("new/delivery=2/file_name=long.csv/*/part-*"))
+    parts = [path.read_text().splitlines() for path in paths]
+    assert [part[0] for part in parts] == ["line 1"] * 3
+    assert [line for part in parts for line in part[1:]] == [f"line {n}" for n in range(2, 2501)]
+
+
+def test_a_file_in_parts_is_one_file_under_its_true_name(load, warehouse, tmp_path):
+    files = {"bad two+~é*.csv": ["wrong"] * 60, "_a.csv": [HEADER, *"1" * 30], "b.txt": ["wrong"]}
+    lines = [(name, n, line, 0) for name, file in files.items() for n, line in enumerate(file, 1)]
+    recorded = frame(warehouse.spark, lines, INPUT_SCHEMAS["landing_lines"])
+    write_files(recorded, Location(warehouse.spark, str(tmp_path / "new")), lines_per_part=25)
+    assert load() == [1] * 30
+    [(path, *account)] = rows_of(warehouse.read("files_refused"))
+    assert (Path(path).name, *account) == ("bad two+~é*.csv", 60, "bad_header")
+
+
+def test_further_header_fields_become_columns_across_restarts(warehouse, tmp_path):
+    files = [
+        f"{HEADER}\n1,,,,unnamed",
+        f'{HEADER},"Via",,via,N\n2,,,, a ,b,c,d',
+        f"{HEADER},_batch,via\n3,,,,e,f\n4",
+    ]
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text(text)
+        table = AppendTable(warehouse, "items", ITEM)
+        loader = EvolvingCsvLoader(warehouse, "files", str(tmp_path), ITEM)
+        run_update(warehouse, loader.flow_into(table))
+    assert loader.columns() == {"_batch": "batch", "via": "via"}
+    assert_same_rows(
+        warehouse.read("items").select("n", "via", "batch"),
+        [(1, None, None), (2, " a ", None), (3, "f", "e"), (4, None, None)],
+    )
