@@ -77,7 +77,7 @@ def repair(options: Options) -> None:
 def sql(options: Options) -> None:
     """Run a query on the job's tables."""
     warehouse = _job(options).warehouse
-    _show(warehouse.spark.sql(options.query))
+    _deliver(warehouse.spark.sql(options.query), options.output)
 
 
 def plans(_: Options) -> None:
@@ -88,11 +88,7 @@ def plans(_: Options) -> None:
 
 def run(options: Options) -> None:
     """Run a ready-made plan on a folder of recorded tables."""
-    result = available_plans()[options.plan](_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(available_plans()[options.plan](_session(), options.data_dir), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,12 +112,13 @@ def _parser() -> argparse.ArgumentParser:
     tracing = add(trace, "config")
     tracing.add_argument("kind", choices=["orders", "customers"])
     tracing.add_argument("keys", type=int, nargs="+")
-    add(sql, "config", "query")
+    querying = add(sql, "config", "query")
     add(plans)
     running = add(run)
     running.add_argument("plan", choices=available_plans(), metavar="plan")
     running.add_argument("data_dir")
-    running.add_argument("--output", help="new folder to write the result to, as Parquet")
+    for writing in (querying, running):
+        writing.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 
 
@@ -138,5 +135,12 @@ def _job(options: Options) -> MedallionJob:
     return JobConfig.load(options.config).open(_session())
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)

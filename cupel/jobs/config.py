@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from cupel.jobs.medallion import MedallionJob
 from cupel.jobs.sales import parse_statuses
 from cupel.model import CUSTOMER_CHANGE, CUSTOMER_RULES, ORDER, ORDER_RULES
+from cupel.operators.conform import widened
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import stream_folder, stream_table
 
@@ -53,5 +54,10 @@ class JobConfig:
         )
 
 
-def _stream(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    return stream_folder(spark, source, schema) if "/" in source else stream_table(spark, source)
+def _stream(spark: SparkSession, source: str, declared: StructType) -> DataFrame:
+    """A table with its own columns, or a folder with the declared ones and any others it has."""
+    if "/" not in source:
+        return stream_table(spark, source)
+    has_files = bool(spark.read.schema(declared).parquet(source).take(1))
+    found = spark.read.option("mergeSchema", True).parquet(source).schema if has_files else declared
+    return stream_folder(spark, source, widened(declared, found))

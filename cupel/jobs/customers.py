@@ -1,26 +1,48 @@
 """The customer dimensions: one checked change stream feeds a type 1 and a type 2 table."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from cupel.functions.columns import all_of
-from cupel.model import CUSTOMER_HISTORY, CUSTOMER_LATEST, CUSTOMER_RULES
-from cupel.operators.changes import rejected_changes
+from cupel.model import (
+    CUSTOMER_ATTRIBUTES,
+    CUSTOMER_HISTORY,
+    CUSTOMER_LATEST,
+    CUSTOMER_RULES,
+    schema_of,
+)
+from cupel.operators.changes import ChangeFeed, rejected_changes
 from cupel.operators.quality import Rules
 from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.streaming.dimensions import Dimension, HistoryTable, LatestTable
 from cupel.streaming.flows import CheckedView
-from cupel.streaming.update import Batch, Flow
+from cupel.streaming.update import INSERT_DATE, Batch, Flow
 
 
 class CustomerTables:
-    """Declares each customer table when it is first used, so a job has only those it needs."""
+    """Declares each customer table when it is first used, so a job has only those it needs.
 
-    def __init__(self, warehouse: Warehouse, changes: DataFrame, rules: Rules = CUSTOMER_RULES):
+    Args:
+        further: Columns of the feed to keep beside the declared ones. They settle remaining ties.
+        keeps_lineage: Whether every change is also stored in the ``journal``.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        changes: DataFrame,
+        rules: Rules = CUSTOMER_RULES,
+        further: Sequence[str] = (),
+        keeps_lineage: bool = False,
+    ):
         self._warehouse, self._changes, self._rules = warehouse, changes, rules
+        self._further, self._keeps_lineage = further, keeps_lineage
 
     @cached_property
     def checked(self) -> CheckedView:
@@ -31,7 +53,7 @@ class CustomerTables:
         return LatestTable(
             self._warehouse,
             "customer_scd1",
-            CUSTOMER_LATEST,
+            self._carrying_further(CUSTOMER_LATEST),
             self._changes.schema,
             comment="the latest row of every customer",
             quality="bronze",
@@ -42,7 +64,7 @@ class CustomerTables:
         return HistoryTable(
             self._warehouse,
             "customer_scd2",
-            CUSTOMER_HISTORY,
+            self._carrying_further(CUSTOMER_HISTORY),
             self._changes.schema,
             comment="every version of every customer",
             quality="bronze",
@@ -58,6 +80,16 @@ class CustomerTables:
             quality="bronze",
         )
 
+    @cached_property
+    def journal(self) -> AppendTable:
+        return AppendTable(
+            self._warehouse,
+            "customer_journal",
+            schema_of(self._changes.schema, **{INSERT_DATE: TimestampType()}),
+            comment="every customer change, with the run time of the update that read it",
+            quality="bronze",
+        )
+
     def flow_into(self, *targets: Dimension) -> Flow:
         """Check the changes, apply them to the targets, and set aside those a target refuses."""
         rejected = self.rejected
@@ -66,12 +98,20 @@ class CustomerTables:
         def set_aside(batch: Batch) -> None:
             rejected.append(unusable_changes(batch.rows.where(refused)), batch.tag)
 
-        return self.checked.flow_into([*(target.apply for target in targets), set_aside])
+        consumers = [*(target.apply for target in targets), set_aside]
+        if self._keeps_lineage:
+            journal = self.journal
+            consumers.append(lambda batch: journal.append(batch.stamped(batch.rows), batch.tag))
+        return self.checked.flow_into(consumers)
 
     def history_flow(self) -> Flow:
         """Keep the history alone, for jobs that only join to it."""
         return self.history.flow_from(self._changes)
 
+    def _carrying_further(self, feed: ChangeFeed) -> ChangeFeed:
+        values = dict.fromkeys([*CUSTOMER_ATTRIBUTES, *self._further, *feed.values])
+        return replace(feed, values=tuple(values))
+
 
 def unusable_changes(changes: DataFrame) -> DataFrame:
     """The changes without a key or time, with the ``reason`` and which tables refuse them.

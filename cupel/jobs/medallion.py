@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cupel.jobs.customers import CustomerTables
 from cupel.jobs.orders import OrderTables
 from cupel.jobs.sales import SalesMart
-from cupel.model import CUSTOMER_RULES, ORDER_RULES
+from cupel.model import CUSTOMER_CHANGE, CUSTOMER_RULES, ORDER_RULES
 from cupel.operators.quality import Rules
 from cupel.operators.validation import labelled_union, rows_per_layer
 from cupel.session import concurrently
@@ -31,10 +31,20 @@ from cupel.streaming.event_log import EventLog
 from cupel.streaming.flows import dropping_flow
 from cupel.streaming.update import BatchListener, Update
 
+# The columns that the job itself stores beside those of its sources.
+RESERVED_COLUMNS = {
+    *("_batch", "_bucket", "_fate", "_file", "_insert_date", "_is_delete", "_is_quarantined"),
+    *("_is_truncate", "_repaired", "_source_file", "_version", "__start_at", "__end_at"),
+}
+
 
 class MedallionJob:
     """Declares the job's tables in a warehouse, or finds them there, and runs updates on them.
 
+    Only the schema of the files is frozen. Further columns of the two streams are carried through
+    all layers to silver. Other consumers in the session can stream from the views
+    ``valid_order_data``, ``invalid_order_data``, ``customer_bronze_vw`` and ``joined_vw``.
+
     Args:
         orders: A stream of the append-only order table.
         customer_changes: A stream of the customer change feed.
@@ -42,6 +52,8 @@ class MedallionJob:
         statuses: The statuses with a gold view; by default those in ``custom.orderStatus``.
     """
 
+    keeps_lineage = False
+
     def __init__(
         self,
         warehouse: Warehouse,
@@ -53,13 +65,25 @@ class MedallionJob:
         order_rules: Rules = ORDER_RULES,
         customer_rules: Rules = CUSTOMER_RULES,
     ):
+        if reserved := RESERVED_COLUMNS & {
+            c.lower() for c in orders.columns + customer_changes.columns
+        }:
+            raise ValueError(f"Rename the source columns {sorted(reserved)}: the job adds its own")
+        further = [name for name in customer_changes.columns if name not in CUSTOMER_CHANGE.names]
         self.warehouse = warehouse
         self.events = EventLog(warehouse)
         self.events.publish()
-        self.orders = tables = OrderTables(warehouse, order_rules)
+        self.orders = tables = OrderTables(
+            warehouse, order_rules, orders.schema, self.keeps_lineage
+        )
         self.dropped = DroppedRows(tables.bronze, orders.schema, order_rules)
-        self.customers = customers = CustomerTables(warehouse, customer_changes, customer_rules)
-        self.sales = SalesMart(warehouse, tables.stage.valid, customers.history, statuses)
+        self.customers = customers = CustomerTables(
+            warehouse, customer_changes, customer_rules, further, self.keeps_lineage
+        )
+        self.sales = SalesMart(
+            warehouse, tables.stage.valid, customers.history, statuses, tables.stage.latest
+        )
+        self.declare_views()
 
         self._changes = customers.flow_into(customers.latest, customers.history)
         table_load = dropping_flow(orders, order_rules, tables.bronze, self.dropped)
@@ -104,6 +128,26 @@ class MedallionJob:
         tables = [customers.rejected, customers.latest, customers.history, self.sales.silver]
         return _trace(tables, "c_custkey", keys)
 
+    def customer_layers(self) -> list[Table]:
+        """Every table that holds columns of customers."""
+        customers = self.customers
+        tables = [
+            customers.rejected, customers.latest, customers.history, *self.sales.every_silver()
+        ]
+        return [*tables, customers.journal] if self.keeps_lineage else tables
+
+    def declare_views(self) -> None:
+        """Name the job's streams anew, so that the join is to the history as it is now."""
+        warehouse, stage = self.warehouse, self.orders.stage
+        warehouse.session_view("valid_order_data", stage.valid)
+        warehouse.session_view("invalid_order_data", stage.invalid)
+        warehouse.session_view(
+            "customer_bronze_vw", self.customers.checked.rows, "customer bronze view"
+        )
+        joined = self.sales.silver.join_query(warehouse.session_name("valid_order_data"))
+        comment = "join customer and orders unioned bronze tables"
+        warehouse.session_view("joined_vw", warehouse.spark.sql(joined), comment)
+
     def _run(self, update: Update, finish: Callable[[Update], None]) -> Update:
         def stage_orders() -> None:
             update.run_branches(*self._feeds)
@@ -117,6 +161,8 @@ class MedallionJob:
                 concurrently(spark, lambda: finish(update), lambda: update.run(self._quarantine))
         finally:
             self.events.publish()
+            if update.reports:
+                self.declare_views()
         return update
 
     def _order_layers(self) -> list[Table]:

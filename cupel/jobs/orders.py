@@ -5,39 +5,59 @@ from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from cupel.model import ORDER, ORDER_RULES
+from cupel.model import ORDER, ORDER_RULES, schema_of
+from cupel.operators.conform import widened
 from cupel.operators.quality import Rules
 from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
-from cupel.streaming.csv_files import CsvLoader
+from cupel.streaming.csv_files import SOURCE_FILE, CsvLoader
 from cupel.streaming.flows import QuarantineStage, append_flow
 from cupel.streaming.update import Flow
 
 
 class OrderTables:
-    """Declares each bronze order table when it is first used, so a job has only those it needs."""
-
-    def __init__(self, warehouse: Warehouse, rules: Rules = ORDER_RULES):
+    """Declares each bronze order table when it is first used, so a job has only those it needs.
+
+    Args:
+        source_schema: The order table's columns. Those beyond the declared ones are carried along.
+        keeps_lineage: Whether file orders keep the path of their file.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        rules: Rules = ORDER_RULES,
+        source_schema: StructType = ORDER,
+        keeps_lineage: bool = False,
+    ):
         self._warehouse, self._rules = warehouse, rules
+        self._table_order = widened(ORDER, source_schema)
+        self._file_order = schema_of(
+            ORDER, **{SOURCE_FILE: StringType()}
+        ) if keeps_lineage else ORDER
+        self._any_order = widened(self._table_order, self._file_order)
 
     @cached_property
     def bronze(self) -> AppendTable:
         """The table feed's orders that pass the rules."""
-        return self._bronze_table("orders_bronze", "orders bronze table")
+        return self._bronze_table("orders_bronze", self._table_order, "orders bronze table")
 
     @cached_property
     def files(self) -> AppendTable:
         """The file feed's orders, unchecked."""
-        return self._bronze_table("files_bronze", "orders loaded from landing files")
+        return self._bronze_table(
+            "files_bronze", self._file_order, "orders loaded from landing files"
+        )
 
     @cached_property
     def union(self) -> AppendTable:
-        return self._bronze_table("orders_union", "orders of all feeds")
+        return self._bronze_table("orders_union", self._any_order, "orders of all feeds")
 
     @cached_property
     def stage(self) -> QuarantineStage:
-        return QuarantineStage(self._warehouse, "orders_flagged", ORDER, self._rules)
+        return QuarantineStage(self._warehouse, "orders_flagged", self._any_order, self._rules)
 
     @cached_property
     def quarantine(self) -> AppendTable:
@@ -58,8 +78,8 @@ class OrderTables:
     def quarantine_flow(self) -> Flow:
         return append_flow(self.quarantine.name, self.stage.invalid, self.quarantine)
 
-    def _bronze_table(self, name: str, comment: str) -> AppendTable:
-        return AppendTable(self._warehouse, name, ORDER, comment=comment, quality="bronze")
+    def _bronze_table(self, name: str, schema: StructType, comment: str) -> AppendTable:
+        return AppendTable(self._warehouse, name, schema, comment=comment, quality="bronze")
 
 
 def status_repair() -> dict[str, Column]:

@@ -1,17 +1,19 @@
 """Silver and gold: valid orders with their current customer, and sales per status and segment."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
 
-from cupel.functions.columns import checked_name, sql_string
+from cupel.functions.columns import checked_name, quoted, sql_string
 from cupel.model import CUSTOMER, MONEY_SUM, ORDER, schema_of
 from cupel.operators.history import END, START
+from cupel.operators.joins import lookup_join
 from cupel.operators.quality import QUARANTINED
-from cupel.operators.sales import SEGMENT, STATUS, sales_by, with_customers
+from cupel.operators.sales import SEGMENT, STATUS, sales_by
+from cupel.operators.sizing import fits_broadcast
 from cupel.operators.validation import labelled_union, side_by_side
 from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
@@ -50,22 +52,58 @@ def configured_statuses(spark: SparkSession) -> list[str]:
 
 
 class SilverTable(AppendTable):
-    """Valid orders with the customer version that was current when they were loaded."""
+    """Valid orders with the customer version that was current when they were loaded.
 
-    def __init__(self, warehouse: Warehouse, **options):
+    Attributes:
+        customer_columns: The name in silver of each column of the history. It is the same, unless
+            the orders have such a column too; ``c_`` is then put before it.
+    """
+
+    def __init__(self, warehouse: Warehouse, orders: StructType, history: HistoryTable, **options):
+        self._history, self.customer_columns = history, {}
+        versions = history.current()
+        taken = {name.lower() for name in orders.names}
+        for column in versions.columns:
+            name = column
+            while name.lower() in taken or (name != column and name in versions.columns):
+                name = f"c_{name}"
+            self.customer_columns[column] = name
+        customers = versions.withColumnsRenamed(self.customer_columns).schema
+        schema = schema_of(orders, customers, **{INSERT_DATE: TimestampType()})
         described = {"comment": "valid orders with their customer", "quality": "silver"}
-        super().__init__(warehouse, "orders_silver", SILVER, **described, **options)
+        super().__init__(warehouse, "orders_silver", schema, **described, **options)
 
-    def flow_from(self, valid_orders: DataFrame, history: HistoryTable) -> Flow:
-        """Join each batch of orders to the history as it stands at that moment."""
+    def flow_from(
+        self, valid_orders: DataFrame, skewed_like: Callable[[], DataFrame] | None = None
+    ) -> Flow:
+        """Join each batch of orders to the history as it stands at that moment.
+
+        Args:
+            skewed_like: Gives stored orders in which to look for the busiest buyers. That reads
+                one column, where looking in the batch would read all of it a second time.
+        """
 
         def store(batch: Batch) -> BatchReport:
-            enriched = with_customers(batch.rows, history.current())
+            customers = self._history.current().withColumnsRenamed(self.customer_columns)
+            on = {"o_custkey": self.customer_columns["c_custkey"]}
+            like = skewed_like() if skewed_like and not fits_broadcast(customers) else None
+            enriched = lookup_join(batch.rows, customers, on, skewed_like=like)
             rows = self.append(batch.stamped(enriched), batch.tag)
             return BatchReport(rows, rows)
 
         return Flow(self.folder.name, valid_orders, store)
 
+    def join_query(self, orders: str) -> str:
+        """The same join as SQL over a view of orders, for readers that want it unstored."""
+        columns = (
+            f"c.{quoted(old)} AS {quoted(new)}" for old, new in self.customer_columns.items()
+        )
+        return (
+            f"SELECT o.*, {', '.join(columns)} FROM {orders} o "
+            f"LEFT JOIN {self._history.qualified_name} c "
+            f"ON o.o_custkey = c.c_custkey AND c.{END} IS NULL"
+        )
+
 
 class GoldTable(RunningTotals):
     """Sales by status and segment, stored once and served through views.
@@ -116,7 +154,7 @@ class GoldTable(RunningTotals):
             create_view(
                 view,
                 f"SELECT * EXCEPT ({STATUS}) FROM {totals} WHERE {STATUS} = {sql_string(status)}",
-                comment=f"sales per market segment in status {status}",
+                comment=f"aggregated gold table for {status}",
             )
 
 
@@ -141,9 +179,10 @@ class SalesMart:
         valid_orders: DataFrame,
         history: HistoryTable,
         statuses: Sequence[str] | None = None,
+        skewed_like: Callable[[], DataFrame] | None = None,
     ):
         self._warehouse, self._orders, self._history = warehouse, valid_orders, history
-        self._statuses = statuses
+        self._statuses, self._skewed_like = statuses, skewed_like
         self._rebuilds = warehouse.root / "rebuilds"
         self.silver, self.gold = self._tables(self._last_rebuild("finished"), published=True)
 
@@ -165,6 +204,18 @@ class SalesMart:
         silver.publish()
         gold.publish()
 
+    def restate_gold(self) -> None:
+        """Add gold up anew, if silver was amended so that they differ."""
+        if not self.discrepancies().isEmpty():
+            totals = sales_by(self.silver.read(), STATUS, SEGMENT)
+            stamped = totals.withColumn(INSERT_DATE, F.current_timestamp())
+            self.gold.replace(stamped, f"restated_{self.gold.version}")
+
+    def every_silver(self) -> list[SilverTable]:
+        """Silver, and the tables that rebuilds have replaced or left unfinished."""
+        others = set(range(self._last_rebuild("started") + 1)) - {self._last_rebuild("finished")}
+        return [self.silver, *(self._tables(number, published=False)[0] for number in others)]
+
     def reconcile(self) -> DataFrame:
         """Per configured status, silver's row count against the orders that its gold view counts.
 
@@ -200,12 +251,14 @@ class SalesMart:
         return both.where("silver_count != orders_count OR silver_sales != sales_sum")
 
     def _fill(self, update: Update, silver: SilverTable, gold: GoldTable) -> None:
-        update.run(silver.flow_from(self._orders, self._history), gold.flow_from(silver.stream()))
+        update.run(
+            silver.flow_from(self._orders, self._skewed_like), gold.flow_from(silver.stream())
+        )
 
     def _tables(self, generation: int, published: bool) -> tuple[SilverTable, GoldTable]:
         options = {"generation": generation, "published": published}
         gold = GoldTable(self._warehouse, self._statuses, **options)
-        return SilverTable(self._warehouse, **options), gold
+        return SilverTable(self._warehouse, self._orders.schema, self._history, **options), gold
 
     def _last_rebuild(self, stage: str) -> int:
         numbers = (int(name.partition("-")[2]) for name in self._rebuilds.names(stage))

@@ -69,6 +69,7 @@ INPUT_SCHEMAS = {
     ),
     "customer_snapshot": CUSTOMER,
     "customer_feed": schema_of(CUSTOMER_CHANGE, load_no=IntegerType()),
+    "customer_exports": schema_of(CUSTOMER, exported_at=TimestampType(), load_no=IntegerType()),
     "event_log": EVENT,
 }
 

@@ -20,11 +20,11 @@ START, END = "__start_at", "__end_at"
 PAGE_DAYS = 511
 
 
-def candidate_versions(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
+def candidate_versions(changes: DataFrame, feed: ChangeFeed, *extra: str) -> DataFrame:
     """Every change that has a key and a sequence and is no truncate, starting at its sequence."""
     keyed = changes.where(feed.has_key & F.col(feed.sequence).isNotNull() & ~feed.is_truncate)
     start = F.col(feed.sequence).alias(START)
-    return keyed.select(*feed.keys, *feed.values, start, feed.is_delete.alias(DELETE))
+    return keyed.select(*feed.keys, *feed.values, start, feed.is_delete.alias(DELETE), *extra)
 
 
 def with_intervals(candidates: DataFrame, feed: ChangeFeed) -> DataFrame:

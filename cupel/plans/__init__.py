@@ -15,6 +15,7 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = (
     "medallion",
+    "corrections",
     "tables",
     "ingest",
     "landing",

@@ -30,6 +30,7 @@ from cupel.session import materialize
 from cupel.sinks.snapshot import store_result
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input
+from cupel.streaming.exports import ExportHistory
 from cupel.streaming.update import Batch, run_update
 
 MONTH_STARTS = tuple(datetime(2024, month, 1, tzinfo=UTC) for month in range(1, 13))
@@ -45,6 +46,19 @@ def customer_scd2_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.history.read()
 
 
+def history_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a type 2 table from full customer exports, some of them late, over four updates."""
+    deliveries = ("load_no <= 0", "load_no BETWEEN 1 AND 4", "load_no = 5", "load_no > 5")
+    replay = Replay(spark, data_dir, "export_history", deliveries)
+    history = ExportHistory(
+        replay.warehouse, "customer_scd2", CUSTOMER, ["c_custkey"], "exported_at"
+    )
+    flow = history.flow_from(replay.stream("customer_exports"))
+    for _ in replay:
+        run_update(replay.warehouse, flow)
+    return history.read()
+
+
 def customer_history_lookup(spark: SparkSession, data_dir: str, customer: int = 6) -> DataFrame:
     """One customer's versions, numbered and ordered from the oldest."""
     changes = read_input(spark, data_dir, "customer_feed").where(F.col("c_custkey") == customer)

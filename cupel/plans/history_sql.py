@@ -78,3 +78,26 @@ COLUMN_CHANGES = f"WITH versions AS MATERIALIZED {VERSIONS}" + " UNION ALL ".joi
     QUALIFY row_number() OVER w > 1 AND old_value IS DISTINCT FROM new_value"""
     for name in ATTRIBUTES.split(", ")
 )
+
+RUNS_OF_EXPORTS = f"""
+WITH exports AS (
+    SELECT exported_at, row_number() OVER w AS place, lead(exported_at) OVER w AS next_at
+    FROM (SELECT DISTINCT exported_at FROM customer_exports) WINDOW w AS (ORDER BY exported_at)
+), winners AS (
+    SELECT {CUSTOMER_COLUMNS}, exported_at, place
+    FROM customer_exports JOIN exports USING (exported_at)
+    WHERE c_custkey IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY c_custkey, place
+        ORDER BY {ATTRIBUTES.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1
+), runs AS (
+    SELECT {CUSTOMER_COLUMNS}, min(exported_at) AS __start_at, max(place) AS place
+    FROM (
+        SELECT *, place - row_number() OVER (PARTITION BY {CUSTOMER_COLUMNS} ORDER BY place) AS run
+        FROM winners)
+    GROUP BY {CUSTOMER_COLUMNS}, run
+)
+SELECT {CUSTOMER_COLUMNS}, __start_at, next_at AS __end_at,
+    next_at IS NOT NULL AND NOT EXISTS (
+        FROM winners w WHERE w.c_custkey = runs.c_custkey AND w.place = runs.place + 1
+    ) AS ended_by_absence
+FROM runs JOIN exports USING (place)"""

@@ -9,11 +9,12 @@ from cupel.operators.changes import ChangeFeed
 from cupel.operators.history import build_history
 from cupel.operators.quality import keep_valid
 from cupel.operators.validation import labelled_union
-from cupel.plans.replay import Replay, landed_files
+from cupel.plans.replay import THREE_DELIVERIES, Replay, landed_files
 from cupel.sinks.snapshot import store_result
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input
-from cupel.streaming.dimensions import LatestTable
+from cupel.streaming.csv_files import EvolvingCsvLoader
+from cupel.streaming.dimensions import LatestRangeTable
 from cupel.streaming.distinct import DistinctTable
 from cupel.streaming.flows import dropping_flow
 from cupel.streaming.update import Flow, Update, run_update
@@ -45,6 +46,29 @@ def csv_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.files.read()
 
 
+def landing_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order files in three updates, adding to bronze each column that a header brings.
+
+    Returns the orders with their sales channel, their update, and the columns added by its end.
+    """
+    replay = Replay(spark, data_dir, "growing_files", THREE_DELIVERIES)
+    bronze = OrderTables(replay.warehouse).files
+    loader = EvolvingCsvLoader(replay.warehouse, "landing_files", replay.landing_folder(), ORDER)
+    flow = loader.flow_into(bronze)
+    updates = {n: (run_update(replay.warehouse, flow).tags(flow), loader.columns()) for n in replay}
+
+    channel = F.expr(loader.columns().get("o_channel", "string(NULL)")).alias("o_channel")
+    loaded = {
+        number: bronze.read_batches(tags).select(
+            *ORDER.names, channel, F.lit(",".join(added)).alias("added_columns")
+        )
+        for number, (tags, added) in updates.items()
+    }
+    return labelled_union(loaded, "update_no").select(
+        *ORDER.names, "o_channel", "update_no", "added_columns"
+    )
+
+
 def orders_union_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each order feed into a bronze table of its own, and append both to one union table."""
     replay = Replay(spark, data_dir, "union_append")
@@ -98,7 +122,7 @@ def orders_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per order key: the valid row from the latest load that sent it."""
     replay = Replay(spark, data_dir, "latest_orders")
     orders = keep_valid(replay.stream("orders_raw"), ORDER_RULES)
-    table = LatestTable(
+    table = LatestRangeTable(
         replay.warehouse, "orders_latest", ORDER_VERSIONS, orders.schema, quality="bronze"
     )
     for _ in replay:

@@ -58,9 +58,17 @@ TIE_BREAK = ", ".join(
 )
 KEYED_CHANGES = """(
     SELECT * FROM customer_feed WHERE c_custkey IS NOT NULL AND _src_insert_dt IS NOT NULL)"""
-VERSIONS = f"""(
-    SELECT {CUSTOMER_COLUMNS}, _src_insert_dt AS __start_at FROM {KEYED_CHANGES}
-    QUALIFY row_number() OVER (PARTITION BY c_custkey, _src_insert_dt ORDER BY {TIE_BREAK}) = 1)"""
+
+
+def versions(loads: str = "true") -> str:
+    """The winning change per customer and time, among those that meet the condition ``loads``."""
+    return f"""(
+        SELECT {CUSTOMER_COLUMNS}, _src_insert_dt AS __start_at FROM {KEYED_CHANGES} WHERE {loads}
+        QUALIFY row_number() OVER (
+            PARTITION BY c_custkey, _src_insert_dt ORDER BY {TIE_BREAK}) = 1)"""
+
+
+VERSIONS = versions()
 HISTORY = f"""(
     SELECT *, lead(__start_at) OVER (PARTITION BY c_custkey ORDER BY __start_at) AS __end_at
     FROM {VERSIONS})"""

@@ -4,20 +4,32 @@ from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from cupel.jobs.customers import CustomerTables
 from cupel.jobs.medallion import MedallionJob
 from cupel.jobs.orders import OrderTables
 from cupel.jobs.simple import SimpleJob
-from cupel.model import ORDER_RULES
+from cupel.model import ORDER_RULES, schema_of
+from cupel.operators.history import END
+from cupel.operators.quality import QUARANTINED
+from cupel.operators.sales import SEGMENT
 from cupel.operators.validation import labelled_union
 from cupel.plans.inputs import RUN_TIME
 from cupel.plans.replay import Replay, landed_files
+from cupel.session import no_rows
+from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input, stream_input
 from cupel.streaming.event_log import EventLog
 from cupel.streaming.flows import dropping_flow
-from cupel.streaming.update import INSERT_DATE, BatchReport, Update
+from cupel.streaming.update import INSERT_DATE, Batch, BatchReport, Flow, Update
+
+SOURCES = ("orders_raw", "customer_feed")
+VIEW_COUNTS = schema_of(
+    view_name=StringType(), view_comment=StringType(), row_count=LongType(), segment_rows=LongType()
+)
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,16 +37,57 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns gold: the order count and sales of each market segment.
     """
-    warehouse = Warehouse.scratch(spark, "full_run")
+    job = _job_on_all_input(Warehouse.scratch(spark, "full_run"), data_dir)
+    job.update()
+    _confirm_idle(job)
+    return job.sales.gold.by_segment().drop(INSERT_DATE)
+
+
+def medallion_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job on sources with their load numbers as further columns, and return silver."""
+    warehouse = Warehouse.scratch(spark, "source_columns")
     job = MedallionJob(
         warehouse,
         stream_input(spark, data_dir, "orders_raw"),
-        stream_input(spark, data_dir, "customer_feed"),
+        stream_input(spark, data_dir, "customer_feed").withColumnRenamed("load_no", "c_load_no"),
         landed_files(warehouse, data_dir),
     )
     job.update()
-    _confirm_idle(job)
-    return job.sales.gold.by_segment().drop(INSERT_DATE)
+    return job.sales.silver.read().drop(QUARANTINED, END, INSERT_DATE)
+
+
+def medallion_named_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job, then read each of its named views as a new consumer would.
+
+    Returns per view its comment, its rows, and how many of those have a market segment.
+    """
+    warehouse = Warehouse.scratch(spark, "named_views")
+    _job_on_all_input(warehouse, data_dir, statuses=["O", "F"]).update()
+
+    consumer = Warehouse.scratch(spark, "view_consumer")
+    received = AppendTable(consumer, "received", VIEW_COUNTS)
+
+    def counts(view: str, rows: DataFrame) -> DataFrame:
+        labels = F.lit(view), F.lit(warehouse.comment_of(view))
+        segments = F.count(SEGMENT) if SEGMENT in rows.columns else F.lit(None)
+        return rows.agg(*labels, F.count("*"), segments).toDF(*VIEW_COUNTS.names)
+
+    def counting_flow(view: str) -> Flow:
+        def store(batch: Batch) -> None:
+            received.append(counts(view, batch.rows), batch.tag)
+
+        stream = spark.readStream.table(warehouse.session_name(view))
+        # A stream without rows has no batch, but its view is still reported.
+        received.append(counts(view, no_rows(spark, stream.schema)), f"{view}_opened")
+        return Flow(view, stream.select(*{SEGMENT}.intersection(stream.columns)), store)
+
+    streams = "valid_order_data", "invalid_order_data", "customer_bronze_vw", "joined_vw"
+    with Update(consumer) as update:
+        update.run_branches(*([counting_flow(view)] for view in streams))
+    for view in ("orders_gold_o", "orders_gold_f"):
+        received.append(counts(view, warehouse.read(view)), view)
+    sums = (F.sum(name).alias(name) for name in ("row_count", "segment_rows"))
+    return received.read().groupBy("view_name", "view_comment").agg(*sums)
 
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +151,13 @@ def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return EventLog(warehouse).quality_report()
 
 
+def _job_on_all_input(warehouse: Warehouse, data_dir: str, **options) -> MedallionJob:
+    streams = (stream_input(warehouse.spark, data_dir, name).drop("load_no") for name in SOURCES)
+    return MedallionJob(warehouse, *streams, landed_files(warehouse, data_dir), **options)
+
+
 def _open_sources(replay: Replay) -> tuple[DataFrame, DataFrame, str]:
-    return replay.stream("orders_raw"), replay.stream("customer_feed"), replay.landing_folder()
+    return *(replay.stream(name).drop("load_no") for name in SOURCES), replay.landing_folder()
 
 
 def _confirm_idle(job: MedallionJob) -> None:

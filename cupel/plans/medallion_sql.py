@@ -1,12 +1,16 @@
 """The results of the whole job, in DuckDB SQL."""
 
 from cupel.plans.inputs_sql import (
+    CUSTOMER_COLUMNS,
     FILE_ORDERS,
     HAS_VALID_PRICE,
     HAS_VALID_STATUS,
     IS_VALID,
+    KEYED_CHANGES,
+    ORDER_COLUMNS,
     RUN_TIMESTAMP,
     SALES,
+    TIE_BREAK,
     UNITED_ORDERS,
     VALID_ORDERS,
     VERSIONS,
@@ -53,3 +57,38 @@ RULE_TOTALS_OF_ONE_UPDATE = " UNION ALL ".join(
         ("customer_changes", "customer_feed", "Valid Market Segment", "c_mktsegment IS NOT NULL"),
     ]
 )
+
+SILVER_WITH_LOAD_NUMBERS = f"""
+SELECT * FROM (
+    SELECT {ORDER_COLUMNS}, load_no FROM {VALID_ORDERS}
+    UNION ALL SELECT {ORDER_COLUMNS}, NULL FROM {FILE_ORDERS} WHERE {IS_VALID})
+LEFT JOIN (
+    SELECT {CUSTOMER_COLUMNS}, load_no AS c_load_no, _src_insert_dt AS __start_at
+    FROM {KEYED_CHANGES}
+    QUALIFY row_number() OVER (PARTITION BY c_custkey
+        ORDER BY _src_insert_dt DESC, {TIE_BREAK.replace(", _src_action", ", load_no")}) = 1
+) ON o_custkey = c_custkey"""
+
+_JOINED = matched(CLEARED_ORDERS)
+_INVALID = f"(SELECT * FROM {FILE_ORDERS} WHERE NOT {IS_VALID})"
+_SEGMENTS = "count(c_mktsegment)"
+ROWS_PER_VIEW = " UNION ALL ".join(
+    f"""
+    SELECT '{view}' AS view_name, {comment}::VARCHAR AS view_comment, count(*) AS row_count,
+        {segments}::BIGINT AS segment_rows FROM {rows}"""
+    for view, comment, segments, rows in [
+        ("valid_order_data", "NULL", "NULL", CLEARED_ORDERS),
+        ("invalid_order_data", "NULL", "NULL", _INVALID),
+        ("customer_bronze_vw", "'customer bronze view'", _SEGMENTS, "customer_feed"),
+        ("joined_vw", "'join customer and orders unioned bronze tables'", _SEGMENTS, _JOINED),
+        *(
+            (
+                f"orders_gold_{status.lower()}",
+                f"'aggregated gold table for {status}'",
+                _SEGMENTS,
+                f"(SELECT DISTINCT c_mktsegment FROM {_JOINED} WHERE o_orderstatus = '{status}')",
+            )
+            for status in "OF"
+        ),
+    ]
+)

@@ -1,6 +1,7 @@
 """Orders joined to customers: as they are now, as they were then, and when they come late."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from cupel.functions.columns import is_true
 from cupel.jobs.customers import CustomerTables
 from cupel.jobs.late_customers import AmendableSilver
 from cupel.jobs.sales import SilverTable
-from cupel.model import CUSTOMER_HISTORY, MONEY_SUM
+from cupel.jobs.star import CUSTOMER_SK, SalesStar
+from cupel.model import CUSTOMER_HISTORY, MONEY_SUM, ORDER_RULES
 from cupel.operators.history import START, join_as_of_day
+from cupel.operators.quality import keep_valid
 from cupel.operators.sales import SEGMENT
+from cupel.operators.validation import labelled_union
 from cupel.plans.inputs import RUN_TIME, SEGMENT_HISTORY, cleared, valid_orders
-from cupel.plans.replay import Replay
+from cupel.plans.replay import THREE_DELIVERIES, Replay
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.tables import read_input, stream_input
 from cupel.streaming.update import confirm_caught_up, run_update
@@ -25,9 +29,10 @@ def orders_silver_stream(
     """Build the customer history, then stream valid orders into silver with their customer."""
     warehouse = Warehouse.scratch(spark, "silver")
     customers = CustomerTables(warehouse, stream_input(spark, data_dir, "customer_feed"))
-    silver = SilverTable(warehouse)
     orders = cleared(stream_input(spark, data_dir, "orders_raw"))
-    flows = customers.history_flow(), silver.flow_from(orders, customers.history)
+    silver = SilverTable(warehouse, orders.schema, customers.history)
+    stored_orders = partial(valid_orders, spark, data_dir)
+    flows = customers.history_flow(), silver.flow_from(orders, stored_orders)
     run_update(warehouse, *flows, run_time=run_time)
     confirm_caught_up(warehouse, *flows)
     return silver.read()
@@ -63,6 +68,25 @@ def orders_asof_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a customer dimension and order facts over three updates, correcting for late changes.
+
+    Returns, after each update, every dimension row with the count and sales of its facts.
+    """
+    replay = Replay(spark, data_dir, "star_schema", THREE_DELIVERIES)
+    orders = keep_valid(replay.stream("orders_raw"), ORDER_RULES)
+    star = SalesStar(replay.warehouse, orders, replay.stream("customer_feed"))
+    figures = {}
+    for update_no in replay:
+        star.update()
+        members = star.customers.read().select(CUSTOMER_SK, "c_custkey", START, SEGMENT)
+        sales = star.facts.read().groupBy(CUSTOMER_SK).agg(
+            F.count("*").alias("order_rows"), F.sum("o_totalprice").alias("sales_sum")
+        )
+        figures[update_no] = members.join(sales, CUSTOMER_SK, "left")
+    return labelled_union(figures, "update_no").fillna(0, ["order_rows", "sales_sum"])
+
+
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer, the valid orders that arrived before the buyer's first change, or without any."""
     first_known = (

@@ -1,6 +1,7 @@
 """Checking the layers against each other, and following suspect keys through them."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from cupel.model import (
 )
 from cupel.operators.changes import DELETE, last_truncate, latest_rows, usable_changes
 from cupel.operators.history import START, candidate_versions
+from cupel.operators.joins import bloom_filter, probably_in
 from cupel.operators.quality import flag_invalid, is_valid, keep_valid
 from cupel.operators.ranking import greatest_per
 from cupel.operators.validation import counts_where, labelled_union, rows_per_layer
@@ -40,7 +42,8 @@ def reconcile_silver_gold(
     warehouse = Warehouse.scratch(spark, "reconciliation")
     customers = CustomerTables(warehouse, stream_input(spark, data_dir, "customer_feed"))
     orders = cleared(stream_input(spark, data_dir, "orders_raw"))
-    mart = SalesMart(warehouse, orders, customers.history, statuses)
+    stored_orders = partial(valid_orders, spark, data_dir)
+    mart = SalesMart(warehouse, orders, customers.history, statuses, stored_orders)
     with Update(warehouse) as update:
         update.run(customers.history_flow())
         mart.advance(update)
@@ -88,8 +91,11 @@ def trace_bad_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order keys that reach silver several times, and the sales beyond their dearest row."""
     from_file = F.col("_from_file")
+    orders = keep_valid(_both_feeds(spark, data_dir), ORDER_RULES)
+    # Keys are counted first, so that only the few repeated orders are compared at full width.
+    repeated = orders.groupBy("o_orderkey").count().where("count > 1")
     variants = counts_where(
-        keep_valid(_both_feeds(spark, data_dir), ORDER_RULES),
+        probably_in(orders, "o_orderkey", bloom_filter(repeated, "o_orderkey")),
         ORDER.names,
         {"table_rows": ~from_file, "file_rows": from_file},
     )

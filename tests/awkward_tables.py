@@ -60,6 +60,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "event_log": _events(rng),
         "orders": _plain_orders(rng),
         "customer": [(key, rng.choice(SEGMENTS)) for key in range(20)],
+        "customer_exports": _with_repeats(rng, _exports(rng)),
     }
 
 
@@ -139,6 +140,18 @@ def _changes(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _exports(rng: random.Random) -> list[tuple]:
+    """Exports that arrive out of order and in instalments, one of them with no key at all."""
+    looks = {key: [_attributes(rng) for _ in range(2)] for key in [None, *range(25)]}
+    rows = [(None, *looks[None][0], NEW_YEAR + timedelta(200), 5)]
+    for day, load in [(0, 3), (1, 0), (40, 5), (41, 5), (90, 0), (150, 7), (300, 4), (-30, 6)]:
+        for key, (usual, other) in looks.items():
+            for _ in range(rng.choice([0, 1, 1, 1, 1, 2])):
+                image, arrival = rng.choice([*[usual] * 4, other]), rng.choice([*[load] * 5, 9])
+                rows.append((key, *image, NEW_YEAR + timedelta(day), arrival))
+    return rows
+
+
 def _csv_line(rng: random.Random) -> str:
     if rng.random() < 0.1:
         return rng.choice(["", "   ", "\t", HEADER, "END OF FILE", ",,,,,,,,", "#1,2,O,3"])

@@ -1,5 +1,6 @@
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from cupel.cli import main
@@ -48,6 +49,8 @@ def test_a_deployment_from_setup_to_repair(command, tmp_path):
     assert "|3|modest|" in command(
         "sql", config, "SELECT o_orderkey, failed_rules FROM cli_job.orders_bronze_dropped"
     )
+    command("sql", config, "SELECT * FROM cli_job.orders_silver", "--output", tmp_path / "silver")
+    assert pq.read_table(tmp_path / "silver")["load_no"].to_pylist() == [0, 0]
 
     silver_batch = next((tmp_path / "job" / "tables" / "orders_silver__1").iterdir())
     shutil.copytree(silver_batch, f"{silver_batch}_stray_copy")

@@ -9,9 +9,12 @@ from cupel.jobs.sales import GoldTable, configured_statuses, parse_statuses
 from cupel.jobs.simple import SimpleJob
 from cupel.model import CUSTOMER, CUSTOMER_CHANGE, ORDER
 from cupel.operators.events import FLOW_PROGRESS, flatten_events, rule_results
+from cupel.sinks.append import AppendTable
 from cupel.sinks.editable import EditableTable, describe_table
 from cupel.sources.tables import stream_folder
 from cupel.streaming.event_log import EventLog
+from cupel.streaming.flows import append_flow
+from cupel.streaming.update import run_update
 from tests.builders import T0, change, frame, local, order, reopened
 from tests.comparison import assert_same_rows, rows_of
 
@@ -132,6 +135,27 @@ def test_a_failed_full_refresh_leaves_the_old_tables_in_use(warehouse, sources):
     assert_same_rows(gold(warehouse), [("MARINE", 1, 20), (None, 1, 10), ("ENERGY", 1, 10)])
 
 
+def test_further_source_columns_reach_silver_and_the_join_view(warehouse):
+    further = {"sales.channel": "map('web', named_struct('a b', 1))", "region": "'north'"}
+    orders = frame(warehouse.spark, [order(1, 6), order(2, 6, "?")], ORDER)
+    orders = orders.selectExpr("*", *(f"{value} AS `{name}`" for name, value in further.items()))
+    changes = frame(warehouse.spark, [change(6, "MARINE", 0)], CUSTOMER_CHANGE)
+    changes = changes.selectExpr("*", "explode(array(2, 3, 1)) AS region")
+    streams = (
+        EditableTable.clone(warehouse, *table).stream() for table in [("o", orders), ("c", changes)]
+    )
+    MedallionJob(warehouse, *streams).update()
+
+    [row] = warehouse.read("orders_silver").collect()
+    assert (row["sales.channel"]["web"]["a b"], row.region, row.c_region) == (1, "north", 3)
+    assert warehouse.read("customer_scd1").first().region == 3
+    joined = warehouse.spark.readStream.table(warehouse.session_name("joined_vw"))
+    copy = AppendTable(warehouse, "copy", joined.schema)
+    run_update(warehouse, append_flow("copy", joined, copy))
+    assert copy.read().collect() == [row[:-1]]
+    assert warehouse.comment_of("joined_vw") == "join customer and orders unioned bronze tables"
+
+
 def test_the_simple_job_follows_the_latest_export(warehouse, sources):
     job = SimpleJob(warehouse, sources.orders.stream())
     for segment in ("MARINE", "ENERGY"):

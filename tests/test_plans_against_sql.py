@@ -3,10 +3,13 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cupel.plans import (
     backfill,
     backfill_sql,
+    corrections,
+    corrections_sql,
     customers,
     customers_sql,
     gold,
@@ -41,6 +44,12 @@ SQL_OF = {
     medallion.medallion_restart_recovery: medallion_sql.LAYER_ROW_COUNTS,
     medallion.simple_medallion_refresh: medallion_sql.UNCHECKED_SALES_BY_EXPORT_SEGMENT,
     medallion.run_quality_report: medallion_sql.RULE_TOTALS_OF_ONE_UPDATE,
+    medallion.medallion_source_columns: medallion_sql.SILVER_WITH_LOAD_NUMBERS,
+    medallion.medallion_named_views: medallion_sql.ROWS_PER_VIEW,
+    corrections.customer_erasure: corrections_sql.LAYERS_AFTER_ERASURE,
+    corrections.medallion_load_rollback: corrections_sql.LAYERS_AROUND_WITHDRAWAL,
+    ingest.landing_schema_evolution: ingest_sql.FILE_ORDERS_WITH_ADDED_COLUMNS,
+    history.history_from_snapshots: history_sql.RUNS_OF_EXPORTS,
     ingest.orders_bronze_ingest: ingest_sql.BRONZE_ORDERS,
     ingest.csv_orders_ingest: ingest_sql.BRONZE_FILE_ORDERS,
     ingest.orders_union_append: ingest_sql.ORDERS_OF_BOTH_FEEDS,
@@ -121,14 +130,33 @@ SQL_OF = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 def check(plan, session, data_dir):
     result = plan(session, data_dir)
     assert_matches_sql(result, SQL_OF[plan], data_dir)
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module")
+def inspected_writes():
+    """Many results are mere reads of a table, so the plans that write tables are checked too."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, large_spark, small_dir, awkward_dir):
+def checks(request, spark, large_spark, small_dir, awkward_dir, inspected_writes):
     """The selected checks, run a few at a time, since each mostly waits for Spark to schedule."""
     inputs = {"sample": (spark, small_dir), "awkward": (large_spark, awkward_dir)}
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
