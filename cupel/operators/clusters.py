@@ -86,6 +86,8 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
 
 def _partitioned(edges: DataFrame, partitions: int, seed: int) -> DataFrame:
     """Bring together the edges that prefer the same end, splitting those of a hub."""
+    if partitions == 1:
+        return edges.coalesce(1)
     prefers_a = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
     anchored = edges.withColumn("_end", F.when(prefers_a, F.col("a")).otherwise(F.col("b")))
     salted = HotKeys(anchored, ["_end"]).salted(anchored, ["_end"])
