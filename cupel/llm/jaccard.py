@@ -23,7 +23,7 @@ from cupel.llm.corpus import ROW_KEY, row_key, spread, stored, with_decisions
 from cupel.llm.repeats import bucket_count, repeated_records
 from cupel.llm.shingles import HASH_BITS, prefix_signatures, shingle_sets
 from cupel.operators.clusters import connected_components
-from cupel.operators.joins import lookup_join
+from cupel.operators.joins import bloom_filter, lookup_join, probably_in
 
 # Members of a signature are compared with one pivot at a time, until the pairs that remain are
 # this few per indexed entry, or this many pivots have been tried. Then all that remain are verified.
@@ -58,7 +58,8 @@ def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     shared = _shared_counts(spread(texts.select("_id", "text")), bucket_count(docs), width)
     has_enough = F.col("shared") * exact.denominator >= F.col("size") * exact.numerator
     hopeful = stored(nodes.join(shared, "_id").where(has_enough).select(*ROW_KEY, "node"), "hopeful")
-    sets = _ranked_sets(lookup_join(texts, hopeful, ROW_KEY, "inner"), width)
+    likely = probably_in(texts, "_content", bloom_filter(hopeful, "_content"))
+    sets = _ranked_sets(lookup_join(likely, hopeful, ROW_KEY, "inner"), width)
 
     grouped = nodes.join(_linked_nodes(sets, exact), "node", "left").select(
         "digest", "first_id", F.coalesce("root", "node").alias("root")
