@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import slices
+from cupel.llm.batches import hash_columns, slices
 from cupel.llm.corpus import ROW_KEY, row_key, spread, stored, with_decisions
-from cupel.llm.repeats import bucket_count, repeated_records
+from cupel.llm.repeats import bucket_count, pack, repeated_records, unpack
 from cupel.llm.shingles import HASH_BITS, prefix_signatures, shingle_sets
 from cupel.operators.clusters import connected_components
 from cupel.operators.joins import bloom_filter, lookup_join, probably_in
@@ -113,12 +113,16 @@ def _shared_counts(texts: DataFrame, buckets: int, width: int) -> DataFrame:
 
     def tally(records: pa.Table) -> pa.Table:
         owners, counts = np.unique(records["_id"].to_numpy(), return_counts=True)
-        return pa.table({"_id": owners, "shared": counts})
+        home = hash_columns([owners.view(np.uint64)]) % np.uint64(buckets)
+        return pa.table(pack(pa.record_batch({"_id": owners, "shared": counts}), home))
 
-    tallies = repeated_records(
-        texts, buckets, extract, "key bigint, _id bigint", tally, "_id bigint, shared bigint"
-    )
-    return tallies.groupBy("_id").agg(F.sum("shared").alias("shared"))
+    def total(tallies: pa.Table) -> pa.Table:
+        sums = unpack(tallies).group_by("_id", use_threads=False).aggregate([("shared", "sum")])
+        return sums.rename_columns({"shared_sum": "shared"})
+
+    packed = "_id array<bigint>, shared array<bigint>, bucket int"
+    tallies = repeated_records(texts, buckets, extract, "key bigint, _id bigint", tally, packed)
+    return tallies.groupBy("bucket").applyInArrow(total, "_id bigint, shared bigint")
 
 
 def _ranked_sets(texts: DataFrame, width: int) -> DataFrame:

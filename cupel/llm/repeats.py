@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -46,14 +47,13 @@ def repeated_records(
     """
     fields = StructType.fromDDL(f"{record_schema}, repeats boolean")
     packed = StructType([StructField(f.name, ArrayType(f.dataType)) for f in fields])
-    names = fields.names
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield _pack(extract(batch), buckets)
+            yield _dealt(extract(batch), buckets)
 
     def sift(bucket: pa.Table) -> pa.Table:
-        records = pa.table({name: bucket[name].combine_chunks().flatten() for name in names})
+        records = unpack(bucket)
         repeats = records["repeats"].to_numpy() | occurs_twice(records["key"].to_numpy())
         return report(records.drop_columns("repeats").filter(repeats))
 
@@ -64,7 +64,22 @@ def repeated_records(
     )
 
 
-def _pack(records: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+def pack(records: pa.RecordBatch, bucket: np.ndarray) -> pa.RecordBatch:
+    """One row per ``bucket``, with each column of its records as an array."""
+    # A stable order keeps a document's records together, and their columns then compress well.
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    bounds, ordered = run_bounds(bucket[order]), records.take(order)
+    columns = {name: lists(ordered[name], bounds) for name in ordered.column_names}
+    return pa.record_batch({**columns, "bucket": bucket[order[bounds[:-1]]].astype(np.int32)})
+
+
+def unpack(rows: pa.Table) -> pa.Table:
+    """The records of packed rows."""
+    names = rows.drop_columns("bucket").column_names
+    return pa.table({name: pc.list_flatten(rows[name]) for name in names})
+
+
+def _dealt(records: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     keys = records["key"].to_numpy()
     repeats = occurs_twice(keys)
     repeated = np.flatnonzero(repeats)
@@ -72,9 +87,4 @@ def _pack(records: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     bucket = keys % buckets
     if len(settled):
         bucket[settled] = (bucket[0] + np.arange(len(settled)) * buckets // len(settled)) % buckets
-    # A stable order keeps a document's records together, and their columns then compress well.
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    bounds = run_bounds(bucket[order])
-    ordered = records.append_column("repeats", pa.array(repeats)).take(order)
-    columns = {name: lists(ordered[name], bounds) for name in ordered.column_names}
-    return pa.record_batch({**columns, "bucket": bucket[order[bounds[:-1]]].astype(np.int32)})
+    return pack(records.append_column("repeats", pa.array(repeats)), bucket)
