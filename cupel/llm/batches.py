@@ -24,6 +24,13 @@ def slices(
         before = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
         for start, stop in pairwise(run_bounds(before // size).tolist()):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would else keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import slices
+from cupel.llm.batches import release_memory, slices
 from cupel.llm.corpus import let, spread, stored
 from cupel.llm.repeats import bucket_count, repeated_records
 from cupel.llm.windows import PLACE, cut_spans, find_pieces, later_spans
@@ -56,8 +56,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     pieces, copies = _split_crowds(_with_bytes(anchored, placed, length), length)
 
-    def match(pieces: pa.Table) -> pa.Table:
-        return later_spans(pieces, length)
+    def match(shard: pa.Table) -> pa.Table:
+        found = later_spans(shard, length)
+        release_memory()
+        return found
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(cut_spans, slices(batches, "text"))

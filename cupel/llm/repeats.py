@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from cupel.llm.batches import lists, occurs_twice, run_bounds, slices
+from cupel.llm.batches import lists, occurs_twice, release_memory, run_bounds, slices
 from cupel.operators.sizing import estimated_bytes, shuffle_partitions
 
 # Stored text per bucket. A bucket is held in memory, and this much has about a million words.
@@ -55,7 +55,9 @@ def repeated_records(
     def sift(bucket: pa.Table) -> pa.Table:
         records = unpack(bucket)
         repeats = records["repeats"].to_numpy() | occurs_twice(records["key"].to_numpy())
-        return report(records.drop_columns("repeats").filter(repeats))
+        found = report(records.drop_columns("repeats").filter(repeats))
+        release_memory()
+        return found
 
     return (
         docs.mapInArrow(scatter, packed.add("bucket", "integer"))
