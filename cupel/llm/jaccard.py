@@ -18,10 +18,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import hash_columns, slices
+from cupel.llm.batches import hash_columns, lists, slices
 from cupel.llm.corpus import ROW_KEY, row_key, spread, stored, with_decisions
 from cupel.llm.repeats import bucket_count, pack, repeated_records, unpack
-from cupel.llm.shingles import HASH_BITS, prefix_signatures, shingle_sets
+from cupel.llm.shingles import (
+    BITMAP_WORDS,
+    HASH_BITS,
+    parity_bitmaps,
+    prefix_signatures,
+    shingle_sets,
+)
 from cupel.operators.clusters import connected_components
 from cupel.operators.joins import bloom_filter, lookup_join, probably_in
 
@@ -151,7 +157,7 @@ def _ranked_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One entry per node and signature. ``centrality`` is the share of its tokens that are shared."""
+    """One entry per node and signature. It states how many tokens are ``shared``, and their bitmap."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "tokens", 2**17):
@@ -161,21 +167,24 @@ def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
             ]
             entries = np.array([entry for own in signed for entry in own], np.int64).reshape(-1, 2)
             owners = np.repeat(np.arange(len(signed)), list(map(len, signed)))
+            bitmaps = lists(parity_bitmaps(batch["tokens"]), np.arange(len(batch) + 1) * BITMAP_WORDS)
             yield (
                 batch.drop_columns("tokens")
+                .append_column("bitmap", bitmaps)
                 .take(owners)
                 .append_column("signature", pa.array(entries[:, 0]))
                 .append_column("reach", pa.array(entries[:, 1]))
             )
 
-    return sets.withColumn("centrality", F.size("tokens") / F.col("size")).mapInArrow(
-        sign, "node bigint, size bigint, centrality double, signature bigint, reach bigint"
+    return sets.withColumn("shared", F.size("tokens")).mapInArrow(
+        sign, "node long, size long, shared int, bitmap array<long>, signature long, reach long"
     )
 
 
 def _linked_nodes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``root`` of the group of every ``node`` that has a link."""
-    member = F.struct("centrality", "node", "size", "reach", "root").alias("member")
+    centrality = (F.col("shared") / F.col("size")).alias("centrality")
+    member = F.struct(centrality, "node", "size", "shared", "bitmap", "reach", "root").alias("member")
     entries = stored(_index(sets, threshold), "index").withColumn("root", F.col("node"))
     affordable = AFFORDABLE_PAIRS_PER_ENTRY * entries.count()
     roots = entries.select("node", "root").limit(0)
@@ -226,7 +235,10 @@ def _pending(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _may_link(threshold: Fraction) -> Column:
-    reach = F.least("member.reach", "pivot.reach")
+    """Whether the two are in different groups, and no bound on their overlap rules out a link."""
+    words = (f"bit_count(member.bitmap[{at}] ^ pivot.bitmap[{at}])" for at in range(BITMAP_WORDS))
+    by_bitmap = F.expr(f"(member.shared + pivot.shared - {' - '.join(words)}) div 2")
+    reach = F.least("member.reach", "pivot.reach", by_bitmap)
     in_reach = _suffices(reach, F.col("member.size") + F.col("pivot.size"), threshold)
     return in_reach & (F.col("member.root") != F.col("pivot.root"))
 

@@ -26,6 +26,8 @@ HASH_BITS = 58
 # The least ranked tokens that are indexed in pairs (in 32 sets or more) and in triples (1,024).
 PAIRS_FROM, TRIPLES_FROM = 5 << HASH_BITS, 10 << HASH_BITS
 
+BITMAP_WORDS = 4
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes, and the offsets between texts.
@@ -54,6 +56,16 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct[:-1]], np.searchsorted(distinct, bounds)
 
 
+def parity_bitmaps(sets: pa.Array) -> np.ndarray:
+    """Per set, ``BITMAP_WORDS`` words in which each token has flipped one bit.
+
+    Two sets differ in at least as many tokens as their bitmaps do in bits.
+    """
+    cells = 64 * BITMAP_WORDS
+    flips = sets.value_parent_indices().to_numpy() * cells + sets.flatten().to_numpy() % cells
+    return np.packbits(np.bincount(flips, minlength=len(sets) * cells) % 2).view(np.int64)
+
+
 def prefix_signatures(
     shared: Sequence[int], size: int, threshold: Fraction
 ) -> Iterator[tuple[int, int]]:
