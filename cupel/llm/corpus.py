@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import lookup_join
-from cupel.operators.sizing import estimated_bytes
+from cupel.operators.joins import bloom_filter, certainly_not_in, lookup_join, probably_in
+from cupel.operators.sizing import estimated_bytes, fits_broadcast
 from cupel.session import materialize, setting
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -43,7 +43,12 @@ def row_key(*deciding: str) -> list[Column]:
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str, *deciding: str) -> DataFrame:
     """Join each document, packed into the struct ``doc``, to the decision with its row key."""
     packed = docs.select(*row_key(*deciding), F.struct("*").alias("doc"))
-    return lookup_join(packed, decisions, ROW_KEY, how)
+    if how != "left_anti" or fits_broadcast(decisions):
+        return lookup_join(packed, decisions, ROW_KEY, how)
+    # Most documents are not listed for removal, and can be seen to stay without a shuffle.
+    listed = bloom_filter(decisions, "_content")
+    doubtful = lookup_join(probably_in(packed, "_content", listed), decisions, ROW_KEY, how)
+    return certainly_not_in(packed, "_content", listed).union(doubtful)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
