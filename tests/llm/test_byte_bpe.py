@@ -14,7 +14,8 @@ from cupel.llm.plans import BYTE_VOCABULARY
 from cupel.llm.word_encoder import WordEncoder, vocabulary_file
 from tests.llm.corpora import documents, in_order, listed, odd_rows, prose
 
-FRAGMENTS = [*" \n\t\r.,'aZ1é漢🙂\x1c\x85\xa0́ 　Σ", "  ", "'s", "the", "<|endoftext|>"]
+CHARACTERS = " \n\t\r.,'aZ1é漢🙂Σ\x1c\x85\xa0\u0301\u2003\u3000"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", "the", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=4)
 
 
@@ -30,6 +31,10 @@ def encoder(vocabulary):
 
 @pytest.fixture(scope="module")
 def by_ranks():
+    return rank_encoder()
+
+
+def rank_encoder():
     pairs = map(bytes.split, Path(vocabulary_file(BYTE_VOCABULARY)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
     options = dict(pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
