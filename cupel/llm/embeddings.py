@@ -163,7 +163,10 @@ def _directions(vectors: DataFrame, width: int) -> DataFrame:
 
 def _sample(nodes: DataFrame, width: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and vectors of at most ``limit`` nodes, chosen by hash."""
-    rows = nodes.orderBy("digest").select("node", "unit").take(limit)
+    # Without this filter, every task would send its own first ``limit`` rows.
+    one_in = max(nodes.count() // (2 * limit), 1)
+    drawn = nodes.where(F.pmod(F.xxhash64("digest"), F.lit(one_in)) == 0)
+    rows = drawn.orderBy("digest").select("node", "unit").take(limit)
     units = np.frombuffer(b"".join(row.unit for row in rows)).reshape(-1, width)
     return np.array([row.node for row in rows], np.int64), units
 
