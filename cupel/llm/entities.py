@@ -125,7 +125,7 @@ def _canonical(kind: str, written: str) -> str | None:
                 return None
         case "ssn":
             return compact
-    return written
+    return written if compact else None
 
 
 def _names(text: str) -> Iterator[Mention]:
