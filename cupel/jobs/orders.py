@@ -34,9 +34,8 @@ class OrderTables:
     ):
         self._warehouse, self._rules = warehouse, rules
         self._table_order = widened(ORDER, source_schema)
-        self._file_order = schema_of(
-            ORDER, **{SOURCE_FILE: StringType()}
-        ) if keeps_lineage else ORDER
+        lineage = {SOURCE_FILE: StringType()} if keeps_lineage else {}
+        self._file_order = schema_of(ORDER, **lineage)
         self._any_order = widened(self._table_order, self._file_order)
 
     @cached_property

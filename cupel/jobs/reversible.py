@@ -99,9 +99,7 @@ class ReversibleJob(MedallionJob):
         def corrected(rows: DataFrame) -> DataFrame:
             staying = withdrawn(rows, "left_anti")
             unmatched = affected(staying, "left_semi").drop(*silver.customer_columns.values())
-            moments = unmatched.select(
-                F.col("o_custkey").alias("c_custkey"), INSERT_DATE
-            ).distinct()
+            moments = unmatched.selectExpr("o_custkey AS c_custkey", INSERT_DATE).distinct()
             seen = moments.join(sent, "c_custkey").where(F.col("_read_at") <= F.col(INSERT_DATE))
             then = greatest_per(seen, ["c_custkey", INSERT_DATE], ranking).drop(DELETE)
             then = materialize(then.withColumnsRenamed(silver.customer_columns), "versions")
