@@ -3,9 +3,9 @@
 import atexit
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
-from functools import cached_property
+from functools import cache, cached_property
 
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
@@ -15,7 +15,7 @@ class Location:
     """A file or folder. Only names and small notes pass through here, never table rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path, self._paths_of = _hadoop_helpers(spark._jvm)
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(given).toString()
@@ -52,7 +52,7 @@ class Location:
     def find_last(self, pattern: str) -> "Location | None":
         """The match that sorts last, if any, without fetching the others from the JVM."""
         matches = self._glob(pattern)
-        return self._locations([matches[-1]])[0] if len(matches) else None
+        return self._at(matches[-1].getPath().toString()) if len(matches) else None
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
@@ -111,7 +111,8 @@ class Location:
 
     def _at(self, path: str) -> "Location":
         other = object.__new__(Location)
-        other._hadoop_path, other._fs, other.path = self._hadoop_path, self._fs, path
+        other._hadoop_path, other._paths_of = self._hadoop_path, self._paths_of
+        other._fs, other.path = self._fs, path
         return other
 
     def _glob(self, pattern: str):
@@ -119,7 +120,20 @@ class Location:
         return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
 
     def _locations(self, statuses) -> list["Location"]:
-        return [self._at(statuses[index].getPath().toString()) for index in range(len(statuses))]
+        return [self._at(path) for path in self._paths_of(statuses)]
+
+
+@cache
+def _hadoop_helpers(jvm) -> tuple[Callable, Callable]:
+    """Hadoop's path constructor, and a function that fetches the paths of many statuses at once."""
+    hadoop = jvm.org.apache.hadoop.fs
+    to_paths = hadoop.FileUtil.stat2Paths
+    wrap = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+
+    def paths_of(statuses) -> list[str]:
+        return wrap(to_paths(statuses)).mkString("\0").split("\0") if len(statuses) else []
+
+    return hadoop.Path, paths_of
 
 
 def escape_glob(path: str) -> str:

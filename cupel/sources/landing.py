@@ -5,6 +5,8 @@ that holds ``part-*`` files, each beginning with the header. The parts count as
 name, in which ``~`` and two hex digits stand for a byte.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cupel.sources.files import Location
 from cupel.sources.tables import file_stream
 
 PART_PATH = r"^(.*/)file_name=((?:[\w.+-]++|~\p{XDigit}{2})++)/(?:[^/]+/)?part-[^/]*$"
+HIDDEN_NAME = re.compile(rf"(?=[_.]).*{re.escape(CSV_SUFFIX)}", re.DOTALL)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +54,10 @@ def escaped_name(name: Column) -> Column:
 
 def hidden_files(folder: Location) -> list[str]:
     """The ``*.csv`` files that no Spark reader sees, as their names begin with ``_`` or ``.``."""
-    found, level = [], ""
-    while folder.find_last(f"{level}*"):
-        found += [file.path for file in folder.find(f"{level}{{_*,.*,}}{CSV_SUFFIX}")]
-        level += "*/"
-    return found
+    found, level = [], "*"
+    while True:
+        entries = folder.find(level)
+        found += [entry.path for entry in entries if HIDDEN_NAME.fullmatch(entry.name)]
+        if all(entry.name.startswith("file_name=") for entry in entries):
+            return found
+        level += "/*"

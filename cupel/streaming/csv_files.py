@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from cupel.functions.columns import is_true
 from cupel.functions.csv import is_blank, is_header, split_fields, typed, unquote
 from cupel.model import schema_of
 from cupel.operators.csv_records import CSV_SUFFIX, parse_records
 from cupel.operators.joins import lookup_join
-from cupel.session import cached
+from cupel.session import cached, materialize
 from cupel.sinks.append import AppendTable
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import Location
@@ -66,8 +67,8 @@ class CsvLoader:
             # The numbers rise within a file split, and every reading of the batch gives the same.
             numbered = batch.rows.withColumn("_line", F.monotonically_increasing_id())
             with cached(numbered) as lines, cached(self._check_headers(lines)) as files:
-                self.refused.append(_refusals(files.where("_header IS NULL")), batch.tag)
-                accepted = files.where("_header IS NOT NULL")
+                self.refused.append(_refusals(files.where("NOT _accepted")), batch.tag)
+                accepted = files.where("_accepted")
                 return store_records(batch.of(self._records(lines, accepted, batch.tag)))
 
         return Flow(self._name, self._lines, store, prepare=self._refuse_hidden_files)
@@ -76,17 +77,14 @@ class CsvLoader:
         return parse_records(_body(lines, files), self._schema, [SOURCE_FILE])
 
     def _check_headers(self, lines: DataFrame) -> DataFrame:
-        """Per file or part: its first line's number, and that line if it is the expected header."""
+        """Per file or part: its first line's number, and whether it is the expected header."""
         opening = F.col("in_first_split")
         looks_right = opening & is_header(F.col("line_text"), self._schema.names)
-        # Only lines that look like the header are grouped by their text.
-        kinds = lines.groupBy("uri", F.when(looks_right, F.col("line_text")).alias("_header")).agg(
-            F.count("*").alias("_lines"), F.min(F.when(opening, F.col("_line"))).alias("_first")
-        )
-        files = kinds.groupBy("uri").agg(
-            F.sum("_lines").alias("_lines"),
-            F.min("_first").alias("_first"),
-            F.min_by("_header", "_first").alias("_header"),
+        first = F.min(F.when(opening, F.col("_line")))
+        files = lines.groupBy("uri").agg(
+            F.count("*").alias("_lines"),
+            first.alias("_first"),
+            is_true(first == F.min(F.when(looks_right, F.col("_line")))).alias("_accepted"),
         )
         named = files.withColumn(SOURCE_FILE, sent_path(F.col("uri")))
         return named.where(F.col(SOURCE_FILE).endswith(CSV_SUFFIX))
@@ -128,8 +126,10 @@ class EvolvingCsvLoader(CsvLoader):
         return super().flow_into(target)
 
     def _records(self, lines: DataFrame, files: DataFrame, tag: str) -> DataFrame:
-        header = F.translate("_header", string.ascii_uppercase, string.ascii_lowercase)
-        named = files.withColumn("_names", F.transform(split_fields(header), unquote))
+        header = F.translate("line_text", string.ascii_uppercase, string.ascii_lowercase)
+        names = F.transform(split_fields(header), unquote).alias("_names")
+        headers = lookup_join(lines, files, ["uri"], "inner", F.expr("_line = _first"))
+        named = materialize(headers.select(*files.columns, names), "headers")
         columns = self._grow(named.select(F.explode("_names")).distinct(), tag)
 
         fields = split_fields(F.col("line_text"))
@@ -165,7 +165,8 @@ def _body(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _refusals(parts: DataFrame) -> DataFrame:
     """One row per file. The first line, which each of its parts repeats, counts once."""
-    return parts.groupBy(F.col(SOURCE_FILE).alias("file_path")).agg(
+    # One task is enough for a row per refused part, and spares each batch a shuffle.
+    return parts.coalesce(1).groupBy(F.col(SOURCE_FILE).alias("file_path")).agg(
         (F.sum("_lines") - F.count("*") + 1).alias("line_count"),
         F.lit("bad_header").alias("reason"),
     )
