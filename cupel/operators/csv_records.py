@@ -59,7 +59,8 @@ def parse_problems(lines: DataFrame, schema: StructType, keep: Sequence[str]) ->
 def audit_files(lines: DataFrame, schema: StructType, rules: Rules) -> DataFrame:
     """Per file: its outcome, its line and record counts, and the first file with the same lines.
 
-    Files are compared by a sum of line digests, which every task adds up for its own part.
+    Files are matched by a sum of line digests, which every task adds up for its own part. Only
+    those that match are then compared line by line.
     """
     parsed = parse_records(lines, schema, keep=["file_name", "line_no", "line_text"])
     counts = _with_digest(parsed, "line_no").groupBy("file_name").agg(
@@ -73,12 +74,14 @@ def audit_files(lines: DataFrame, schema: StructType, rules: Rules) -> DataFrame
     files = _close_gaps(materialize(counts, "files"), lines)
 
     firsts = files.groupBy("_fingerprint").agg(F.min("file_name").alias("_first"))
+    matched = lookup_join(files, firsts, ["_fingerprint"]).where("file_name != _first")
+    copies = _confirmed(materialize(matched.select("file_name", "_first"), "copies"), lines)
     outcome = (
         F.when(~F.col("file_name").endswith(CSV_SUFFIX), "ignored")
         .when(~F.col("_good_header"), "bad_header")
         .otherwise("loaded")
     )
-    return lookup_join(files, firsts, ["_fingerprint"]).select(
+    return files.join(copies, "file_name", "left").select(
         "file_name",
         outcome.alias("outcome"),
         "line_count",
@@ -86,7 +89,7 @@ def audit_files(lines: DataFrame, schema: StructType, rules: Rules) -> DataFrame
             F.when(outcome == "loaded", F.col(count)).otherwise(0).alias(count)
             for count in ("records", "invalid_records")
         ),
-        F.nullif("_first", "file_name").alias("copy_of"),
+        F.col("_first").alias("copy_of"),
     )
 
 
@@ -117,6 +120,20 @@ def _fingerprint() -> Column:
     return F.concat_ws(":", *sums).alias("_fingerprint")
 
 
+def _confirmed(copies: DataFrame, lines: DataFrame) -> DataFrame:
+    """The files among ``copies`` that have the very same lines as their ``_first``."""
+    involved = copies.select(F.explode(F.array("file_name", "_first")).alias("file_name"))
+    theirs = materialize(lookup_join(lines, involved.distinct(), ["file_name"], "left_semi"))
+    placed = with_position(theirs, ["file_name"], "line_no", "_position")
+    line = ["file_name", "_position", "line_text"]
+    own = lookup_join(placed, copies, ["file_name"], "left_semi").select(*line)
+    original = lookup_join(
+        placed.withColumnRenamed("file_name", "_first"), copies, ["_first"], "inner"
+    )
+    unpaired = own.union(original.select(*line)).groupBy(*line).count().where("count = 1")
+    return copies.join(unpaired, "file_name", "left_anti")
+
+
 def _close_gaps(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Fingerprint files with gaps in their line numbers again, by the lines' true positions."""
     gapped = files.where("_has_gaps").drop("_fingerprint")

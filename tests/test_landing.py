@@ -7,10 +7,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from cupel.model import INPUT_SCHEMAS
-from cupel.operators.csv_records import parse_problems, parse_records
+from cupel.operators import csv_records
+from cupel.operators.csv_records import audit_files, parse_problems, parse_records
 from cupel.plans.replay import TWO_DELIVERIES, write_files
 from cupel.session import setting
 from cupel.sinks.append import AppendTable
@@ -52,6 +54,14 @@ def test_problems_tell_missing_from_empty_and_unparsable(spark):
     )
 
 
+def test_equal_fingerprints_alone_make_no_copy(spark, monkeypatch):
+    monkeypatch.setattr(csv_records, "_fingerprint", lambda: F.lit("same").alias("_fingerprint"))
+    files = {"a": "xy", "copy": "xy", "longer": "xyz", "shorter": "x", "swapped": "yx"}
+    lines = [(name, n, line, 0) for name, file in files.items() for n, line in enumerate(file, 1)]
+    audit = audit_files(frame(spark, lines, INPUT_SCHEMAS["landing_lines"]), ITEM, {})
+    assert_same_rows(audit.select("file_name", "copy_of").dropna(), [("copy", "a")])
+
+
 @pytest.fixture
 def load(warehouse, tmp_path):
     """Runs an update on the landing folder ``tmp_path``, and gives the loaded ``n`` values."""
