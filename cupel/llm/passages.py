@@ -11,6 +11,7 @@ that equal windows always land in the same shard (see ``cupel.llm.windows``):
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ from cupel.operators.sizing import min_split_rows
 DOCUMENT = ["doc_id", "variant"]
 
 # A crowded group is cut into pieces of eight windows, and if still crowded into single windows.
-BAND_WIDTHS = (8, 1)
+FIRST_BAND_WIDTH = 8
 
 # Pieces overlap and so outweigh their texts. Shards take turns, each freeing its shuffle files.
 WAVES = 3
@@ -54,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         partial(find_pieces, length=length),
         "key bigint, doc_id bigint, variant int, start int, windows tinyint, lead tinyint",
     )
-    pieces, copies = _split_crowds(_with_bytes(anchored, placed, length), length)
+    pieces = _split_crowds(_with_bytes(_with_salts(anchored), placed, length), length)
 
     def match(shard: pa.Table) -> pa.Table:
         found = later_spans(shard, length)
@@ -69,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         in_turn = shards.where(F.col("shard") % WAVES == wave).groupBy("shard")
         return stored(in_turn.applyInArrow(match, "doc_id long, variant int, span long"), "matches")
 
-    found = reduce(DataFrame.union, [*map(matches, range(WAVES)), *copies])
+    found = reduce(DataFrame.union, map(matches, range(WAVES)))
     spans = found.repartition(*DOCUMENT).groupBy(*DOCUMENT)
     spans = stored(spans.agg(F.collect_list("span").alias("spans")), "spans")
     return lookup_join(texts, spans, DOCUMENT).mapInArrow(
@@ -85,7 +86,7 @@ def _with_bytes(anchored: DataFrame, texts: DataFrame, length: int) -> DataFrame
         anchored.withColumn("stretch", F.shiftright("start", 16))
         .repartition(*DOCUMENT, "stretch")
         .groupBy(*DOCUMENT, "stretch")
-        .agg(F.collect_list(F.struct("key", "start", "windows", "lead")).alias("pieces"))
+        .agg(F.collect_list(F.struct("key", "start", "windows", "lead", "salts")).alias("pieces"))
     )
 
     def cut(data: Column) -> Column:
@@ -98,33 +99,36 @@ def _with_bytes(anchored: DataFrame, texts: DataFrame, length: int) -> DataFrame
     pieces = lookup_join(texts, stored(wanted, "anchors"), DOCUMENT, "inner").select(
         *DOCUMENT, F.inline(let(F.col("text").cast("binary"), cut))
     )
-    return stored(pieces.select("key", *PLACE, F.col("lead").cast("int"), "bytes"), "pieces")
+    return stored(pieces.select("key", *PLACE, F.col("lead").cast("int"), "salts", "bytes"), "pieces")
 
 
-def _split_crowds(pieces: DataFrame, length: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Pieces in groups of a bounded size, and the spans of the copies taken out to get there.
+def _with_salts(pieces: DataFrame) -> DataFrame:
+    """Add how many ``salts`` a piece's group needs to fit in tasks; null unless it is crowded."""
+    pieces = stored(pieces, "keyed")
+    salts = F.ceil(F.count("*") / min_split_rows(pieces)).alias("salts")
+    crowds = stored(pieces.groupBy("key").agg(salts).where("salts > 1"), "crowds")
+    return lookup_join(pieces, crowds, ["key"])
 
-    A passage in a third of all documents makes a crowd. Its identical pieces are reduced to the
-    earliest by an aggregation; those at its ends, which differ, get narrower and longer keys.
+
+def _split_crowds(pieces: DataFrame, length: int) -> DataFrame:
+    """The pieces under keys whose groups are all of a bounded size.
+
+    A passage in a third of all documents makes a crowd. Its identical pieces meet in salted groups,
+    where all but the earliest are found to repeat. Only those earliest go on, cut narrower and
+    under longer keys, until no group is crowded.
     """
-    shards, copies = [], []
-    for width in (*BAND_WIDTHS, None):
-        sizes = pieces.groupBy("key").count()
-        crowds = stored(sizes.where(F.col("count") > min_split_rows(pieces)).select("key"), "crowds")
-        if crowds.isEmpty():
-            shards.append(pieces)
-            break
-        shards.append(lookup_join(pieces, crowds, ["key"], "left_anti"))
-        crowded = stored(lookup_join(pieces, crowds, ["key"], "left_semi"), "crowded")
-        firsts = crowded.groupBy("lead", "bytes").agg(F.min(F.struct(*PLACE)).alias("first"))
-        firsts = stored(firsts, "firsts")
-        is_later = F.struct(*PLACE) > F.col("first")
-        span = F.expr("shiftleft(bigint(start), 32) + start + length(bytes)").alias("span")
-        later = lookup_join(crowded, firsts, ["lead", "bytes"], "left_semi", is_later)
-        copies.append(later.select(*DOCUMENT, span))
-        if width:
-            pieces = _banded(firsts.select("first.*", "lead", "bytes"), width, length)
-    return reduce(DataFrame.unionByName, shards).drop("lead"), copies
+    levels = []
+    for width in chain([FIRST_BAND_WIDTH], repeat(1)):
+        salt = F.pmod(F.xxhash64(*PLACE, F.lit(len(levels))), "salts")
+        key = F.when(salt.isNull(), F.col("key")).otherwise(F.xxhash64("key", "bytes", salt))
+        salted = pieces.withColumn("key", key)
+        levels.append(salted.select("key", *PLACE, "bytes"))
+        crowded = salted.where("salts IS NOT NULL")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, levels)
+        firsts = crowded.groupBy("key", "lead", "bytes").agg(F.min(F.struct(*PLACE)).alias("first"))
+        narrower = _banded(firsts.select("first.*", "lead", "bytes"), width, length)
+        pieces = stored(_with_salts(narrower), "pieces")
 
 
 def _banded(pieces: DataFrame, width: int, length: int) -> DataFrame:

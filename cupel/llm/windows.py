@@ -66,20 +66,20 @@ def later_spans(pieces: pa.Table, length: int) -> pa.Table:
     """
     pieces = pieces.sort_by([(name, "ascending") for name in ("key", *PLACE)])
     keys, *place = (pieces[name].to_numpy() for name in ("key", *PLACE))
-    spellings = pieces["bytes"].combine_chunks().dictionary_encode()
-    codes = spellings.indices.to_numpy()
-    earliest = np.unique(codes, return_index=True)[1]
-    sizes = np.diff(text_bytes(spellings.dictionary)[1])
+    spellings, groups = pieces["bytes"].combine_chunks(), run_bounds(keys)
+    sizes, codes = np.diff(text_bytes(spellings)[1]), spellings.dictionary_encode().indices
+    within_group = np.repeat(groups[:-1], np.diff(groups)) * len(keys) + codes.to_numpy()
+    earliest = np.sort(np.unique(within_group, return_index=True)[1])
 
     copies = np.setdiff1d(run_bounds(keys, *place)[:-1], earliest, assume_unique=True)
-    found = [(copies, np.zeros_like(copies), sizes[codes[copies]])]
-    contested = np.flatnonzero(occurs_twice(keys[earliest]))
-    groups = run_bounds(keys[earliest[contested]])
+    found = [(copies, np.zeros_like(copies), sizes[copies])]
+    contested = earliest[occurs_twice(keys[earliest])]
+    groups = run_bounds(keys[contested])
     chunks = run_bounds(offsets_of(sizes[contested])[groups[:-1]] // BYTES_PER_SUFFIX_ARRAY)
     for first, last in pairwise(groups[chunks].tolist()):
         chunk = contested[first:last]
-        owners, starts, stops = _repeats(spellings.dictionary.take(chunk), length)
-        found.append((earliest[chunk[owners]], starts, stops))
+        owners, starts, stops = _repeats(spellings.take(chunk), length)
+        found.append((chunk[owners], starts, stops))
 
     rows, starts, stops = map(np.concatenate, zip(*found))
     origins = place[-1][rows].astype(np.int64)
