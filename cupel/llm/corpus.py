@@ -17,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 ROW_KEY = ["_id", "_content"]
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # A scan gives no task less than a row group, so a table of a few row groups leaves cores idle.
 SMALL_TABLE_BYTES = 32 * 2**20
 MIN_BYTES_PER_TASK = 256 * 2**10
@@ -53,7 +55,7 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str, *deciding: s
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space, and free the shuffle files that led to them."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
         return materialize(rows, label)
 
 

@@ -117,8 +117,8 @@ def _audited_search(
 ) -> tuple[DataFrame, float | None]:
     truth = _true_link_counts(nodes, width, threshold, index.audit_rows)
     for _ in range(ATTEMPTS):
-        members = _pieces(nodes, width, index)
-        found = stored(_search(_with_neighbours(members, width, index), width, threshold, index), "links")
+        members = _with_neighbours(_pieces(nodes, width, index), width, index)
+        found = stored(_search(members, width, threshold, index), "links")
         compared = truth.join(_link_counts(found), "node", "left").fillna({"links": 0})
         recall = compared.selectExpr(
             "least(avg(links / true_links), sum(links) / sum(true_links))"
@@ -126,7 +126,10 @@ def _audited_search(
         if recall is None or recall >= min_recall:
             return found, recall
         index = replace(
-            index, shard_rows=index.shard_rows * 3 // 2, overlap=2 * index.overlap, beam=2 * index.beam
+            index,
+            shard_rows=index.shard_rows * 3 // 2,
+            overlap=2 * index.overlap,
+            beam=2 * index.beam,
         )
     raise RuntimeError(f"Recall is still {recall:.3f}; give the index more overlap or a wider beam")
 
@@ -191,8 +194,9 @@ def _pieces(nodes: DataFrame, width: int, index: GraphIndex) -> DataFrame:
         assign, "node bigint, copies bigint, unit binary, cells array<bigint>"
     )
     members = stored(assigned, "cells").withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / (2 * index.shard_rows)).alias("pieces"))
-    return lookup_join(members, stored(sizes, "sizes"), ["cell"], "inner").withColumn(
+    pieces = F.ceil(F.count("*") / (2 * index.shard_rows)).alias("pieces")
+    sizes = stored(members.groupBy("cell").agg(pieces), "sizes")
+    return lookup_join(members, sizes, ["cell"], "inner").withColumn(
         "piece", F.pmod(F.xxhash64("unit", "cell"), F.col("pieces"))
     )
 

@@ -49,7 +49,9 @@ IDENTIFIERS = {
 }
 IDENTIFIER = regex.compile("|".join(f"(?P<{kind}>{form})" for kind, form in IDENTIFIERS.items()))
 
-KIND_OF_NAME = {name: kind for kind, pools in GIVEN_NAMES.items() for pool in pools for name in pool}
+KIND_OF_NAME = {
+    name: kind for kind, pools in GIVEN_NAMES.items() for pool in pools for name in pool
+}
 KIND_AFTER_TITLE = {title: kind for kind, titles in TITLES.items() for title in titles}
 
 NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}+"
@@ -112,9 +114,7 @@ def _canonical(kind: str, written: str) -> str | None:
         case "iban":
             return compact if iban_digits(compact[:2], compact[4:]) == compact[2:4] else None
         case "card":
-            # A mistyped number of the usual length still gives away the card.
-            is_card = len(compact) == 16 or luhn_digit(compact[:-1]) == compact[-1]
-            return compact if is_card and 13 <= len(compact) <= 19 and compact[0] in "23456" else None
+            return compact if _is_card(compact) else None
         case "phone":
             is_national = written[0] != "+" or (compact[0] == "1" and len(compact) == 11)
             return None if len(compact) < 8 else compact[-10:] if is_national else f"+{compact}"
@@ -128,6 +128,12 @@ def _canonical(kind: str, written: str) -> str | None:
     return written if compact else None
 
 
+def _is_card(digits: str) -> bool:
+    """A mistyped number of the usual length counts too, since it still gives the card away."""
+    is_plausible = 13 <= len(digits) <= 19 and digits[0] in "23456"
+    return is_plausible and (len(digits) == 16 or luhn_digit(digits[:-1]) == digits[-1])
+
+
 def _names(text: str) -> Iterator[Mention]:
     """The words of full names, and every other use of those words in the same text."""
     kinds = {}

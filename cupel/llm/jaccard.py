@@ -32,7 +32,7 @@ from cupel.operators.clusters import connected_components
 from cupel.operators.joins import bloom_filter, lookup_join, probably_in
 
 # Members of a signature are compared with one pivot at a time, until the pairs that remain are
-# this few per indexed entry, or this many pivots have been tried. Then all that remain are verified.
+# this few per indexed entry, or this many pivots have been tried. Then all of them are verified.
 AFFORDABLE_PAIRS_PER_ENTRY = 16
 MAX_PIVOTS = 4
 
@@ -58,12 +58,14 @@ def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
         profiles.where("n_shingles > 0")
         .groupBy("digest", F.col("n_shingles").alias("size"))
         .agg(F.min("doc_id").alias("first_id"), F.min(F.struct(*ROW_KEY)).alias("row"))
-        .select("digest", "size", "first_id", "row.*", F.monotonically_increasing_id().alias("node")),
+        .select("digest", "size", "first_id", "row.*")
+        .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
     shared = _shared_counts(spread(texts.select("_id", "text")), bucket_count(docs), width)
     has_enough = F.col("shared") * exact.denominator >= F.col("size") * exact.numerator
-    hopeful = stored(nodes.join(shared, "_id").where(has_enough).select(*ROW_KEY, "node"), "hopeful")
+    counted = nodes.join(shared, "_id")
+    hopeful = stored(counted.where(has_enough).select(*ROW_KEY, "node"), "hopeful")
     likely = probably_in(texts, "_content", bloom_filter(hopeful, "_content"))
     sets = _ranked_sets(lookup_join(likely, hopeful, ROW_KEY, "inner"), width)
 
@@ -101,8 +103,11 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
         for batch in slices(batches, "text"):
             tokens, bounds = shingle_sets(batch["text"], width)
             digests = [xxhash.xxh3_128_digest(tokens[a:b]) for a, b in pairwise(bounds.tolist())]
-            sized = batch.drop_columns("text").append_column("n_shingles", pa.array(np.diff(bounds)))
-            yield sized.append_column("digest", pa.array(digests, pa.binary()))
+            yield (
+                batch.drop_columns("text")
+                .append_column("n_shingles", pa.array(np.diff(bounds)))
+                .append_column("digest", pa.array(digests, pa.binary()))
+            )
 
     return texts.mapInArrow(
         profile, "_id bigint, _content bigint, doc_id bigint, n_shingles bigint, digest binary"
@@ -139,7 +144,9 @@ def _ranked_sets(texts: DataFrame, width: int) -> DataFrame:
             tokens, bounds = shingle_sets(batch["text"], width)
             sizes = np.diff(bounds)
             owners = np.repeat(batch["node"].to_numpy(), sizes)
-            yield pa.record_batch({"node": owners, "size": np.repeat(sizes, sizes), "token": tokens})
+            yield pa.record_batch(
+                {"node": owners, "size": np.repeat(sizes, sizes), "token": tokens}
+            )
 
     distinct = texts.select("node", "text").dropDuplicates(["node"])
     mentions = stored(distinct.mapInArrow(explode, "node long, size long, token long"), "shingles")
@@ -157,7 +164,7 @@ def _ranked_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One entry per node and signature. It states how many tokens are ``shared``, and their bitmap."""
+    """One entry per node and signature, with the count and bitmap of its ``shared`` tokens."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "tokens", 2**17):
@@ -167,7 +174,9 @@ def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
             ]
             entries = np.array([entry for own in signed for entry in own], np.int64).reshape(-1, 2)
             owners = np.repeat(np.arange(len(signed)), list(map(len, signed)))
-            bitmaps = lists(parity_bitmaps(batch["tokens"]), np.arange(len(batch) + 1) * BITMAP_WORDS)
+            bitmaps = lists(
+                parity_bitmaps(batch["tokens"]), np.arange(len(batch) + 1) * BITMAP_WORDS
+            )
             yield (
                 batch.drop_columns("tokens")
                 .append_column("bitmap", bitmaps)
@@ -184,12 +193,12 @@ def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _linked_nodes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``root`` of the group of every ``node`` that has a link."""
     centrality = (F.col("shared") / F.col("size")).alias("centrality")
-    member = F.struct(centrality, "node", "size", "shared", "bitmap", "reach", "root").alias("member")
+    member = F.struct(centrality, "node", "size", "shared", "bitmap", "reach", "root")
     entries = stored(_index(sets, threshold), "index").withColumn("root", F.col("node"))
     affordable = AFFORDABLE_PAIRS_PER_ENTRY * entries.count()
     roots = entries.select("node", "root").limit(0)
     for pivots_tried in count():
-        pending = _pending(entries.select("signature", member), threshold)
+        pending = _pending(entries.select("signature", member.alias("member")), threshold)
         outsiders = pending.where("member.root != pivot.root")
         pairs_left = outsiders.agg(F.sum("members")).first()[0]
         if not pairs_left:

@@ -25,7 +25,7 @@ OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
 
 
 class Dice:
-    """Choices that follow from a secret key and a subject, and cannot be retraced without the key."""
+    """Choices that follow from a secret key and a subject, and cannot be retraced without it."""
 
     def __init__(self, key: bytes, subject: str):
         self._numbers = self._stream(key, subject)
@@ -87,7 +87,9 @@ def styled_like(written: str, kind: str, value: str, surrogate: str) -> str:
         filled = "".join(replaced.get(at, symbol) for at, symbol in enumerate(written))
         return filled + surrogate[len(value) :]
     if kind == "email" and len(written) == len(surrogate):
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(written, surrogate))
+        return "".join(
+            new.upper() if old.isupper() else new for old, new in zip(written, surrogate)
+        )
     return surrogate
 
 
@@ -106,7 +108,9 @@ def _given_name(key: bytes, kind: str, name: str, attempt: int, dice: Dice) -> s
 def _address(value: str, extra: int, dice: Dice) -> str:
     """An address with parts of the same lengths; failing that any IPv4, then any IPv6 address."""
     if ":" not in value and extra < 2:
-        choices = (range(256) if extra else OCTETS_BY_LENGTH[len(part)] for part in value.split("."))
+        choices = (
+            range(256) if extra else OCTETS_BY_LENGTH[len(part)] for part in value.split(".")
+        )
         return ".".join(str(dice.pick(octets)) for octets in choices)
     lengths = [4] * 8 if extra else map(len, value.split(":"))
     groups = (f"{dice.pick(range(16 ** (n - 1), 16**n)):x}" if n else "" for n in lengths)

@@ -99,7 +99,9 @@ def _with_bytes(anchored: DataFrame, texts: DataFrame, length: int) -> DataFrame
     pieces = lookup_join(texts, stored(wanted, "anchors"), DOCUMENT, "inner").select(
         *DOCUMENT, F.inline(let(F.col("text").cast("binary"), cut))
     )
-    return stored(pieces.select("key", *PLACE, F.col("lead").cast("int"), "salts", "bytes"), "pieces")
+    return stored(
+        pieces.select("key", *PLACE, F.col("lead").cast("int"), "salts", "bytes"), "pieces"
+    )
 
 
 def _with_salts(pieces: DataFrame) -> DataFrame:
@@ -138,15 +140,17 @@ def _banded(pieces: DataFrame, width: int, length: int) -> DataFrame:
     anchor, but for ``width - 1`` of them, and those bytes are the new key.
     """
     last_lead = f"(lead - length(bytes) + {length})"
+    bands = f"sequence({last_lead} div {width}, lead div {width})"
+    common = f"substr(bytes, int(lead - band * {width}) + 1, {length - width + 1})"
     return (
-        pieces.selectExpr("*", f"explode(sequence({last_lead} div {width}, lead div {width})) AS band")
+        pieces.selectExpr("*", f"explode({bands}) AS band")
         .selectExpr(
             "*",
             f"int(lead - least(lead, (band + 1) * {width} - 1)) AS first_window",
             f"int(lead - greatest({last_lead}, band * {width})) AS last_window",
         )
         .selectExpr(
-            f"xxhash64(band, substr(bytes, int(lead - band * {width}) + 1, {length - width + 1})) AS key",
+            f"xxhash64(band, {common}) AS key",
             *DOCUMENT,
             "start + first_window AS start",
             "lead - first_window AS lead",

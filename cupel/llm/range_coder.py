@@ -120,7 +120,8 @@ class _Model:
     def _refresh(self) -> None:
         for totals, news in (self._counts, self._new_symbols), (self._outcomes, self._new_outcomes):
             if news:
-                totals += np.bincount(np.concatenate(news), minlength=totals.size).reshape(totals.shape)
+                added = np.bincount(np.concatenate(news), minlength=totals.size)
+                totals += added.reshape(totals.shape)
                 news.clear()
         spare = 2**self._frequency_bits - len(self._counts)
         self._frequencies = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)

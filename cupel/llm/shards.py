@@ -45,7 +45,8 @@ def range_fences(sizes: DataFrame, shard_bytes: int, min_shards: int) -> list[in
     They come from a sample by hash. Unlike Spark's own ranges, they are the same in every run.
     """
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    shards = min(max(math.ceil(total / shard_bytes), min_shards), total // MIN_SHARD_BYTES, MAX_SHARDS)
+    wanted = max(math.ceil(total / shard_bytes), min_shards)
+    shards = min(wanted, total // MIN_SHARD_BYTES, MAX_SHARDS)
     if shards < 2:
         return []
     bytes_per_key = max(total // min(SAMPLED_KEYS_PER_SHARD * shards, MAX_SAMPLED_KEYS), 1)
@@ -98,7 +99,7 @@ def write_shards(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a finished write, each with its full ``path``. Others in the folder are strays."""
+    """The files of a finished write, each with its full ``path``. Any others are strays."""
     path = Location(spark, folder).path
     files = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{escape_glob(path)}/{MANIFEST}")
     return files.withColumn("path", F.concat(F.lit(f"{path}/"), "file"))
@@ -134,7 +135,9 @@ def _roll(
             while chunk and (not records or size + len(chunk.data) <= limit):
                 file.write(chunk.data)
                 digest.update(chunk.data)
-                size, records, items = size + len(chunk.data), records + chunk.records, items + chunk.items
+                size += len(chunk.data)
+                records += chunk.records
+                items += chunk.items
                 chunk = next(chunks, None)
         files.move(draft, f"{root}/{name}")
         yield dict(file=name, bytes=size, sha256=digest.hexdigest(), records=records, items=items)

@@ -87,7 +87,8 @@ def prefix_signatures(
     if reach >= least_overlap:
         frequent = shared[len(shared) - reach :]
         # A pair meets under the split of its smaller set, so a set signs under all that can apply.
-        for split in range(_split_level(least_overlap, threshold), _split_level(size, threshold) + 1):
+        coarsest, finest = (_split_level(n, threshold) for n in (least_overlap, size))
+        for split in range(coarsest, finest + 1):
             yield from _combinations(frequent, least_overlap, split)
 
 
@@ -100,7 +101,9 @@ def _split_level(size: int, threshold: Fraction) -> int:
     return ((math.ceil(threshold * size) - 1) // 3).bit_length()
 
 
-def _combinations(tokens: Sequence[int], least_overlap: int, split: int) -> Iterator[tuple[int, int]]:
+def _combinations(
+    tokens: Sequence[int], least_overlap: int, split: int
+) -> Iterator[tuple[int, int]]:
     reach, parts = len(tokens), defaultdict(list)
     for token in tokens:
         others = 0 if not split else 1 if token < TRIPLES_FROM else 2

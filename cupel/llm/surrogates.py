@@ -44,10 +44,11 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     flagged = scanned.where(~is_clean).withColumn("row", F.monotonically_increasing_id())
     flagged = stored(flagged, "flagged")
     mentions = flagged.select("row", F.inline("mentions"))
+    edit = F.struct("start", "stop", *ENTITY, "surrogate")
     edits = (
         lookup_join(mentions, assign_surrogates(mentions, key), ENTITY, "inner")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop", *ENTITY, "surrogate"))).alias("edits"))
+        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
     rewritten = _rewritten(flagged.join(edits, "row").select("doc_id", "text", "edits"))
     clean = scanned.where(is_clean).select("doc_id", "text", F.array().cast(SPANS).alias("spans"))
@@ -84,7 +85,8 @@ def _with_mentions(texts: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = [[]] * len(batch)
-            for row in np.flatnonzero(pc.match_substring_regex(batch["text"], CLUE).fill_null(False)):
+            has_clue = pc.match_substring_regex(batch["text"], CLUE).fill_null(False)
+            for row in np.flatnonzero(has_clue):
                 found[row] = find_mentions(batch["text"][row].as_py())
             yield batch.append_column("mentions", pa.array(found, listed))
 

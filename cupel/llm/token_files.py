@@ -78,7 +78,9 @@ def write_token_files(
             yield _block(index, ids)
 
     order = ["doc_id", "text"]
-    return write_shards(texts, order, fences, folder, ".tokens", file_bytes, encode, lambda _: MAGIC)
+    return write_shards(
+        texts, order, fences, folder, ".tokens", file_bytes, encode, lambda _: MAGIC
+    )
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,4 +138,6 @@ def _documents(path: str, start: int, expected_ids: int) -> Iterator[pa.RecordBa
             )
             position += len(ids)
     if position - start != expected_ids:
-        raise ValueError(f"{path} holds {position - start} ids, but its manifest lists {expected_ids}")
+        raise ValueError(
+            f"{path} holds {position - start} ids, but its manifest lists {expected_ids}"
+        )

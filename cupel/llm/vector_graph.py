@@ -130,7 +130,8 @@ def greedy_search(
         found = np.full(reached.shape, -np.inf, np.float32)
         found[is_new] = np.einsum("nd,nd->n", vectors.take(points, 0), queries.take(askers, 0))
         top = np.argsort(-np.hstack([scores[active], found]), axis=1)[:, :beam]
-        for state, more in (best, np.where(is_new, reached, NONE)), (scores, found), (is_open, is_new):
+        offered = np.where(is_new, reached, NONE)
+        for state, more in (best, offered), (scores, found), (is_open, is_new):
             state[active] = np.take_along_axis(np.hstack([state[active], more]), top, axis=1)
         active = active[is_open[active].any(axis=1)]
         followed = is_open[active].argmax(axis=1)
@@ -167,7 +168,7 @@ def expand_range(
 
 
 def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` points, the smallest that the edges from ``left`` to ``right`` lead to."""
+    """For each of ``size`` points, the smallest that edges from ``left`` to ``right`` reach."""
     root = np.arange(size)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))

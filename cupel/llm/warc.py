@@ -54,7 +54,9 @@ def write_warc(
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
     captures = pages.select(F.col("page_id").cast("long"), "url", payload)
     index = stored(
-        captures.selectExpr("page_id", "url", "length(payload) AS bytes", "sha2(payload, 256) AS digest"),
+        captures.selectExpr(
+            "page_id", "url", "length(payload) AS bytes", "sha2(payload, 256) AS digest"
+        ),
         "digests",
     )
     sizes = index.select(F.col("page_id").alias("key"), (index.bytes + HEADER_BYTES).alias("bytes"))
@@ -92,7 +94,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def _revisits(index: DataFrame) -> DataFrame:
     """The ``page_id`` and ``digest`` of each page that repeats an ``original``."""
     capture = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))
-    originals = index.groupBy("digest").agg(F.min(capture).alias("original"), F.count("*").alias("n"))
+    originals = index.groupBy("digest").agg(
+        F.min(capture).alias("original"), F.count("*").alias("n")
+    )
     repeated = stored(originals.where("n > 1 AND original IS NOT NULL"), "originals")
     is_other = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     matched = lookup_join(index, repeated, ["digest"], "inner", is_other)

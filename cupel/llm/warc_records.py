@@ -107,7 +107,9 @@ def _page(fields: Mapping[str, str], block: bytes) -> dict:
 
 
 def _record(fields: Mapping[str, object], block: bytes) -> bytes:
-    sealed = {**fields, "WARC-Block-Digest": f"sha256:{sha256(block)}", "Content-Length": len(block)}
+    sealed = {
+        **fields, "WARC-Block-Digest": f"sha256:{sha256(block)}", "Content-Length": len(block)
+    }
     return gzip.compress(VERSION + _field_lines(sealed) + block + RECORD_END, 6, mtime=0)
 
 

@@ -105,7 +105,9 @@ def cut_spans(docs: pa.RecordBatch) -> pa.RecordBatch:
             "n_bytes": np.diff(bounds),
             "n_removed": np.diff(removed),
             "spans": lists(pa.StructArray.from_arrays(runs, ["start", "stop"]), per_text),
-            "kept": binaries(np.delete(data, ranges(starts - owners, stops - starts)), bounds - removed),
+            "kept": binaries(
+                np.delete(data, ranges(starts - owners, stops - starts)), bounds - removed
+            ),
         }
     )
 

@@ -64,7 +64,9 @@ def test_odd_rows_encode_with_offsets_and_decode_again(spark, vocabulary, by_ran
     whole = Tokenizer.from_str(vocabulary.definition)
     assert in_order(
         (row.doc_id, row.ids, list(zip(row.starts, row.ends))) for row in encoded.collect()
-    ) == in_order((n, by_ranks(text or ""), whole.encode(text or "").offsets) for n, text, _ in rows)
+    ) == in_order(
+        (n, by_ranks(text or ""), whole.encode(text or "").offsets) for n, text, _ in rows
+    )
     decoded = listed(decode_ids(encoded, vocabulary), "doc_id", "text")
     assert decoded == in_order((doc_id, text or "") for doc_id, text, _ in rows)
 

@@ -33,7 +33,7 @@ def test_search_finds_near_points_despite_a_clump():
     vectors = planted(600, 500).astype(np.float32)
     queries = at_cosine(np.random.default_rng(1), vectors, np.full(len(vectors), 0.96))
     graph = build_graph(vectors, degree=16, beam=16)
-    best = greedy_search(vectors, graph, queries.astype(np.float32), medoids(vectors), beam=16)[:, 0]
+    best = greedy_search(vectors, graph, queries, medoids(vectors), beam=16)[:, 0]
     is_apart = (vectors @ vectors.T > 0.9).sum(axis=1) < 5
     assert ((vectors[best] * queries).sum(axis=1) > 0.95)[is_apart].mean() > 0.9
 
@@ -42,7 +42,7 @@ def test_search_finds_near_points_despite_a_clump():
 def test_links_are_true_and_nearly_complete(spark, index):
     vectors = planted(1200, 700)
     rows = list(enumerate(vectors.tolist()))
-    found = embedding_groups(documents(spark, rows, SCHEMA), index=index).orderBy("vec_id").collect()
+    found = sorted(embedding_groups(documents(spark, rows, SCHEMA), index=index).collect())
     is_link = (vectors @ vectors.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     counts, true_counts = np.array([row.n_links for row in found]), is_link.sum(axis=1)
     assert (counts <= true_counts).all()
@@ -62,7 +62,9 @@ def test_a_failed_audit_widens_the_search(spark):
 
 
 def test_odd_vectors(any_spark):
-    useless = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [math.inf, 0.0, 0.0]]
+    useless = [
+        None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [math.inf, 0.0, 0.0]
+    ]
     cases = [
         (3, [1.0, 0.0, 0.0], 5, 3),
         (3, [1.0, 0.0, 0.0], 5, 3),

@@ -45,13 +45,19 @@ def test_similar_sets_always_share_a_signature_within_reach(threshold):
     for _ in range(1500):
         levels = draw.choice([[1], [6], [12], [1, 6, 7, 12], [6, 12]])
         union = draw.randrange(1, 120)
-        tokens = [draw.choice(levels) << HASH_BITS | draw.getrandbits(HASH_BITS) for _ in range(union)]
+        tokens = [
+            draw.choice(levels) << HASH_BITS | draw.getrandbits(HASH_BITS) for _ in range(union)
+        ]
         if draw.random() < 0.5:
             tokens.sort(reverse=True)
         overlap = -(-union * threshold.numerator // threshold.denominator)
         cut = draw.randint(overlap, union)
         signed = [
-            {key for key, reach in prefix_signatures(sorted(own), len(own), threshold) if reach >= overlap}
+            {
+                key
+                for key, reach in prefix_signatures(sorted(own), len(own), threshold)
+                if reach >= overlap
+            }
             for own in (tokens[:cut], tokens[:overlap] + tokens[cut:])
         ]
         assert signed[0] & signed[1]

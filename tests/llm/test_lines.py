@@ -15,7 +15,8 @@ def test_only_lines_on_enough_sites_go(any_spark):
     ]
     docs = documents(any_spark, [case[:3] for case in cases])
     cleaned = remove_boilerplate(docs, min_sites=3)
-    assert listed(cleaned, "doc.doc_id", "doc.text", "doc.line", "n_lines", "n_removed") == in_order(
+    columns = "doc.doc_id", "doc.text", "doc.line", "n_lines", "n_removed"
+    assert listed(cleaned, *columns) == in_order(
         (doc_id, left, "extra", 0 if text is None else text.count("\n") + 1, removed)
         for doc_id, text, _, left, removed in cases
     )

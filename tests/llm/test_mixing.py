@@ -31,7 +31,9 @@ def test_better_documents_are_likelier_and_reruns_agree(spark):
     weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
 
     def chosen(table, seed):
-        plan = plan_mix(table, weights, 0.1, quality=lambda _: F.col("doc_id") % 2 * 3 + 1, seed=seed)
+        plan = plan_mix(
+            table, weights, 0.1, quality=lambda _: F.col("doc_id") % 2 * 3 + 1, seed=seed
+        )
         return {row.doc_id for row in plan.where("copies > 0").collect()}
 
     first = chosen(docs, seed=0)

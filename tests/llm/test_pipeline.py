@@ -28,7 +28,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert dict(listed(results["near_dedup"].where("doc_id < 9000"), "doc_id", "text")) == clean
     assert set(Counter(known_ids("source_mix")).values()) == {3}
     encode = rank_encoder()
-    expected = in_order((n, encode(text)) for n, text in listed(results["source_mix"], "doc_id", "text"))
+    expected = in_order(
+        (n, encode(text)) for n, text in listed(results["source_mix"], "doc_id", "text")
+    )
     assert listed(results["byte_bpe"], "doc_id", "ids") == expected
 
 

@@ -54,7 +54,9 @@ def test_mixing_and_quality_rules_run_no_python(spark, small_dir, texts, monkeyp
     monkeypatch.setattr(DataFrameWriter, "parquet", inspect_and_write)
     result = plan(spark, small_dir)
     assert result.count() == len(texts)
-    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian", "".join(steps) + physical_plan(result))
+    assert not re.search(
+        "Python|Pandas|Arrow|RDD|Cartesian", "".join(steps) + physical_plan(result)
+    )
 
 
 def test_no_personal_data_stays_and_clean_texts_are_untouched(spark, small_dir, texts):

@@ -37,7 +37,9 @@ def test_a_host_falls_only_on_enough_evidence(any_spark):
     shares = {"spam": (40, 36), "tiny": (3, 2), None: (10, 9)}
     shares |= {f"good{n}": (30, n) for n in range(8)}
     hosts = [(host, n < bad) for host, (size, bad) in shares.items() for n in range(size)]
-    rows = [(n, "short" if is_bad else prose(n, 30), host) for n, (host, is_bad) in enumerate(hosts)]
+    rows = [
+        (n, "short" if is_bad else prose(n, 30), host) for n, (host, is_bad) in enumerate(hosts)
+    ]
     docs = documents(any_spark, rows)
     kept = drop_rejected(docs, judge_documents(docs))
     assert kept.columns == docs.columns

@@ -84,7 +84,10 @@ def test_files_hold_all_documents_in_id_order(spark, tmp_path, tokenizer_file, w
 
 @pytest.mark.parametrize(
     "damage, complaint",
-    [(lambda data: data[:-1] + bytes([data[-1] ^ 1]), "checksum"), (lambda data: data[:8], "lists")],
+    [
+        (lambda data: data[:-1] + bytes([data[-1] ^ 1]), "checksum"),
+        (lambda data: data[:8], "lists"),
+    ],
 )
 def test_damage_is_noticed(spark, tmp_path, tokenizer_file, damage, complaint):
     write_token_files(documents(spark, [(1, prose(1, 50), "a")]), str(tmp_path), tokenizer_file, 2)

@@ -34,7 +34,9 @@ def test_repeats_become_revisits_of_the_smallest_id(any_spark, tmp_path):
     for page_id, _, html, original in cases:
         payload = (html or "").encode()
         stored = ("response", payload) if original is None else ("revisit", None)
-        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), original, *stored))
+        expected.append(
+            (page_id, len(payload), hashlib.sha256(payload).hexdigest(), original, *stored)
+        )
     columns = "page_id", "payload_bytes", "payload_digest", "refers_to", "record_type", "payload"
     assert listed(read_warc(any_spark, str(tmp_path)), *columns) == in_order(expected)
 
@@ -71,7 +73,9 @@ def test_only_a_complete_write_has_a_manifest(spark, tmp_path, failing_attempts)
             yield Chunk(str(number).encode(), 1, 1)
 
     def write():
-        return write_shards(spark.range(10), ["id"], [7], str(tmp_path), ".txt", 2, encode, lambda _: b"")
+        return write_shards(
+            spark.range(10), ["id"], [7], str(tmp_path), ".txt", 2, encode, lambda _: b""
+        )
 
     if failing_attempts == 1:
         names = [name for (name,) in listed(write(), "file")]
@@ -85,7 +89,9 @@ def test_only_a_complete_write_has_a_manifest(spark, tmp_path, failing_attempts)
 def test_a_changed_payload_is_noticed(spark, tmp_path):
     write_warc(documents(spark, [(1, "http://a.example/", "genuine")], SCHEMA), str(tmp_path))
     [(name, data)] = archive_files(tmp_path).items()
-    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(data).replace(b"genuine", b"changed")))
+    (tmp_path / name).write_bytes(
+        gzip.compress(gzip.decompress(data).replace(b"genuine", b"changed"))
+    )
     with pytest.raises(PythonException, match="digest"):
         read_warc(spark, str(tmp_path)).collect()
 
