@@ -86,7 +86,7 @@ def _with_bytes(anchored: DataFrame, texts: DataFrame, length: int) -> DataFrame
         anchored.withColumn("stretch", F.shiftright("start", 16))
         .repartition(*DOCUMENT, "stretch")
         .groupBy(*DOCUMENT, "stretch")
-        .agg(F.collect_list(F.struct("key", "start", "windows", "lead", "salts")).alias("pieces"))
+        .agg(F.collect_set(F.struct("key", "start", "windows", "lead", "salts")).alias("pieces"))
     )
 
     def cut(data: Column) -> Column:
