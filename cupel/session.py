@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -40,6 +41,9 @@ LOCAL_SETTINGS = {
     ),
 }
 
+# The folders that the innermost ``scratch_scope`` is to remove.
+_SCOPED_FOLDERS: ContextVar[list[Location] | None] = ContextVar("scoped_folders", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -83,10 +87,42 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them from there.
 
     This cuts the lineage, survives the loss of executors and gives later joins a measured size.
+    The files stay until the enclosing ``scratch_scope`` ends, or without one, the process.
     """
-    path = shared_folder(rows.sparkSession).temporary_child(label).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, _scratch_folder(rows.sparkSession, label))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``step`` returns, and remove whatever it materialized on the way."""
+    folder = _scratch_folder(spark, label)
+    with scratch_scope():
+        return _written(step(), folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a ``with`` block materializes when the block ends, whether it fails or not."""
+    folders: list[Location] = []
+    token = _SCOPED_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> Location:
+    if (scoped := _SCOPED_FOLDERS.get()) is None:
+        return shared_folder(spark).temporary_child(label)
+    folder = shared_folder(spark).new_child(label)
+    scoped.append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -103,7 +139,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.functions.columns import checked_name
 from cupel.operators.events import CREATE_UPDATE, FLOW_PROGRESS, UPDATE_PROGRESS
 from cupel.operators.sizing import estimated_bytes
-from cupel.session import cached, concurrently
+from cupel.session import cached, concurrently, scratch_scope
 from cupel.sinks.warehouse import Warehouse
 from cupel.streaming.event_log import EventLog
 
@@ -79,7 +79,7 @@ class Flow:
 
     Attributes:
         name: Identifies the flow's stored progress.
-        store: Writes a batch under its tag.
+        store: Writes a batch under its tag. What it materializes is removed when it returns.
         rereads: Whether ``store`` goes over a batch many times. Spark reads all of a batch's
             columns from the source each time, so a large batch is then cached.
         prepare: Called in every update before the flow starts, even if it has no new input.
@@ -182,7 +182,8 @@ class Update:
         for key, value in BATCH_SETTINGS.items():
             rows.sparkSession.conf.set(key, value)
         batch = Batch(rows, f"{flow.name}_{batch_id}", self.run_time)
-        with _read_once(rows) if flow.rereads and _is_large(rows) else nullcontext():
+        reading = _read_once(rows) if flow.rereads and _is_large(rows) else nullcontext()
+        with scratch_scope(), reading:
             report = flow.store(batch) or BatchReport()
         payload = {
             "metrics": {"num_input_rows": report.rows_read, "num_output_rows": report.rows_written},
