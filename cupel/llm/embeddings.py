@@ -9,6 +9,7 @@
 5. Recall is audited against brute force. If it falls short, the search is repeated more widely.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -61,6 +62,34 @@ class GraphIndex:
     audit_rows: int = 2048
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How vectors travel: as the bytes of ``width`` components, in the precision they came in.
+
+    Tasks scale them in double precision as they need them, so that single-precision input is not
+    stored and shuffled at twice its size.
+    """
+
+    width: int
+    dtype: type[np.floating]
+
+    @property
+    def row_bytes(self) -> int:
+        return self.width * np.dtype(self.dtype).itemsize
+
+    def pack(self, matrix: np.ndarray) -> pa.Array:
+        offsets = np.arange(len(matrix) + 1) * self.row_bytes
+        return binaries(matrix.astype(self.dtype).ravel(), offsets)
+
+    def units(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The packed vectors as rows of doubles, each scaled to length 1."""
+        whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+        matrix = text_bytes(whole)[0].view(self.dtype).reshape(-1, self.width).astype(np.float64)
+        # Scaling first keeps the squares from overflowing or vanishing.
+        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.95,
@@ -79,11 +108,14 @@ def embedding_groups(
     """
     vectors = embeddings.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
     width = max(vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 0, 2)
-    rows = stored(_directions(vectors, width).withColumn("digest", F.sha2("unit", 256)), "units")
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    layout = Layout(width, np.float32 if is_single else np.float64)
+    rows = stored(_directions(vectors, layout), "vectors")
     nodes = stored(
-        rows.where(F.col("unit").isNotNull())
-        .groupBy("digest", "unit")
+        rows.where(F.col("digest").isNotNull())
+        .groupBy("digest")
         .agg(
+            F.min("vector").alias("vector"),
             F.min("vec_id").alias("first_id"),
             F.count("*").alias("copies"),
             F.bool_or(F.col("vec_id") % AUDIT_EVERY == 0).alias("is_audited"),
@@ -91,7 +123,7 @@ def embedding_groups(
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
-    found, recall = _audited_search(nodes, width, threshold, min_recall, index)
+    found, recall = _audited_search(nodes, layout, threshold, min_recall, index)
 
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     grouped = (
@@ -113,12 +145,11 @@ def embedding_groups(
 
 
 def _audited_search(
-    nodes: DataFrame, width: int, threshold: float, min_recall: float, index: GraphIndex
+    nodes: DataFrame, layout: Layout, threshold: float, min_recall: float, index: GraphIndex
 ) -> tuple[DataFrame, float | None]:
-    truth = _true_link_counts(nodes, width, threshold, index.audit_rows)
+    truth = _true_link_counts(nodes, layout, threshold, index.audit_rows)
     for _ in range(ATTEMPTS):
-        members = _with_neighbours(_pieces(nodes, width, index), width, index)
-        found = stored(_search(members, width, threshold, index), "links")
+        found = stored(_search(_indexed(nodes, layout, index), layout, threshold, index), "links")
         compared = truth.join(_link_counts(found), "node", "left").fillna({"links": 0})
         recall = compared.selectExpr(
             "least(avg(links / true_links), sum(links) / sum(true_links))"
@@ -138,67 +169,72 @@ def _link_counts(found: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _matrix(units: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    whole = units.combine_chunks() if isinstance(units, pa.ChunkedArray) else units
-    return text_bytes(whole)[0].view(np.float64).reshape(-1, width)
-
+def _directions(vectors: DataFrame, layout: Layout) -> DataFrame:
+    """Each packed ``vector`` and a ``digest`` of its direction; both null if it has none."""
 
-def _directions(vectors: DataFrame, width: int) -> DataFrame:
-    """Each vector scaled to length 1, as the bytes of its doubles; null if it has no direction."""
-
-    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "embedding"):
             lengths = batch["embedding"].value_lengths().fill_null(0).to_numpy()
             values = batch["embedding"].flatten().to_numpy(zero_copy_only=False)
-            matrix = np.zeros((len(batch), width))
-            matrix[np.arange(width) < lengths[:, None]] = values
-            scale = np.abs(matrix).max(axis=1)
-            is_valid = np.isfinite(scale) & (scale > 0)
-            # Scaling first keeps the squares from overflowing or vanishing.
-            units = matrix[is_valid] / scale[is_valid, None]
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
-            packed = binaries(units.ravel(), np.arange(len(units) + 1) * 8 * width)
+            matrix = np.zeros((len(batch), layout.width))
+            matrix[np.arange(layout.width) < lengths[:, None]] = values
+            is_valid = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+            packed = layout.pack(matrix[is_valid])
+            digests = [hashlib.sha256(unit).digest() for unit in layout.units(packed)]
+            valid = pa.record_batch({"vector": packed, "digest": pa.array(digests, pa.binary())})
             places = pa.array(np.cumsum(is_valid) - 1, mask=~is_valid)
-            yield pa.record_batch({"vec_id": batch["vec_id"], "unit": packed.take(places)})
+            yield valid.take(places).append_column("vec_id", batch["vec_id"])
 
-    return vectors.mapInArrow(normalize, "vec_id bigint, unit binary")
+    return vectors.mapInArrow(pack, "vector binary, digest binary, vec_id bigint")
 
 
-def _sample(nodes: DataFrame, width: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of at most ``limit`` nodes, chosen by hash."""
+def _sample(nodes: DataFrame, layout: Layout, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and unit vectors of at most ``limit`` nodes, chosen by hash."""
     # Without this filter, every task would send its own first ``limit`` rows.
     one_in = max(nodes.count() // (2 * limit), 1)
     drawn = nodes.where(F.pmod(F.xxhash64("digest"), F.lit(one_in)) == 0)
-    rows = drawn.orderBy("digest").select("node", "unit").take(limit)
-    units = np.frombuffer(b"".join(row.unit for row in rows)).reshape(-1, width)
+    rows = drawn.orderBy("digest").select("node", "vector").take(limit)
+    units = layout.units(pa.array([row.vector for row in rows], pa.binary()))
     return np.array([row.node for row in rows], np.int64), units
 
 
-def _pieces(nodes: DataFrame, width: int, index: GraphIndex) -> DataFrame:
-    """Each node once per ``cell``, with all its ``cells``, and its ``piece`` of so many ``pieces``.
+def _indexed(nodes: DataFrame, layout: Layout, index: GraphIndex) -> DataFrame:
+    """Each node once per ``cell``, with its ``piece`` of so many ``pieces`` and ``neighbours``."""
+    assigned = _with_cells(nodes, layout, index)
+    cells = assigned.select(F.explode("cells").alias("cell"))
+    pieces = F.ceil(F.count("*") / (2 * index.shard_rows)).alias("pieces")
+    sizes = stored(cells.groupBy("cell").agg(pieces), "sizes")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        members = rows.withColumn("cell", F.explode("cells"))
+        return lookup_join(members, sizes, ["cell"], "inner", skewed_like=cells).withColumn(
+            "piece", F.pmod(F.xxhash64("vector", "cell"), F.col("pieces"))
+        )
+
+    # A node meets its neighbours before it is copied to its cells, so the join moves it only once.
+    return placed(assigned.join(_united_neighbours(placed(assigned), layout, index), "node"))
+
+
+def _with_cells(nodes: DataFrame, layout: Layout, index: GraphIndex) -> DataFrame:
+    """Each node with its nearest ``cells``.
 
     A cell is a pair of centroids, one for each half of the dimensions. Two small codebooks thus
     name millions of cells.
     """
-    sample = _sample(nodes, width, index.sample_rows)[1].astype(np.float32)
+    sample = _sample(nodes, layout, index.sample_rows)[1].astype(np.float32)
     size = math.ceil(math.sqrt(nodes.count() * index.overlap / index.shard_rows))
     books = [kmeans(half, size) for half in np.array_split(sample, 2, axis=1)] if size else []
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "unit"):
-            cells = _nearest_cells(_matrix(batch["unit"], width), books, index.overlap)
+        for batch in slices(batches, "vector"):
+            cells = _nearest_cells(layout.units(batch["vector"]), books, index.overlap)
             bounds = np.arange(len(cells) + 1) * cells.shape[1]
             yield batch.append_column("cells", lists(cells.ravel(), bounds))
 
-    assigned = nodes.select("node", "copies", "unit").mapInArrow(
-        assign, "node bigint, copies bigint, unit binary, cells array<bigint>"
-    )
-    members = stored(assigned, "cells").withColumn("cell", F.explode("cells"))
-    pieces = F.ceil(F.count("*") / (2 * index.shard_rows)).alias("pieces")
-    sizes = stored(members.groupBy("cell").agg(pieces), "sizes")
-    return lookup_join(members, sizes, ["cell"], "inner").withColumn(
-        "piece", F.pmod(F.xxhash64("unit", "cell"), F.col("pieces"))
+    assigned = nodes.select("node", "copies", "vector").mapInArrow(
+        assign, "node bigint, copies bigint, vector binary, cells array<bigint>"
     )
+    return stored(assigned, "cells")
 
 
 def _nearest_cells(units: np.ndarray, books: Sequence[np.ndarray], overlap: int) -> np.ndarray:
@@ -210,32 +246,32 @@ def _nearest_cells(units: np.ndarray, books: Sequence[np.ndarray], overlap: int)
     return np.take_along_axis(cells, np.argsort(-joint, axis=1)[:, :overlap], axis=1)
 
 
-def _with_neighbours(members: DataFrame, width: int, index: GraphIndex) -> DataFrame:
-    """Add the union of each node's ``neighbours`` in the graphs of all its pieces."""
+def _united_neighbours(members: DataFrame, layout: Layout, index: GraphIndex) -> DataFrame:
+    """Per ``node``, the union of its ``neighbours`` in the graphs of all its pieces."""
 
     def build(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("unit")
-        units = _matrix(piece["unit"], width).astype(np.float32)
+        piece = piece.sort_by("vector")
+        units = layout.units(piece["vector"]).astype(np.float32)
         graph, ids = build_graph(units, index.degree, index.beam), piece["node"].to_numpy()
         bounds = offsets_of((graph != NONE).sum(axis=1))
         return pa.table({"node": ids, "neighbours": lists(ids[graph[graph != NONE]], bounds)})
 
     united = (
-        members.select("cell", "piece", "node", "unit")
+        members.select("cell", "piece", "node", "vector")
         .repartition(shuffle_partitions(members), "cell", "piece")
         .groupBy("cell", "piece")
         .applyInArrow(build, "node bigint, neighbours array<bigint>")
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
     )
-    return members.join(stored(united, "graph"), "node")
+    return stored(united, "graph")
 
 
-def _search(members: DataFrame, width: int, threshold: float, index: GraphIndex) -> DataFrame:
+def _search(members: DataFrame, layout: Layout, threshold: float, index: GraphIndex) -> DataFrame:
     """Let each piece of a cell search itself and each later one, a task per pair of pieces."""
 
     def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile.sort_by("unit"), width, threshold, index.beam)
+        return _search_tile(tile.sort_by("vector"), layout, threshold, index.beam)
 
     return (
         members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
@@ -246,11 +282,11 @@ def _search(members: DataFrame, width: int, threshold: float, index: GraphIndex)
     )
 
 
-def _search_tile(tile: pa.Table, width: int, threshold: float, beam: int) -> pa.Table:
+def _search_tile(tile: pa.Table, layout: Layout, threshold: float, beam: int) -> pa.Table:
     """Per node with a link here: the rows it is linked to, and a node that stands for its group."""
     ids, copies, piece = (tile[name].to_numpy() for name in ("node", "copies", "piece"))
     askers, asked = (np.flatnonzero(piece == tile[side][0].as_py()) for side in ("asking", "asked"))
-    exact = _matrix(tile["unit"], width)
+    exact = layout.units(tile["vector"])
     rough = exact.astype(np.float32)
 
     edges = _edges_into(tile["neighbours"].combine_chunks(), ids[asked])
@@ -287,17 +323,17 @@ def _met_earlier(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndar
     return (membership @ membership.T > 0)[left, right]
 
 
-def _true_link_counts(nodes: DataFrame, width: int, threshold: float, limit: int) -> DataFrame:
+def _true_link_counts(nodes: DataFrame, layout: Layout, threshold: float, limit: int) -> DataFrame:
     """The ``true_links`` to other nodes of each audited ``node`` that has any, by brute force."""
-    ids, queries = _sample(nodes.where("is_audited"), width, limit)
+    ids, queries = _sample(nodes.where("is_audited"), layout, limit)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(ids), np.int64)
-        for batch in slices(batches, "unit", 1024 * 8 * width):
-            is_link = queries @ _matrix(batch["unit"], width).T >= threshold
+        for batch in slices(batches, "vector", 1024 * layout.row_bytes):
+            is_link = queries @ layout.units(batch["vector"]).T >= threshold
             is_link &= ids[:, None] != batch["node"].to_numpy()
             totals += is_link @ batch["copies"].to_numpy()
         yield pa.record_batch({"node": ids, "links": totals}).filter(totals > 0)
 
-    counts = nodes.select("node", "copies", "unit").mapInArrow(compare, "node bigint, links bigint")
+    counts = nodes.select("node", "copies", "vector").mapInArrow(compare, "node long, links long")
     return stored(_link_counts(counts).withColumnRenamed("links", "true_links"), "audit")

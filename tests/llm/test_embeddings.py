@@ -82,5 +82,18 @@ def test_odd_vectors(any_spark):
     )
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    draw = np.random.default_rng(2)
+    base = unit(draw.normal(size=(60, 48)))
+    # Rounding leaves each of these partners within 1e-8 of the threshold, on either side.
+    partners = at_cosine(draw, base, np.full(len(base), 0.95))
+    vectors = np.vstack([base, partners, 4 * base[:5]]).astype(np.float32).astype(np.float64)
+    rows = [*enumerate(vectors.tolist()), (900, None), (901, [0.0]), (902, [1.0, None])]
+    groups = embedding_groups(documents(spark, rows, "vec_id long, embedding array<float>"))
+    expected = (unit(vectors) @ unit(vectors).T >= 0.95).sum(axis=1) - 1
+    assert 10 < np.count_nonzero(expected[60:120]) < 50
+    assert [row.n_links for row in sorted(groups.collect())] == [*expected, 0, 0, 0]
+
+
 def test_empty_table(spark):
     assert embedding_groups(documents(spark, [], SCHEMA)).count() == 0
