@@ -6,12 +6,12 @@ unique ids nor particular column names are needed for that.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import bloom_filter, certainly_not_in, lookup_join, probably_in
 from cupel.operators.sizing import estimated_bytes, fits_broadcast
-from cupel.session import materialize, setting
+from cupel.session import materialize_step, setting
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,8 +55,13 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str, *deciding: s
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space, and free the shuffle files that led to them."""
-    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
-        return materialize(rows, label)
+    return stored_step(rows.sparkSession, lambda: rows, label)
+
+
+def stored_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``step`` returns, and free the shuffle files and the tables that led to it."""
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        return materialize_step(spark, step, label)
 
 
 def spread(rows: DataFrame) -> DataFrame:
