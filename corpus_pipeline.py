@@ -3,11 +3,13 @@
 Each stage takes what the one before it kept. All but the last return the columns of their input.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.byte_bpe import encode_texts, vocabulary_from_ranks
-from cupel.llm.corpus import WORD, stored
+from cupel.llm.corpus import WORD, stored_step
 from cupel.llm.jaccard import keep_one_per_group, similarity_groups
 from cupel.llm.lines import remove_boilerplate
 from cupel.llm.mixing import apply_mix, cycling_weights, plan_mix
@@ -54,8 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet for the next to read."""
+    """Apply all stages to ``documents``, storing each result as Parquet for the next to read.
+
+    A stage's intermediate tables are removed before the next stage starts.
+    """
     docs = read_input(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
