@@ -1,7 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from cupel.session import materialize
+from cupel.session import materialize, shared_folder
 from tests.llm.corpora import documents, edited, in_order, listed, odd_rows, prose
 from tests.llm.test_byte_bpe import rank_encoder
 
@@ -34,7 +34,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert listed(results["byte_bpe"], "doc_id", "ids") == expected
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
+def test_an_empty_corpus_gives_no_tokens_and_only_stage_results_stay(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(shared_folder(spark).names())
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids"], 0)
+    left = [name.rpartition("_")[0] for name in set(shared_folder(spark).names()) - before]
+    assert sorted(left) == sorted(dict(corpus_pipeline.STAGES))
