@@ -25,9 +25,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and documents that held nothing else."""
+    """Remove the lines that many sources share, and documents that held nothing else.
+
+    Copies of a document do not make its lines boilerplate; the next stage keeps one of them.
+    """
     has_content = (F.col("n_removed") == 0) | F.col("doc.text").rlike(WORD)
-    return remove_boilerplate(docs).where(has_content).select("doc.*")
+    return remove_boilerplate(docs, count_copies=False).where(has_content).select("doc.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.llm.copies import original_mentions
 from cupel.llm.corpus import ROW_KEY, let, row_key, stored, with_decisions
 from cupel.operators.joins import lookup_join
 
@@ -19,12 +20,18 @@ SAFE_DEVIATIONS = 8
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 12
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = 10,
+    sketch_bits: int = 12,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Per row: ``doc``, the row with its text cleaned, and its ``n_lines`` and ``n_removed``.
 
     Every occurrence of a line that at least ``min_sites`` sites have is removed. Lines end at line
-    feeds and are compared without the blanks around them. Blank lines always stay.
+    feeds and are compared without the blanks around them. Blank lines always stay. Without
+    ``count_copies``, exact and edited copies of a document add no site to a line's spread, so a
+    widely copied text keeps its own lines. Copies are still cleaned of other boilerplate.
 
     A null text stays null and has no lines; an empty one has a single line; a text of any length
     is read whole. A null site adds to no line's spread, but its documents are cleaned too.
@@ -41,6 +48,10 @@ def remove_boilerplate(
         "lines",
     )
     boilerplate = widespread_lines(mentions, min_sites, sketch_bits)
+    if not count_copies:
+        shared = lookup_join(mentions, boilerplate, ["line"], "left_semi")
+        originals = original_mentions(docs, shared, site)
+        boilerplate = widespread_lines(originals, min_sites, sketch_bits)
     removals = (
         lookup_join(mentions.drop("site"), boilerplate, ["line"], "left_semi")
         .groupBy(*ROW_KEY)

@@ -1,5 +1,5 @@
 from cupel.llm.lines import remove_boilerplate, widespread_lines
-from tests.llm.corpora import documents, in_order, listed, odd_rows
+from tests.llm.corpora import documents, edited, in_order, listed, odd_rows, prose
 
 
 def test_only_lines_on_enough_sites_go(any_spark):
@@ -23,6 +23,18 @@ def test_only_lines_on_enough_sites_go(any_spark):
     assert cleaned.select("doc.*").columns == docs.columns
 
 
+def test_edited_copies_add_no_site_but_short_pages_with_a_long_footer_do(any_spark):
+    title, body, footer = prose("title", 8), prose("body", 200), prose("footer", 60)
+    copies = [(n, f"{title}\n{edited(body, n, 20 if n else 0)}", f"site{n}") for n in range(5)]
+    copies += [(None, prose("no ids", 40), f"site{n}") for n in range(5)]
+    pages = [(7, prose(n, 20), f"site{n}") for n in range(3)]
+    rows = [(n, f"{text}\n{footer}", site) for n, text, site in copies[:5] + pages]
+    docs = documents(any_spark, rows + copies[5:] + odd_rows())
+    cleaned = remove_boilerplate(docs, min_sites=3, count_copies=False)
+    expected = in_order(copies + pages + odd_rows())
+    assert listed(cleaned, "doc.doc_id", "doc.text", "doc.source") == expected
+
+
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     mentions = spark.sql(
         "SELECT line, string(line * 10000 + site) AS site "

@@ -34,6 +34,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert listed(results["byte_bpe"], "doc_id", "ids") == expected
 
 
+def test_a_text_copied_to_many_sources_stays_once_and_whole(spark):
+    footer, sites = prose("footer", 20), [f"site{n:02d}" for n in range(12)]
+    copied, revised = ("\n".join(prose(f"{name}{n}", 60) for n in range(4)) for name in "ab")
+    own = {200 + n: prose(n, 150) for n in range(12)}
+    rows = [(n, copied, site) for n, site in enumerate(sites)]
+    # No two of these are equal, yet all have the lines of the first.
+    rows += [(100, f"{revised}\n{footer}", sites[0])]
+    rows += [(101 + n, f"{revised}\nvia {site}\n{footer}", site) for n, site in enumerate(sites)]
+    rows += [(n, f"{text}\n{footer}", site) for (n, text), site in zip(own.items(), sites)]
+    # A page of nothing but boilerplate goes, however often it is copied.
+    rows += [(300 + n, footer, site) for n, site in enumerate(sites)]
+
+    cleaned = materialize(corpus_pipeline.line_dedup(spark, documents(spark, rows), ""))
+    kept = corpus_pipeline.near_dedup(spark, cleaned, "")
+    assert listed(kept, "doc_id", "text") == in_order({0: copied, 100: revised, **own}.items())
+
+
 def test_an_empty_corpus_gives_no_tokens_and_only_stage_results_stay(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     before = set(shared_folder(spark).names())
