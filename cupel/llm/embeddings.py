@@ -13,15 +13,17 @@ import hashlib
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.batches import binaries, lists, offsets_of, slices, text_bytes
 from cupel.llm.corpus import stored
 from cupel.llm.vector_graph import (
+    GATHER_LIMIT,
     NONE,
     build_graph,
     closeness,
@@ -39,6 +41,9 @@ from cupel.operators.sizing import shuffle_partitions
 ATTEMPTS = 3
 AUDIT_EVERY = 50
 
+# A task of the audit compares two blocks of vectors, each of about this size at most.
+AUDIT_BLOCK_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class GraphIndex:
@@ -50,8 +55,6 @@ class GraphIndex:
         degree: The neighbours that a node keeps per cell.
         beam: The width of the greedy search.
         sample_rows: The most vectors that the cells' centroids are fitted to.
-        audit_rows: The most vectors, among those with an id divisible by 50, that the audit
-            compares with all others.
     """
 
     shard_rows: int = 1024
@@ -59,7 +62,6 @@ class GraphIndex:
     degree: int = 16
     beam: int = 16
     sample_rows: int = 16_384
-    audit_rows: int = 2048
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,8 @@ def embedding_groups(
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Shorter vectors count as padded with zeros. Repeated rows link with each other, and a
     null id links but names no group and is not kept. Other columns are ignored, and an empty
-    table gives no rows. ``recall`` is null if no audited vector has a link to find.
+    table gives no rows. The audit compares every vector whose id is divisible by 50 with all
+    others; ``recall`` is null if none of them has a link to find.
     """
     vectors = embeddings.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
     width = max(vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 0, 2)
@@ -147,7 +150,7 @@ def embedding_groups(
 def _audited_search(
     nodes: DataFrame, layout: Layout, threshold: float, min_recall: float, index: GraphIndex
 ) -> tuple[DataFrame, float | None]:
-    truth = _true_link_counts(nodes, layout, threshold, index.audit_rows)
+    truth = _true_link_counts(nodes, layout, threshold)
     for _ in range(ATTEMPTS):
         found = stored(_search(_indexed(nodes, layout, index), layout, threshold, index), "links")
         compared = truth.join(_link_counts(found), "node", "left").fillna({"links": 0})
@@ -188,14 +191,13 @@ def _directions(vectors: DataFrame, layout: Layout) -> DataFrame:
     return vectors.mapInArrow(pack, "vector binary, digest binary, vec_id bigint")
 
 
-def _sample(nodes: DataFrame, layout: Layout, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and unit vectors of at most ``limit`` nodes, chosen by hash."""
+def _sample(nodes: DataFrame, layout: Layout, limit: int) -> np.ndarray:
+    """The unit vectors of at most ``limit`` nodes, chosen by hash."""
     # Without this filter, every task would send its own first ``limit`` rows.
     one_in = max(nodes.count() // (2 * limit), 1)
     drawn = nodes.where(F.pmod(F.xxhash64("digest"), F.lit(one_in)) == 0)
-    rows = drawn.orderBy("digest").select("node", "vector").take(limit)
-    units = layout.units(pa.array([row.vector for row in rows], pa.binary()))
-    return np.array([row.node for row in rows], np.int64), units
+    rows = drawn.orderBy("digest").select("vector").take(limit)
+    return layout.units(pa.array([row.vector for row in rows], pa.binary()))
 
 
 def _indexed(nodes: DataFrame, layout: Layout, index: GraphIndex) -> DataFrame:
@@ -221,7 +223,7 @@ def _with_cells(nodes: DataFrame, layout: Layout, index: GraphIndex) -> DataFram
     A cell is a pair of centroids, one for each half of the dimensions. Two small codebooks thus
     name millions of cells.
     """
-    sample = _sample(nodes, layout, index.sample_rows)[1].astype(np.float32)
+    sample = _sample(nodes, layout, index.sample_rows).astype(np.float32)
     size = math.ceil(math.sqrt(nodes.count() * index.overlap / index.shard_rows))
     books = [kmeans(half, size) for half in np.array_split(sample, 2, axis=1)] if size else []
 
@@ -323,17 +325,44 @@ def _met_earlier(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndar
     return (membership @ membership.T > 0)[left, right]
 
 
-def _true_link_counts(nodes: DataFrame, layout: Layout, threshold: float, limit: int) -> DataFrame:
-    """The ``true_links`` to other nodes of each audited ``node`` that has any, by brute force."""
-    ids, queries = _sample(nodes.where("is_audited"), layout, limit)
+def _true_link_counts(nodes: DataFrame, layout: Layout, threshold: float) -> DataFrame:
+    """The ``true_links`` to other nodes of each audited ``node`` that has any, by brute force.
+
+    Every block of audited nodes meets every block of all nodes. The former take turns, so that
+    only one shuffled copy of the nodes is on disk at a time.
+    """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(tile: pa.Table) -> pa.Table:
+        is_query = tile["is_query"].to_numpy()
+        queries, others = tile.filter(is_query), tile.filter(~is_query)
+        ids, units = queries["node"].to_numpy(), layout.units(queries["vector"])
         totals = np.zeros(len(ids), np.int64)
-        for batch in slices(batches, "vector", 1024 * layout.row_bytes):
-            is_link = queries @ layout.units(batch["vector"]).T >= threshold
+        for batch in others.to_batches(1 + GATHER_LIMIT // max(len(ids), 1)):
+            is_link = units @ layout.units(batch["vector"]).T >= threshold
             is_link &= ids[:, None] != batch["node"].to_numpy()
             totals += is_link @ batch["copies"].to_numpy()
-        yield pa.record_batch({"node": ids, "links": totals}).filter(totals > 0)
-
-    counts = nodes.select("node", "copies", "vector").mapInArrow(compare, "node long, links long")
-    return stored(_link_counts(counts).withColumnRenamed("links", "true_links"), "audit")
+        return pa.table({"node": ids, "links": totals}).filter(totals > 0)
+
+    def block_count(rows: DataFrame) -> int:
+        return 1 + rows.count() * layout.row_bytes // AUDIT_BLOCK_BYTES
+
+    def block_among(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("digest"), F.lit(blocks))
+
+    audited = nodes.where("is_audited")
+    turns, blocks = block_count(audited), block_count(nodes)
+    targets = nodes.withColumns({"block": block_among(blocks), "is_query": F.lit(False)})
+    counts = []
+    for turn in range(turns):
+        tiles = (
+            audited.where(block_among(turns) == turn)
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+            .withColumn("is_query", F.lit(True))
+            .unionByName(targets)
+            .select("block", "is_query", "node", "copies", "vector")
+            .repartition(shuffle_partitions(nodes), "block")
+            .groupBy("block")
+        )
+        found = tiles.applyInArrow(compare, "node bigint, links bigint")
+        counts.append(stored(_link_counts(found), "audit"))
+    return reduce(DataFrame.union, counts).withColumnRenamed("links", "true_links")

@@ -61,6 +61,25 @@ def test_a_failed_audit_widens_the_search(spark):
     assert embedding_groups(vectors, index=narrow).first().recall >= 0.9
 
 
+def test_the_audit_covers_every_fiftieth_id_however_many_there_are(spark, monkeypatch):
+    vectors = np.unique(planted(2000, 5), axis=0)
+    is_audited = np.arange(len(vectors)) % 10 > 0
+    rows = [(50 * n + (n % 10 == 0), vector) for n, vector in enumerate(vectors.tolist())]
+    table, narrow = documents(spark, rows, SCHEMA), GraphIndex(shard_rows=200, overlap=1)
+    true_counts = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    asked = is_audited & (true_counts > 0)
+
+    def assert_recall_is_exact():
+        found = sorted(embedding_groups(table, min_recall=0, index=narrow).collect())
+        counts, truth = np.array([row.n_links for row in found])[asked], true_counts[asked]
+        recall = min((counts / truth).mean(), counts.sum() / truth.sum())
+        assert recall < 1 and found[0].recall == pytest.approx(recall)
+
+    assert_recall_is_exact()
+    monkeypatch.setattr("cupel.llm.embeddings.AUDIT_BLOCK_BYTES", vectors[:1000].nbytes)
+    assert_recall_is_exact()
+
+
 def test_odd_vectors(any_spark):
     useless = [
         None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [math.inf, 0.0, 0.0]
