@@ -5,8 +5,9 @@
 3. Each piece builds a graph (see ``cupel.llm.vector_graph``), and a node's lists of neighbours
    from all its pieces are united.
 4. Every node searches every piece of its cells, from the medoids and from its united neighbours.
-   Tasks verify what they find and return counts and spanning links, never all pairs.
-5. Recall is audited against brute force. If it falls short, the search is repeated more widely.
+5. The nodes that have a partner are compared exactly, each pair in the first cell that it shares.
+   Tasks return counts and spanning links, never all pairs.
+6. Recall is audited against brute force. If it falls short, the search is repeated more widely.
 """
 
 import hashlib
@@ -17,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cupel.llm.batches import binaries, lists, offsets_of, slices, text_bytes
@@ -270,24 +271,41 @@ def _united_neighbours(members: DataFrame, layout: Layout, index: GraphIndex) ->
 
 
 def _search(members: DataFrame, layout: Layout, threshold: float, index: GraphIndex) -> DataFrame:
-    """Let each piece of a cell search itself and each later one, a task per pair of pieces."""
+    """Search the graphs for the nodes that have a partner, then count the links among those.
+
+    The tile that counts a pair need not be one whose search found it, so counting is exact.
+    """
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile.sort_by("vector"), layout, threshold, index.beam)
 
+    def count(tile: pa.Table) -> pa.Table:
+        return _count_tile(tile.sort_by("vector"), layout, threshold)
+
+    partnered = stored(_tiles(members).applyInArrow(search, "node bigint").distinct(), "partnered")
+    linked = members.drop("neighbours").join(partnered, "node", "left_semi")
+    return _tiles(linked).applyInArrow(count, "node bigint, links bigint, root bigint")
+
+
+def _tiles(members: DataFrame) -> GroupedData:
+    """Let each piece of a cell meet itself and each later one, a task per pair of pieces."""
     return (
         members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         .withColumns({"asking": F.least("piece", "other"), "asked": F.greatest("piece", "other")})
         .repartition(shuffle_partitions(members), "cell", "asking", "asked")
         .groupBy("cell", "asking", "asked")
-        .applyInArrow(search, "node bigint, links bigint, root bigint")
     )
 
 
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The places of the nodes of the asking piece, and those of the asked one."""
+    piece = tile["piece"].to_numpy()
+    return [np.flatnonzero(piece == tile[side][0].as_py()) for side in ("asking", "asked")]
+
+
 def _search_tile(tile: pa.Table, layout: Layout, threshold: float, beam: int) -> pa.Table:
-    """Per node with a link here: the rows it is linked to, and a node that stands for its group."""
-    ids, copies, piece = (tile[name].to_numpy() for name in ("node", "copies", "piece"))
-    askers, asked = (np.flatnonzero(piece == tile[side][0].as_py()) for side in ("asking", "asked"))
+    """The nodes at either end of a link that the graph leads to."""
+    ids, (askers, asked) = tile["node"].to_numpy(), _sides(tile)
     exact = layout.units(tile["vector"])
     rough = exact.astype(np.float32)
 
@@ -295,17 +313,25 @@ def _search_tile(tile: pa.Table, layout: Layout, threshold: float, beam: int) ->
     near = greedy_search(rough[asked], edges[asked], rough[askers], medoids(rough[asked]), beam)
     seeds = np.hstack([near, edges[askers]])
     left, right = expand_range(exact[asked], edges[asked], exact[askers], seeds, threshold)
+    ends = np.stack([askers[left], asked[right]])
+    has_link = np.bincount(ends[:, ends[0] != ends[1]].ravel(), minlength=len(ids)) > 0
+    return pa.table({"node": ids[has_link]})
+
+
+def _count_tile(tile: pa.Table, layout: Layout, threshold: float) -> pa.Table:
+    """Per node with a link here: the rows it is linked to, and a node that stands for its group."""
+    ids, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    units, (askers, asked) = layout.units(tile["vector"]), _sides(tile)
     linked = np.zeros((len(ids), len(ids)), bool)
-    linked[askers[left], asked[right]] = True
+    linked[np.ix_(askers, asked)] = units[askers] @ units[asked].T >= threshold
     left, right = np.nonzero(np.triu(linked | linked.T, 1))
-    roots = smallest_reachable(left, right, len(ids))
-    has_link = np.bincount(np.concatenate([left, right]), minlength=len(ids)) > 0
 
     is_counted = ~_met_earlier(tile, left, right)
     left, right = left[is_counted], right[is_counted]
+    roots = smallest_reachable(left, right, len(ids))
     links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
     result = pa.table({"node": ids, "links": links.astype(np.int64), "root": ids[roots]})
-    return result.filter(has_link)
+    return result.filter(links > 0)
 
 
 def _edges_into(neighbours: pa.Array, targets: np.ndarray) -> np.ndarray:

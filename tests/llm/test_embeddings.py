@@ -54,6 +54,20 @@ def test_links_are_true_and_nearly_complete(spark, index):
     assert np.mean([truth[row.vec_id] == row.component_id for row in found]) > 0.98
 
 
+def test_a_link_counts_once_whichever_cell_finds_it(spark):
+    vectors = planted(800, 5)
+    table = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    # So sparse a graph often misses a pair in one cell and finds it in another.
+    sparse = GraphIndex(shard_rows=200, degree=3, beam=1)
+    found = sorted(embedding_groups(table, min_recall=0, index=sparse).collect())
+    dropped = [row.n_links for row in found if row.component_id != row.vec_id]
+    assert len(dropped) > 100 and dropped.count(0) == 0
+
+    groups = np.array([row.component_id for row in found])
+    is_link = (vectors @ vectors.T >= 0.95) & (groups[:, None] == groups)
+    assert [row.n_links for row in found] == list(is_link.sum(axis=1) - 1)
+
+
 def test_a_failed_audit_widens_the_search(spark):
     rows = [(50 * n, vector) for n, vector in enumerate(planted(800, 5).tolist())]
     vectors, narrow = documents(spark, rows, SCHEMA), GraphIndex(shard_rows=40, overlap=1)
