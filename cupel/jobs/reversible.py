@@ -11,8 +11,9 @@ from cupel.functions.columns import is_true
 from cupel.jobs.medallion import MedallionJob
 from cupel.operators.changes import DELETE
 from cupel.operators.history import START, candidate_versions
-from cupel.operators.joins import lookup_join
+from cupel.operators.joins import lookup_join, sparse_join
 from cupel.operators.ranking import greatest_per
+from cupel.operators.sizing import fits_broadcast
 from cupel.session import concurrently, materialize
 from cupel.sinks.table import Transform
 from cupel.streaming.csv_files import SOURCE_FILE
@@ -44,57 +45,71 @@ class ReversibleJob(MedallionJob):
             changes: A condition for the customer changes to withdraw.
         """
         tables, customers, spark = self.orders, self.customers, self.warehouse.spark
-        by_file = self._file_split(files)
+        paths = self._stored_paths(files)
+        by_file = _key_split(paths)
         from_table = _condition_split(orders)
         in_union = _either(_condition_split(orders & F.col(SOURCE_FILE).isNull()), by_file)
         from_feed = _condition_split(changes)
         bad, good = (from_feed(customers.journal.read(), how) for how in ("left_semi", "left_anti"))
         keys = materialize(bad.select("c_custkey").dropna().distinct(), "keys")
 
+        many_files = not fits_broadcast(paths)
+        of_both_feeds = tables.union, tables.stage.table, tables.quarantine
         removals = [
-            *((table, from_table) for table in (tables.bronze, self.dropped)),
-            *((table, in_union) for table in (tables.union, tables.stage.table, tables.quarantine)),
-            (tables.files, by_file),
-            (customers.rejected, from_feed),
+            *((table, from_table, False) for table in (tables.bronze, self.dropped)),
+            *((table, in_union, many_files) for table in of_both_feeds),
+            (tables.files, by_file, many_files),
+            (customers.rejected, from_feed, False),
         ]
         concurrently(
             spark,
-            *(partial(table.amend, *_removal(split)) for table, split in removals),
+            *(partial(table.amend, *_removal(split), gather) for table, split, gather in removals),
             *(
                 partial(_undo, table, keys, bad, good)
                 for table in (customers.latest, customers.history)
             ),
-            partial(self._correct_silver, in_union, keys, good),
+            partial(self._correct_silver, in_union, keys, bad, good),
         )
         self.sales.restate_gold()
         self.declare_views()
         # This goes last, since a repeated attempt finds the affected customers in the journal.
-        customers.journal.amend(*_removal(from_feed))
+        customers.journal.amend(*_removal(from_feed), gather=False)
 
-    def _file_split(self, files: DataFrame) -> Split:
-        """Picks the orders of the stored files whose path ends in one of the names."""
+    def _stored_paths(self, files: DataFrame) -> DataFrame:
+        """The paths of the loaded files that end in one of the names."""
         stored = self.orders.files.read().select(SOURCE_FILE).distinct()
         path, name = F.col(SOURCE_FILE), F.col("file_name")
         same_leaf = F.substring_index(path, "/", -1) == F.substring_index(name, "/", -1)
         named = stored.join(
             files, same_leaf & path.endswith(F.concat(F.lit("/"), name)), "left_semi"
         )
-        paths = materialize(named, "paths")
-        return lambda rows, how: lookup_join(rows, paths, [SOURCE_FILE], how)
+        return materialize(named, "paths")
 
-    def _correct_silver(self, withdrawn: Split, keys: DataFrame, good: DataFrame) -> None:
-        """Take out withdrawn orders, and match affected buyers as their updates would have."""
+    def _correct_silver(
+        self, withdrawn: Split, keys: DataFrame, bad: DataFrame, good: DataFrame
+    ) -> None:
+        """Take out withdrawn orders, and match those with a bad version as their update would have.
+
+        Any other order had the greatest of the versions it saw, and that one stays the greatest.
+        """
         feed, silver = self.customers.history.feed, self.sales.silver
         ranking = [START, *feed.tie_break]
-        theirs = lookup_join(good, keys, ["c_custkey"], "left_semi")
+        theirs = sparse_join(good, keys, ["c_custkey"], "left_semi")
         # A customer has one row per update on each side of the join below, however busy it is.
         sent = greatest_per(
             candidate_versions(theirs, feed, INSERT_DATE), ["c_custkey", INSERT_DATE], ranking
         )
         sent = sent.withColumnRenamed(INSERT_DATE, "_read_at")
+        version_key = [silver.customer_columns[name] for name in ("c_custkey", START)]
+        spoiled = candidate_versions(bad, feed).select("c_custkey", START).distinct()
+        spoiled = materialize(spoiled.toDF(*version_key), "spoiled")
 
         def affected(rows: DataFrame, how: str) -> DataFrame:
-            return lookup_join(rows, keys.toDF("o_custkey"), ["o_custkey"], how)
+            return sparse_join(rows, spoiled, version_key, how)
+
+        def outdated(rows: DataFrame) -> DataFrame:
+            since = rows.where(F.col(INSERT_DATE) >= bad.agg(F.min(INSERT_DATE)).scalar())
+            return withdrawn(rows, "left_semi").unionByName(affected(since, "left_semi"))
 
         def corrected(rows: DataFrame) -> DataFrame:
             staying = withdrawn(rows, "left_anti")
@@ -107,7 +122,7 @@ class ReversibleJob(MedallionJob):
             rematched = lookup_join(unmatched, then, on)
             return affected(staying, "left_anti").unionByName(rematched, allowMissingColumns=True)
 
-        silver.amend(partial(_either(withdrawn, affected), how="left_semi"), corrected)
+        silver.amend(outdated, corrected)
 
 
 def _undo(table: Dimension, keys: DataFrame, bad: DataFrame, good: DataFrame) -> None:
@@ -115,11 +130,16 @@ def _undo(table: Dimension, keys: DataFrame, bad: DataFrame, good: DataFrame) ->
     if bad.isEmpty():
         return
     if bad.where(table.feed.is_truncate).isEmpty():
-        table.amend(*_removal(lambda rows, how: lookup_join(rows, keys, table.keys, how)))
-        good = lookup_join(good, keys, table.keys, "left_semi")
+        removal = _removal(lambda rows, how: sparse_join(rows, keys, table.keys, how))
+        good = materialize(sparse_join(good, keys, table.keys, "left_semi"), "changes")
     else:
-        table.amend(*_removal(_condition_split(F.lit(True))))
-    table.apply(Batch(materialize(good, "changes"), f"undo_{table.version}", datetime.now(UTC)))
+        removal = _removal(_condition_split(F.lit(True)))
+    table.amend(*removal, gather=False)
+    table.apply(Batch(good, f"undo_{table.version}", datetime.now(UTC)))
+
+
+def _key_split(listed: DataFrame) -> Split:
+    return lambda rows, how: lookup_join(rows, listed, listed.columns, how)
 
 
 def _condition_split(condition: Column) -> Split:

@@ -123,6 +123,30 @@ def lookup_join(
     return facts.join(lookup, match, how).drop(*probes, SALT, "_copy")
 
 
+def sparse_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """A ``lookup_join`` in which few facts have a match. Hardly any of the others are shuffled.
+
+    Both sides may be read more than once, so they should be stored.
+    """
+    if fits_broadcast(lookup):
+        return lookup_join(facts, lookup, keys, how, where)
+    digest = F.xxhash64(*(F.col(key).try_cast(lookup.schema[key].dataType) for key in keys))
+    listed = bloom_filter(lookup.select(digest.alias("_digest")), "_digest")
+    likely, others = (
+        pick(facts.withColumn("_digest", digest), "_digest", listed).drop("_digest")
+        for pick in (probably_in, certainly_not_in)
+    )
+    joined = lookup_join(likely, lookup, keys, how, where)
+    keeps_others = how in ("left", "left_anti")
+    return joined.unionByName(others, allowMissingColumns=True) if keeps_others else joined
+
+
 def bloom_filter(rows: DataFrame, column: str) -> DataFrame:
     """The values of a column as a Bloom filter of at most ``BLOOM_WORDS`` rows."""
     word, bits = _bloom_bits(column)

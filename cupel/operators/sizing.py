@@ -10,6 +10,10 @@ DEFAULT_SPLIT_ROWS = 4096
 
 DWARFING_RATIO = 8
 
+# How stored tables are compressed, and how many times the rows of a Snappy file one then holds.
+TABLE_CODEC = "zstd"
+TABLE_DENSITY = 1.5
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -53,4 +57,8 @@ def measured(rows: DataFrame) -> DataFrame:
 def _fits_in_memory(rows: DataFrame, parts: int) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = estimated_bytes(rows)
-    return size is not None and size <= limit * parts
+    if size is None or size > limit * parts:
+        return False
+    return size * TABLE_DENSITY <= limit * parts or not any(
+        file.endswith(f".{TABLE_CODEC}.parquet") for file in rows.inputFiles()
+    )

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions.columns import checked_name, is_one_of, quoted
+from cupel.functions.columns import checked_name, quoted
+from cupel.operators.sizing import TABLE_CODEC
 from cupel.operators.tally import Tally
+from cupel.session import session_with
 from cupel.sinks.table import Table, Transform
 from cupel.sources.files import Location
 from cupel.sources.tables import stream_folder
@@ -17,6 +19,13 @@ from cupel.sources.tables import stream_folder
 BATCH = "_batch"
 FILE, FILE_LIST = "_file", "_files.json"
 
+# With these, each file is read whole by a task of its own, which writes its rows without a sort.
+WHOLE_FILE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(2**40),
+    "spark.sql.files.openCostInBytes": str(2**40),
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 
 class AppendTable(Table):
     """An append-only table with one folder per batch, readable as a batch or as a stream.
@@ -66,12 +75,19 @@ class AppendTable(Table):
         if missing and self.published:
             self._register()
 
-    def amend(self, select: Transform, rewrite: Transform) -> None:
+    def amend(self, select: Transform, rewrite: Transform, gather: bool = True) -> None:
         """Replace the files in which ``select`` finds a row by ``rewrite`` of all their rows.
 
         A file keeps its name, so streams that have read it do not read it again. Both functions
         must hand on the column ``_file``. Files change one by one; if that is interrupted, the
         next amendment finishes it first.
+
+        Args:
+            gather: Whether to shuffle the rows back to their files. A ``rewrite`` that reads them
+                once and only filters, maps or joins a broadcast to them needs none.
+
+        Raises:
+            ValueError: Rows that were not gathered had left their file's task. Nothing is changed.
         """
         self._finish_amendment()
         if not self.tags():
@@ -80,13 +96,18 @@ class AppendTable(Table):
         found = select(self.read().withColumn(FILE, F.expr(path))).select(FILE).distinct()
         if not (files := [file for (file,) in found.collect()]):
             return
-        amended = rewrite(self.read().where(is_one_of(path, files)).withColumn(FILE, F.expr(path)))
+        session = self.spark if gather else session_with(self.spark, WHOLE_FILE_SETTINGS)
+        stored = self._read_folders([self.folder / file for file in files], BATCH, session)
+        amended = rewrite(stored.withColumn(FILE, F.expr(path)))
         in_files = (quoted(name) for name in self.schema.names if name != self.partition_by)
         with self.warehouse.draft_of(self._amendment) as draft:
-            by_file = amended.select(*in_files, F.md5(FILE).alias(FILE)).repartition(FILE)
-            by_file.write.partitionBy(FILE).option("maxRecordsPerFile", 0).parquet(draft.path)
+            by_file = amended.select(*in_files, F.md5(FILE).alias(FILE))
+            writer = (by_file.repartition(FILE) if gather else by_file).write.partitionBy(FILE)
+            writer.option("maxRecordsPerFile", 0).parquet(draft.path, compression=TABLE_CODEC)
             sources = {file: f"{FILE}={hashlib.md5(file.encode()).hexdigest()}" for file in files}
             written = set(draft.names(FILE))
+            if len(draft.find(f"{FILE}=*/part-*")) > len(written):
+                raise ValueError("This rewrite moves rows between tasks, so they must be gathered")
             listing = {file: name if name in written else None for file, name in sources.items()}
             (draft / FILE_LIST).write_text(json.dumps(listing))
         self._finish_amendment()

@@ -96,11 +96,18 @@ class PartitionedTable(SnapshotTable):
         kept = {name: at for name, at in self._partitions().items() if _value(name) not in cleared}
         self._commit(rows, tag, kept)
 
-    def amend(self, select: Transform, rewrite: Transform) -> None:
-        """Replace each partition in which ``select`` finds a row by ``rewrite`` of all its rows."""
+    def amend(self, select: Transform, rewrite: Transform, gather: bool = True) -> None:
+        """Replace each partition in which ``select`` finds a row by ``rewrite`` of all its rows.
+
+        Args:
+            gather: Whether to shuffle the rows back together, so that a partition gets few files.
+                A ``rewrite`` that leaves nearly all rows in the task that read them needs none.
+        """
         found = select(self._stored()).select(F.col(self.partition_by).cast("string")).distinct()
         if values := [value for (value,) in found.collect()]:
-            amended = rewrite(self._stored(values)).hint("rebalance", self.partition_by)
+            amended = rewrite(self._stored(values))
+            if gather:
+                amended = amended.hint("rebalance", self.partition_by)
             self.replace_partitions(amended, f"amendment_{self.version}", values)
 
     def partition_values(self, prefix: str = "") -> list[str]:

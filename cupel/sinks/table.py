@@ -3,10 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cupel.functions.columns import cast_as, checked_name, quoted, sql_string
+from cupel.operators.sizing import TABLE_CODEC
 from cupel.session import no_rows
 from cupel.sinks.warehouse import Warehouse, description_clauses
 from cupel.sources.files import Location
@@ -77,7 +78,8 @@ class Table(ABC):
         return [self.partition_by] if self.partition_by else []
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        self._declared(rows).write.partitionBy(self._partition_columns).parquet(folder.path)
+        writer = self._declared(rows).write.partitionBy(self._partition_columns)
+        writer.parquet(folder.path, compression=TABLE_CODEC)
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         """The declared columns, by name, in their declared types."""
@@ -89,10 +91,12 @@ class Table(ABC):
         levels = in_files.add(folder_column, "string")
         return levels.add(self.schema[self.partition_by]) if self.partition_by else levels
 
-    def _read_folders(self, folders: Sequence[Location], folder_column: str) -> DataFrame:
+    def _read_folders(
+        self, folders: Sequence[Location], folder_column: str, session: SparkSession | None = None
+    ) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self._file_schema(folder_column))
+        reader = (session or self.spark).read.schema(self._file_schema(folder_column))
         stored = reader.option("basePath", self.folder.path).parquet(*(f.path for f in folders))
         return stored.selectExpr(*map(quoted, self.schema.names))
 

@@ -1,6 +1,7 @@
 """Short ways to make up rows, frames and batches for a test."""
 
-from collections.abc import Iterable
+import random
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -53,3 +54,30 @@ def local(location: Location) -> Path:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's metrics for each of the stages that ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    earlier = newest_first()
+    last = earlier.next().stageId() if earlier.hasNext() else -1
+    action()
+    stages, later = [], newest_first()
+    while later.hasNext() and (stage := later.next()).stageId() > last:
+        stages.append(stage)
+    return stages
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
+
+
+def noise(seed: int, length: int = 2000) -> str:
+    """Made-up text that a shuffle cannot compress, so that moving it shows in the metrics."""
+    return random.Random(seed).randbytes(length // 2).hex()
