@@ -1,30 +1,34 @@
 """Describing data: column profiles and plausible ranges."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup_join
+from cupel.operators.sizing import shuffle_partitions
 from cupel.session import materialize
 
 # Keeps floating-point error from removing a value that lies exactly on a bound.
 BOUND_SLACK = 1 + 1e-12
 
+# A task holds the values that it counts in memory, at a few hundred bytes each. Their number is
+# what sizes it: the bytes that they take in a file depend on its compression.
+CELLS_PER_TASK = 1_000_000
+SHARES_PER_TASK = 16
+
 
 def profile_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column: rows, nulls, exact distinct values, and the extremes as text.
 
     One scan counts every value of every column; the extremes keep each column's own ordering.
     """
-    name = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
-    values = rows.groupingSets([[*by, column] for column in columns], *by, *columns).agg(
-        name.alias("column_name"), F.count("*").alias("_rows")
-    )
-    # In the rows of one column's grouping set, all the other columns are null.
+    values = _value_counts(rows.select(*dict.fromkeys([*by, *columns])), by, columns)
     has_value = F.coalesce(*(F.when(F.col(c).isNotNull(), True) for c in columns), F.lit(False))
-    return values.groupBy(*by, "column_name").agg(
+    groups = (F.col("_group")[name].alias(name) for name in by)
+    return values.groupBy(*groups, "column_name").agg(
         F.sum("_rows").alias("total_rows"),
         F.sum(F.when(has_value, 0).otherwise(F.col("_rows"))).alias("null_rows"),
         F.count_if(has_value).alias("distinct_values"),
@@ -33,6 +37,37 @@ def profile_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str])
     )
 
 
+def _value_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``_rows`` per group, ``column_name`` and value. All other columns of a row are null.
+
+    A large input is counted in even shares first, so that a frequent value burdens no task, and
+    then by value. Both steps get more tasks as the input grows, rather than larger ones.
+    """
+
+    def alone(name: str) -> Column:
+        values = (F.when(F.lit(other == name), F.col(other)).alias(other) for other in columns)
+        return F.struct(F.lit(name).alias("column_name"), *values)
+
+    cells, cell = F.inline(F.array(*map(alone, columns))), ["_group", "column_name", *columns]
+    group, count = F.struct(*by).alias("_group"), F.count("*").alias("_rows")
+    needed = math.ceil(rows.count() * len(columns) / CELLS_PER_TASK)
+    if needed <= 1:
+        return rows.select(group, cells).groupBy(*cell).agg(count)
+
+    tasks = max(needed, shuffle_partitions(rows))
+    draw = F.xxhash64(F.spark_partition_id(), *columns)
+    return (
+        rows.withColumn("_share", F.pmod(draw, F.lit(tasks * SHARES_PER_TASK)))
+        .repartition(tasks, "_share")
+        .select("_share", group, cells)
+        .groupBy("_share", *cell)
+        .agg(count)
+        .repartition(tasks, *cell)
+        .groupBy(*cell)
+        .agg(F.sum("_rows").alias("_rows"))
+    )
+
+
 def distribution_drift(rows: DataFrame, load: str, columns: Sequence[str]) -> DataFrame:
     """Per load and column, how far its values have moved from those of the first load.
 
