@@ -11,7 +11,7 @@ from cupel.model import CUSTOMER_CHANGE, CUSTOMER_HISTORY, ORDER, schema_of
 from cupel.operators.changes import ChangeFeed
 from cupel.operators.conform import conform
 from cupel.operators.history import START, join_as_of_day
-from cupel.operators.joins import lookup_join
+from cupel.operators.joins import lookup_join, sparse_join
 from cupel.session import materialize
 from cupel.sinks.keyed import BUCKET
 from cupel.sinks.snapshot import PartitionedTable
@@ -27,6 +27,7 @@ UNKNOWN_SK = 0
 LOAD = "_load"
 VERSION_KEY = ["c_custkey", CUSTOMER_HISTORY.sequence]
 KEYED_CHANGES = replace(CUSTOMER_HISTORY, values=(*CUSTOMER_HISTORY.values, CUSTOMER_SK))
+BUYER_DAY = ["o_custkey", "o_orderdate"]
 STORED_VERSIONS = ChangeFeed(("c_custkey",), START, (CUSTOMER_SK,))
 
 
@@ -74,8 +75,8 @@ class SalesStar:
 
     def _store_orders(self, batch: Batch) -> None:
         load = F.concat_ws("_", F.date_format("o_orderdate", "yyyy-MM"), F.lit(batch.tag))
-        facts = self._referenced(batch.rows).withColumn(LOAD, load)
-        self.facts.replace_partitions(facts.hint("rebalance", LOAD), batch.tag)
+        facts = self._referenced(batch.rows, self.customers.read()).withColumn(LOAD, load)
+        self.facts.replace_partitions(facts, batch.tag)
 
     def _surrogate_keys(self, changes: DataFrame) -> DataFrame:
         """The key of each version in the batch: its stored one, or a new one above all others."""
@@ -85,28 +86,37 @@ class SalesStar:
         known = lookup_join(versions, stored.toDF(*VERSION_KEY, CUSTOMER_SK), VERSION_KEY)
         return materialize(known.withColumn(CUSTOMER_SK, F.coalesce(CUSTOMER_SK, fresh)), "keys")
 
-    def _correct_facts(self, versions: DataFrame) -> None:
-        first_day = first_full_utc_day(F.min(CUSTOMER_HISTORY.sequence)).alias("_first_day")
-        reach = versions.groupBy(F.col("c_custkey").alias("o_custkey")).agg(first_day)
-
-        def in_reach(facts: DataFrame, how: str) -> DataFrame:
-            return lookup_join(
-                facts, reach, ["o_custkey"], how, F.expr("o_orderdate >= _first_day")
-            )
+    def _correct_facts(self, changes: DataFrame) -> None:
+        moves = self._moved_references(changes)
+        moved = moves.select(*BUYER_DAY, F.col(CUSTOMER_SK).alias("_after"), LOAD)
 
         def outdated(facts: DataFrame) -> DataFrame:
-            suspects = in_reach(facts, "left_semi").withColumn("_before", F.col(CUSTOMER_SK))
-            return self._referenced(suspects).where(F.col(CUSTOMER_SK) != F.col("_before"))
+            return facts.join(F.broadcast(moves.select(LOAD).distinct()), LOAD, "left_semi")
 
         def corrected(facts: DataFrame) -> DataFrame:
-            suspects = self._referenced(in_reach(facts, "left_semi"))
-            return in_reach(facts, "left_anti").unionByName(suspects)
+            marked = sparse_join(facts, moved, [*BUYER_DAY, LOAD])
+            return marked.withColumn(CUSTOMER_SK, F.coalesce("_after", CUSTOMER_SK))
 
-        self.facts.amend(outdated, corrected)
+        self.facts.amend(outdated, corrected, gather=False)
 
-    def _referenced(self, orders: DataFrame) -> DataFrame:
-        """``orders`` with the key of the version that they belong to now."""
-        versions = self.customers.read()
+    def _moved_references(self, changes: DataFrame) -> DataFrame:
+        """The new key for each buyer, day and partition whose facts the changes have outdated."""
+        first_day = first_full_utc_day(F.min(CUSTOMER_HISTORY.sequence)).alias("_first_day")
+        references = self.facts.references()
+        reach = changes.groupBy(F.col("c_custkey").alias("o_custkey")).agg(first_day)
+        is_late = F.col("_first_day") <= references.agg(F.max("o_orderdate")).scalar()
+        reach = materialize(reach.where(is_late), "reach")
+        in_reach = F.expr("o_orderdate >= _first_day")
+        suspects = lookup_join(references, reach, ["o_custkey"], "left_semi", in_reach).distinct()
+        suspects = materialize(suspects.withColumnRenamed(CUSTOMER_SK, "_before"), "suspects")
+        buyers = materialize(suspects.selectExpr("o_custkey AS c_custkey").distinct(), "buyers")
+        versions = sparse_join(self.customers.read(), buyers, ["c_custkey"], "left_semi")
+        moves = self._referenced(suspects, versions).where(F.col(CUSTOMER_SK) != F.col("_before"))
+        return materialize(moves.drop("_before").distinct(), "moves")
+
+    @staticmethod
+    def _referenced(orders: DataFrame, versions: DataFrame) -> DataFrame:
+        """``orders`` with the key of the one among ``versions`` that they belong to."""
         dated = join_as_of_day(
             orders, ["o_custkey"], "o_orderdate", versions, STORED_VERSIONS, [CUSTOMER_SK]
         )
@@ -127,6 +137,10 @@ class OrderFacts(PartitionedTable):
             quality="gold",
         )
 
+    def references(self) -> DataFrame:
+        """The buyer, day, ``customer_sk`` and partition of every fact."""
+        return self._stored().select(*BUYER_DAY, CUSTOMER_SK, LOAD)
+
     @property
     def _shown_columns(self) -> list[str]:
         return self.schema.names[:-1]
