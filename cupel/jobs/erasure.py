@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import any_of
 from cupel.jobs.medallion import MedallionJob
 from cupel.operators.changes import TRUNCATE
-from cupel.operators.joins import lookup_join
+from cupel.operators.joins import sparse_join
+from cupel.operators.sizing import fits_broadcast
 from cupel.session import concurrently, materialize
 from cupel.sinks.append import AppendTable
 from cupel.sinks.snapshot import PartitionedTable
@@ -42,7 +43,7 @@ def erase_customers(
         # A stored truncate has lost its key, but not the values that it was sent with.
         is_nameless = F.col(TRUNCATE) if TRUNCATE in rows.columns else F.lit(False)
         erases = F.col("_requested").isNotNull() | is_nameless
-        return lookup_join(rows, keys, ["c_custkey"]).withColumn("_erases", erases)
+        return sparse_join(rows, keys, ["c_custkey"]).withColumn("_erases", erases)
 
     def unerased(rows: DataFrame) -> DataFrame:
         has_personal_data = any_of(F.col(name).isNotNull() for name in columns)
@@ -52,7 +53,7 @@ def erase_customers(
         return marked(rows).withColumns({n: F.when(~F.col("_erases"), F.col(n)) for n in columns})
 
     def erase_in(table: AppendTable | PartitionedTable) -> None:
-        table.amend(unerased, erased)
+        table.amend(unerased, erased, gather=not fits_broadcast(keys))
         for path in table.superseded() if isinstance(table, PartitionedTable) else ():
             table.warehouse.retire(Location(table.spark, path))
 

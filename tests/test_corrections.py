@@ -14,7 +14,7 @@ from cupel.sinks.append import AppendTable
 from cupel.sources.files import Location
 from cupel.streaming.flows import append_flow
 from cupel.streaming.update import run_update
-from tests.builders import change, frame, local, order, reopened
+from tests.builders import change, frame, local, noise, order, reopened, shuffled_bytes
 from tests.comparison import assert_same_rows
 
 
@@ -75,6 +75,17 @@ def test_an_erasure_leaves_no_copy_unaccounted_for(warehouse, in_a_later_run):
     assert not job.update().reports and stored_files(warehouse) == files
 
 
+def test_an_erasure_shuffles_no_stored_order(warehouse):
+    job, feed, load = open_job(warehouse)
+    orders = [(*order(n, 6 + n % 2)[:-1], noise(n)) for n in range(500)]
+    load(orders, [change(6, "MARINE", 0), change(7, "ENERGY", 0)])
+    requests = frame(warehouse.spark, [(6,)], "c_custkey long")
+    moved = shuffled_bytes(warehouse.spark, lambda: erase_customers(job, requests, [feed]))
+    assert moved < 100 * len(noise(0))
+    silver = warehouse.read("orders_silver").select("c_custkey", "c_name")
+    assert_same_rows(silver, [(6, None), (7, "name")] * 250)
+
+
 def test_a_withdrawn_load_leaves_what_would_have_been_stored(warehouse):
     job, _, load = open_job(warehouse, ReversibleJob)
     load([order(1, 6)], [change(6, "FIRST", 0), change(7, "FIRST", 0)])
