@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.columns import count_at_most, long_array
-from cupel.operators.sizing import dwarfs, estimated_bytes, fits_broadcast
+from cupel.operators.joins import bloom_filter, certainly_not_in, probably_in
+from cupel.operators.sizing import dwarfs, estimated_bytes, fits_broadcast, shuffle_partitions
+from cupel.session import materialize
 from cupel.sinks.snapshot import PartitionedTable
 from cupel.sinks.warehouse import Warehouse
 
@@ -20,6 +22,10 @@ DEFAULT_BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 2**16
 LOWEST_KEY = -(2**63)
 
+# A merge shuffles its result again only if a task would write more files than this, and smaller.
+MAX_FILES_PER_TASK = 32
+MIN_FILE_BYTES = 2**20
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -64,6 +70,8 @@ class KeyedTable(PartitionedTable):
             touched = _buckets_of(hashes, buckets)
             if fits_broadcast(batch):
                 combine = self._bypassing_others(combine, hashes)
+            else:
+                combine = self._bypassing_most_others(combine, hashes)
         self._rewrite(batch, tag, combine, touched, buckets)
 
     def read_near(self, batch: DataFrame) -> DataFrame:
@@ -76,7 +84,17 @@ class KeyedTable(PartitionedTable):
         """Combine the touched buckets with the batch, and store the result in ``buckets`` ones."""
         merged = combine(self._stored(touched).drop(BUCKET), batch)
         placed = merged.withColumn(BUCKET, bucket_name(self._key_hash, buckets))
-        self.replace_partitions(by_bucket(placed, buckets), tag, touched)
+        self.replace_partitions(self._by_bucket(placed, buckets), tag, touched)
+
+    def _by_bucket(self, placed: DataFrame, buckets: int) -> DataFrame:
+        """Bring each bucket's rows together if it would get tiny files. A hot bucket is split."""
+        file_bytes = self._bucket_bytes // shuffle_partitions(placed)
+        would_crumble = buckets > MAX_FILES_PER_TASK and file_bytes < MIN_FILE_BYTES
+        return placed.hint("rebalance", BUCKET) if would_crumble else placed
+
+    @property
+    def _bucket_bytes(self) -> int:
+        return int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
 
     @property
     def _shown_columns(self) -> list[str]:
@@ -89,8 +107,7 @@ class KeyedTable(PartitionedTable):
 
     def _buckets_needed(self, *parts: DataFrame) -> int:
         size = sum(estimated_bytes(part) or 0 for part in parts)
-        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        return min(size // bucket_bytes + 1, MAX_BUCKETS)
+        return min(size // self._bucket_bytes + 1, MAX_BUCKETS)
 
     def _bucket_count(self) -> int:
         names = (re.fullmatch(r"\d+of(\d+)", value) for value in self.partition_values())
@@ -112,6 +129,19 @@ class KeyedTable(PartitionedTable):
 
         return combine_touched
 
+    def _bypassing_most_others(self, combine: Combine, hashes: DataFrame) -> Combine:
+        """The same for any number of hashes, of which only a Bloom filter is broadcast."""
+        listed = materialize(bloom_filter(hashes, "_hash"), "hashes")
+
+        def combine_likely(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            likely, others = (
+                pick(stored.withColumn("_hash", self._key_hash), "_hash", listed).drop("_hash")
+                for pick in (probably_in, certainly_not_in)
+            )
+            return others.unionByName(combine(likely, batch))
+
+        return combine_likely
+
 
 class RangeTable(KeyedTable):
     """A keyed table in ranges of one integer key, which must not be null.
@@ -135,7 +165,7 @@ class RangeTable(KeyedTable):
         if fits_broadcast(batch) and dwarfs(stored, batch):
             combine = self._bypassing_others(combine, self._key_hashes(batch))
         placed = combine(stored, batch).withColumn(BUCKET, self._range_name(starts))
-        self.replace_partitions(by_bucket(placed, len(starts)), tag, touched)
+        self.replace_partitions(self._by_bucket(placed, len(starts)), tag, touched)
 
     def read_near(self, batch: DataFrame) -> DataFrame:
         return self._stored(self._ranges_of(batch, self._range_starts())).drop(BUCKET)
@@ -167,11 +197,6 @@ def bucket_name(digest: Column, buckets: int) -> Column:
     return F.concat(number.cast("string"), F.lit(f"of{buckets}"))
 
 
-def by_bucket(placed: DataFrame, buckets: int) -> DataFrame:
-    """Bring each bucket's rows together, so that it gets few files. A hot bucket is split."""
-    return placed.hint("rebalance", BUCKET) if buckets > 1 else placed
-
-
 def _all_buckets(buckets: int) -> list[str]:
     return [f"{number}of{buckets}" for number in range(buckets)]
 

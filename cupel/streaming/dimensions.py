@@ -17,10 +17,10 @@ from cupel.operators.changes import (
     usable_changes,
 )
 from cupel.operators.history import END, START, candidate_versions, merge_versions
-from cupel.operators.joins import lookup_join
+from cupel.operators.joins import lookup_join, sparse_join
 from cupel.operators.sizing import fits_broadcast
 from cupel.session import materialize, no_rows
-from cupel.sinks.keyed import BUCKET, Combine, KeyedTable, RangeTable, bucket_name, by_bucket
+from cupel.sinks.keyed import BUCKET, Combine, KeyedTable, RangeTable, bucket_name
 from cupel.sinks.warehouse import Warehouse
 from cupel.streaming.update import Batch, Flow
 
@@ -121,7 +121,7 @@ class HistoryTable(Dimension):
         placed = merged.unionByName(unchanged.drop(BUCKET)).withColumn(
             BUCKET, F.when(F.col(END).isNull(), bucket).otherwise(closed)
         )
-        self.replace_partitions(by_bucket(placed, buckets), tag, touched + reopened)
+        self.replace_partitions(self._by_bucket(placed, buckets), tag, touched + reopened)
 
     def _closed_versions(
         self, batch: DataFrame, touched: list[str]
@@ -140,11 +140,12 @@ class HistoryTable(Dimension):
         # This bound, unlike that per key, reaches the scan, which then skips older row groups.
         recent = closed.where(F.col(END) > reach.agg(F.min("_earliest")).scalar())
         hits = lookup_join(
-            recent.select(*self.keys, END, BUCKET), reach, self.keys, "left_semi", in_reach
+            recent.select(*self.keys, END, BUCKET), reach, self.keys, "inner", in_reach
         )
+        hits = materialize(hits.drop(END).distinct(), "hits")
         reopened = [name for (name,) in hits.select(BUCKET).distinct().collect()]
         return reopened, *(
-            lookup_join(self._stored(reopened), reach, self.keys, how, in_reach)
+            sparse_join(self._stored(reopened), hits.drop(BUCKET), self.keys, how, in_reach)
             for how in ("left_semi", "left_anti")
         )
 

@@ -8,14 +8,24 @@ import pytest
 from cupel.jobs.medallion import MedallionJob
 from cupel.model import CUSTOMER_CHANGE, ORDER
 from cupel.operators.changes import ChangeFeed
-from cupel.session import setting
+from cupel.session import materialize, setting
 from cupel.sinks.append import AppendTable
 from cupel.sinks.keyed import BUCKET_BYTES_SETTING
 from cupel.sinks.warehouse import Warehouse
 from cupel.streaming import distinct
 from cupel.streaming.dimensions import HistoryTable, LatestRangeTable
 from cupel.streaming.update import Batch
-from tests.builders import T0, batch, change, frame, local, order, physical_plan
+from tests.builders import (
+    T0,
+    batch,
+    change,
+    frame,
+    local,
+    noise,
+    order,
+    physical_plan,
+    shuffled_bytes,
+)
 from tests.comparison import assert_same_rows
 
 SCHEMA = "key long, seq long, note string"
@@ -52,6 +62,17 @@ def test_one_late_change_rewrites_little_of_the_closed_history(warehouse):
     assert listed.count() == len(table.partition_values())
 
 
+def test_a_merge_into_several_buckets_shuffles_its_rows_once(warehouse):
+    rows = [(n % 500, n, noise(n)) for n in range(1000)]
+    changes = Batch(materialize(frame(warehouse.spark, rows, SCHEMA)), "all", T0)
+    table = HistoryTable(warehouse, "history", FEED, changes.rows.schema)
+    with setting(warehouse.spark, BUCKET_BYTES_SETTING, "500000"):
+        moved = shuffled_bytes(warehouse.spark, lambda: table.apply(changes))
+    assert len(table.partition_values("closed_")) > 1
+    assert moved < 1.5 * len(rows) * len(noise(0))
+    assert_same_rows(table.read().select("key", "__start_at", "note"), rows)
+
+
 def test_new_and_recent_keys_rewrite_only_the_last_range(warehouse):
     rows = warehouse.spark.range(8000).selectExpr("id AS key", "0L AS seq", "'old' AS note")
     table = LatestRangeTable(warehouse, "latest", FEED, rows.schema)
