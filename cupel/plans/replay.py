@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup_join
-from cupel.operators.sizing import measured, shuffle_partitions
-from cupel.session import concurrently, setting
+from cupel.operators.sizing import TABLE_CODEC, measured, shuffle_partitions
+from cupel.session import concurrently, session_with, setting
 from cupel.sinks.warehouse import Warehouse
 from cupel.sources.files import Location
 from cupel.sources.landing import escaped_name
@@ -23,6 +23,9 @@ THREE_DELIVERIES = ("load_no <= 0", "load_no BETWEEN 1 AND 3", LATER_LOADS)
 # A file is landed in parts of this many lines at most, so that no task writes a long one alone.
 LINES_PER_PART = 250_000
 
+# Parts are too short to need splitting, so they can be landed compressed.
+PART_CODEC = "gzip"
+
 # File systems allow 255 bytes for a folder's name, of which ``file_name=`` takes ten.
 MAX_NAME_BYTES = 245
 
@@ -50,18 +53,21 @@ class Replay:
 
     def stream(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Open an append-only table that receives these columns of the recorded table ``name``."""
-        recorded = read_input(self._spark, self._data_dir, name)
+        # With a writer open for every delivery, the rows need no sort, which would spill them.
+        writers = {"spark.sql.maxConcurrentOutputFileWriters": str(len(self._deliveries) + 1)}
+        recorded = read_input(session_with(self._spark, writers), self._data_dir, name)
         dealt = recorded.select(*columns, _delivery(self._deliveries)).dropna(subset="delivery")
-        self._packing.append(
-            partial(dealt.write.partitionBy("delivery").parquet, (self._outbox / name).path)
-        )
+        writer = dealt.write.partitionBy("delivery").option("compression", TABLE_CODEC)
+        self._packing.append(partial(writer.parquet, (self._outbox / name).path))
         return stream_folder(self._spark, self._open(name), dealt.schema).drop("delivery")
 
     def landing_folder(self) -> str:
         """Open a folder that receives the recorded files."""
         lines = read_input(self._spark, self._data_dir, "landing_lines")
         parcels = self._outbox / "landing"
-        self._packing.append(partial(write_files, lines, parcels, self._deliveries))
+        self._packing.append(
+            partial(write_files, lines, parcels, self._deliveries, compression=PART_CODEC)
+        )
         return self._open("landing")
 
     def __iter__(self) -> Iterator[int]:
@@ -80,7 +86,8 @@ class Replay:
 def landed_files(warehouse: Warehouse, data_dir: str) -> str:
     """Land all recorded files at once, and return the path of their folder."""
     folder = warehouse.root.temporary_child("landing")
-    write_files(read_input(warehouse.spark, data_dir, "landing_lines"), folder)
+    lines = read_input(warehouse.spark, data_dir, "landing_lines")
+    write_files(lines, folder, compression=PART_CODEC)
     return folder.path
 
 
@@ -89,6 +96,7 @@ def write_files(
     folder: Location,
     deliveries: Sequence[str] = ONE_DELIVERY,
     lines_per_part: int = LINES_PER_PART,
+    compression: str = "none",
 ) -> None:
     """Write recorded lines as files in parts, below a new ``<folder>/delivery=<n>``.
 
@@ -119,7 +127,7 @@ def write_files(
     writer = ordered.drop("line_no").write.partitionBy(*levels).option("maxRecordsPerFile", 0)
     # Concurrent writers fall back on a sort of their own, which need not keep the lines in order.
     with setting(lines.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "0"):
-        writer.text(folder.path, compression="none", lineSep="\r\n")
+        writer.text(folder.path, compression=compression, lineSep="\r\n")
 
 
 def _folder_name(name: Column) -> Column:
