@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.batches import slices
 from cupel.llm.corpus import ROW_KEY, row_key, spread, stored
-from cupel.operators.joins import lookup_join
+from cupel.operators.joins import lookup_join, sparse_join
 
 ORIGINAL_KEY = ["original_id", "original_content"]
 
@@ -71,9 +71,9 @@ def _copies(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             yield batch.select(ROW_KEY).filter(pa.array(is_copy, pa.bool_()))
 
     wanted = stored(pairs.select(*ORIGINAL_KEY).distinct().toDF(*ROW_KEY), "wanted")
-    originals = lookup_join(texts, wanted, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+    originals = sparse_join(texts, wanted, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
     originals = stored(originals.toDF(*ORIGINAL_KEY, "original"), "texts")
-    paired = lookup_join(spread(texts), pairs, ROW_KEY, "inner")
+    paired = sparse_join(spread(texts), pairs, ROW_KEY, "inner")
     compared = lookup_join(paired, originals, ORIGINAL_KEY, "inner", skewed_like=pairs)
     return stored(compared.mapInArrow(compare, "_id bigint, _content bigint").distinct(), "copies")
 

@@ -9,7 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import bloom_filter, certainly_not_in, lookup_join, probably_in
+from cupel.operators.joins import (
+    bloom_filter,
+    certainly_not_in,
+    lookup_join,
+    probably_in,
+    sparse_join,
+)
 from cupel.operators.sizing import estimated_bytes, fits_broadcast
 from cupel.session import materialize_step, setting
 
@@ -45,6 +51,8 @@ def row_key(*deciding: str) -> list[Column]:
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str, *deciding: str) -> DataFrame:
     """Join each document, packed into the struct ``doc``, to the decision with its row key."""
     packed = docs.select(*row_key(*deciding), F.struct("*").alias("doc"))
+    if how == "left":
+        return sparse_join(packed, decisions, ROW_KEY)
     if how != "left_anti" or fits_broadcast(decisions):
         return lookup_join(packed, decisions, ROW_KEY, how)
     # Most documents are not listed for removal, and can be seen to stay without a shuffle.

@@ -8,8 +8,10 @@
    thousand near copies thus cost about a thousand comparisons, not half a million.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -36,6 +38,10 @@ from cupel.operators.joins import bloom_filter, lookup_join, probably_in
 AFFORDABLE_PAIRS_PER_ENTRY = 16
 MAX_PIVOTS = 4
 
+# The hashes of all shingles outweigh the stored texts, so they are shuffled in this many turns,
+# each of which frees its files before the next begins.
+SHINGLE_TURNS = 2
+
 
 def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per row: its row key, ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -116,11 +122,22 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
 
 def _shared_counts(texts: DataFrame, buckets: int, width: int) -> DataFrame:
     """Per ``_id``, how many of its shingles are ``shared`` with another row."""
+    per_turn = math.ceil(buckets / SHINGLE_TURNS)
+    turns = (
+        stored(_shared_in_turn(texts, per_turn, width, turn), "shared")
+        for turn in range(SHINGLE_TURNS)
+    )
+    return reduce(DataFrame.union, turns).groupBy("_id").agg(F.sum("shared").alias("shared"))
+
+
+def _shared_in_turn(texts: DataFrame, buckets: int, width: int, turn: int) -> DataFrame:
+    """The same count, of the shingles whose hash falls to this turn."""
 
     def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens, bounds = shingle_sets(batch["text"], width)
         owners = np.repeat(batch["_id"].to_numpy(), np.diff(bounds))
-        return pa.record_batch({"key": tokens, "_id": owners})
+        is_due = (tokens >> 32) % SHINGLE_TURNS == turn
+        return pa.record_batch({"key": tokens[is_due], "_id": owners[is_due]})
 
     def tally(records: pa.Table) -> pa.Table:
         owners, counts = np.unique(records["_id"].to_numpy(), return_counts=True)
